@@ -1,0 +1,22 @@
+"""The queries' results stated as DuckDB SQL over views named after the input tables.
+
+These statements are written for plainness rather than for scale, and share no code with the Spark
+side. The tests compare the two.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def reference_sql(query: Callable) -> str | None:
+    """The complete statement for a query function, or None if its result is not exact."""
+    own = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    if not own.is_file():
+        return None
+    return with_definitions(own.read_text(encoding="utf-8"))
+
+
+def with_definitions(select: str) -> str:
+    """A statement that may use the shared relations of ``definitions.sql``."""
+    definitions = (files(__package__) / "definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{select})"

@@ -1,0 +1,98 @@
+"""CSV reports downloaded by hand from the ads console, each read by its own header."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playledger.functions.csv_text import split_cells, split_records, unquote
+from playledger.functions.dates import valid_day
+from playledger.functions.names import os_from_ad_name
+from playledger.schemas import ADS_STAGING
+
+# The console's headers that a file must have, and the staging column of each.
+REQUIRED_HEADERS = {
+    "Ad name": "campaign_name",
+    "Age": "age",
+    "Gender": "gender",
+    "Reporting starts": "date_start",
+    "Reporting ends": "date_stop",
+    "Amount spent (USD)": "spend",
+    "Impressions": "impressions",
+    "Reach": "reach",
+    "Mobile app installs": "install",
+}
+
+# Cells that stand for an unknown value.
+UNKNOWN_CELLS = ["", "N/A"]
+
+MISSING_HEADER = "missing_header"
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files under ``path`` as a table of exports, one row per file.
+
+    A later download gets a greater ``export_id``: its modification time in milliseconds, followed
+    by bits of its path that tell files of the same instant apart.
+    """
+    path_bits = 20
+    written = F.shiftleft(F.unix_millis("modificationTime"), path_bits)
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        (written + F.pmod(F.xxhash64("path"), F.lit(1 << path_bits))).alias("export_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").cast("string"),
+    )
+
+
+def export_records(exports: DataFrame) -> DataFrame:
+    """One screened row per record, with the required cells as text under their staging names.
+
+    A file that lacks a required header gives a single rejected row without cells instead. Empty,
+    missing and ``N/A`` cells are null; all other text is left as it is.
+    """
+    header = F.transform(split_cells(F.get("records", 0)), unquote)
+    places = F.array(*[F.array_position("header", name).cast("int") for name in REQUIRED_HEADERS])
+    complete = F.coalesce(F.array_min("places") > 0, F.lit(False))
+    body = F.slice("records", 2, F.array_size("records"))
+    lines = F.when(complete, body).otherwise(F.array(F.lit(None).cast("string")))
+    return (
+        exports.select("export_id", "file_name", split_records(F.col("content")).alias("records"))
+        .withColumn("header", header)
+        .withColumn("places", places)
+        .select("export_id", "file_name", "places", F.posexplode(lines).alias("position", "record"))
+        .withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
+        .select(
+            "export_id",
+            "file_name",
+            F.when(complete, F.col("position")).alias("position"),
+            *[_cell(index).alias(name) for index, name in enumerate(REQUIRED_HEADERS.values())],
+            F.when(~complete, MISSING_HEADER).alias("reason"),
+        )
+    )
+
+
+def screen_exports(exports: DataFrame, require_day: bool = False) -> DataFrame:
+    """Export records as screened staging rows, with the file and position they came from.
+
+    Exports report neither campaign, ad set nor clicks: the ad's name stands in for the first two
+    and clicks are ``''``. A record is rejected if its ad name gives no OS and, with
+    ``require_day``, if it has no valid day.
+    """
+    undated = F.lit(require_day) & valid_day(F.col("date_start")).isNull()
+    own_reason = F.when(F.col("os").isNull(), "no_os").when(undated, "invalid_day")
+    derived = {
+        "imp_date": F.col("date_start"),
+        "adset_name": F.col("campaign_name"),
+        "os": os_from_ad_name(F.col("campaign_name")),
+        "clicks": F.lit(""),
+    }
+    return (
+        export_records(exports)
+        .withColumns(derived)
+        .withColumn("reason", F.coalesce("reason", own_reason))
+        .select("export_id", "file_name", "position", *ADS_STAGING.names, "reason")
+    )
+
+
+def _cell(index: int) -> Column:
+    text = unquote(F.get("cells", F.col("places")[index] - 1))
+    return F.when(~text.isin(UNKNOWN_CELLS), text)

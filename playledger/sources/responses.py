@@ -1,0 +1,57 @@
+"""Landed JSON answers of the ads API."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from playledger.functions.attribution import CLICK_WINDOW, SKAN_WINDOW, VIEW_WINDOW, install_action
+from playledger.functions.json_text import is_json, with_json_object
+from playledger.operators.screening import accepted
+from playledger.schemas import AD_ACTION, AD_RECORD_TEXTS, TEXT, record
+
+# Each level keeps its children as JSON text, so that one element of the wrong shape gives nulls
+# for itself and does not take its siblings with it.
+BODY = record(data=ArrayType(TEXT), error=TEXT)
+RECORD = record(AD_RECORD_TEXTS, actions=ArrayType(TEXT))
+
+
+def screen_responses(responses: DataFrame) -> DataFrame:
+    """Responses with their unparsed ``records``, rejected unless they hold a ``data`` array."""
+    body, parsed = F.col("body"), F.col("parsed")
+    reason = (
+        F.when(parsed["data"].isNotNull(), None)
+        .when(body.isNull(), "no_body")
+        .when(parsed["error"].isNotNull(), "api_error")
+        .when(is_json(body), "no_data")
+        .otherwise("invalid_json")
+    )
+    return with_json_object(responses, "body", BODY, "parsed").select(
+        *responses.columns, parsed["data"].alias("records"), reason.alias("reason")
+    )
+
+
+def response_records(answers: DataFrame) -> DataFrame:
+    """One row per record of accepted responses, with its ``position`` and parsed ``actions``."""
+    request = ["response_id", "ad_name", "report_day"]
+    actions = F.transform("actions", lambda action: F.from_json(action, AD_ACTION))
+    return (
+        answers.select(*request, F.posexplode("records").alias("position", "record"))
+        .select(*request, "position", F.inline(F.array(F.from_json("record", RECORD))))
+        .withColumn("actions", actions)
+    )
+
+
+def flat_records(screened: DataFrame) -> DataFrame:
+    """The records of screened responses, with their actions reduced to the install counts."""
+    records = response_records(accepted(screened))
+    return records.withColumn("install", install_action(F.col("actions"))).select(
+        "response_id",
+        "position",
+        "ad_name",
+        "report_day",
+        *AD_RECORD_TEXTS.names,
+        F.array_size("actions").alias("action_count"),
+        F.col("install")[CLICK_WINDOW].alias("install_click"),
+        F.col("install")[VIEW_WINDOW].alias("install_view"),
+        F.col("install")[SKAN_WINDOW].alias("install_skan"),
+    )
