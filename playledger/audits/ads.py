@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.attribution import COUNTED_SETTINGS, attributed_installs
-from playledger.functions.metrics import amount, total
+from playledger.functions.dates import valid_day
+from playledger.functions.metrics import amount, any_junk, total
+from playledger.operators.cost import screen_staging
 from playledger.operators.relational import union_tagged
 from playledger.operators.screening import accepted, rejected
 from playledger.operators.staging import flatten_reports, screen_reports, stage_reports
-from playledger.schemas import AD_LIST
+from playledger.schemas import AD_LIST, ADS_STAGING, METRICS
 from playledger.sources.exports import export_records
 
+# The widest count by which Spark multiplies a metric without rounding the product.
+COPIES = "decimal(13, 0)"
+
 
 def rejection_counts(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
     """How many reports staging would reject, per day, ad, listed setting and reason."""
@@ -127,6 +132,43 @@ def exports_against_reports(exports: DataFrame, insights: DataFrame) -> DataFram
     )
 
 
+def repeated_staging_rows(staging: DataFrame) -> DataFrame:
+    """The days that hold identical rows, and the spend and installs that the extra copies add.
+
+    API loads collapse such rows, so they point to a CSV backfill that was appended twice.
+    """
+    surplus = F.col("copies") - 1
+    return (
+        staging.groupBy(ADS_STAGING.names)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("imp_date")
+        .agg(
+            F.sum("copies").alias("staged_rows"),
+            F.sum(surplus).alias("surplus_rows"),
+            total(amount(F.col("spend")) * surplus.cast(COPIES)).alias("surplus_spend"),
+            total(amount(F.col("install")) * surplus.cast(COPIES)).alias("surplus_installs"),
+        )
+        .where(F.col("surplus_rows") > 0)
+    )
+
+
+def unreadable_staging_values(staging: DataFrame) -> DataFrame:
+    """Each day text or metric that keeps rows out of the cost table, with their readable spend."""
+    faults = {"imp_date": valid_day(F.col("imp_date")).isNull()}
+    faults |= {name: any_junk(F.col(name)) for name in METRICS}
+    findings = [
+        F.struct(F.when(faulty, name).alias("column_name"), F.col(name).alias("value"))
+        for name, faulty in faults.items()
+    ]
+    return (
+        rejected(screen_staging(staging))
+        .select("spend", F.inline(F.array(*findings)))
+        .where(F.col("column_name").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("staged_rows"), total(amount(F.col("spend"))).alias("spend"))
+    )
+
+
 def _side_total(side: str, name: str) -> Column:
     return total(F.when(F.col("side") == side, amount(F.col(name))))
 

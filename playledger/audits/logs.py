@@ -39,23 +39,43 @@ def log_health(logs: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     )
 
 
+def missed_activity(logins: DataFrame, run_hour: int = 2, zone: str = REPORTING_ZONE) -> DataFrame:
+    """Per game and day, the active accounts that a run at ``run_hour`` the next night missed.
+
+    None of their logins had arrived by then, so their bits stay 0 until the day is repaired.
+    """
+    due_at = F.timestamp_seconds(F.unix_seconds("known_at") - run_hour * 3600)
+    missed = local_day(due_at, zone) > F.col("day")
+    return (
+        logins.groupBy("game_name", "day", "uid")
+        .agg(F.min("received_at").alias("known_at"))
+        .groupBy("game_name", "day")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(missed).alias("missed_users"),
+            F.max("known_at").alias("complete_at"),
+        )
+    )
+
+
 def unregistered_accounts(
     logins: DataFrame, registrations: DataFrame, registry: DataFrame
 ) -> DataFrame:
-    """Accounts that log in but are in neither the registry nor the registration log."""
+    """Accounts that log in but are in neither the registry nor the registration log.
+
+    Logins are reduced to one row per account before the join, so a busy account cannot skew it.
+    Spark moves the join ahead of that when the known accounts are few enough to broadcast.
+    """
     known = registry.select(ACCOUNT).unionByName(registrations.select(ACCOUNT)).distinct()
-    daily = (
-        logins.join(known, ACCOUNT, "left_anti")
-        .groupBy(*ACCOUNT, "day")
-        .agg(
-            F.count_distinct("time").alias("logins"),
-            F.min("time").alias("first_login"),
-            F.max("time").alias("last_login"),
-        )
+    daily = logins.groupBy(*ACCOUNT, "day").agg(
+        F.count_distinct("time").alias("logins"),
+        F.min("time").alias("first_login"),
+        F.max("time").alias("last_login"),
     )
-    return daily.groupBy(ACCOUNT).agg(
+    accounts = daily.groupBy(ACCOUNT).agg(
         F.sum("logins").alias("logins"),
         F.count("*").alias("active_days"),
         F.min("first_login").alias("first_login"),
         F.max("last_login").alias("last_login"),
     )
+    return accounts.join(known, ACCOUNT, "left_anti")

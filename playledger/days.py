@@ -1,7 +1,6 @@
 """Run days: the calendar arithmetic that jobs do before they build a plan."""
 
 import re
-from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
@@ -30,11 +29,6 @@ def day_range(first: date, last: date) -> list[date]:
     return [first + n * ONE_DAY for n in range((last - first).days + 1)]
 
 
-def widen(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
-    """The given days together with their neighbours."""
-    return sorted({day + n * ONE_DAY for day in days for n in range(-before, after + 1)})
-
-
 def day_start(day: date, zone: str) -> datetime:
     """The instant at which ``day`` begins in ``zone``."""
     return datetime.combine(day, time.min, ZoneInfo(zone))

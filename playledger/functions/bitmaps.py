@@ -11,7 +11,7 @@ def days_covered(reg_date: Column, through: Column) -> Column:
 
 def has_bad_character(bitmap: Column) -> Column:
     """Whether a bitmap holds anything but ``0`` and ``1``."""
-    return ~bitmap.rlike(r"^[01]*+\z")
+    return ~bitmap.rlike(r"^[01]*\z")
 
 
 def is_sound(bitmap: Column, reg_date: Column, through: Column) -> Column:
@@ -81,5 +81,5 @@ def days_idle(bitmap: Column) -> Column:
 
 def longest_run(bitmap: Column, bit: str) -> Column:
     """The length of the longest run of ``bit``, 0 if there is none."""
-    runs = F.regexp_extract_all(bitmap, F.lit(f"{bit}++"), 0)
+    runs = F.regexp_extract_all(bitmap, F.lit(f"{bit}+"), 0)
     return F.coalesce(F.octet_length(F.array_max(runs)), F.lit(0))

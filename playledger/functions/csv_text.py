@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # A cell may open with a quoted part, in which quotes are doubled and which runs to the end of
 # the text if it is never closed. Anywhere else a quote is plain text. Records end in LF or CRLF.
-# All quantifiers are possessive, so matching takes linear time and constant stack.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-CELL = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# Groups repeat possessively, so matching takes linear time and constant stack.
+QUOTED_TEXT = r'(?:[^"]+|"")*+'
+CELL = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){CELL}(?:,{CELL})*+"
 BYTE_ORDER_MARK = r"^\x{FEFF}"
 

@@ -5,55 +5,71 @@ would take a payload followed by garbage as valid. Here the text is put inside a
 last member is only reached if the text was exactly one JSON value.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from playledger.schemas import FLAG, TEXT, record
+from playledger.schemas import FLAG, TEXT, record, texts
 
 STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_broken",
+    "columnNameOfCorruptRecord": "broken",
 }
 
+# JSON values that need no decoding: strings without escapes, and natural numbers.
+PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
+PLAIN_VALUE = rf"{PLAIN_STRING}|0|[1-9][0-9]*"
 
-def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
-    """Add column ``name``: column ``text`` read as ``schema``, or null if it is not valid as such.
 
-    The parse goes through a generator, which Spark evaluates once per row. In a plain projection
-    it would be repeated inside every later filter on the result.
-    """
-    opened = rows.select("*", F.inline(F.array(_envelope(F.col(text), schema))))
-    whole = _is_whole(F.col("_values"), F.col("_closed"), F.col("_broken"))
-    return opened.select(*rows.columns, F.when(whole, F.get("_values", 0)).alias(name))
+def json_object(text: Column, schema: StructType) -> Column:
+    """A text read as ``schema``; null unless it is one valid JSON object of that shape."""
+    return _read(text, schema, lambda value: value)
 
 
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one JSON value of any kind; false for null."""
-    return F.exists(
-        F.array(_envelope(text, TEXT)),
-        lambda parsed: _is_whole(parsed["_values"], parsed["_closed"], parsed["_broken"]),
-    )
+    return _read(text, TEXT, lambda _: F.lit(True)).isNotNull()
+
+
+def json_scalar(text: Column, member: str) -> Column:
+    """A top-level string, number or boolean as text; null for anything else or invalid JSON.
+
+    Nearly all payloads are compact, flat objects of plain values. One pattern validates those and
+    captures the member, at a third of the cost of the parser, which is left with the others.
+    """
+    key = f'"{re.escape(member)}"'
+    other = f"(?!{key}){PLAIN_STRING}:(?:{PLAIN_VALUE})"
+    flat_object = rf"^\{{(?:{other},)*+{key}:({PLAIN_VALUE})(?:,{other})*+\}}\z"
+    token = F.nullif(F.regexp_extract(text, flat_object, 1), F.lit(""))
+    return F.coalesce(F.replace(token, F.lit('"')), _parsed_scalar(text, member))
 
 
-def scalar_member(text: Column, parsed: Column, member: str) -> Column:
-    """A string, number or boolean member of ``parsed`` as text; null for an object or an array.
+def _parsed_scalar(text: Column, member: str) -> Column:
+    """Spark hands nested values over as their JSON text, which a string may resemble.
 
-    Spark hands nested values over as their JSON text. The few members that look like that are
-    read again from ``text`` with their type, since a string may begin with a bracket as well.
+    Members that begin with a bracket are therefore read once more, with their type.
     """
-    value = parsed[member]
-    bracketed = value.startswith("{") | value.startswith("[")
     kind = F.schema_of_variant(F.from_json(text, record(**{member: VariantType()}))[member])
-    return F.when(~bracketed, value).when(value.isNotNull() & (kind == "STRING"), value)
+
+    def scalar(parsed: Column) -> Column:
+        value = parsed[member]
+        return F.when(value.rlike(r"^[\[{]"), F.when(kind == "STRING", value)).otherwise(value)
+
+    return _read(text, texts(member), scalar)
 
 
-def _envelope(text: Column, value_type: DataType) -> Column:
-    wrapped = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    schema = record(_values=ArrayType(value_type), _closed=FLAG, _broken=TEXT)
-    return F.from_json(wrapped, schema, STRICT)
+def _read(text: Column, value_type: DataType, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the parsed value, or null if the text is not valid. It is parsed once."""
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    schema = record(values=ArrayType(value_type), closed=FLAG, broken=TEXT)
 
+    def unwrap(envelope: Column) -> Column:
+        values = envelope["values"]
+        whole = envelope["broken"].isNull() & envelope["closed"] & (F.array_size(values) == 1)
+        return F.when(whole, use(F.get(values, 0)))
 
-def _is_whole(values: Column, closed: Column, broken: Column) -> Column:
-    return broken.isNull() & closed.isNotNull() & F.array_size(values).eqNullSafe(1)
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, STRICT)), unwrap), 0)

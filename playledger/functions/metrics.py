@@ -7,16 +7,17 @@ from pyspark.sql.types import DecimalType
 from playledger.schemas import AMOUNT
 
 # What counts as a number and as a whole number; outer spaces are allowed.
-NUMBER = r"^ *[+-]?[0-9]{1,15}(?:\.[0-9]{1,9})? *\z"
-WHOLE_NUMBER = r"^ *[+-]?[0-9]{1,15} *\z"
+NUMBER = r" *[+-]?[0-9]{1,15}(?:\.[0-9]{1,9})? *"
+WHOLE_NUMBER = r" *[+-]?[0-9]{1,15} *"
 
 # Holds every number, and leaves Spark the spare digits to add sums without rounding them.
 EXACT = DecimalType(24, 9)
 
 
-def is_junk(text: Column) -> Column:
-    """Whether a metric is neither null, empty nor a number, like ``1,234`` or ``--``."""
-    return text.isNotNull() & (text != "") & ~text.rlike(NUMBER)
+def any_junk(*texts: Column) -> Column:
+    """Whether one of the metrics is neither null, empty nor a number, like ``1,234`` or ``--``."""
+    line = F.concat_ws("|", *[F.coalesce(text, F.lit("")) for text in texts])
+    return ~_matches(line, r"\|".join([f"(?:{NUMBER})?"] * len(texts)))
 
 
 def metric(text: Column) -> Column:
@@ -26,12 +27,12 @@ def metric(text: Column) -> Column:
 
 def amount(text: Column) -> Column:
     """What a metric adds to a sum: its value, or 0 unless it is a number."""
-    return F.when(text.rlike(NUMBER), text.try_cast(EXACT)).otherwise(F.lit(0))
+    return F.when(_matches(text, NUMBER), text.try_cast(EXACT)).otherwise(F.lit(0))
 
 
 def usable_count(text: Column) -> Column:
     """The value of a whole number such as ``007``, otherwise null."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long"))
+    return F.when(_matches(text, WHOLE_NUMBER), text.try_cast("long"))
 
 
 def total(value: Column | str) -> Column:
@@ -43,3 +44,7 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """An unrounded quotient, null when the divisor is 0 or null."""
     top, bottom = (F.col(side) if isinstance(side, str) else side for side in (dividend, divisor))
     return F.try_divide(top.cast("double"), bottom.cast("double"))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^{pattern}\z")

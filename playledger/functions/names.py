@@ -31,10 +31,14 @@ def os_from_platform(platform: Column) -> Column:
     return _look_up(platform, PLATFORM_OS)
 
 
-def game_from_campaign(campaign_name: Column, aliases: Aliases | None = None) -> Column:
-    """The first word between hyphens, with the misspellings in ``aliases`` corrected."""
-    spelling = _lowered_word(campaign_name, CAMPAIGN_GAME)
-    return F.coalesce(_look_up(spelling, aliases), spelling) if aliases else spelling
+def game_from_campaign(campaign_name: Column) -> Column:
+    """The first word of a campaign name that stands between hyphens."""
+    return _lowered_word(campaign_name, CAMPAIGN_GAME)
+
+
+def correct_spelling(game_name: Column, aliases: Aliases | None) -> Column:
+    """A game name with the misspellings listed in ``aliases`` put right."""
+    return F.coalesce(_look_up(game_name, aliases), game_name) if aliases else game_name
 
 
 def _lowered_word(text: Column, pattern: str) -> Column:

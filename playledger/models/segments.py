@@ -6,6 +6,7 @@ gives the same segments on every run, and a fit that is never worse than those b
 
 import json
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +15,30 @@ from playledger.functions import bitmaps
 from playledger.schemas import USER
 from playledger.sources.scratch import cached
 
+# A habit is the last four weeks of a bitmap, held as the bits of one integer.
 HABIT_DAYS = 28
+WEEK_DAYS = 7
 BAND_DAYS = 6
 
+Means = dict[int, list[float]]
+
 
 @dataclass(frozen=True)
 class Segmentation:
-    """A rule that gives a ``habit`` its segment, and the mean vector of each segment."""
+    """A rule that gives a habit its segment, and the mean vector of each segment."""
 
     rule: Column
     means: list[list[float]]
 
     def assign(self, players: DataFrame) -> DataFrame:
         """The segment of every player who is old enough and has played recently."""
-        played = bitmaps.active_days(F.col("habit")).alias("active_days")
+        played = F.bit_count("habit").alias("active_days")
         return _with_habit(players).select(*USER, played, self.rule.alias("segment"))
 
     def mean_vectors(self, spark: SparkSession) -> DataFrame:
         """Per segment, the share of its players who played on each of the days."""
-        return spark.range(1).select(F.posexplode(_vectors(self.means)).alias("segment", "mean"))
+        vectors = F.from_json(F.lit(json.dumps(self.means)), "array<array<double>>")
+        return spark.range(1, numPartitions=1).select(F.posexplode(vectors).alias("segment", "mean"))
 
 
 def fit_segments(players: DataFrame, settled_share: float = 0.99) -> Segmentation:
@@ -42,31 +48,29 @@ def fit_segments(players: DataFrame, settled_share: float = 0.99) -> Segmentatio
     numbered by rising mean number of active days.
     """
     habits = _with_habit(players).groupBy("habit").agg(F.count("*").alias("weight"))
-    rule = F.floor((bitmaps.active_days(F.col("habit")) - 1) / BAND_DAYS).cast("int")
+    rule = F.floor((F.bit_count("habit") - 1) / BAND_DAYS).cast("int")
     with cached(habits):
         means, _ = _regroup(habits, rule, rule)
         while means:
-            candidate = _nearest(list(means.values()), labels=list(means))
+            candidate = _nearest(means)
             candidate_means, settled = _regroup(habits, rule, candidate)
             if settled >= settled_share:
                 break
             rule, means = candidate, candidate_means
-    order = sorted(means, key=lambda label: sum(means[label]))
+    order = sorted(means, key=lambda label: (sum(means[label]), label))
     numbered = F.array_position(F.lit(order).cast("array<int>"), rule).cast("int") - 1
     return Segmentation(numbered, [means[label] for label in order])
 
 
 def _with_habit(players: DataFrame) -> DataFrame:
-    return (
-        players.where(F.octet_length("bitmap") >= HABIT_DAYS)
-        .withColumn("habit", bitmaps.last_days(F.col("bitmap"), HABIT_DAYS))
-        .where(F.col("habit").contains("1"))
-    )
+    recent = bitmaps.last_days(F.col("bitmap"), HABIT_DAYS)
+    eligible = players.where((F.octet_length("bitmap") >= HABIT_DAYS) & recent.contains("1"))
+    return eligible.withColumn("habit", F.conv(recent, 2, 10).cast("int"))
 
 
-def _regroup(habits: DataFrame, old: Column, new: Column) -> tuple[dict[int, list[float]], float]:
+def _regroup(habits: DataFrame, old: Column, new: Column) -> tuple[Means, float]:
     """The mean vector of each group under the new rule, and the share of players who stayed put."""
-    on_day = [f"sum(if(substr(habit, {day + 1}, 1) = '1', weight, 0))" for day in range(HABIT_DAYS)]
+    on_day = [f"sum(weight * bit_get(habit, {bit}))" for bit in reversed(range(HABIT_DAYS))]
     groups = (
         habits.withColumns({"old": old, "new": new})
         .groupBy("new")
@@ -77,21 +81,29 @@ def _regroup(habits: DataFrame, old: Column, new: Column) -> tuple[dict[int, lis
         )
         .collect()
     )
-    means = {g.new: [count / g.players for count in g.played] for g in sorted(groups)}
-    return means, sum(g.stayed for g in groups) / max(1, sum(g.players for g in groups))
-
-
-def _nearest(means: list[list[float]], labels: list[int]) -> Column:
-    """The label of the mean closest to ``habit``; the smallest one wins a tie."""
-    vector = F.split("habit", "").cast("array<double>")
-
-    def ranked(mean: Column, label: Column) -> Column:
-        squares = F.zip_with(vector, mean, lambda own, other: (own - other) * (own - other))
-        distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-        return F.struct(distance.alias("distance"), label.alias("label"))
-
-    return F.array_min(F.zip_with(_vectors(means), F.lit(labels), ranked))["label"]
-
-
-def _vectors(values: list[list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
+    means = {group.new: [count / group.players for count in group.played] for group in groups}
+    stayed, players = sum(g.stayed for g in groups), sum(g.players for g in groups)
+    return means, stayed / max(1, players)
+
+
+def _nearest(means: Means) -> Column:
+    """The label of the mean closest to a habit; the smallest one wins a tie."""
+    candidates = [
+        F.struct(_squared_distance(mean).alias("distance"), F.lit(label).alias("label"))
+        for label, mean in sorted(means.items())
+    ]
+    return F.array_min(F.array(*candidates))["label"]
+
+
+def _squared_distance(mean: list[float]) -> Column:
+    """A week has only 128 patterns, so the distance is a sum of four table lookups."""
+    terms = []
+    for start in range(0, HABIT_DAYS, WEEK_DAYS):
+        week = mean[start : start + WEEK_DAYS]
+        table = [
+            sum((bit - share) ** 2 for bit, share in zip(pattern, week))
+            for pattern in product((0, 1), repeat=WEEK_DAYS)
+        ]
+        pattern_no = f"shiftright(habit, {HABIT_DAYS - WEEK_DAYS - start}) % {len(table)}"
+        terms.append(f"from_json('{json.dumps(table)}', 'array<double>')[{pattern_no}]")
+    return F.expr(" + ".join(terms))

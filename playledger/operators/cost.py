@@ -1,21 +1,18 @@
 """Staged text as typed cost and install rows."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import valid_day
-from playledger.functions.metrics import is_junk, metric
-from playledger.functions.names import Aliases, game_from_campaign
+from playledger.functions.metrics import any_junk, metric
+from playledger.functions.names import Aliases, correct_spelling, game_from_campaign
 from playledger.operators.screening import accepted
 from playledger.schemas import ADS_COST, METRICS
 
 
 def screen_staging(staging: DataFrame) -> DataFrame:
     """Staging rows, rejected if their day is not valid or a metric is junk."""
-    junk = reduce(operator.or_, [is_junk(F.col(name)) for name in METRICS])
+    junk = any_junk(*map(F.col, METRICS))
     reason = F.when(valid_day(F.col("imp_date")).isNull(), "invalid_day").when(junk, "junk_metric")
     return staging.withColumn("reason", reason)
 
@@ -31,11 +28,17 @@ def cost_rows(staging: DataFrame, aliases: Aliases | None = None) -> DataFrame:
     return _typed(staging, aliases).withColumns(known)
 
 
+def with_game(rows: DataFrame, aliases: Aliases | None) -> DataFrame:
+    """Add the ``game_name`` that each row's campaign name gives, with its spelling corrected."""
+    spelt = rows.withColumn("game_name", game_from_campaign(F.col("campaign_name")))
+    return spelt.withColumn("game_name", correct_spelling(F.col("game_name"), aliases))
+
+
 def _typed(staging: DataFrame, aliases: Aliases | None) -> DataFrame:
-    return accepted(screen_staging(staging)).select(
+    return with_game(accepted(screen_staging(staging)), aliases).select(
         F.col("imp_date").try_cast("date").alias("day"),
         "campaign_name",
-        game_from_campaign(F.col("campaign_name"), aliases).alias("game_name"),
+        "game_name",
         "os",
         "age",
         "gender",

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from playledger.days import ONE_DAY, REPORTING_ZONE, day_start
 from playledger.functions.dates import local_day
-from playledger.functions.json_text import is_json, scalar_member, with_json_object
+from playledger.functions.json_text import is_json, json_scalar
 from playledger.functions.names import os_from_platform
-from playledger.operators.relational import union_tagged
-from playledger.schemas import ACCOUNT, USER, texts
-
-PAYLOAD = texts("uid", "platform")
+from playledger.operators.relational import union_tagged, with_costly_column
+from playledger.schemas import ACCOUNT, USER
 
 
 def both_logs(register_log: DataFrame, login_log: DataFrame) -> DataFrame:
@@ -33,13 +31,13 @@ def log_between(
 
 def parse_events(log: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Every log row with its local ``day``, ``uid`` and ``os``, and whether it is ``readable``."""
-    data, payload = F.col("data"), F.col("payload")
-    return with_json_object(log, "data", PAYLOAD, "payload").select(
-        *log.columns,
-        local_day(F.col("time"), zone).alias("day"),
-        scalar_member(data, payload, "uid").alias("uid"),
-        os_from_platform(payload["platform"]).alias("os"),
-        (payload.isNotNull() | is_json(data)).alias("readable"),
+    data = F.col("data")
+    return with_costly_column(log, "uid", json_scalar(data, "uid")).withColumns(
+        {
+            "day": local_day(F.col("time"), zone),
+            "os": os_from_platform(json_scalar(data, "platform")),
+            "readable": F.col("uid").isNotNull() | is_json(data),
+        }
     )
 
 

@@ -10,24 +10,30 @@ from playledger.schemas import ACCOUNT
 def first_login_and_return(registrations: DataFrame, logins: DataFrame) -> DataFrame:
     """Per registered account, its first login and its first login on a later day.
 
-    A hot account must not pull all its logins into one task. The join is therefore followed by a
-    rebalance of the few rows that survive a per-partition reduction.
+    Logins never meet under their account alone, which would put all those of a busy account in
+    one task. They are matched by account and day to drop the ones that precede the registration
+    on its own day, and then reduced to the first of each day.
     """
-    accounts = registrations.groupBy(*ACCOUNT).agg(
-        F.min("time").alias("registered_at"), F.min("day").alias("reg_date")
-    )
     time = F.col("time")
-    since = logins.join(accounts, ACCOUNT).where(time >= F.col("registered_at"))
-    candidates = since.select(
-        *ACCOUNT,
-        "registered_at",
-        time.alias("first_login"),
-        F.when(F.col("day") > F.col("reg_date"), time).alias("first_return"),
+    accounts = registrations.groupBy(ACCOUNT).agg(
+        F.min(time).alias("registered_at"), F.min("day").alias("reg_date")
+    )
+    too_early = F.coalesce(time < F.col("registered_at"), F.lit(False))
+    first_of_day = (
+        logins.join(accounts.withColumnRenamed("reg_date", "day"), [*ACCOUNT, "day"], "left")
+        .where(~too_early)
+        # Grouping by an expression frees Spark to split a skewed partition of the join.
+        .groupBy(*ACCOUNT, F.unix_date("day").alias("day_no"))
+        .agg(F.min(time).alias("time"))
     )
+    days_later = F.col("day_no") - F.unix_date("reg_date")
     return (
-        candidates.unionByName(accounts.drop("reg_date"), allowMissingColumns=True)
+        accounts.join(first_of_day, ACCOUNT, "left")
         .groupBy(*ACCOUNT, "registered_at")
-        .agg(F.min("first_login").alias("first_login"), F.min("first_return").alias("first_return"))
+        .agg(
+            F.min(F.when(days_later >= 0, time)).alias("first_login"),
+            F.min(F.when(days_later > 0, time)).alias("first_return"),
+        )
         .withColumn("delay_seconds", seconds_between(F.col("registered_at"), F.col("first_login")))
     )
 

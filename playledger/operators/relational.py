@@ -15,6 +15,15 @@ def union_tagged(tag: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed exactly once per row.
+
+    Spark pushes a filter through a projection by repeating the expression inside the filter. It
+    cannot do so through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on columns of the same name, where null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -10,7 +10,7 @@ from playledger.schemas import ACCOUNT, USER
 
 def player_spells(players: DataFrame, as_of: date) -> DataFrame:
     """One row per player and maximal run of active days, for bitmaps that end on ``as_of``."""
-    stretches = F.regexp_extract_all("bitmap", F.lit(r"\G0*+1++"), 0)
+    stretches = F.regexp_extract_all("bitmap", F.lit(r"\G0*1+"), 0)
     in_order = Window.partitionBy(*USER).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
     covered = F.sum(F.octet_length("stretch")).over(in_order).cast("int")
     gap = F.instr("stretch", "1") - 1

@@ -9,7 +9,17 @@ from playledger.operators.cost import cost_facts, screen_staging
 from playledger.operators.relational import join_null_safe
 from playledger.operators.screening import accepted, refuse_rejections, rejected
 from playledger.operators.staging import reports_of_days, screen_reports, staged_rows
-from playledger.plans import layouts
+from playledger.plans.layouts import (
+    AD_REPORTS,
+    ADS_COST,
+    ADS_STAGING,
+    REJECTED_EXPORTS,
+    REJECTED_REPORTS,
+    REJECTED_RESPONSES,
+    REJECTED_STAGING,
+    REVIEW_REJECTS,
+    STAGING_REVIEW,
+)
 from playledger.sources.exports import screen_exports
 from playledger.sources.responses import flat_records, screen_responses
 from playledger.sources.scratch import cached
@@ -36,10 +46,8 @@ def load_ad_days(
     screened = screen_reports(reports_of_days(insights, days), ad_list)
     if strict:
         refuse_rejections(screened)
-    warehouse.table(layouts.REJECTED_REPORTS).replace_days(rejected(screened), days)
-    staging = warehouse.table(layouts.ADS_STAGING)
-    staging.replace_days(staged_rows(screened), days)
-    return staging
+    loads = {ADS_STAGING: staged_rows(screened), REJECTED_REPORTS: rejected(screened)}
+    return warehouse.replace(loads, days)
 
 
 def load_ad_day(
@@ -59,15 +67,13 @@ def repair_ad_day(
     if mode == "write":
         return load_ad_day(warehouse, insights, ad_list, day)
     screened = screen_reports(reports_of_days(insights, [day]), ad_list)
-    warehouse.table(layouts.REVIEW_REJECTS).replace_day(rejected(screened), day)
-    review = warehouse.table(layouts.STAGING_REVIEW)
-    review.replace_day(staged_rows(screened), day)
-    return review
+    loads = {STAGING_REVIEW: staged_rows(screened), REVIEW_REJECTS: rejected(screened)}
+    return warehouse.replace(loads, [day])
 
 
 def append_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
     """Add every accepted export record to staging. A second run adds them a second time."""
-    staging = warehouse.table(layouts.ADS_STAGING)
+    staging = warehouse.table(ADS_STAGING)
     with cached(screen_exports(exports)) as screened:
         _quarantine_files(warehouse, screened)
         staging.append(accepted(screened))
@@ -76,7 +82,7 @@ def append_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
 
 def merge_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
     """Let the latest download of each day and ad replace its staged rows; safe to run again."""
-    staging = warehouse.table(layouts.ADS_STAGING)
+    staging = warehouse.table(ADS_STAGING)
     with cached(screen_exports(exports, require_day=True)) as screened:
         _quarantine_files(warehouse, screened)
         days = staging.days_of(accepted(screened))
@@ -95,7 +101,7 @@ def unpack_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def merge_restatements(warehouse: Warehouse, responses: DataFrame) -> Table:
     """Let the latest good answer for each ad and day replace its stored reports."""
-    reports = warehouse.table(layouts.AD_REPORTS)
+    reports = warehouse.table(AD_REPORTS)
     screened = screen_responses(responses)
     _quarantine_responses(warehouse, screened)
     with cached(restatements.latest_responses(screened)) as latest:
@@ -117,25 +123,23 @@ def load_cost_day(
     screened = screen_staging(staged)
     if strict:
         refuse_rejections(screened)
-    warehouse.table(layouts.REJECTED_STAGING).replace_day(rejected(screened), day)
-    cost = warehouse.table(layouts.ADS_COST)
-    cost.replace_day(cost_facts(staged, aliases), day)
-    return cost
+    loads = {ADS_COST: cost_facts(staged, aliases), REJECTED_STAGING: rejected(screened)}
+    return warehouse.replace(loads, [day])
 
 
 def rebuild_cost(warehouse: Warehouse, staging: DataFrame, aliases: Aliases | None = None) -> Table:
     """Replace the whole cost table, as after a new spelling correction."""
-    warehouse.store(layouts.REJECTED_STAGING, rejected(screen_staging(staging)))
-    return warehouse.store(layouts.ADS_COST, cost_facts(staging, aliases))
+    unfit = rejected(screen_staging(staging))
+    return warehouse.replace({ADS_COST: cost_facts(staging, aliases), REJECTED_STAGING: unfit})
 
 
 def _quarantine_files(warehouse: Warehouse, screened: DataFrame) -> None:
-    quarantine = warehouse.table(layouts.REJECTED_EXPORTS)
+    quarantine = warehouse.table(REJECTED_EXPORTS)
     _append_unseen(quarantine, rejected(screened), ["export_id", "position"])
 
 
 def _quarantine_responses(warehouse: Warehouse, screened: DataFrame) -> None:
-    _append_unseen(warehouse.table(layouts.REJECTED_RESPONSES), rejected(screened), ["response_id"])
+    _append_unseen(warehouse.table(REJECTED_RESPONSES), rejected(screened), ["response_id"])
 
 
 def _append_unseen(table: Table, rows: DataFrame, keys: list[str]) -> None:

@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from playledger.plans.load_log import LoadLog
 from playledger.plans.snapshot_loads import load_activity_day, load_registry_day
 from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse
+from playledger.threads import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -63,10 +64,7 @@ def run_nightly(
             if name in stop_after:
                 return
 
-    with ThreadPoolExecutor(len(CHAINS)) as pool:
-        outcomes = [pool.submit(run_chain, chain) for chain in CHAINS]
-    for outcome in outcomes:
-        outcome.result()
+    run_together(spark, *[partial(run_chain, chain) for chain in CHAINS])
     return day_summary(warehouse, day)
 
 

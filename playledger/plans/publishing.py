@@ -13,7 +13,7 @@ from playledger.reports.campaigns import daily_kpis
 from playledger.reports.engagement import lapsed_accounts
 from playledger.reports.estimates import daily_user_sketches
 from playledger.reports.logins import account_days
-from playledger.sources.tables import Layout, Table
+from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 
 
@@ -22,9 +22,9 @@ def publish_events(
 ) -> Table:
     """Store the typed events of ``both_logs``, for one day or all; quarantine the other rows."""
     screened = screen_events(_log_of(logs, day, zone), zone)
-    _publish(warehouse, layouts.REJECTED_EVENTS, rejected(screened), day)
     events = accepted(screened).withColumnsRenamed({"time": "event_time", "day": "event_day"})
-    return _publish(warehouse, layouts.EVENTS, events, day)
+    loads = {layouts.EVENTS: events, layouts.REJECTED_EVENTS: rejected(screened)}
+    return warehouse.replace(loads, _days(day))
 
 
 def publish_active_accounts(
@@ -32,7 +32,7 @@ def publish_active_accounts(
 ) -> Table:
     """Store each account's number of logins per day, for one day or all."""
     logins = usable_events(_log_of(login_log, day, zone), zone)
-    return _publish(warehouse, layouts.ACTIVE_ACCOUNTS, account_days(logins), day)
+    return warehouse.replace({layouts.ACTIVE_ACCOUNTS: account_days(logins)}, _days(day))
 
 
 def publish_user_sketches(
@@ -40,29 +40,24 @@ def publish_user_sketches(
 ) -> Table:
     """Store a mergeable summary of each game's users per day, for one day or all."""
     logins = usable_events(_log_of(login_log, day, zone), zone)
-    return _publish(warehouse, layouts.USER_SKETCHES, daily_user_sketches(logins), day)
+    return warehouse.replace({layouts.USER_SKETCHES: daily_user_sketches(logins)}, _days(day))
 
 
 def publish_campaign_kpis(warehouse: Warehouse, costs: DataFrame, day: Day | None = None) -> Table:
     """Store the campaigns' daily figures, for one day or all."""
-    wanted = costs.where(F.col("day") == run_day(day)) if day else costs
-    return _publish(warehouse, layouts.CAMPAIGN_KPIS, daily_kpis(wanted), day)
+    wanted = costs if day is None else costs.where(F.col("day") == run_day(day))
+    return warehouse.replace({layouts.CAMPAIGN_KPIS: daily_kpis(wanted)}, _days(day))
 
 
 def export_lapsed_accounts(warehouse: Warehouse, players: DataFrame, as_of: date) -> DataFrame:
     """Replace the win-back audiences, a folder of CSV files per game, and read them back."""
     audiences = lapsed_accounts(players, as_of).withColumn("game", F.url_encode("game_name"))
-    return warehouse.store(layouts.LAPSED_AUDIENCES, audiences).read().drop("game").fillna("")
+    return warehouse.replace({layouts.LAPSED_AUDIENCES: audiences}).read().drop("game").fillna("")
 
 
 def _log_of(log: DataFrame, day: Day | None, zone: str) -> DataFrame:
-    return log_between(log, run_day(day), run_day(day), zone) if day else log
+    return log if day is None else log_between(log, run_day(day), run_day(day), zone)
 
 
-def _publish(warehouse: Warehouse, layout: Layout, rows: DataFrame, day: Day | None) -> Table:
-    table = warehouse.table(layout)
-    if day:
-        table.replace_day(rows, run_day(day))
-    else:
-        table.replace_all(rows)
-    return table
+def _days(day: Day | None) -> list[date] | None:
+    return None if day is None else [run_day(day)]

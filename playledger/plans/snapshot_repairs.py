@@ -39,12 +39,13 @@ def expire_snapshots(warehouse: Warehouse, cutoff: Day) -> DataFrame:
 def restore_activity_day(warehouse: Warehouse, target: Day, source: Day) -> Table:
     """Replace a day of the activity table by what a later snapshot says about it."""
     target, source = _earlier_and_later(target, source)
-    activity = warehouse.table(layouts.USER_ACTIVITY)
-    screened = screen_bitmaps(activity.read_day(source), require_uid=False)
+    later = warehouse.table(layouts.USER_ACTIVITY).read_day(source)
+    screened = screen_bitmaps(later, require_uid=False)
+    # The quarantine goes first, as restoring a day from itself drops the unsound rows.
     unsound = rejected(screened).withColumn("day", F.lit(target))
-    warehouse.table(layouts.UNRESTORED_ACTIVITY).replace_day(unsound, target)
-    activity.replace_day(rewind_activity(accepted(screened), target), target)
-    return activity
+    warehouse.replace({layouts.UNRESTORED_ACTIVITY: unsound}, [target])
+    restored = rewind_activity(accepted(screened), target)
+    return warehouse.replace({layouts.USER_ACTIVITY: restored}, [target])
 
 
 def restore_registry_day(warehouse: Warehouse, target: Day, source: Day) -> Table:

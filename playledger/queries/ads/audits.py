@@ -37,6 +37,16 @@ def export_api_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return ads.exports_against_reports(exports, read_input(spark, folder, "ad_insights"))
 
 
+def staging_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged days whose spend is inflated by rows that were appended more than once."""
+    return ads.repeated_staging_rows(read_input(spark, folder, "ads_staging"))
+
+
+def staging_junk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed days and metrics that keep staged spend out of the cost table."""
+    return ads.unreadable_staging_values(read_input(spark, folder, "ads_staging"))
+
+
 def game_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Game names in campaigns that match no game, with their spend and a likely correction."""
     staging = read_input(spark, folder, "ads_staging")

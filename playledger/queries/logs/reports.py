@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.audits.logs import log_health, unregistered_accounts
+from playledger.audits.logs import log_health, missed_activity, unregistered_accounts
 from playledger.operators.events import parse_events
 from playledger.operators.first_logins import first_login_and_return
 from playledger.operators.sessions import sessionize
@@ -24,6 +24,11 @@ def event_log_health(spark: SparkSession, folder: str) -> DataFrame:
     return log_health(study.all_logs(spark, folder))
 
 
+def late_login_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's active users a nightly run at two o'clock could not yet see."""
+    return missed_activity(study.logins(spark, folder))
+
+
 def orphan_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that log in without ever having registered, and so appear in no bitmap."""
     return unregistered_accounts(

@@ -28,8 +28,7 @@ GAME_ALIASES = {"quiblo": "quibloo"}
 def warehouse_with(spark: SparkSession, folder: str, *layouts: Layout) -> Warehouse:
     """A scratch warehouse that holds full copies of the folder's tables of these layouts."""
     warehouse = Warehouse.scratch(spark)
-    for layout in layouts:
-        warehouse.store(layout, read_input(spark, folder, layout.name))
+    warehouse.replace({layout: read_input(spark, folder, layout.name) for layout in layouts})
     return warehouse
 
 

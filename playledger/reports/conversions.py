@@ -15,7 +15,8 @@ from playledger.functions.attribution import (
 )
 from playledger.functions.dates import valid_day
 from playledger.functions.metrics import amount, ratio, total
-from playledger.functions.names import Aliases, game_from_campaign
+from playledger.functions.names import Aliases
+from playledger.operators.cost import with_game
 from playledger.schemas import AMOUNT
 
 
@@ -65,10 +66,9 @@ def action_costs(insights: DataFrame) -> DataFrame:
 def fatigue_curve(insights: DataFrame, aliases: Aliases | None = None) -> DataFrame:
     """Per game, the click rate of its ads by the number of days since each was first reported."""
     ad_days = (
-        insights.distinct()
+        with_game(insights.distinct(), aliases)
         .withColumn("day", valid_day(F.col("date_start")))
         .where(F.col("day").isNotNull())
-        .withColumn("game_name", game_from_campaign(F.col("campaign_name"), aliases))
         .groupBy("ad_name", "game_name", "day")
         .agg(*[F.sum(amount(F.col(name))).alias(name) for name in ("impressions", "clicks")])
     )

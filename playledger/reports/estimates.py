@@ -96,6 +96,8 @@ def heavy_accounts(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
         events.where(F.col("uid").isNotNull())
         .groupBy(_merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # With a key, no input means no group. Spark fails when asked to combine no sketches.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_logins"))
         .select(F.inline(frequent), "total_logins")
         .where(F.col("count") >= min_share * F.col("total_logins"))

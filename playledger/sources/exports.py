@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.csv_text import split_cells, split_records, unquote
 from playledger.functions.dates import valid_day
 from playledger.functions.names import os_from_ad_name
+from playledger.operators.relational import with_costly_column
 from playledger.schemas import ADS_STAGING
 
 # The console's headers that a file must have, and the staging column of each.
@@ -54,19 +55,20 @@ def export_records(exports: DataFrame) -> DataFrame:
     complete = F.coalesce(F.array_min("places") > 0, F.lit(False))
     body = F.slice("records", 2, F.array_size("records"))
     lines = F.when(complete, body).otherwise(F.array(F.lit(None).cast("string")))
-    return (
+    records = (
         exports.select("export_id", "file_name", split_records(F.col("content")).alias("records"))
         .withColumn("header", header)
         .withColumn("places", places)
         .select("export_id", "file_name", "places", F.posexplode(lines).alias("position", "record"))
-        .withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
-        .select(
-            "export_id",
-            "file_name",
-            F.when(complete, F.col("position")).alias("position"),
-            *[_cell(index).alias(name) for index, name in enumerate(REQUIRED_HEADERS.values())],
-            F.when(~complete, MISSING_HEADER).alias("reason"),
-        )
+        # Most of the work lies ahead, so the records of a large file are shared out first.
+        .hint("rebalance")
+    )
+    return with_costly_column(records, "cells", split_cells(F.col("record"))).select(
+        "export_id",
+        "file_name",
+        F.when(complete, F.col("position")).alias("position"),
+        *[_cell(index).alias(name) for index, name in enumerate(REQUIRED_HEADERS.values())],
+        F.when(~complete, MISSING_HEADER).alias("reason"),
     )
 
 

@@ -30,6 +30,10 @@ class Inputs:
     folder: str
     sources: Mapping[str, Sequence[Source]] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.sources).difference(INPUT_SCHEMAS):
+            raise ValueError(f"there are no inputs called {sorted(unknown)}")
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """All of an input as one DataFrame."""
         return self._union(name, lambda: spark.read)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from playledger.functions.attribution import CLICK_WINDOW, SKAN_WINDOW, VIEW_WINDOW, install_action
-from playledger.functions.json_text import is_json, with_json_object
+from playledger.functions.json_text import is_json, json_object
+from playledger.operators.relational import with_costly_column
 from playledger.operators.screening import accepted
 from playledger.schemas import AD_ACTION, AD_RECORD_TEXTS, TEXT, record
 
@@ -25,7 +26,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
         .when(is_json(body), "no_data")
         .otherwise("invalid_json")
     )
-    return with_json_object(responses, "body", BODY, "parsed").select(
+    return with_costly_column(responses, "parsed", json_object(body, BODY)).select(
         *responses.columns, parsed["data"].alias("records"), reason.alias("reason")
     )
 

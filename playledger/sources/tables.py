@@ -5,11 +5,13 @@ new files are staged and swapped in only when the whole write has succeeded, so
 keeps the old rows and a job may read the table it writes. A table takes one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,12 +21,13 @@ from playledger.schemas import DATE, record
 
 # How Spark names the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+OVERWRITE_MODE = "partitionOverwriteMode"
 
 Partition = tuple[str | None, ...]
 Days = Collection[date | None]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """The fixed shape of a stored table.
 
@@ -61,10 +64,10 @@ class Table:
         self.name = name
         self.location = location
         self.layout = layout
-        if not spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(name):
+            self._verify()
+        else:
             self._create()
-        elif spark.table(name).schema.simpleString() != layout.stored_schema.simpleString():
-            raise ValueError(f"table {name} exists with another schema")
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -92,6 +95,10 @@ class Table:
         """The stored days in order."""
         return sorted({date.fromisoformat(values[0]) for values in self.partitions() if values[0]})
 
+    def has_day(self, day: date) -> bool:
+        """Whether any row of a day is stored."""
+        return day in self.days()
+
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The days under which ``rows`` would be stored."""
         return [day for (day,) in rows.select(self._day()).distinct().collect()]
@@ -140,7 +147,7 @@ class Table:
     def _create(self) -> None:
         layout = self.layout
         # Inserts ignore the writer's option of this name and would clear the whole table.
-        options = {**layout.options, "partitionOverwriteMode": "dynamic"}
+        options = {**layout.options, OVERWRITE_MODE: "dynamic"}
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({layout.stored_schema.toDDL()})
             USING {layout.format}
@@ -149,9 +156,22 @@ class Table:
             LOCATION {sql_text(self.location)}"""
         )
         # Without a metastore the catalog ends with the session, while the files stay.
-        if _exists(self.spark, self.location):
+        file_system, folder = _resolve(self.spark, self.location)
+        if file_system.exists(folder):
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _verify(self) -> None:
+        """Refuse a table of this name that a load would damage."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        details = json.loads(described[0][0])
+        if self._scan().schema.simpleString() != self.layout.stored_schema.simpleString():
+            raise ValueError(f"table {self.name} exists with another schema")
+        if details.get("storage_properties", {}).get(OVERWRITE_MODE) != "dynamic":
+            raise ValueError(f"table {self.name} lacks the option {OVERWRITE_MODE} 'dynamic'")
+        actual, wanted = (_resolve(self.spark, at)[1] for at in (details["location"], self.location))
+        if not actual.equals(wanted):
+            raise ValueError(f"table {self.name} is stored in {actual}, not in {wanted}")
+
     def _scan(self, days: Days | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
         day = F.col(self.layout.partition_by[0])
@@ -201,6 +221,8 @@ def _partition(folders: Iterable[str]) -> Partition:
     return tuple(None if value == NULL_PARTITION else value for value in values)
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and its fully qualified path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)

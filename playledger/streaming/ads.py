@@ -40,12 +40,12 @@ def total_ad_spend(
     quarantine = warehouse.table(LIVE_REJECTED_REPORTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        screened = screen_reports(batch, ad_list)
-        write_batch(quarantine, rejected(screened), batch_id)
-        days = write_unseen(staging, staged_rows(screened), batch_id)
+        write_batch(quarantine, rejected(batch), batch_id)
+        days = staging.days_of(accepted(batch))
+        write_unseen(staging, staged_rows(batch), batch_id, nearby=staging.read_days(days))
         totals.replace_days(_daily_spend(staging.read_days(days)), days)
 
-    run_stream(warehouse, DAILY_SPEND.name, insights, handle, interval)
+    run_stream(warehouse, DAILY_SPEND.name, screen_reports(insights, ad_list), handle, interval)
     return totals
 
 

@@ -1,12 +1,9 @@
 """Live tables of the login stream: the logins themselves, hourly counts, bursts and activations."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.days import REPORTING_ZONE, widen
-from playledger.functions.dates import local_day
+from playledger.days import REPORTING_ZONE
 from playledger.operators.events import both_logs, screen_events, usable_events
 from playledger.operators.first_logins import next_login_within
 from playledger.operators.screening import accepted, rejected
@@ -15,6 +12,7 @@ from playledger.reports.logins import bursts, hourly_totals
 from playledger.schemas import ACCOUNT, DATE, EVENT_LOG, FLAG, INSTANT, LONG, TEXT, record, texts
 from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse
+from playledger.streaming.hours import HOUR_SECONDS, Hours
 from playledger.streaming.runner import run_stream
 from playledger.streaming.sinks import per_batch, write_batch, write_unseen
 
@@ -51,7 +49,8 @@ def ingest_logins(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(quarantine, rejected(batch), batch_id)
         typed = accepted(batch).select(LOGIN.names).toDF(*ACCOUNT, "event_time", "event_day")
-        write_unseen(logins, typed, batch_id)
+        nearby = Hours.of(accepted(batch), zone).read(logins, "event_time")
+        write_unseen(logins, typed, batch_id, nearby)
 
     rejected_payload = F.when(F.col("reason").isNotNull(), F.col("data"))
     screened = screen_events(login_log, zone).withColumn("data", rejected_payload)
@@ -69,9 +68,9 @@ def count_hourly_activity(
     counts, seen = warehouse.table(HOURLY_ACTIVITY), _seen_logins(warehouse, HOURLY_ACTIVITY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = widen(write_unseen(seen, batch, batch_id), before=1)
-        hours = hourly_totals(seen.read_days(widen(days, after=1)))
-        _refresh(counts, hours, "hour_start", days, zone)
+        hours = Hours.of(batch, zone)
+        write_unseen(seen, batch, batch_id, nearby=hours.read(seen))
+        hours.replace(counts, hourly_totals(hours.read(seen)), "hour_start")
 
     stream = usable_events(login_log, zone).select(LOGIN.names)
     run_stream(warehouse, HOURLY_ACTIVITY.name, stream, handle, interval)
@@ -89,9 +88,10 @@ def alert_on_bursts(
     alerts, seen = warehouse.table(LOGIN_BURSTS), _seen_logins(warehouse, LOGIN_BURSTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = widen(write_unseen(seen, batch, batch_id), before=1)
-        windows = bursts(seen.read_days(widen(days, after=1)), min_logins)
-        _refresh(alerts, windows, "window_start", days, zone)
+        hours = Hours.of(batch, zone)
+        write_unseen(seen, batch, batch_id, nearby=hours.read(seen))
+        starts = hours.with_previous()
+        starts.replace(alerts, bursts(starts.with_next().read(seen), min_logins), "window_start")
 
     stream = usable_events(login_log, zone).select(LOGIN.names)
     run_stream(warehouse, LOGIN_BURSTS.name, stream, handle, interval)
@@ -109,32 +109,26 @@ def track_activations(
     activations, seen = warehouse.table(ACTIVATIONS), _seen_logins(warehouse, ACTIVATIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = {
-            name: batch.where(F.col("log_name") == name).select(LOGIN.names)
-            for name in ("register", "login")
-        }
-        write_unseen(seen, arrived["login"], batch_id)
-        days = widen(seen.days_of(batch), before=1)
-        stored = activations.read_days(days).withColumnRenamed("registered_at", "time")
-        registrations = stored.select(LOGIN.names).unionByName(arrived["register"]).distinct()
+        new_registrations, new_logins = (
+            batch.where(F.col("log_name") == name).drop("log_name") for name in ("register", "login")
+        )
+        hours = Hours.of(batch, zone)
+        write_unseen(seen, new_logins, batch_id, nearby=hours.read(seen))
+        starts = hours.with_previous()
+        stored = starts.read(activations, "registered_at").select(*ACCOUNT, "registered_at", "day")
+        registrations = new_registrations.union(stored).distinct()
         matched = (
-            next_login_within(registrations, seen.read_days(widen(days, after=1)), seconds=3600)
+            next_login_within(registrations, starts.with_next().read(seen), HOUR_SECONDS)
             .withColumnRenamed("time", "registered_at")
             .withColumn("activated", F.col("first_login").isNotNull())
         )
-        _refresh(activations, matched, "registered_at", days, zone)
+        starts.replace(activations, matched, "registered_at")
 
-    events = usable_events(both_logs(register_log, login_log), zone)
-    run_stream(warehouse, ACTIVATIONS.name, events.select("log_name", *LOGIN.names), handle, interval)
+    stream = usable_events(both_logs(register_log, login_log), zone).select("log_name", *LOGIN.names)
+    run_stream(warehouse, ACTIVATIONS.name, stream, handle, interval)
     return activations
 
 
 def _seen_logins(warehouse: Warehouse, result: Layout) -> Table:
     """The distinct logins behind one result. Each job has its own, as batch ids are per job."""
     return warehouse.table(per_batch(f"{result.name}_logins", LOGIN, day="day"))
-
-
-def _refresh(table: Table, rows: DataFrame, start: str, days: list[date], zone: str) -> None:
-    """Replace ``days`` by the rows whose period, an hour at most, starts on them."""
-    dated = rows.withColumn("day", local_day(F.col(start), zone))
-    table.replace_days(dated.where(F.col("day").isin(days)), days)

@@ -1,13 +1,13 @@
 """Ways of writing a micro-batch that do no harm when the batch is repeated."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.schemas import LONG, TEXT, record
-from playledger.sources.tables import Days, Layout, Table
+from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse
 
 
@@ -22,18 +22,16 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
 
-def write_unseen(table: Table, rows: DataFrame, batch_id: int) -> Days:
-    """Add the distinct rows that no earlier batch brought, and return the days of all ``rows``."""
-    days = table.days_of(rows)
-    earlier = table.read_days(days).where(F.col("batch_id") < batch_id)
-    write_batch(table, rows.distinct().join(earlier, rows.columns, "left_anti"), batch_id)
-    return days
+def write_unseen(table: Table, rows: DataFrame, batch_id: int, nearby: DataFrame) -> None:
+    """Add the distinct rows that no earlier batch brought.
 
-
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
-    """Within ``days``, let ``rows`` replace the stored rows with the same keys."""
-    others = table.read_days(days).join(rows, list(keys), "left_anti")
-    table.replace_days(others.unionByName(rows), days)
+    ``nearby`` is the part of the table in which copies of them could lie. It is first cut down to
+    those copies, which needs no shuffle of it while the batch is small enough to broadcast.
+    """
+    distinct = rows.distinct()
+    earlier = nearby.where(F.col("batch_id") < batch_id)
+    copies = earlier.join(distinct, rows.columns, "left_semi")
+    write_batch(table, distinct.join(copies, rows.columns, "left_anti"), batch_id)
 
 
 class FoldedTable:
