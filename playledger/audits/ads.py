@@ -7,6 +7,7 @@ from playledger.functions.attribution import COUNTED_SETTINGS, attributed_instal
 from playledger.functions.dates import valid_day
 from playledger.functions.metrics import amount, any_junk, total
 from playledger.operators.cost import screen_staging
+from playledger.operators.joins import salted_join
 from playledger.operators.relational import union_tagged
 from playledger.operators.screening import accepted, rejected
 from playledger.operators.staging import flatten_reports, screen_reports, stage_reports
@@ -40,8 +41,7 @@ def spend_bridge(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
     outcomes = F.array_size(F.array_distinct(F.array_compact(installs)))
     results, spend = F.col("results"), F.col("reported")
     reported = (
-        flatten_reports(insights.distinct())
-        .join(listings, "ad_name", "left")
+        salted_join(flatten_reports(insights.distinct()), listings, ["ad_name"], "left")
         .withColumn("results", outcomes * F.col("os").isNotNull().cast("int"))
         .select("date_start", "results", amount(F.col("spend")).alias("reported"))
     )

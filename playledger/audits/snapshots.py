@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import bitmaps
-from playledger.operators.relational import fill_calendar, join_null_safe, union_tagged
+from playledger.operators.joins import join_null_safe, salted_join
+from playledger.operators.relational import fill_calendar, union_tagged
 from playledger.schemas import USER, USER_ACTIVITY, USER_REGISTRY
 
 
@@ -89,16 +90,19 @@ def bitmap_violations(activity: DataFrame) -> DataFrame:
     broken = F.array(*[F.when(test, name) for name, test in rules.items()])
 
     entry = USER_REGISTRY.names
-    rows = activity.groupBy(USER_ACTIVITY.names).agg(F.count("*").alias("copies"))
-    day_before = rows.where(F.col("uid").isNotNull()).select(
+    day_before = activity.where(F.col("uid").isNotNull()).select(
         F.date_add("dtstatdate", 1).alias("dtstatdate"), "reg_date", *USER, bitmap.alias("history")
     )
-    histories = day_before.withColumn("continues", F.lit(True))
     entries = day_before.select(entry).distinct().withColumn("tracked", F.lit(True))
-    checked = rows.withColumn("history", bitmaps.without_last_days(bitmap, 1))
-    checked = join_null_safe(checked, histories, [*entry, "history"], "left")
+    histories = day_before.distinct().withColumn("continues", F.lit(True))
+    rows = (
+        salted_join(activity, entries, entry, "left", null_safe=True)
+        .groupBy(*USER_ACTIVITY.names, "tracked")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("history", bitmaps.without_last_days(bitmap, 1))
+    )
     return (
-        join_null_safe(checked, entries, entry, "left")
+        join_null_safe(rows, histories, [*entry, "history"], "left")
         .select(*USER_ACTIVITY.names, F.explode(broken).alias("rule"), "copies")
         .where(F.col("rule").isNotNull())
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.metrics import total
-from playledger.operators.relational import join_null_safe
+from playledger.operators.joins import join_null_safe
 from playledger.reports.campaigns import AUDIENCE
 from playledger.schemas import DOUBLE, INT, record, texts
 from playledger.sources.scratch import cached

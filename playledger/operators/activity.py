@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions import bitmaps
 from playledger.operators.events import first_registrations, login_days
+from playledger.operators.joins import join_null_safe, salted_join
 from playledger.operators.registry import snapshot, snapshot_days
-from playledger.operators.relational import join_null_safe
 from playledger.operators.screening import accepted
 from playledger.schemas import ACCOUNT, USER, USER_ACTIVITY
 
@@ -45,7 +45,7 @@ def advance_activity(
     in its own game. Users who registered on the day start as active.
     """
     active = logins.select(ACCOUNT).distinct().withColumn("active", F.lit(True))
-    carried = yesterday.join(active, ACCOUNT, "left").withColumn(
+    carried = salted_join(yesterday, active, ACCOUNT, "left").withColumn(
         "bitmap", bitmaps.append_day(F.col("bitmap"), F.col("active"))
     )
     started = _start(registry.where(F.col("reg_date") == day))
@@ -79,8 +79,7 @@ def catch_up_activity(
     bitmap is built once, for the last day; the earlier days are its beginnings.
     """
     candidates = first_registrations(registrations)
-    everyone = known.select(USER).unionByName(registered.select(USER))
-    taken = join_null_safe(everyone, candidates, USER, "left_semi").distinct()
+    taken = known.select(USER).unionByName(registered.select(USER)).distinct()
     newcomers = _start(join_null_safe(candidates, taken, USER, "left_anti"))
     members = known.withColumn("joins_on", F.lit(first)).unionByName(
         newcomers.withColumn("joins_on", F.col("reg_date"))
@@ -108,7 +107,7 @@ def patch_bitmaps(activity: DataFrame, days_by_account: DataFrame) -> DataFrame:
     patchable = F.col("days").isNotNull() & bitmaps.is_sound(bitmap, reg_date, F.col("dtstatdate"))
     gained = bitmaps.active_days(F.col("patched")) - bitmaps.active_days(bitmap)
     return (
-        activity.join(days_by_account, ACCOUNT, "left")
+        salted_join(activity, days_by_account, ACCOUNT, "left")
         .withColumn("patched", F.when(patchable, bitmaps.mark_days(bitmap, reg_date, F.col("days"))))
         .withColumn("bits_set", F.coalesce(gained, F.lit(0)))
         .withColumn("bitmap", F.coalesce("patched", bitmap))

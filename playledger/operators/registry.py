@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.relational import join_null_safe, repeat_rows
+from playledger.operators.joins import join_null_safe, salted_join
+from playledger.operators.relational import repeat_rows
 from playledger.schemas import USER, USER_REGISTRY
 
 
@@ -39,14 +40,16 @@ def advance_registry(yesterday: DataFrame, registrations: DataFrame, day: date)
     event without uid or OS matches nobody and is added. ``catch_up_registry`` is the variant that
     keeps one row per user.
 
-    Spark can neither broadcast a side of a full join nor split its hot keys, so the join is taken
+    A full join can neither have a side broadcast nor its hot keys split, so the join is taken
     apart into one-sided joins against reduced inputs. While the day's registrations are small
     enough to broadcast, the snapshot is then not shuffled at all.
     """
     events = registrations.groupBy(*USER).agg(F.count("*").alias("events"))
-    carried = repeat_rows(yesterday.join(events, USER, "left"), F.coalesce("events", F.lit(1)))
-    known = yesterday.join(events, USER, "left_semi").select(USER).distinct()
-    added = registrations.join(known, USER, "left_anti").withColumn("reg_date", F.lit(day))
+    matched = salted_join(yesterday, events, USER, "left")
+    carried = repeat_rows(matched, F.coalesce("events", F.lit(1)))
+    known = yesterday.select(USER).distinct().join(events, USER, "left_semi")
+    unknown = salted_join(registrations.select(USER), known, USER, "left_anti")
+    added = unknown.withColumn("reg_date", F.lit(day))
     return stamp_day(carried, day).unionByName(stamp_day(added, day))
 
 
@@ -96,13 +99,13 @@ def backdate_registry(registry: DataFrame, firsts: DataFrame, days: Sequence[dat
     )
     entry = ["dtstatdate", *USER]
     too_late = F.col("reg_date") > F.col("first_day")
-    stored = join_null_safe(registry, due, entry, "left").withColumns(
+    stored = salted_join(registry, due, entry, "left", null_safe=True).withColumns(
         {
             "outcome": F.when(too_late, "updated").otherwise("kept"),
             "reg_date": F.least("reg_date", "first_day"),
         }
     )
-    present = join_null_safe(registry.select(entry), due, entry, "left_semi").distinct()
+    present = join_null_safe(registry.select(entry).distinct(), due, entry, "left_semi")
     inserted = join_null_safe(due, present, entry, "left_anti").withColumns(
         {"outcome": F.lit("inserted"), "reg_date": F.col("first_day")}
     )

@@ -24,13 +24,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on columns of the same name, where null equals null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times, at least once. Copies come in blocks, so no array grows large."""
     starts = F.sequence(F.lit(0), times - 1, F.lit(REPEAT_BLOCK))

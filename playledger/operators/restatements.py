@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import salted_join
 from playledger.operators.screening import accepted
 from playledger.schemas import ADS_STAGING
 from playledger.sources.responses import response_records
@@ -26,7 +27,7 @@ def latest_responses(screened: DataFrame) -> DataFrame:
 def merge_responses(reports: DataFrame, latest: DataFrame) -> DataFrame:
     """``reports`` with every re-fetched ad day replaced by its response's records, even by none."""
     restated = response_records(latest).withColumn("date_start", F.col("report_day").cast("string"))
-    untouched = reports.join(latest.select(AD_DAY), AD_DAY, "left_anti")
+    untouched = salted_join(reports, latest.select(AD_DAY), AD_DAY, "left_anti")
     return untouched.unionByName(restated.select(reports.columns))
 
 
@@ -34,10 +35,11 @@ def latest_export_records(screened: DataFrame) -> DataFrame:
     """Per day and ad, all accepted records of the latest download that has any."""
     records = accepted(screened)
     latest = records.groupBy(CAMPAIGN_DAY).agg(F.max("export_id").alias("export_id"))
-    return records.join(latest, [*CAMPAIGN_DAY, "export_id"], "left_semi").select(ADS_STAGING.names)
+    winners = salted_join(records, latest, [*CAMPAIGN_DAY, "export_id"], "left_semi")
+    return winners.select(ADS_STAGING.names)
 
 
 def merge_export_records(staging: DataFrame, latest: DataFrame) -> DataFrame:
     """``staging`` with the rows of every exported day and ad replaced by the exported ones."""
     replaced = latest.select(CAMPAIGN_DAY).distinct()
-    return staging.join(replaced, CAMPAIGN_DAY, "left_anti").unionByName(latest)
+    return salted_join(staging, replaced, CAMPAIGN_DAY, "left_anti").unionByName(latest)

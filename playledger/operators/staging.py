@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.attribution import attributed_installs, install_action
 from playledger.functions.names import os_from_campaign
+from playledger.operators.joins import salted_join
 from playledger.operators.screening import accepted
 from playledger.schemas import AD_LIST, ADS_STAGING
 
@@ -43,12 +44,11 @@ def screen_reports(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
     """One screened row per report and distinct setting under which its ad is listed.
 
     Reports of unlisted ads give no row. An ad listed under two settings gives two, each with the
-    whole spend. The list grows with the ads, so Spark picks the join by its measured size.
+    whole spend. The list grows with the ads, so it is broadcast only while it is small.
     """
     listings = ad_list.select(AD_LIST.names).distinct()
     return (
-        flatten_reports(insights)
-        .join(listings, "ad_name")
+        salted_join(flatten_reports(insights), listings, ["ad_name"], "inner")
         .withColumn("install", attributed_installs(F.col("action"), F.col("attribution_setting")))
         .withColumn("reason", rejection_reason(F.col("os"), F.col("install")))
         .select(*AD_LIST.names, *ADS_STAGING.names, "reason")

@@ -6,7 +6,7 @@ from playledger.days import Day, day_range, run_day
 from playledger.functions.names import Aliases
 from playledger.operators import restatements
 from playledger.operators.cost import cost_facts, screen_staging
-from playledger.operators.relational import join_null_safe
+from playledger.operators.joins import join_null_safe
 from playledger.operators.screening import accepted, refuse_rejections, rejected
 from playledger.operators.staging import reports_of_days, screen_reports, staged_rows
 from playledger.plans.layouts import (

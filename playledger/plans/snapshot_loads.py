@@ -24,6 +24,8 @@ from playledger.operators.registry import advance_registry, catch_up_registry, o
 from playledger.operators.screening import rejected
 from playledger.plans import layouts
 from playledger.plans.load_log import LoadLog
+from playledger.schemas import USER
+from playledger.sources.scratch import cached
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 
@@ -44,8 +46,9 @@ def load_registry_day(
     day = run_day(day)
     registry = warehouse.table(layouts.USER_REGISTRY)
     yesterday = of_games(_base_snapshot(registry, day - ONE_DAY, allow_gap), games)
-    registrations = parse_events(log_between(of_games(register_log, games), day, day, zone), zone)
-    registry.replace_day(advance_registry(yesterday, registrations, day), day)
+    events = parse_events(log_between(of_games(register_log, games), day, day, zone), zone)
+    with cached(events.select(USER)) as registrations:
+        registry.replace_day(advance_registry(yesterday, registrations, day), day)
     return registry
 
 

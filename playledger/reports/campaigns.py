@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import week_start
 from playledger.functions.metrics import ratio, total
-from playledger.operators.relational import join_null_safe, trailing_days
+from playledger.operators.joins import join_null_safe
+from playledger.operators.relational import trailing_days
 from playledger.schemas import AMOUNT
 
 AUDIENCE = ["game_name", "os", "age", "gender"]

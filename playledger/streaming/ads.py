@@ -40,12 +40,13 @@ def total_ad_spend(
     quarantine = warehouse.table(LIVE_REJECTED_REPORTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quarantine, rejected(batch), batch_id)
-        days = staging.days_of(accepted(batch))
-        write_unseen(staging, staged_rows(batch), batch_id, nearby=staging.read_days(days))
+        with cached(screen_reports(batch, ad_list)) as screened:
+            write_batch(quarantine, rejected(screened), batch_id)
+            days = staging.days_of(accepted(screened))
+            write_unseen(staging, staged_rows(screened), batch_id, nearby=staging.read_days(days))
         totals.replace_days(_daily_spend(staging.read_days(days)), days)
 
-    run_stream(warehouse, DAILY_SPEND.name, screen_reports(insights, ad_list), handle, interval)
+    run_stream(warehouse, DAILY_SPEND.name, insights, handle, interval)
     return totals
 
 

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -82,6 +84,19 @@ def export(export_id: int, *records: tuple[str, str, str]) -> tuple:
     return export_id, "ads.csv", "\n".join([EXPORT_HEADER, *lines])
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but computing them fails inside a task."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "boom").isNull())

@@ -1,27 +1,38 @@
 """Every ready-made query on the sample tables, on odd tables and on empty ones."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from playledger.operators import joins
 from playledger.queries.catalogue import QUERIES
 from playledger.queries.reference_sql import reference_sql
+from tests.builders import session_settings
 from tests.comparison import assert_same_rows, run_sql
 from tests.guarantees import GUARANTEES
 from tests.odd_tables import OddTables, write_tables
 
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|Python|Pandas"
+
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def folder(request, data_dir, tmp_path_factory):
+def folder(request, spark, data_dir, tmp_path_factory):
+    """The odd tables take the routes of large data: their joins are shuffled and salted."""
     if request.param == "sample":
-        return f"{data_dir}/sf0.01"
-    tables = OddTables(1).tables() if request.param == "odd" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), tables)
+        yield f"{data_dir}/sf0.01"
+    elif request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"), {})
+    else:
+        no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        with no_broadcasts, pytest.MonkeyPatch.context() as patch:
+            patch.setattr(joins, "MIN_LANE_ROWS", 2)
+            yield write_tables(tmp_path_factory.mktemp("odd"), OddTables(1).tables())
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
-    """The selected queries' results. Several run at once, as each keeps few cores busy."""
+    """The selected queries' plans and rows. Several run at once, as each keeps few cores busy."""
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(6)
@@ -30,13 +41,15 @@ def results(request, spark, folder):
 
 
 def run_query(spark, folder, name):
-    return QUERIES[name](spark, folder).toArrow()
+    result = QUERIES[name](spark, folder)
+    return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_result(name, folder, results):
-    result, statement = results[name].result(), reference_sql(QUERIES[name])
+    (plan, rows), statement = results[name].result(), reference_sql(QUERIES[name])
+    assert not re.search(UNSCALABLE_STEPS, plan)
     if statement:
-        assert_same_rows(result, run_sql(folder, statement))
+        assert_same_rows(rows, run_sql(folder, statement))
     else:
-        GUARANTEES[name](result.to_pylist(), folder)
+        GUARANTEES[name](rows.to_pylist(), folder)
