@@ -103,9 +103,8 @@ def restated_campaigns(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         _side_total("stored", "install").alias("stored_installs"),
         _side_total("fresh", "install").alias("fresh_installs"),
     )
-    common_days = stored.select("imp_date").distinct().join(
-        fresh.select("imp_date").distinct(), "imp_date"
-    )
+    stored_days, fresh_days = (side.select("imp_date").distinct() for side in (stored, fresh))
+    common_days = stored_days.join(fresh_days, "imp_date")
     spend_differs = F.col("stored_spend") != F.col("fresh_spend")
     installs_differ = F.col("stored_installs") != F.col("fresh_installs")
     return sums.where(spend_differs | installs_differ).join(common_days, "imp_date")
@@ -126,7 +125,8 @@ def exports_against_reports(exports: DataFrame, insights: DataFrame) -> DataFram
     agree = (F.col("export_spend") == F.col("api_spend")) & (
         F.col("export_impressions") == F.col("api_impressions")
     )
-    status = F.when(F.col("api_spend").isNull(), "missing").when(agree, "equal").otherwise("differs")
+    unreported = F.col("api_spend").isNull()
+    status = F.when(unreported, "missing").when(agree, "equal").otherwise("differs")
     return exported.join(reported, ad_day, "left").select(
         *exported.columns, "api_spend", "api_impressions", status.alias("status")
     )

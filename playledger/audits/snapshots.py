@@ -12,9 +12,10 @@ from playledger.schemas import USER, USER_ACTIVITY, USER_REGISTRY
 
 
 def day_coverage(days_by_table: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows per table and calendar day, given the ``day`` of each row; null days count apart."""
+    """Rows per table and calendar day, given each table's day column; null days count apart."""
+    named = {name: days.toDF("day") for name, days in days_by_table.items()}
     counts = (
-        union_tagged("table_name", days_by_table)
+        union_tagged("table_name", named)
         .groupBy("table_name", "day")
         .agg(F.count("*").alias("row_count"))
     )

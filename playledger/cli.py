@@ -17,6 +17,14 @@ from playledger.queries.catalogue import QUERIES
 from playledger.session import build_session
 from playledger.sources.exports import read_export_files
 from playledger.sources.warehouse import Warehouse
+from playledger.streaming import ads, logins
+
+LOG_STREAMS = {
+    "logins": (logins.ingest_logins, ["login_log"]),
+    "hourly-activity": (logins.count_hourly_activity, ["login_log"]),
+    "bursts": (logins.alert_on_bursts, ["login_log"]),
+    "activations": (logins.track_activations, ["register_log", "login_log"]),
+}
 
 
 @dataclass(frozen=True)
@@ -124,6 +132,23 @@ def publish(run: Run) -> None:
     publishing.publish_user_sketches(run.warehouse, login_log, *scope)
 
 
+def stream(run: Run) -> None:
+    """Keep a live table current from the files that land in the input folders."""
+    args, inputs, warehouse = run.args, run.config.inputs, run.warehouse
+
+    def landing(name: str) -> DataFrame:
+        return inputs.stream(warehouse.spark, name, args.files_per_batch)
+
+    if args.table == "ad-spend":
+        ads.total_ad_spend(warehouse, landing("ad_insights"), run.read("ad_list"), args.interval)
+    elif args.table == "exports":
+        ads.ingest_exports(warehouse, landing("ad_exports"), args.interval)
+    else:
+        job, names = LOG_STREAMS[args.table]
+        logs = [of_games(landing(name), run.config.games) for name in names]
+        job(warehouse, *logs, zone=run.config.zone, interval=args.interval)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="playledger")
@@ -156,6 +181,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(repair_late)
     add(expire, "cutoff")
     add(publish, "day")
+    live = add(stream)
+    live.add_argument("table", choices=[*LOG_STREAMS, "ad-spend", "exports"])
+    live.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
+    live.add_argument("--files-per-batch", type=int, default=1000)
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")

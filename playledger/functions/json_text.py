@@ -6,6 +6,7 @@ last member is only reached if the text was exactly one JSON value.
 """
 
 import re
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,8 +21,9 @@ STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-# JSON values that need no decoding: strings without escapes, and natural numbers.
-PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
+# JSON values that need no decoding: natural numbers, and strings of everyday ASCII characters.
+# These are listed one by one because Java then tests them with a single table lookup.
+PLAIN_STRING = f'"[{string.ascii_letters}{string.digits} .,:/@+=_-]*"'
 PLAIN_VALUE = rf"{PLAIN_STRING}|0|[1-9][0-9]*"
 
 
@@ -38,12 +40,12 @@ def is_json(text: Column) -> Column:
 def json_scalar(text: Column, member: str) -> Column:
     """A top-level string, number or boolean as text; null for anything else or invalid JSON.
 
-    Nearly all payloads are compact, flat objects of plain values. One pattern validates those and
-    captures the member, at a third of the cost of the parser, which is left with the others.
+    Nearly all payloads are flat objects of plain values. One pattern validates those and captures
+    the member, at half the cost of the parser, which is left with the others.
     """
     key = f'"{re.escape(member)}"'
-    other = f"(?!{key}){PLAIN_STRING}:(?:{PLAIN_VALUE})"
-    flat_object = rf"^\{{(?:{other},)*+{key}:({PLAIN_VALUE})(?:,{other})*+\}}\z"
+    other = f"(?!{key}){PLAIN_STRING} ?: ?(?:{PLAIN_VALUE})"
+    flat_object = rf"^\{{ ?(?:{other}, ?)*+{key} ?: ?({PLAIN_VALUE})(?:, ?{other})*+ ?\}}\z"
     token = F.nullif(F.regexp_extract(text, flat_object, 1), F.lit(""))
     return F.coalesce(F.replace(token, F.lit('"')), _parsed_scalar(text, member))
 

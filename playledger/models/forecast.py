@@ -34,16 +34,15 @@ def forecast_states(
 def _state_counts(players: DataFrame, learn_days: int) -> DataFrame:
     """One row per game: its players per state ``today``, and a count per kind of move."""
     recent, days_ago = F.col("recent"), F.col("days_ago")
+    decisive = bitmaps.last_days(F.col("bitmap"), learn_days + COOLING_DAYS + 1)
     # Most players share their last weeks with many others, above all the dormant ones.
-    histories = players.groupBy(
-        "game_name", bitmaps.last_days(F.col("bitmap"), learn_days + COOLING_DAYS + 1).alias("recent")
-    ).agg(F.count("*").alias("players"))
+    histories = players.groupBy("game_name", decisive.alias("recent")).count()
     moves = histories.withColumn(
         "days_ago", F.explode(F.sequence(F.lit(0), F.lit(learn_days - 1)))
     ).withColumns({"origin": _state(recent, days_ago + 1), "target": _state(recent, days_ago)})
 
     def players_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("players")).otherwise(0)).cast("double")
+        return F.sum(F.when(condition, F.col("count")).otherwise(0)).cast("double")
 
     origin, target = F.col("origin"), F.col("target")
     today = [players_where((days_ago == 0) & (target == state)).alias(state) for state in STATES]

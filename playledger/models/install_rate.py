@@ -46,8 +46,9 @@ def train_install_rates(costs: DataFrame, path: str) -> None:
                 "expected", F.col("expected") * F.col(f"factor_{level}")
             )
         factors = F.array(*[f"factor_{level}" for level in range(len(LEVELS))])
-        model = fitted.select(factors.alias("factors"), _groups())
-        model.withColumn("factor", F.get("factors", "level")).to(MODEL).distinct().write.parquet(path)
+        groups = fitted.select(factors.alias("factors"), _groups())
+        model = groups.withColumn("factor", F.get("factors", "level")).to(MODEL).distinct()
+        model.write.parquet(path)
 
 
 def predict_installs(audiences: DataFrame, path: str) -> DataFrame:

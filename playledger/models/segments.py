@@ -17,8 +17,8 @@ from playledger.sources.scratch import cached
 
 # A habit is the last four weeks of a bitmap, held as the bits of one integer.
 HABIT_DAYS = 28
-WEEK_DAYS = 7
 BAND_DAYS = 6
+LOOKUP_DAYS = 4
 
 Means = dict[int, list[float]]
 
@@ -35,10 +35,11 @@ class Segmentation:
         played = F.bit_count("habit").alias("active_days")
         return _with_habit(players).select(*USER, played, self.rule.alias("segment"))
 
-    def mean_vectors(self, spark: SparkSession) -> DataFrame:
-        """Per segment, the share of its players who played on each of the days."""
+    def save_means(self, spark: SparkSession, path: str) -> None:
+        """Store, per segment, the share of its players who played on each of the days."""
         vectors = F.from_json(F.lit(json.dumps(self.means)), "array<array<double>>")
-        return spark.range(1, numPartitions=1).select(F.posexplode(vectors).alias("segment", "mean"))
+        rows = spark.range(1, numPartitions=1).select(F.posexplode(vectors))
+        rows.toDF("segment", "mean").write.parquet(path)
 
 
 def fit_segments(players: DataFrame, settled_share: float = 0.99) -> Segmentation:
@@ -96,14 +97,14 @@ def _nearest(means: Means) -> Column:
 
 
 def _squared_distance(mean: list[float]) -> Column:
-    """A week has only 128 patterns, so the distance is a sum of four table lookups."""
+    """Four days have only sixteen patterns, so the distance is a sum of seven table lookups."""
     terms = []
-    for start in range(0, HABIT_DAYS, WEEK_DAYS):
-        week = mean[start : start + WEEK_DAYS]
+    for start in range(0, HABIT_DAYS, LOOKUP_DAYS):
+        shares = mean[start : start + LOOKUP_DAYS]
         table = [
-            sum((bit - share) ** 2 for bit, share in zip(pattern, week))
-            for pattern in product((0, 1), repeat=WEEK_DAYS)
+            f"{sum((bit - share) ** 2 for bit, share in zip(pattern, shares))!r}D"
+            for pattern in product((0, 1), repeat=LOOKUP_DAYS)
         ]
-        pattern_no = f"shiftright(habit, {HABIT_DAYS - WEEK_DAYS - start}) % {len(table)}"
-        terms.append(f"from_json('{json.dumps(table)}', 'array<double>')[{pattern_no}]")
+        pattern_no = f"shiftright(habit, {HABIT_DAYS - LOOKUP_DAYS - start}) & {len(table) - 1}"
+        terms.append(f"array({', '.join(table)})[{pattern_no}]")
     return F.expr(" + ".join(terms))

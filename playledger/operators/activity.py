@@ -105,10 +105,11 @@ def patch_bitmaps(activity: DataFrame, days_by_account: DataFrame) -> DataFrame:
     """
     bitmap, reg_date = F.col("bitmap"), F.col("reg_date")
     patchable = F.col("days").isNotNull() & bitmaps.is_sound(bitmap, reg_date, F.col("dtstatdate"))
+    marked = bitmaps.mark_days(bitmap, reg_date, F.col("days"))
     gained = bitmaps.active_days(F.col("patched")) - bitmaps.active_days(bitmap)
     return (
         salted_join(activity, days_by_account, ACCOUNT, "left")
-        .withColumn("patched", F.when(patchable, bitmaps.mark_days(bitmap, reg_date, F.col("days"))))
+        .withColumn("patched", F.when(patchable, marked))
         .withColumn("bits_set", F.coalesce(gained, F.lit(0)))
         .withColumn("bitmap", F.coalesce("patched", bitmap))
         .select(*USER_ACTIVITY.names, "bits_set")

@@ -21,7 +21,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter through a projection by repeating the expression inside the filter. It
     cannot do so through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

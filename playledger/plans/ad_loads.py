@@ -1,4 +1,8 @@
-"""Loads of the staging and cost tables. Each returns the table it wrote."""
+"""Loads of the staging and cost tables.
+
+Each writes its quarantine first and its table last, so that a load which fails anywhere leaves the
+table as it was.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -46,8 +50,8 @@ def load_ad_days(
     screened = screen_reports(reports_of_days(insights, days), ad_list)
     if strict:
         refuse_rejections(screened)
-    loads = {ADS_STAGING: staged_rows(screened), REJECTED_REPORTS: rejected(screened)}
-    return warehouse.replace(loads, days)
+    warehouse.replace(REJECTED_REPORTS, rejected(screened), days)
+    return warehouse.replace(ADS_STAGING, staged_rows(screened), days)
 
 
 def load_ad_day(
@@ -67,8 +71,8 @@ def repair_ad_day(
     if mode == "write":
         return load_ad_day(warehouse, insights, ad_list, day)
     screened = screen_reports(reports_of_days(insights, [day]), ad_list)
-    loads = {STAGING_REVIEW: staged_rows(screened), REVIEW_REJECTS: rejected(screened)}
-    return warehouse.replace(loads, [day])
+    warehouse.replace(REVIEW_REJECTS, rejected(screened), [day])
+    return warehouse.replace(STAGING_REVIEW, staged_rows(screened), [day])
 
 
 def append_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
@@ -123,14 +127,14 @@ def load_cost_day(
     screened = screen_staging(staged)
     if strict:
         refuse_rejections(screened)
-    loads = {ADS_COST: cost_facts(staged, aliases), REJECTED_STAGING: rejected(screened)}
-    return warehouse.replace(loads, [day])
+    warehouse.replace(REJECTED_STAGING, rejected(screened), [day])
+    return warehouse.replace(ADS_COST, cost_facts(staged, aliases), [day])
 
 
 def rebuild_cost(warehouse: Warehouse, staging: DataFrame, aliases: Aliases | None = None) -> Table:
     """Replace the whole cost table, as after a new spelling correction."""
-    unfit = rejected(screen_staging(staging))
-    return warehouse.replace({ADS_COST: cost_facts(staging, aliases), REJECTED_STAGING: unfit})
+    warehouse.replace(REJECTED_STAGING, rejected(screen_staging(staging)))
+    return warehouse.replace(ADS_COST, cost_facts(staging, aliases))
 
 
 def _quarantine_files(warehouse: Warehouse, screened: DataFrame) -> None:

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +63,7 @@ def run_nightly(
             if name in stop_after:
                 return
 
-    run_together(spark, *[partial(run_chain, chain) for chain in CHAINS])
+    run_together(spark, run_chain, CHAINS)
     return day_summary(warehouse, day)
 
 
@@ -85,12 +84,12 @@ def _jobs(
     def read(name: str) -> DataFrame:
         return config.inputs.read(warehouse.spark, name)
 
-    scope = {"games": config.games, "zone": config.zone, "allow_gap": allow_gap}
+    scope = {"day": day, "games": config.games, "zone": config.zone, "allow_gap": allow_gap}
     return {
         ADS_STAGING.name: lambda: load_ad_day(warehouse, read("ad_insights"), read("ad_list"), day),
         ADS_COST.name: lambda: load_cost_day(
             warehouse, warehouse.table(ADS_STAGING).read_day(day), day, config.game_aliases
         ),
-        USER_REGISTRY.name: lambda: load_registry_day(warehouse, read("register_log"), day, **scope),
-        USER_ACTIVITY.name: lambda: load_activity_day(warehouse, read("login_log"), day, **scope),
+        USER_REGISTRY.name: lambda: load_registry_day(warehouse, read("register_log"), **scope),
+        USER_ACTIVITY.name: lambda: load_activity_day(warehouse, read("login_log"), **scope),
     }

@@ -20,11 +20,14 @@ from playledger.sources.warehouse import Warehouse
 def publish_events(
     warehouse: Warehouse, logs: DataFrame, day: Day | None = None, zone: str = REPORTING_ZONE
 ) -> Table:
-    """Store the typed events of ``both_logs``, for one day or all; quarantine the other rows."""
+    """Store the typed events of ``both_logs``, for one day or all, and quarantine the other rows.
+
+    Rows without a time belong to no day, so only a run for all days comes across them.
+    """
     screened = screen_events(_log_of(logs, day, zone), zone)
     events = accepted(screened).withColumnsRenamed({"time": "event_time", "day": "event_day"})
-    loads = {layouts.EVENTS: events, layouts.REJECTED_EVENTS: rejected(screened)}
-    return warehouse.replace(loads, _days(day))
+    warehouse.replace(layouts.REJECTED_EVENTS, rejected(screened), _days(day))
+    return warehouse.replace(layouts.EVENTS, events, _days(day))
 
 
 def publish_active_accounts(
@@ -32,7 +35,7 @@ def publish_active_accounts(
 ) -> Table:
     """Store each account's number of logins per day, for one day or all."""
     logins = usable_events(_log_of(login_log, day, zone), zone)
-    return warehouse.replace({layouts.ACTIVE_ACCOUNTS: account_days(logins)}, _days(day))
+    return warehouse.replace(layouts.ACTIVE_ACCOUNTS, account_days(logins), _days(day))
 
 
 def publish_user_sketches(
@@ -40,19 +43,19 @@ def publish_user_sketches(
 ) -> Table:
     """Store a mergeable summary of each game's users per day, for one day or all."""
     logins = usable_events(_log_of(login_log, day, zone), zone)
-    return warehouse.replace({layouts.USER_SKETCHES: daily_user_sketches(logins)}, _days(day))
+    return warehouse.replace(layouts.USER_SKETCHES, daily_user_sketches(logins), _days(day))
 
 
 def publish_campaign_kpis(warehouse: Warehouse, costs: DataFrame, day: Day | None = None) -> Table:
     """Store the campaigns' daily figures, for one day or all."""
     wanted = costs if day is None else costs.where(F.col("day") == run_day(day))
-    return warehouse.replace({layouts.CAMPAIGN_KPIS: daily_kpis(wanted)}, _days(day))
+    return warehouse.replace(layouts.CAMPAIGN_KPIS, daily_kpis(wanted), _days(day))
 
 
 def export_lapsed_accounts(warehouse: Warehouse, players: DataFrame, as_of: date) -> DataFrame:
     """Replace the win-back audiences, a folder of CSV files per game, and read them back."""
     audiences = lapsed_accounts(players, as_of).withColumn("game", F.url_encode("game_name"))
-    return warehouse.replace({layouts.LAPSED_AUDIENCES: audiences}).read().drop("game").fillna("")
+    return warehouse.replace(layouts.LAPSED_AUDIENCES, audiences).read().drop("game").fillna("")
 
 
 def _log_of(log: DataFrame, day: Day | None, zone: str) -> DataFrame:

@@ -41,11 +41,10 @@ def restore_activity_day(warehouse: Warehouse, target: Day, source: Day) -> Tabl
     target, source = _earlier_and_later(target, source)
     later = warehouse.table(layouts.USER_ACTIVITY).read_day(source)
     screened = screen_bitmaps(later, require_uid=False)
-    # The quarantine goes first, as restoring a day from itself drops the unsound rows.
     unsound = rejected(screened).withColumn("day", F.lit(target))
-    warehouse.replace({layouts.UNRESTORED_ACTIVITY: unsound}, [target])
+    warehouse.replace(layouts.UNRESTORED_ACTIVITY, unsound, [target])
     restored = rewind_activity(accepted(screened), target)
-    return warehouse.replace({layouts.USER_ACTIVITY: restored}, [target])
+    return warehouse.replace(layouts.USER_ACTIVITY, restored, [target])
 
 
 def restore_registry_day(warehouse: Warehouse, target: Day, source: Day) -> Table:
@@ -94,7 +93,8 @@ def _earlier_and_later(target: Day, source: Day) -> tuple[date, date]:
 def _covered_events(table: Table, log: DataFrame, zone: str) -> DataFrame:
     """The events up to the table's last day. Later ones can change nothing and are not parsed."""
     days = table.days()
-    return usable_events(log_between(log, None, days[-1], zone) if days else log.limit(0), zone)
+    covered = log_between(log, None, days[-1], zone) if days else log.where(F.lit(False))
+    return usable_events(covered, zone)
 
 
 def _rewrite_changed_days(

@@ -75,7 +75,7 @@ def upsert_restated_insights(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ad reports after later re-fetches have replaced the ad days they cover."""
     warehouse = Warehouse.scratch(spark)
     insights = read_input(spark, folder, "ad_insights")
-    warehouse.replace({layouts.AD_REPORTS: insights.withColumn("response_id", F.lit(None))})
+    warehouse.replace(layouts.AD_REPORTS, insights.withColumn("response_id", F.lit(None)))
     reports = ad_loads.merge_restatements(warehouse, read_input(spark, folder, "ad_responses"))
     return reports.read().select(
         *("ad_name", "date_start", "campaign_name", "adset_name", "age", "gender"),

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT day, spend_value,
-           unnest(['imp_date', 'spend', 'impressions', 'reach', 'clicks', 'install']) AS column_name,
+           unnest(['imp_date', 'spend', 'impressions', 'reach', 'clicks', 'install'])
+               AS column_name,
            unnest([imp_date, spend, impressions, reach, clicks, "install"]) AS value
     FROM valued_staging WHERE side = 'stored'
 )

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def reference_sql(query: Callable) -> str | None:
+def expected_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if its result is not exact."""
     own = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
     if not own.is_file():

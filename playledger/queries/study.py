@@ -10,6 +10,7 @@ from playledger.operators.events import both_logs, usable_events
 from playledger.sources.inputs import read_input
 from playledger.sources.tables import Layout
 from playledger.sources.warehouse import Warehouse
+from playledger.threads import run_together
 
 LAST_SNAPSHOT = date(2024, 2, 29)
 RUN_DAY = date(2024, 3, 1)
@@ -28,7 +29,11 @@ GAME_ALIASES = {"quiblo": "quibloo"}
 def warehouse_with(spark: SparkSession, folder: str, *layouts: Layout) -> Warehouse:
     """A scratch warehouse that holds full copies of the folder's tables of these layouts."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace({layout: read_input(spark, folder, layout.name) for layout in layouts})
+
+    def copy(layout: Layout) -> None:
+        warehouse.replace(layout, read_input(spark, folder, layout.name))
+
+    run_together(spark, copy, layouts)
     return warehouse
 
 

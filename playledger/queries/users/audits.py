@@ -16,7 +16,7 @@ def day_coverage(spark: SparkSession, folder: str) -> DataFrame:
         "user_activity": F.col("dtstatdate"),
     }
     return snapshots.day_coverage(
-        {name: read_input(spark, folder, name).select(day.alias("day")) for name, day in days.items()}
+        {name: read_input(spark, folder, name).select(day) for name, day in days.items()}
     )
 
 

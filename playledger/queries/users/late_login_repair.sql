@@ -1,6 +1,7 @@
 WITH patched AS (
     SELECT *, [n FOR n IN range(length(bitmap))
-               IF sound AND bitmap[n + 1] = '0' AND list_contains(days, reg_date + n::INT)] AS gained
+               IF sound AND bitmap[n + 1] = '0' AND list_contains(days, reg_date + n::INT)]
+              AS gained
     FROM checked_activity LEFT JOIN login_days USING (game_name, uid)
 )
 SELECT dtstatdate, reg_date, game_name, os, uid,

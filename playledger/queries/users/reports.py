@@ -81,7 +81,8 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's chance of staying away next week, beside what the login log then shows."""
     players, model = study.players(spark, folder), scratch_folder(spark, "churn-model")
     train_churn_model(players, model)
-    next_week = log_between(read_input(spark, folder, "login_log"), study.RUN_DAY, study.END_OF_WEEK)
+    login_log = read_input(spark, folder, "login_log")
+    next_week = log_between(login_log, study.RUN_DAY, study.END_OF_WEEK)
     return with_outcome(score_churn(players, model), usable_events(next_week))
 
 
@@ -89,5 +90,5 @@ def player_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The recently active players, clustered into up to five habits."""
     players = study.players(spark, folder)
     segmentation = fit_segments(players)
-    segmentation.mean_vectors(spark).write.parquet(scratch_folder(spark, "segment-means"))
+    segmentation.save_means(spark, scratch_folder(spark, "segment-means"))
     return segmentation.assign(players)

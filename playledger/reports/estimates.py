@@ -14,7 +14,7 @@ from playledger.schemas import ACCOUNT, texts
 HLL_PRECISION = 15
 THETA_PRECISION = 15
 
-# Sketches are merged in two rounds, so no task has to take in one from every scan task.
+# Sketches are merged in two steps, so no task has to take in one from every scan task.
 MERGE_GROUPS = 256
 
 DELAY_PERMILLES = (500, 900, 990, 999)

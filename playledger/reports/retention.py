@@ -55,7 +55,7 @@ def growth_accounting(players: DataFrame, as_of: date) -> DataFrame:
     index = F.col("index")
     counts = (
         players.withColumn("weeks", F.regexp_extract_all(from_monday, F.lit(".{1,7}"), 0))
-        .select("game_name", "reg_date", "weeks", F.posexplode_outer("weeks").alias("index", "week"))
+        .select("*", F.posexplode_outer("weeks").alias("index", "week"))
         .where(F.col("week").contains("1"))
         .withColumn("week_start", F.date_add(week_start(F.col("reg_date")), index * 7))
         .groupBy("game_name", "week_start")
@@ -65,7 +65,8 @@ def growth_accounting(players: DataFrame, as_of: date) -> DataFrame:
             F.count_if(F.get("weeks", index - 1).contains("1")).alias("retained"),
         )
     )
-    active_before = F.lag("active", 1, 0).over(Window.partitionBy("game_name").orderBy("week_start"))
+    in_order = Window.partitionBy("game_name").orderBy("week_start")
+    active_before = F.lag("active", 1, 0).over(in_order)
     return (
         fill_calendar(counts, ["game_name"], "week_start", through=F.lit(as_of), step=7)
         .withColumn("resurrected", F.col("active") - F.col("new_players") - F.col("retained"))

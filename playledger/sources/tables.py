@@ -27,7 +27,7 @@ Partition = tuple[str | None, ...]
 Days = Collection[date | None]
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Layout:
     """The fixed shape of a stored table.
 
@@ -166,9 +166,11 @@ class Table:
         details = json.loads(described[0][0])
         if self._scan().schema.simpleString() != self.layout.stored_schema.simpleString():
             raise ValueError(f"table {self.name} exists with another schema")
-        if details.get("storage_properties", {}).get(OVERWRITE_MODE) != "dynamic":
+        options = details.get("storage_properties", {}).items()
+        if (OVERWRITE_MODE.lower(), "dynamic") not in {(k.lower(), v.lower()) for k, v in options}:
             raise ValueError(f"table {self.name} lacks the option {OVERWRITE_MODE} 'dynamic'")
-        actual, wanted = (_resolve(self.spark, at)[1] for at in (details["location"], self.location))
+        _, actual = _resolve(self.spark, details["location"])
+        _, wanted = _resolve(self.spark, self.location)
         if not actual.equals(wanted):
             raise ValueError(f"table {self.name} is stored in {actual}, not in {wanted}")
 

@@ -2,14 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.tables import Days, Layout, Table, sql_text
-from playledger.threads import run_together
 
 
 class Warehouse:
@@ -36,18 +33,11 @@ class Warehouse:
         """Open a table, creating it if it is missing."""
         return Table(self.spark, f"{self.database}.{layout.name}", self.folder(layout.name), layout)
 
-    def replace(self, loads: Mapping[Layout, DataFrame], days: Days | None = None) -> Table:
-        """Replace some days of tables, or else all their rows, and return the first table.
-
-        The tables are written side by side, typically a result and its quarantine.
-        """
-        tables = [self.table(layout) for layout in loads]
-
-        def write(table: Table) -> None:
-            if days is None:
-                table.replace_all(loads[table.layout])
-            else:
-                table.replace_days(loads[table.layout], days)
-
-        run_together(self.spark, *[partial(write, table) for table in tables])
-        return tables[0]
+    def replace(self, layout: Layout, rows: DataFrame, days: Days | None = None) -> Table:
+        """Make ``rows`` the content of some days of a table, or else of the whole table."""
+        table = self.table(layout)
+        if days is None:
+            table.replace_all(rows)
+        else:
+            table.replace_days(rows, days)
+        return table

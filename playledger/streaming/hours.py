@@ -52,7 +52,8 @@ class Hours:
 
     def _days(self) -> set[date]:
         """In a zone that is offset by part of an hour, an hour can span two days."""
-        edges = (n * HOUR_SECONDS + second for n in self.numbers for second in (0, HOUR_SECONDS - 1))
+        starts = [number * HOUR_SECONDS for number in self.numbers]
+        edges = starts + [start + HOUR_SECONDS - 1 for start in starts]
         return {datetime.fromtimestamp(edge, ZoneInfo(self.zone)).date() for edge in edges}
 
 

@@ -109,14 +109,12 @@ def track_activations(
     activations, seen = warehouse.table(ACTIVATIONS), _seen_logins(warehouse, ACTIVATIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_registrations, new_logins = (
-            batch.where(F.col("log_name") == name).drop("log_name") for name in ("register", "login")
-        )
+        is_login = F.col("log_name") == "login"
         hours = Hours.of(batch, zone)
-        write_unseen(seen, new_logins, batch_id, nearby=hours.read(seen))
+        write_unseen(seen, batch.where(is_login).select(LOGIN.names), batch_id, hours.read(seen))
         starts = hours.with_previous()
-        stored = starts.read(activations, "registered_at").select(*ACCOUNT, "registered_at", "day")
-        registrations = new_registrations.union(stored).distinct()
+        stored = starts.read(activations, "registered_at").select(*ACCOUNT, "registered_at")
+        registrations = batch.where(~is_login).select(*ACCOUNT, "time").union(stored).distinct()
         matched = (
             next_login_within(registrations, starts.with_next().read(seen), HOUR_SECONDS)
             .withColumnRenamed("time", "registered_at")
@@ -124,7 +122,8 @@ def track_activations(
         )
         starts.replace(activations, matched, "registered_at")
 
-    stream = usable_events(both_logs(register_log, login_log), zone).select("log_name", *LOGIN.names)
+    logs = both_logs(register_log, login_log)
+    stream = usable_events(logs, zone).select("log_name", *LOGIN.names)
     run_stream(warehouse, ACTIVATIONS.name, stream, handle, interval)
     return activations
 

@@ -1,5 +1,6 @@
 """Ways of writing a micro-batch that do no harm when the batch is repeated."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from playledger.schemas import LONG, TEXT, record
 from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse
 
+CHANGES = "changes"
+
 
 def per_batch(name: str, schema: StructType, day: str | None = None, **settings) -> Layout:
     """The layout of a table in which each micro-batch has its own partitions, under each day."""
@@ -60,27 +63,29 @@ class FoldedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self.fold(self.versions()) if self._has("changes") else self.versions()
+        return self.versions() if self._is_compact() else self.fold(self.versions())
 
     def start_from(self, rows: DataFrame) -> None:
-        """Take one row per key as the base, unless an earlier run has already set one."""
-        if not self._has("base"):
-            self._write_base(rows)
+        """Take one row per key as the base, unless an earlier run has stored anything."""
+        if not self.stored.partitions():
+            self._add_base(rows)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's new and changed rows."""
-        self.stored.append(changes.withColumn("part", F.lit("changes")))
+        self.stored.append(changes.withColumn("part", F.lit(CHANGES)))
         if (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into the base, leaving one stored row per key."""
-        if self._has("changes"):
-            self._write_base(self.read())
-            self.stored.drop_partitions([("changes",)])
-
-    def _has(self, part: str) -> bool:
-        return (part,) in self.stored.partitions()
-
-    def _write_base(self, rows: DataFrame) -> None:
-        self.stored.overwrite_partitions(rows.withColumn("part", F.lit("base")))
+        """Fold everything into a new base. The old parts go only once that is stored."""
+        if not self._is_compact():
+            superseded = self.stored.partitions()
+            self._add_base(self.read())
+            self.stored.drop_partitions(superseded)
+
+    def _is_compact(self) -> bool:
+        parts = self.stored.partitions()
+        return len(parts) <= 1 and (CHANGES,) not in parts
+
+    def _add_base(self, rows: DataFrame) -> None:
+        self.stored.overwrite_partitions(rows.withColumn("part", F.lit(f"base-{uuid.uuid4().hex}")))

@@ -1,18 +1,18 @@
 """Submitting independent Spark jobs at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run jobs that write different tables side by side, so that one fills the other's idle cores.
+def run_together(spark: SparkSession, job: Callable, arguments: Sequence) -> None:
+    """Run a job once per argument, side by side, so that one run fills another's idle cores.
 
-    All of them run to their end; the first failure is raised afterwards.
+    The runs must write different tables. All go on to their end before a failure is raised.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for outcome in outcomes:
-        outcome.result()
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), one) for one in arguments]
+    for run in runs:
+        run.result()

@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playledger.queries.reference_sql import with_definitions
+from playledger.queries.expected_sql import with_definitions
 from playledger.schemas import INPUT_SCHEMAS
 
 

@@ -20,8 +20,8 @@ def by_key(rows, *columns):
 
 
 def uids_by(folder, period):
-    rows = exact_rows(folder, f"SELECT game_name, {period} AS p, list(uid) u FROM logins GROUP BY ALL")
-    return {(row["game_name"], row["p"]): set(row["u"]) for row in rows}
+    select = f"SELECT game_name, {period} AS p, list(uid) AS uids FROM logins GROUP BY ALL"
+    return {(row["game_name"], row["p"]): set(row["uids"]) for row in exact_rows(folder, select)}
 
 
 def roc_auc(scores, labels):
@@ -124,7 +124,8 @@ def segments_fit(rows, folder):
     assert len(set(zip(habits, segments))) == len(set(habits))
 
     def spread(labels):
-        return sum(vectors[labels == k].var(axis=0).sum() * (labels == k).sum() for k in set(labels))
+        groups = [vectors[labels == label] for label in set(labels)]
+        return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
     means = np.array([vectors[segments == k].mean(axis=0) for k in range(segments.max() + 1)])
     distances = ((vectors[:, None] - means) ** 2).sum(axis=2)
@@ -149,7 +150,8 @@ def installs_are_predicted(rows, folder):
     predictions, truth = by_key(rows, *AUDIENCE), by_key(audiences, *AUDIENCE)
     assert predictions.keys() == truth.keys()
     for key, row in predictions.items():
-        assert (row["impressions"], row["installs"]) == (truth[key]["shown"], truth[key]["installed"])
+        assert row["impressions"] == truth[key]["shown"]
+        assert row["installs"] == truth[key]["installed"]
         assert 0 <= row["predicted"] < float("inf")
     if audiences and audiences[0]["learned_from"] >= 5000:
         error = sum(abs(row["predicted"] - float(row["installs"])) for row in rows)
@@ -167,7 +169,8 @@ def budget_is_kept_and_better_used(rows, folder):
     )
     campaign = ("campaign_name", "game_name", "os")
     current = {key: row["current_spend"] for key, row in by_key(rows, *campaign).items()}
-    assert current == pytest.approx({k: row["spend"] for k, row in by_key(running, *campaign).items()})
+    spent = {key: row["spend"] for key, row in by_key(running, *campaign).items()}
+    assert current == pytest.approx(spent)
     sums = defaultdict(float)
     for row in rows:
         assert 0.5 - 1e-9 <= row["proposed_spend"] / row["current_spend"] <= 2 + 1e-9

@@ -26,7 +26,8 @@ ADS = ["a - GP", "A - GP", "a - GP ", 'b, "c" - iOS', "two\nlines - Écran", "no
 CAMPAIGNS = ["GP-Tarnwick-SG-1", "iOS-Quiblo-US-2", "gp-moplings-x"] * 4
 CAMPAIGNS += ["GP-Studio", "Télé-Tanwick-", "no os-ac-", " GP-a-", "", 'GP-x,"y"\r\n-z- ', "a - GP"]
 SETTINGS = ["1d_view_1d_click", "1d_click", "skan", "7d_click", "SKAN", None]
-ACTION_TYPES = ["mobile_app_install"] * 3 + ["x_mobile_app_install.y", "Mobile_App_Install", "", None]
+ACTION_TYPES = ["mobile_app_install"] * 3
+ACTION_TYPES += ["x_mobile_app_install.y", "Mobile_App_Install", "", None]
 COUNTS = ["1", "2", "007", "+3", "-4", " 5 ", "-0", "1.5", "2.0", "n/a", "", "6\n", "1" * 16, None]
 NUMBERS = ["0", "1", "3", "12.5", "250", "-2.25", " 7 ", "+4", "0.000000001", "", None]
 JUNK = ["1,234", "--", " ", "1e3", ".5", "5.", "1\n", "\t1", "١", "1|2", "1" * 16, "0.0000000001"]
@@ -113,13 +114,14 @@ class OddTables(random.Random):
         return rows
 
     def listing(self) -> dict:
-        return {"ad_name": self.choice([*ADS, "idle"]), "attribution_setting": self.choice(SETTINGS)}
+        name, setting = self.choice([*ADS, "idle"]), self.choice(SETTINGS)
+        return {"ad_name": name, "attribution_setting": setting}
 
     def day_text(self, days: list[str]) -> str:
         return self.rarely(BAD_DAYS, f"2024-{self.choice(days)}")
 
     def report_day(self) -> str:
-        return self.day_text(["02-22", "02-23", "02-27", "02-27", "03-01", "03-01", "03-31", "04-01"])
+        return self.day_text("02-22 02-23 02-27 02-27 03-01 03-01 03-31 04-01".split())
 
     def figures(self) -> dict:
         return {
@@ -158,7 +160,8 @@ class OddTables(random.Random):
             for _ in range(self.randrange(4))
         ]
         body = json.dumps({"paging": {"data": []}, "data": records}, indent=self.choice([None, 1]))
-        broken = [None, "", body[:-1], body + "}", f"[{body}]", '{"data":{}}', '{"error":{"code":1}}']
+        broken = [None, "", body[:-1], body + "}", f"[{body}]"]
+        broken += ['{"data":{}}', '{"error":{"code":1}}']
         return {
             "response_id": number,
             "ad_name": self.choice(ADS),

@@ -11,7 +11,7 @@ from tests.builders import bag, data_files, export, failing, frame, jan, report,
 @pytest.fixture
 def staging(spark, warehouse):
     rows = [staged("2024-01-01"), staged("2024-01-02"), staged("1/2/2024"), staged(None)]
-    return warehouse.replace({layouts.ADS_STAGING: frame(spark, schemas.ADS_STAGING, rows)})
+    return warehouse.replace(layouts.ADS_STAGING, frame(spark, schemas.ADS_STAGING, rows))
 
 
 @pytest.fixture
@@ -35,7 +35,8 @@ def test_the_daily_load_replaces_its_day_and_quarantines_the_rest(warehouse, sta
     assert bag(staging.read_day(jan(2)), "spend", "install") == {("10", "3"): 1, ("10", "5"): 1}
     assert staging.read().count() == 5
     quarantined = warehouse.table(layouts.REJECTED_REPORTS).read_day(jan(2))
-    assert bag(quarantined, "ad_name", "reason") == {("ad", "no_os"): 2, ("skan ad", "no_window"): 1}
+    reasons = bag(quarantined, "ad_name", "reason")
+    assert reasons == {("ad", "no_os"): 2, ("skan ad", "no_window"): 1}
 
 
 def test_a_strict_or_failed_load_changes_nothing(warehouse, staging, reports):
@@ -69,7 +70,7 @@ def test_a_checked_repair_writes_only_the_review(warehouse, staging, reports):
 @pytest.fixture
 def exports(spark):
     files = [
-        export(1, ("a - GP", "2024-01-02", "1"), ("b - iOS", "2024-01-02", "2"), ("total", "", "3")),
+        export(1, ("a - GP", "2024-01-02", "1"), ("b - iOS", "2024-01-02", "2"), ("sum", "", "3")),
         export(2, *[("a - GP", "2024-01-02", "5")] * 2, ("a - GP", "1/2/2024", "6")),
         (3, "ads.csv", "Ad name,Age\na - GP,18-24"),
     ]
@@ -99,13 +100,17 @@ def test_a_merged_backfill_keeps_the_latest_download(warehouse, staging, exports
     assert data_files(staging) - data_files(staging, "day=2024-01-02") == others
 
 
+def answer(*records):
+    return json.dumps({"data": records})
+
+
 def test_restatements_replace_only_their_ad_days(spark, warehouse):
     stored = [report(1), report(2), report(2, ad="other"), report(3)]
-    table = warehouse.replace({layouts.AD_REPORTS: frame(spark, layouts.AD_REPORTS.schema, stored)})
+    table = warehouse.replace(layouts.AD_REPORTS, frame(spark, layouts.AD_REPORTS.schema, stored))
     untouched = data_files(table, "day=2024-01-01")
     answers = [
-        (1, "ad", jan(2), utc("05 00:00"), json.dumps({"data": [report(2, spend="11")]})),
-        (2, "ad", jan(2), utc("05 00:00"), json.dumps({"data": [report(2, spend="12", clicks="8")]})),
+        (1, "ad", jan(2), utc("05 00:00"), answer(report(2, spend="11"))),
+        (2, "ad", jan(2), utc("05 00:00"), answer(report(2, spend="12", clicks="8"))),
         (3, "ad", jan(2), utc("06 00:00"), '{"error": {"code": 429}}'),
         (4, "ad", jan(3), utc("05 00:00"), '{"data": []}'),
         (5, "ad", jan(1), utc("05 00:00"), '{"data": []'),
@@ -122,12 +127,13 @@ def test_restatements_replace_only_their_ad_days(spark, warehouse):
     }
     assert data_files(table, "day=2024-01-01") == untouched
     reasons = bag(warehouse.table(layouts.REJECTED_RESPONSES).read(), "response_id", "reason")
-    assert reasons == {(3, "api_error"): 1, (5, "invalid_json"): 1, (6, "no_data"): 1, (7, "no_body"): 1}
+    expected = [(3, "api_error"), (5, "invalid_json"), (6, "no_data"), (7, "no_body")]
+    assert reasons == dict.fromkeys(expected, 1)
 
 
 def test_cost_loads(spark, warehouse):
-    rows = [staged("2024-01-01"), staged("2024-01-01", reach="1,234"), staged("2024-01-02"), staged("")]
-    source = frame(spark, schemas.ADS_STAGING, rows)
+    rows = [staged("2024-01-01"), staged("2024-01-01", reach="1,234"), staged("2024-01-02")]
+    source = frame(spark, schemas.ADS_STAGING, [*rows, staged("")])
     with pytest.raises(RejectedRowsError):
         ad_loads.load_cost_day(warehouse, source, "20240101", strict=True)
     cost = ad_loads.rebuild_cost(warehouse, source)
@@ -135,4 +141,5 @@ def test_cost_loads(spark, warehouse):
     assert bag(cost.read(), "dtstatdate", "game_name") == {(jan(1), "new"): 1, (jan(2), "old"): 1}
     quarantined = warehouse.table(layouts.REJECTED_STAGING).read()
     assert bag(quarantined, "reason") == {("junk_metric",): 1, ("invalid_day",): 1}
-    assert ad_loads.rebuild_cost(warehouse, source.where("imp_date > '2024-01-01'")).days() == [jan(2)]
+    ad_loads.rebuild_cost(warehouse, source.where("imp_date > '2024-01-01'"))
+    assert cost.days() == [jan(2)]

@@ -3,8 +3,10 @@ import pytest
 from playledger.cli import main
 from playledger.config import read_configs
 from playledger.plans import layouts
+from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import Source
-from tests.builders import bag, event, export, jan, report
+from playledger.streaming.logins import LOGINS
+from tests.builders import bag, event, export, frame, jan, report
 from tests.odd_tables import write_tables
 
 
@@ -73,10 +75,20 @@ def test_a_week_of_operations(warehouse, config_file, tmp_path):
     activity = warehouse.table(layouts.USER_ACTIVITY).read()
     assert bag(activity, "bitmap") == {("101",): 1, ("1010",): 1, ("10100",): 1}
     cost = warehouse.table(layouts.ADS_COST).read()
-    assert set(bag(cost, "dtstatdate", "game_name")) == {(jan(1), "g"), (jan(2), "g"), (jan(5), None)}
+    games = bag(cost, "dtstatdate", "game_name")
+    assert games == {(jan(1), "g"): 1, (jan(2), "g"): 1, (jan(5), None): 1}
     assert bag(warehouse.table(layouts.ACTIVE_ACCOUNTS).read()) == {("g", jan(3), "a", 1): 1}
 
 
+def test_a_stream_stops_when_it_has_caught_up(spark, warehouse, config_file, tmp_path):
+    landing = f"{tmp_path}/landing"
+    frame(spark, EVENT_LOG, [event("01 00:00", "a", game="overridden")] * 2).write.parquet(landing)
+    source = f'sources.login_log = [{{ path = "{landing}", game = "g" }}]'
+    config_file.write_text(config_file.read_text() + source)
+    main(["stream", "main", "logins", "--config-file", str(config_file)])
+    assert bag(warehouse.table(LOGINS).read(), "game_name", "uid") == {("g", "a"): 1}
+
+
 def test_a_query_result_can_be_saved(spark, data_dir, tmp_path):
     main(["query", "cross_game_overlap", f"{data_dir}/sf0.001", "--output", f"{tmp_path}/overlap"])
     assert spark.read.parquet(f"{tmp_path}/overlap").count() > 0

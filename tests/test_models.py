@@ -37,19 +37,20 @@ def test_a_saved_churn_model_scores_other_players(spark, tmp_path):
     assert loyal < 0.1 and gone > 0.9
 
 
-def test_segments_follow_the_days_rather_than_their_number(spark):
+def test_segments_follow_the_days_rather_than_their_number(spark, tmp_path):
     weekends, early = "0000011" * 4, "1" * 6 + "0" * 22
     habits = [weekends] * 5 + ["0" * 7 + weekends[7:]] + [early] * 5 + ["1" * 8 + "0" * 20]
     fitted = fit_segments(players(spark, habits))
     assigned = fitted.assign(players(spark, habits)).sort(F.col("uid").cast("int")).collect()
     assert [row.segment for row in assigned] == [1] * 6 + [0] * 6
-    means = dict(fitted.mean_vectors(spark).collect())
+    fitted.save_means(spark, f"{tmp_path}/means")
+    means = dict(spark.read.parquet(f"{tmp_path}/means").collect())
     assert means[0] == pytest.approx([1] * 6 + [1 / 6] * 2 + [0] * 20)
 
 
 def test_install_rates_are_learned_and_carry_over_to_unseen_audiences(spark, tmp_path):
     def audience(game, age, installs):
-        return {"game_name": game, "os": "gp", "age": age, "impressions": 10**6, "install": installs}
+        return dict(game_name=game, os="gp", age=age, impressions=10**6, install=installs)
 
     seen = [audience("a", "young", 4000), audience("a", "old", 1000), audience("b", "young", 2000)]
     install_rate.train_install_rates(frame(spark, COSTS, seen), f"{tmp_path}/model")
@@ -58,7 +59,8 @@ def test_install_rates_are_learned_and_carry_over_to_unseen_audiences(spark, tmp
     predicted = {(row.game_name, row.age): row.predicted for row in scored.collect()}
     for row in seen:
         assert predicted[row["game_name"], row["age"]] == pytest.approx(row["install"], rel=0.01)
-    assert predicted["b", "old"] < 1000 and predicted["c", None] == pytest.approx(7000 / 3, rel=0.01)
+    assert predicted["b", "old"] < 1000
+    assert predicted["c", None] == pytest.approx(7000 / 3, rel=0.01)
 
 
 def test_response_curves_recover_the_elasticity(spark):

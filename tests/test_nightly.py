@@ -9,16 +9,21 @@ from playledger.sources.inputs import Inputs
 from tests.builders import bag, data_files, event, report
 from tests.odd_tables import write_tables
 
-FINISHED = {("ads_staging", 1, 0), ("ads_cost", 1, 0), ("user_registry", 2, 0), ("user_activity", 2, 0)}
+FINISHED = {
+    ("ads_staging", 1, 0),
+    ("ads_cost", 1, 0),
+    ("user_registry", 2, 0),
+    ("user_activity", 2, 0),
+}
 
 
 @pytest.fixture
 def configs(warehouse, tmp_path):
-    registrations = [event("02 00:00", "a"), event("02 00:00", "b"), event("02 00:00", "c", game="h")]
+    registrations = [event("02 00:00", "a"), event("02 00:00", "b")]
     tables = {
         "ad_insights": [report(2)],
         "ad_list": [{"ad_name": "ad", "attribution_setting": "1d_click"}],
-        "register_log": registrations,
+        "register_log": [*registrations, event("02 00:00", "c", game="h")],
     }
     inputs = Inputs(write_tables(tmp_path, tables))
     return {"main": Config(["g"], inputs, warehouse.root, warehouse.database)}
@@ -65,4 +70,5 @@ def test_a_stopped_rebuild_leaves_no_stale_table_behind(spark, warehouse, config
 
 def test_other_games_make_a_finished_day_unfinished(spark, configs):
     run(spark, configs)
-    assert ("user_activity", 3, 0) in run(spark, {"main": replace(configs["main"], games=["g", "h"])})
+    wider = {"main": replace(configs["main"], games=["g", "h"])}
+    assert ("user_activity", 3, 0) in run(spark, wider)

@@ -26,7 +26,8 @@ json_texts = st.tuples(
     st.sampled_from(["}", "}", "}", "}\n", "", ",}", "}}", "}]", "},1", "} x", "}]}"]),
 ).map("".join)
 
-csv_texts = st.lists(st.sampled_from(['"', '""', ",", ",", "\n", "\r\n", "a", " ", "é"])).map("".join)
+csv_pieces = st.sampled_from(['"', '""', ",", ",", "\n", "\r\n", "a", " ", "é"])
+csv_texts = st.lists(csv_pieces).map("".join)
 
 
 def refuse(constant):
@@ -46,7 +47,8 @@ def python_reading(text):
 
 
 def csv_cells(document):
-    return F.transform(split_records(document), lambda line: F.transform(split_cells(line), unquote))
+    records = split_records(document)
+    return F.transform(records, lambda line: F.transform(split_cells(line), unquote))
 
 
 @few_large_examples

@@ -10,7 +10,8 @@ PLAYERS = "game_name string, os string, uid string, reg_date date, bitmap string
 
 def test_every_log_row_is_stored_or_quarantined_once(spark, warehouse):
     cut_off = {**event("02 00:00", "a"), "data": '{"uid": "made up and cut'}
-    rows = [event("01 00:00", "a"), event("02 00:00", 7), event(None, "a"), event("02 00:00", [1]), cut_off]
+    rows = [event("01 00:00", "a"), event("02 00:00", 7)]
+    rows += [event(None, "a"), event("02 00:00", [1]), cut_off]
     logs = both_logs(frame(spark, EVENT_LOG, rows[:1]), frame(spark, EVENT_LOG, rows[1:]))
     first_day = data_files(publishing.publish_events(warehouse, logs), "event_day=2024-01-01")
     events = publishing.publish_events(warehouse, logs, day="20240102")

@@ -7,7 +7,7 @@ import pytest
 
 from playledger.operators import joins
 from playledger.queries.catalogue import QUERIES
-from playledger.queries.reference_sql import reference_sql
+from playledger.queries.expected_sql import expected_sql
 from tests.builders import session_settings
 from tests.comparison import assert_same_rows, run_sql
 from tests.guarantees import GUARANTEES
@@ -47,7 +47,7 @@ def run_query(spark, folder, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_result(name, folder, results):
-    (plan, rows), statement = results[name].result(), reference_sql(QUERIES[name])
+    (plan, rows), statement = results[name].result(), expected_sql(QUERIES[name])
     assert not re.search(UNSCALABLE_STEPS, plan)
     if statement:
         assert_same_rows(rows, run_sql(folder, statement))

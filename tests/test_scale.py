@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.cost import cost_facts
@@ -40,8 +41,8 @@ def plan(capsys):
 def test_salting_changes_no_result(spark, how, null_safe):
     key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE id END AS key"
     rows = spark.range(60_000).selectExpr(key, "id % 7 AS value")
-    lookup = spark.range(0, 999, 2).selectExpr("nullif(id, 0) AS key", "explode(array(1, 2)) AS tag")
-    plain = join_null_safe(rows, lookup, ["key"], how) if null_safe else rows.join(lookup, "key", how)
+    lookup = spark.range(0, 999, 2).selectExpr("nullif(id, 0) AS key", "explode(array(1, 2))")
+    plain = (join_null_safe if null_safe else DataFrame.join)(rows, lookup, ["key"], how)
     salted = salted_join(rows, lookup, ["key"], how, null_safe)
     assert salted.columns == plain.columns
     assert salted.count() == plain.count() and salted.exceptAll(plain).isEmpty()
@@ -76,4 +77,4 @@ def test_typing_the_cost_rows_needs_no_shuffle(spark, folder, plan):
 
 
 def test_weekly_leaders_are_cut_before_the_shuffle(spark, folder, plan):
-    assert re.search(r"row_number\(\), 5, Partial", plan(QUERIES["top_campaigns_weekly"](spark, folder)))
+    assert "row_number(), 5, Partial" in plan(QUERIES["top_campaigns_weekly"](spark, folder))

@@ -54,7 +54,8 @@ def test_daily_loads_from_empty_tables(warehouse, logs):
 
 def test_repeated_registrations_multiply_beyond_one_block(spark, warehouse):
     repeats = 2 * REPEAT_BLOCK + 1
-    log = frame(spark, schemas.EVENT_LOG, [event("01 00:00", "a")] * 2 + [event("02 00:00", "a")] * repeats)
+    events = [event("01 00:00", "a")] * 2 + [event("02 00:00", "a")] * repeats
+    log = frame(spark, schemas.EVENT_LOG, events)
     for day in (jan(1), jan(2)):
         registry = snapshot_loads.load_registry_day(warehouse, log, day)
     assert registry.read_day(jan(2)).count() == 2 * repeats
@@ -112,14 +113,15 @@ def stored(spark, warehouse):
         (jan(3), jan(1), "g", "gp", "a", "10"),
     ]
     rows = frame(spark, schemas.USER_ACTIVITY, rows)
-    return [warehouse.replace({one: rows}) for one in (layouts.USER_REGISTRY, layouts.USER_ACTIVITY)]
+    return [warehouse.replace(one, rows) for one in (layouts.USER_REGISTRY, layouts.USER_ACTIVITY)]
 
 
 def test_expiry_spares_the_latest_day(warehouse, stored):
     sizes = ("dtstatdate", "rows_before", "rows_after")
     first = bag(snapshot_repairs.expire_snapshots(warehouse, "20240109"), *sizes)
     assert first == {(jan(1), 1, 0): 2, (jan(3), 3, 3): 2}
-    assert bag(snapshot_repairs.expire_snapshots(warehouse, "20240109"), *sizes) == {(jan(3), 3, 3): 2}
+    second = bag(snapshot_repairs.expire_snapshots(warehouse, "20240109"), *sizes)
+    assert second == {(jan(3), 3, 3): 2}
     assert not any(data_files(table, "dtstatdate=2024-01-01") for table in stored)
 
 
@@ -135,7 +137,8 @@ def test_restoring_a_day(warehouse, stored):
 def test_late_logins_rewrite_only_the_days_they_change(spark, warehouse, stored):
     activity, log = stored[1], frame(spark, schemas.EVENT_LOG, [event("02 00:00", "a")])
     first_day = data_files(activity, "dtstatdate=2024-01-01")
-    assert bag(snapshot_repairs.repair_late_logins(warehouse, log), "bits_set") == {(0,): 3, (1,): 1}
+    first = snapshot_repairs.repair_late_logins(warehouse, log)
+    assert bag(first, "bits_set") == {(0,): 3, (1,): 1}
     assert bag(activity.read_day(jan(3)), "bitmap") == {("110",): 1, ("1",): 1, ("10",): 1}
     repaired = data_files(activity)
     assert bag(snapshot_repairs.repair_late_logins(warehouse, log), "bits_set") == {(0,): 4}
@@ -150,5 +153,6 @@ def test_late_registrations_rewrite_only_the_days_they_change(spark, warehouse,
     assert outcomes == {("kept",): 3, ("updated",): 1, ("inserted",): 1}
     assert bag(registry.read().where(f"reg_date = '{jan(2)}'"), "uid") == {("b",): 1, ("n",): 1}
     repaired = data_files(registry)
-    assert bag(snapshot_repairs.repair_late_registrations(warehouse, log), "outcome") == {("kept",): 5}
+    second = snapshot_repairs.repair_late_registrations(warehouse, log)
+    assert bag(second, "outcome") == {("kept",): 5}
     assert first_day < repaired == data_files(registry)

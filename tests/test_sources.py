@@ -55,7 +55,8 @@ def test_export_files_are_each_read_by_their_own_header(spark, tmp_path):
     os.utime(tmp_path / "sooner.csv", (1_700_000_000, 1_700_000_000))
 
     files = read_export_files(spark, str(tmp_path))
-    assert [row.file_name for row in files.sort("export_id").collect()] == ["sooner.csv", "later.csv"]
+    in_order = [row.file_name for row in files.sort("export_id").collect()]
+    assert in_order == ["sooner.csv", "later.csv"]
     assert set(bag(cost_facts(accepted(screen_exports(files))))) == {
         (jan(1), "a - GP", None, "gp", "18-24", "male", 100, 90, 0, 1, 1),
         (jan(2), 'Pets, "hard"-Alpha-1 - iOS', "alpha", "ios", None, "male", 9, 7, 0, None, 2.5),

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from playledger.queries import study
 from playledger.queries.catalogue import QUERIES
-from playledger.queries.reference_sql import reference_sql
+from playledger.queries.expected_sql import expected_sql
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import Inputs, read_input
 from playledger.sources.warehouse import Warehouse
@@ -71,7 +71,7 @@ def restarted(spark, folder):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_repeated_batch_loses_and_doubles_nothing(name, folder, restarted):
     _, table = restarted[name].result()
-    expected = run_sql(folder, reference_sql(QUERIES[name]))
+    expected = run_sql(folder, expected_sql(QUERIES[name]))
     assert_same_rows(table.read().select(expected.column_names), expected)
 
 
@@ -84,8 +84,8 @@ def test_unusable_logins_are_quarantined_once(spark, folder, restarted):
 def test_the_ledger_accounts_for_all_staged_and_quarantined_rows(restarted):
     warehouse, ledger = restarted["stream_export_files"].result()
     sums = "sum(loaded_rows)", "sum(rejected_rows) + count_if(status = 'rejected')"
-    stored = [warehouse.table(one).read() for one in (ads.EXPORT_STAGING, ads.LIVE_REJECTED_EXPORTS)]
-    assert list(ledger.read().selectExpr(*sums).first()) == [rows.count() for rows in stored]
+    tables = map(warehouse.table, (ads.EXPORT_STAGING, ads.LIVE_REJECTED_EXPORTS))
+    assert list(ledger.read().selectExpr(*sums).first()) == [one.read().count() for one in tables]
 
 
 def test_a_drained_table_stores_one_row_per_user(restarted):
@@ -95,7 +95,8 @@ def test_a_drained_table_stores_one_row_per_user(restarted):
 
 def test_a_file_that_lands_later_touches_only_its_own_day(spark, warehouse, tmp_path):
     def land(*events):
-        frame(spark, EVENT_LOG, list(events)).write.parquet(f"{tmp_path}/login_log.parquet", "append")
+        rows = frame(spark, EVENT_LOG, list(events))
+        rows.write.parquet(f"{tmp_path}/login_log.parquet", "append")
         stream = Inputs(str(tmp_path)).stream(spark, "login_log", files_per_batch=10)
         return logins.count_hourly_activity(warehouse, stream)
 

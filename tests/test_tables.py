@@ -19,7 +19,7 @@ def notes(spark, *rows):
 
 @pytest.fixture
 def table(spark, warehouse):
-    return warehouse.replace({NOTES: notes(spark, *STORED)})
+    return warehouse.replace(NOTES, notes(spark, *STORED))
 
 
 def test_a_missing_table_is_created_empty(warehouse):
@@ -104,16 +104,17 @@ def test_a_database_cannot_serve_two_folders(spark, warehouse, table, tmp_path):
 def test_free_text_days_are_stored_unchanged(spark, warehouse):
     layout = Layout("dated", texts("said"), ("day",), day_text="said")
     values = [("2024-01-01",), ("2024-1-1",), ("",), (None,), ("__HIVE_DEFAULT_PARTITION__",)]
-    table = warehouse.replace({layout: frame(spark, layout.schema, values)})
+    table = warehouse.replace(layout, frame(spark, layout.schema, values))
     assert bag(table.read()) == dict.fromkeys(values, 1)
     assert bag(table.read_day(jan(1))) == {("2024-01-01",): 1}
 
 
 def test_csv_tables_keep_every_text_and_any_partition_can_be_dropped(spark, warehouse):
     layout = Layout("lines", texts("a", "b", "key"), ("key",), format="csv", options=LOSSLESS_CSV)
-    awkward = ["", " x ", "007", 'q"', '""', "a,b", "l\nf", "cr\r\nlf\r", "\\", '\\"', "#", "灯\t", "\0"]
+    awkward = ["", " x ", "007", 'q"', '""', "a,b"]
+    awkward += ["l\nf", "cr\r\nlf\r", "\\", '\\"', "#", "灯\t", "\0"]
     rows = [(text, text, "it's 50%/ a=b") for text in awkward]
-    table = warehouse.replace({layout: frame(spark, layout.schema, rows)})
+    table = warehouse.replace(layout, frame(spark, layout.schema, rows))
     assert bag(table.read().fillna("")) == dict.fromkeys(rows, 1)
     table.replace_all(frame(spark, layout.schema, []))
     assert not data_files(table)
