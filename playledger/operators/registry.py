@@ -40,17 +40,20 @@ def advance_registry(yesterday: DataFrame, registrations: DataFrame, day: date)
     event without uid or OS matches nobody and is added. ``catch_up_registry`` is the variant that
     keeps one row per user.
 
-    A full join can neither have a side broadcast nor its hot keys split, so the join is taken
-    apart into one-sided joins against reduced inputs. While the day's registrations are small
-    enough to broadcast, the snapshot is then not shuffled at all.
+    That join keeps every stored row at least once, so the snapshot is copied as it is, without a
+    shuffle. Only the rows to add are worked out, from counts per user, which no hot key can skew.
     """
-    events = registrations.groupBy(*USER).agg(F.count("*").alias("events"))
-    matched = salted_join(yesterday, events, USER, "left")
-    carried = repeat_rows(matched, F.coalesce("events", F.lit(1)))
-    known = yesterday.select(USER).distinct().join(events, USER, "left_semi")
-    unknown = salted_join(registrations.select(USER), known, USER, "left_anti")
-    added = unknown.withColumn("reg_date", F.lit(day))
-    return stamp_day(carried, day).unionByName(stamp_day(added, day))
+    events = registrations.groupBy(USER).agg(F.count("*").alias("events"))
+    returning = (
+        yesterday.groupBy(*USER, "reg_date")
+        .agg(F.count("*").alias("stored"))
+        .join(events, USER, "left_semi")
+    )
+    copies = F.coalesce(F.col("stored") * (F.col("events") - 1), "events")
+    additions = events.join(returning, USER, "left").select(
+        *USER, F.coalesce("reg_date", F.lit(day)).alias("reg_date"), copies.alias("copies")
+    )
+    return stamp_day(yesterday, day).unionByName(stamp_day(repeat_rows(additions, "copies"), day))
 
 
 def stamp_day(rows: DataFrame, day: date) -> DataFrame:

@@ -24,12 +24,21 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times, at least once. Copies come in blocks, so no array grows large."""
-    starts = F.sequence(F.lit(0), times - 1, F.lit(REPEAT_BLOCK))
-    copies = F.sequence(F.lit(1), F.least(times - F.col("_start"), F.lit(REPEAT_BLOCK)))
-    blocks = rows.withColumn("_start", F.explode(starts))
-    return blocks.withColumn("_copy", F.explode(copies)).drop("_start", "_copy")
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says.
+
+    The copies are made in blocks that are first shared out over all cores, so neither an array nor
+    a task grows with the count of a single row.
+    """
+    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(REPEAT_BLOCK))
+    copies = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_start"), F.lit(REPEAT_BLOCK)))
+    return (
+        rows.where(F.col(times) > 0)
+        .withColumn("_start", F.explode(starts))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_start")
+        .withColumn("_copy", F.explode(copies))
+        .drop(times, "_start", "_copy")
+    )
 
 
 def trailing_days(keys: Sequence[str], day: str, first: int, last: int = 0) -> WindowSpec:

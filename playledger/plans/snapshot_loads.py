@@ -1,5 +1,6 @@
 """Loads of the registry and the activity table. Each returns the table it wrote."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import dropwhile
@@ -29,6 +30,8 @@ from playledger.sources.scratch import cached
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class MissingSnapshotError(RuntimeError):
     """A load would build on a snapshot that is not there, and so lose users for good."""
@@ -48,6 +51,8 @@ def load_registry_day(
     yesterday = of_games(_base_snapshot(registry, day - ONE_DAY, allow_gap), games)
     events = parse_events(log_between(of_games(register_log, games), day, day, zone), zone)
     with cached(events.select(USER)) as registrations:
+        # Counting fills the cache, which tells Spark if the events are few enough to broadcast.
+        logger.info("%d registrations on %s", registrations.count(), day)
         registry.replace_day(advance_registry(yesterday, registrations, day), day)
     return registry
 

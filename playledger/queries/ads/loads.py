@@ -87,11 +87,11 @@ def upsert_restated_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily spend and installs per OS, once all reports have been streamed through staging."""
-    insights, ad_list = study.ad_reports(spark, folder)
-    return total_ad_spend(Warehouse.scratch(spark), replay(insights), ad_list).read()
+    insights, ad_list = replay(spark, folder, "ad_insights"), read_input(spark, folder, "ad_list")
+    return total_ad_spend(Warehouse.scratch(spark), insights, ad_list).read()
 
 
 def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of loaded and rejected files, once all exports have been streamed to staging."""
-    exports = replay(read_input(spark, folder, "ad_exports"))
+    exports = replay(spark, folder, "ad_exports")
     return ingest_exports(Warehouse.scratch(spark), exports).read().drop("batch_id")

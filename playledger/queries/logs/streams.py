@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.sources.inputs import read_input
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming import logins
 from playledger.streaming.runner import replay
@@ -10,27 +9,23 @@ from playledger.streaming.runner import replay
 
 def stream_login_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every login exactly once, typed and stored by local day."""
-    table = logins.ingest_logins(Warehouse.scratch(spark), _stream(spark, folder, "login_log"))
+    table = logins.ingest_logins(Warehouse.scratch(spark), replay(spark, folder, "login_log"))
     return table.read().drop("batch_id")
 
 
 def stream_hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Exact logins and active users per game and hour."""
-    stream = _stream(spark, folder, "login_log")
+    stream = replay(spark, folder, "login_log")
     return logins.count_hourly_activity(Warehouse.scratch(spark), stream).read().drop("day")
 
 
 def stream_login_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for accounts that log in five or more times within an hour, as crash loops do."""
-    stream = _stream(spark, folder, "login_log")
+    stream = replay(spark, folder, "login_log")
     return logins.alert_on_bursts(Warehouse.scratch(spark), stream).read().drop("day")
 
 
 def stream_registration_activation(spark: SparkSession, folder: str) -> DataFrame:
     """Every registration, and whether a login followed within an hour."""
-    streams = _stream(spark, folder, "register_log"), _stream(spark, folder, "login_log")
+    streams = replay(spark, folder, "register_log"), replay(spark, folder, "login_log")
     return logins.track_activations(Warehouse.scratch(spark), *streams).read().drop("day")
-
-
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return replay(read_input(spark, folder, name))

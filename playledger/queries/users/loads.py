@@ -119,13 +119,13 @@ def late_registration_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_user_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The live registry, once the whole registration log has been streamed into it."""
-    stream = replay(read_input(spark, folder, "register_log"))
+    stream = replay(spark, folder, "register_log")
     return follow_registrations(Warehouse.scratch(spark), study.users(spark, folder), stream).read()
 
 
 def stream_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The known players' live bitmaps, once the whole login log has been streamed into them."""
-    stream, players = replay(read_input(spark, folder, "login_log")), study.players(spark, folder)
+    stream, players = replay(spark, folder, "login_log"), study.players(spark, folder)
     return follow_logins(Warehouse.scratch(spark), players, stream, study.END_OF_MONTH).read()
 
 

@@ -1,14 +1,17 @@
 """Landed inputs, each read with its declared schema."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playledger.schemas import INPUT_SCHEMAS
 
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class Source:
@@ -44,7 +47,7 @@ class Inputs:
             name, lambda: spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         )
 
-    def _union(self, name: str, new_reader) -> DataFrame:
+    def _union(self, name: str, new_reader: Callable[[], Reader]) -> DataFrame:
         parts = []
         for source in self.sources.get(name) or [Source(f"{self.folder}/{name}.parquet")]:
             reader = new_reader().schema(INPUT_SCHEMAS[name]).option("mode", "FAILFAST")

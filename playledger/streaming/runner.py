@@ -1,10 +1,11 @@
-"""Running a stream, and replaying a stored table as one."""
+"""Running a stream, and replaying a landed table as one."""
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from playledger.sources.inputs import Inputs, Source
 from playledger.sources.scratch import cached, scratch_folder
 from playledger.sources.warehouse import Warehouse
 
@@ -40,16 +41,18 @@ def run_stream(
         query.stop()
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a stored table, unchanged, as a stream of about ``batches`` micro-batches.
+def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
+    """All rows of a landed table, unchanged, as a stream of about ``batches`` micro-batches.
 
-    A file stream cannot take part of a file, so the table is first copied, without a shuffle, into
-    files small enough to give every core one per batch.
+    A file stream cannot take part of a file. A table of too few files is therefore first copied,
+    without a shuffle, into files small enough to give every core one per batch.
     """
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    wanted_files = batches * spark.sparkContext.defaultParallelism
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted_files)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    inputs = Inputs(folder)
+    table = inputs.read(spark, name)
+    if len(table.inputFiles()) < batches:
+        copy = scratch_folder(spark, name)
+        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+        inputs = Inputs(folder, {name: [Source(copy)]})
+    files = len(inputs.read(spark, name).inputFiles())
+    return inputs.stream(spark, name, files_per_batch=math.ceil(files / batches))

@@ -1,5 +1,6 @@
 """Streams that are stopped between their last write and the commit of a batch, then restarted."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -39,7 +40,7 @@ def restarted(spark, folder):
     """Each job's warehouse and table after a stop in its second batch and a restart."""
     streamed = ("login_log", "register_log", "ad_insights", "ad_exports")
     arguments = {
-        **{name: runner.replay(read_input(spark, folder, name), batches=4) for name in streamed},
+        **{name: runner.replay(spark, folder, name, batches=4) for name in streamed},
         "ad_list": read_input(spark, folder, "ad_list"),
         "users": study.users(spark, folder),
         "players": study.players(spark, folder),
@@ -93,6 +94,16 @@ def test_a_drained_table_stores_one_row_per_user(restarted):
     assert set(bag(registry.versions(), "game_name", "os", "uid").values()) == {1}
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, tmp_path, files):
+    log = frame(spark, EVENT_LOG, [event("01 00:00", uid) for uid in range(100)])
+    log.repartition(files).write.parquet(f"{tmp_path}/login_log.parquet")
+    batches = []
+    stream = runner.replay(spark, str(tmp_path), "login_log")
+    runner.run_stream(warehouse, "copy", stream, lambda batch, _: batches.append(bag(batch)))
+    assert len(batches) == 3 and sum(batches, Counter()) == bag(log)
+
+
 def test_a_file_that_lands_later_touches_only_its_own_day(spark, warehouse, tmp_path):
     def land(*events):
         rows = frame(spark, EVENT_LOG, list(events))
