@@ -10,7 +10,7 @@ from playledger.operators.cost import screen_staging
 from playledger.operators.joins import salted_join
 from playledger.operators.relational import union_tagged
 from playledger.operators.screening import accepted, rejected
-from playledger.operators.staging import flatten_reports, screen_reports, stage_reports
+from playledger.operators.staging import flatten_reports, screen_reports
 from playledger.schemas import AD_LIST, ADS_STAGING, METRICS
 from playledger.sources.exports import export_records
 
@@ -36,30 +36,30 @@ def spend_bridge(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
     setting = F.col("attribution_setting")
     # All uncounted settings act alike, which bounds each ad's set at four.
     kind = F.when(setting.isin(COUNTED_SETTINGS), setting).otherwise("uncounted")
-    listings = ad_list.groupBy("ad_name").agg(F.collect_set(kind).alias("settings"))
+    listings = ad_list.groupBy("ad_name").agg(F.sort_array(F.collect_set(kind)).alias("settings"))
+    reports = salted_join(insights, listings, ["ad_name"], "left").distinct()
+
     installs = F.transform("settings", lambda listed: attributed_installs(F.col("action"), listed))
-    outcomes = F.array_size(F.array_distinct(F.array_compact(installs)))
-    results, spend = F.col("results"), F.col("reported")
-    reported = (
-        salted_join(flatten_reports(insights.distinct()), listings, ["ad_name"], "left")
-        .withColumn("results", outcomes * F.col("os").isNotNull().cast("int"))
-        .select("date_start", "results", amount(F.col("spend")).alias("reported"))
-    )
-    staged = stage_reports(insights, ad_list).select(
-        "date_start", amount(F.col("spend")).alias("staged")
-    )
-    uncollapsed = spend * results.cast("tinyint")
+    results = F.when(F.col("os").isNotNull(), F.array_distinct(F.array_compact(installs)))
+    result_no, listed = F.col("result_no"), F.col("settings").isNotNull()
+    kept = F.least(F.count(result_no), F.lit(1))
+    # How often each step counts the spend of the reports that give one and the same staging row.
+    steps = {
+        "reported": F.count_if(F.coalesce(result_no, F.lit(0)) == 0),
+        "unlisted": F.count_if(~listed),
+        "rejected": F.count_if(listed & result_no.isNull()),
+        "doubled": F.count_if(result_no > 0),
+        "collapsed": F.count(result_no) - kept,
+        "staged": kept,
+    }
     return (
-        reported.unionByName(staged, allowMissingColumns=True)
+        flatten_reports(reports, "settings")
+        .select("*", F.posexplode_outer(results).alias("result_no", "install"))
+        .groupBy(ADS_STAGING.names)
+        .agg(*[count.cast(COPIES).alias(name) for name, count in steps.items()])
+        .withColumn("spend", amount(F.col("spend")))
         .groupBy("date_start")
-        .agg(
-            total(spend).alias("reported"),
-            total(F.when(results.isNull(), spend)).alias("unlisted"),
-            total(F.when(results == 0, spend)).alias("rejected"),
-            total(F.when(results > 1, uncollapsed - spend)).alias("doubled"),
-            total(F.coalesce(uncollapsed, -F.col("staged"))).alias("collapsed"),
-            total("staged").alias("staged"),
-        )
+        .agg(*[total(F.col("spend") * F.col(name)).alias(name) for name in steps])
     )
 
 

@@ -12,8 +12,9 @@ from playledger.days import run_day
 from playledger.operators.events import both_logs
 from playledger.operators.registry import of_games
 from playledger.plans import ad_loads, layouts, publishing, snapshot_loads, snapshot_repairs
-from playledger.plans.nightly import run_nightly
+from playledger.plans.nightly import CORE_TABLES, run_nightly
 from playledger.queries.catalogue import QUERIES
+from playledger.schemas import INPUT_SCHEMAS
 from playledger.session import build_session
 from playledger.sources.exports import read_export_files
 from playledger.sources.warehouse import Warehouse
@@ -40,6 +41,14 @@ class Run:
         return self.config.inputs.read(self.warehouse.spark, name)
 
 
+def adopt(run: Run) -> None:
+    """Take over a table that was kept elsewhere, from the input of the same name."""
+    table = run.warehouse.table(CORE_TABLES[run.args.table])
+    if table.partitions():
+        raise SystemExit(f"{table.name} already holds rows")
+    table.replace_all(run.read(run.args.table))
+
+
 def nightly(run: Run) -> None:
     """Build a day of all four core tables, picking up where an earlier attempt stopped."""
     args, configs = run.args, {run.args.config: run.config}
@@ -167,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     gap = "take a missing snapshot as an empty one"
     strict = "fail on a rejected row before writing"
+    add(adopt).add_argument("table", choices=sorted(CORE_TABLES.keys() & INPUT_SCHEMAS.keys()))
     add(nightly, "day", allow_gap=gap, rebuild="also redo the tables that are complete")
     add(stage_ads, "day", strict=strict).add_argument("--through", type=run_day, help="YYYYMMDD")
     add(repair_ads, "day").add_argument("mode", choices=ad_loads.REPAIR_MODES)

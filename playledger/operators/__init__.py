@@ -1 +1 @@
-"""Transforms from DataFrames to DataFrames. They neither read nor write anything."""
+"""Transforms from DataFrames to DataFrames. None of them opens or writes a table."""

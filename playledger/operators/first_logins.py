@@ -3,37 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import seconds_between, time_slot
+from playledger.functions.dates import seconds_between
+from playledger.operators.joins import salted_join
 from playledger.schemas import ACCOUNT
 
 
 def first_login_and_return(registrations: DataFrame, logins: DataFrame) -> DataFrame:
-    """Per registered account, its first login and its first login on a later day.
-
-    Logins never meet under their account alone, which would put all those of a busy account in
-    one task. They are matched by account and day to drop the ones that precede the registration
-    on its own day, and then reduced to the first of each day.
-    """
+    """Per account, its earliest registration, first login since, and first login on a later day."""
     time = F.col("time")
     accounts = registrations.groupBy(ACCOUNT).agg(
         F.min(time).alias("registered_at"), F.min("day").alias("reg_date")
     )
-    too_early = F.coalesce(time < F.col("registered_at"), F.lit(False))
-    first_of_day = (
-        logins.join(accounts.withColumnRenamed("reg_date", "day"), [*ACCOUNT, "day"], "left")
-        .where(~too_early)
-        # Grouping by an expression frees Spark to split a skewed partition of the join.
-        .groupBy(*ACCOUNT, F.unix_date("day").alias("day_no"))
-        .agg(F.min(time).alias("time"))
-    )
-    days_later = F.col("day_no") - F.unix_date("reg_date")
-    return (
-        accounts.join(first_of_day, ACCOUNT, "left")
-        .groupBy(*ACCOUNT, "registered_at")
+    firsts = (
+        salted_join(logins.select(*ACCOUNT, "time", "day"), accounts, ACCOUNT, "inner")
+        .where(time >= F.col("registered_at"))
+        .groupBy(ACCOUNT)
         .agg(
-            F.min(F.when(days_later >= 0, time)).alias("first_login"),
-            F.min(F.when(days_later > 0, time)).alias("first_return"),
+            F.min(time).alias("first_login"),
+            F.min(F.when(F.col("day") > F.col("reg_date"), time)).alias("first_return"),
         )
+    )
+    return (
+        accounts.drop("reg_date")
+        .join(firsts, ACCOUNT, "left")
         .withColumn("delay_seconds", seconds_between(F.col("registered_at"), F.col("first_login")))
     )
 
@@ -41,26 +33,32 @@ def first_login_and_return(registrations: DataFrame, logins: DataFrame) -> DataF
 def next_login_within(registrations: DataFrame, logins: DataFrame, seconds: int) -> DataFrame:
     """Per registration row, its account's first login from then until ``seconds`` later, or null.
 
-    A range join would pair every registration of a busy account with every login. Instead both
-    are merged on one timeline per account and slot of that length. The answer lies in the
-    registration's own slot or is the first login of the next, which is lent to the slot before.
+    A range join would pair every registration of a busy account with every login, and one timeline
+    per account would sort all its logins in one task. So events are ordered only within their own
+    second, and each second with a registration is lent the first login of the seconds after it.
     """
-    slot = time_slot(F.col("time"), seconds).alias("slot")
-    own = logins.select(*ACCOUNT, slot, "time")
-    lent = (
-        own.groupBy(*ACCOUNT, "slot")
-        .agg(F.min("time").alias("time"))
-        .withColumn("slot", F.col("slot") - 1)
-    )
+    registering = registrations.select(ACCOUNT).distinct()
     timeline = (
-        own.unionByName(lent)
+        salted_join(logins.select(*ACCOUNT, "time"), registering, ACCOUNT, "left_semi")
         .withColumn("login", F.col("time"))
-        .unionByName(registrations.select(*ACCOUNT, slot, "time"), allowMissingColumns=True)
+        .unionByName(registrations.select(*ACCOUNT, "time"), allowMissingColumns=True)
+        .withColumn("second", F.unix_seconds("time"))
+    )
+    is_registration = F.col("login").isNull()
+    backwards = Window.partitionBy(ACCOUNT).orderBy(F.desc("second"))
+    afterwards = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    lent = (
+        timeline.groupBy(*ACCOUNT, "second")
+        .agg(F.min("login").alias("first"), F.bool_or(is_registration).alias("wanted"))
+        .withColumn("login", F.min("first").over(afterwards))
+        .where(F.col("wanted") & F.col("login").isNotNull())
+        .select(*ACCOUNT, "second", "login", F.col("login").alias("time"))
     )
-    from_then_on = Window.partitionBy(*ACCOUNT, "slot").orderBy(F.desc("time"))
+    from_then_on = Window.partitionBy(*ACCOUNT, "second").orderBy(F.desc("time"))
     soon_enough = seconds_between(F.col("time"), F.col("next")) <= seconds
     return (
-        timeline.withColumn("next", F.min("login").over(from_then_on))
-        .where(F.col("login").isNull())
+        timeline.unionByName(lent)
+        .withColumn("next", F.min("login").over(from_then_on))
+        .where(is_registration)
         .select(*ACCOUNT, "time", F.when(soon_enough, F.col("next")).alias("first_login"))
     )

@@ -20,14 +20,14 @@ def reports_of_days(insights: DataFrame, days: Collection[date]) -> DataFrame:
     return insights.where(F.col("date_start").isin([day.isoformat() for day in days]))
 
 
-def flatten_reports(insights: DataFrame) -> DataFrame:
-    """Each report's ad name, its install ``action`` and all staging columns but ``install``.
+def flatten_reports(insights: DataFrame, *kept: str) -> DataFrame:
+    """Each report's ``kept`` columns, install ``action`` and staging columns but ``install``.
 
     A field that the API left out becomes ``''``. The report's own attribution setting is dropped,
     because the one in the ad list counts.
     """
     return insights.select(
-        "ad_name",
+        *kept,
         F.col("date_start").alias("imp_date"),
         os_from_campaign(F.col("campaign_name")).alias("os"),
         *[F.coalesce(name, F.lit("")).alias(name) for name in COPIED_COLUMNS],
@@ -48,7 +48,7 @@ def screen_reports(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
     """
     listings = ad_list.select(AD_LIST.names).distinct()
     return (
-        salted_join(flatten_reports(insights), listings, ["ad_name"], "inner")
+        salted_join(flatten_reports(insights, "ad_name"), listings, ["ad_name"], "inner")
         .withColumn("install", attributed_installs(F.col("action"), F.col("attribution_setting")))
         .withColumn("reason", rejection_reason(F.col("os"), F.col("install")))
         .select(*AD_LIST.names, *ADS_STAGING.names, "reason")

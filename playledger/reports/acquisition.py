@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions import bitmaps
 from playledger.functions.dates import week_start
 from playledger.functions.metrics import ratio, total
+from playledger.schemas import AMOUNT
 
 
 def registration_costs(costs: DataFrame, users: DataFrame) -> DataFrame:
@@ -30,25 +31,21 @@ def registration_costs(costs: DataFrame, users: DataFrame) -> DataFrame:
 def retained_player_costs(costs: DataFrame, players: DataFrame, as_of: date) -> DataFrame:
     """Per weekly cohort, game and OS, the spend for each player who was active on day seven.
 
-    Spend and players of the last seven days are left out, as their day seven is yet to come.
+    A cohort needs both spend and players. Those of the last seven days are left out, as their day
+    seven is yet to come.
     """
-    matured = as_of - timedelta(days=7)
-    cohort = ["week_start", "game_name", "os"]
-    spend = (
-        costs.where(F.col("day") <= matured)
-        .withColumn("week_start", week_start(F.col("day")))
-        .groupBy(cohort)
-        .agg(total("spend").alias("spend"))
-    )
-    outcomes = (
-        players.where(F.col("reg_date") <= matured)
-        .withColumn("week_start", week_start(F.col("reg_date")))
-        .groupBy(cohort)
+    retained = bitmaps.is_active(F.col("bitmap"), 7).alias("retained")
+    bought = costs.select("day", "game_name", "os", "spend")
+    joined = players.select(F.col("reg_date").alias("day"), "game_name", "os", retained)
+    return (
+        bought.unionByName(joined, allowMissingColumns=True)
+        .where(F.col("day") <= as_of - timedelta(days=7))
+        .groupBy(week_start(F.col("day")).alias("week_start"), "game_name", "os")
         .agg(
-            F.count("*").alias("players"),
-            F.count_if(bitmaps.is_active(F.col("bitmap"), 7)).alias("retained_d7"),
+            F.sum("spend").cast(AMOUNT).alias("spend"),
+            F.count("retained").alias("players"),
+            F.count_if("retained").alias("retained_d7"),
         )
-    )
-    return spend.join(outcomes, cohort).withColumn(
-        "cost_per_retained", ratio("spend", "retained_d7")
+        .where(F.col("spend").isNotNull() & (F.col("players") > 0))
+        .withColumn("cost_per_retained", ratio("spend", "retained_d7"))
     )

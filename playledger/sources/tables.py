@@ -6,18 +6,18 @@ keeps the old rows and a job may read the table it writes. A table takes one wri
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.dates import valid_day
 from playledger.schemas import DATE, record
+from playledger.sources.locations import ensure_folder, qualified
 
 # How Spark names the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -105,20 +105,23 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        self._insert(rows, overwrite=False)
+        self._insert(self._regrouped(self._stored(rows)), overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and no others."""
-        self._insert(rows, overwrite=True)
+        self._insert(self._regrouped(self._stored(rows)), overwrite=True)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make ``rows`` the content of ``days``. A day that gets no rows ends up empty.
 
         A row of any other day fails the load, since it would wipe out that day.
         """
-        stray = F.lit(f"{self.name} was given a row outside the days being replaced")
-        checked = rows.where(F.assert_true(_is_among(self._day(), days), stray).isNull())
-        self._replace(checked, lambda: self.read_days(days), regroup=len(days) > 1)
+        day = self.layout.partition_by[0]
+        stray = F.raise_error(f"{self.name} was given a row outside the days being replaced")
+        checked = self._stored(rows).withColumn(
+            day, F.when(_is_among(F.col(day), days), F.col(day)).otherwise(stray)
+        )
+        self._replace(self._regrouped(checked) if len(days) > 1 else checked, days)
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make ``rows`` the content of one day."""
@@ -126,7 +129,7 @@ class Table:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the table."""
-        self._replace(rows, self.read, regroup=True)
+        self._replace(self._regrouped(self._stored(rows)), days=None)
 
     def drop_days(self, days: Iterable[date]) -> None:
         """Delete the rows of some days. An absent day is no error."""
@@ -146,6 +149,7 @@ class Table:
 
     def _create(self) -> None:
         layout = self.layout
+        had_folder = ensure_folder(self.spark, self.location)
         # Inserts ignore the writer's option of this name and would clear the whole table.
         options = {**layout.options, OVERWRITE_MODE: "dynamic"}
         self.spark.sql(
@@ -156,8 +160,7 @@ class Table:
             LOCATION {sql_text(self.location)}"""
         )
         # Without a metastore the catalog ends with the session, while the files stay.
-        file_system, folder = _resolve(self.spark, self.location)
-        if file_system.exists(folder):
+        if had_folder:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _verify(self) -> None:
@@ -169,10 +172,9 @@ class Table:
         options = details.get("storage_properties", {}).items()
         if (OVERWRITE_MODE.lower(), "dynamic") not in {(k.lower(), v.lower()) for k, v in options}:
             raise ValueError(f"table {self.name} lacks the option {OVERWRITE_MODE} 'dynamic'")
-        _, actual = _resolve(self.spark, details["location"])
-        _, wanted = _resolve(self.spark, self.location)
-        if not actual.equals(wanted):
-            raise ValueError(f"table {self.name} is stored in {actual}, not in {wanted}")
+        actual = qualified(self.spark, details["location"])
+        if qualified(self.spark, self.location) not in (actual, unquote(actual)):
+            raise ValueError(f"table {self.name} is stored in {actual}, not in {self.location}")
 
     def _scan(self, days: Days | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
@@ -183,24 +185,27 @@ class Table:
         text = self.layout.day_text
         return valid_day(F.col(text)) if text else F.col(self.layout.partition_by[0])
 
-    def _insert(self, rows: DataFrame, overwrite: bool, regroup: bool = True) -> None:
-        stored = rows.withColumn(self.layout.partition_by[0], self._day())
-        stored = stored.select(self.layout.stored_schema.names)
-        if regroup:
-            # Splits large partitions over many tasks and keeps small ones in few files.
-            stored = stored.hint("rebalance", *self.layout.partition_by)
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn(self.layout.partition_by[0], self._day())
+        return dated.select(self.layout.stored_schema.names)
+
+    def _regrouped(self, stored: DataFrame) -> DataFrame:
+        """Split large partitions over many tasks, and keep small ones in few files."""
+        return stored.hint("rebalance", *self.layout.partition_by)
+
+    def _insert(self, stored: DataFrame, overwrite: bool) -> None:
         stored.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, unseen by this one's file cache.
         self.spark.catalog.refreshTable(self.name)
 
-    def _replace(self, rows: DataFrame, scope: Callable[[], DataFrame], regroup: bool) -> None:
-        """Overwrite, then drop what is left of ``scope``: the partitions that received no rows.
+    def _replace(self, stored: DataFrame, days: Days | None) -> None:
+        """Overwrite, then drop the partitions of ``days``, or of the table, that got no rows.
 
-        They are known by their surviving files, which saves computing ``rows`` a second time.
+        They are known by their surviving files, which saves computing the rows a second time.
         """
-        old_files = set(scope().inputFiles())
-        self._insert(rows, overwrite=True, regroup=regroup)
-        survivors = old_files.intersection(scope().inputFiles()) if old_files else ()
+        old_files = set(self._scan(days).inputFiles())
+        self._insert(stored, overwrite=True)
+        survivors = old_files.intersection(self._scan(days).inputFiles()) if old_files else ()
         depth = len(self.layout.partition_by)
         folders = {tuple(unquote(uri).split("/")[-1 - depth : -1]) for uri in survivors}
         self.drop_partitions(_partition(names) for names in folders)
@@ -221,10 +226,3 @@ def _is_among(day: Column, days: Days) -> Column:
 def _partition(folders: Iterable[str]) -> Partition:
     values = (unquote(folder.partition("=")[2]) for folder in folders)
     return tuple(None if value == NULL_PARTITION else value for value in values)
-
-
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system of a location, and its fully qualified path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(path)

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.sources.locations import qualified
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.tables import Days, Layout, Table, sql_text
 
@@ -16,7 +17,7 @@ class Warehouse:
         if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", database):
             raise ValueError(f"{database!r} is not a valid database name")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root).rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root)}")
 

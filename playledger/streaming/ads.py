@@ -42,8 +42,8 @@ def total_ad_spend(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(screen_reports(batch, ad_list)) as screened:
             write_batch(quarantine, rejected(screened), batch_id)
-            days = staging.days_of(accepted(screened))
-            write_unseen(staging, staged_rows(screened), batch_id, nearby=staging.read_days(days))
+            rows, days = staged_rows(screened), staging.days_of(accepted(screened))
+            write_unseen(staging, rows, batch_id, nearby=lambda table: table.read_days(days))
         totals.replace_days(_daily_spend(staging.read_days(days)), days)
 
     run_stream(warehouse, DAILY_SPEND.name, insights, handle, interval)

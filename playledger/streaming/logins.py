@@ -49,8 +49,8 @@ def ingest_logins(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(quarantine, rejected(batch), batch_id)
         typed = accepted(batch).select(LOGIN.names).toDF(*ACCOUNT, "event_time", "event_day")
-        nearby = Hours.of(accepted(batch), zone).read(logins, "event_time")
-        write_unseen(logins, typed, batch_id, nearby)
+        hours = Hours.of(accepted(batch), zone)
+        write_unseen(logins, typed, batch_id, nearby=lambda table: hours.read(table, "event_time"))
 
     rejected_payload = F.when(F.col("reason").isNotNull(), F.col("data"))
     screened = screen_events(login_log, zone).withColumn("data", rejected_payload)
@@ -69,7 +69,7 @@ def count_hourly_activity(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hours = Hours.of(batch, zone)
-        write_unseen(seen, batch, batch_id, nearby=hours.read(seen))
+        write_unseen(seen, batch, batch_id, nearby=hours.read)
         hours.replace(counts, hourly_totals(hours.read(seen)), "hour_start")
 
     stream = usable_events(login_log, zone).select(LOGIN.names)
@@ -89,7 +89,7 @@ def alert_on_bursts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hours = Hours.of(batch, zone)
-        write_unseen(seen, batch, batch_id, nearby=hours.read(seen))
+        write_unseen(seen, batch, batch_id, nearby=hours.read)
         starts = hours.with_previous()
         starts.replace(alerts, bursts(starts.with_next().read(seen), min_logins), "window_start")
 
@@ -111,7 +111,7 @@ def track_activations(
     def handle(batch: DataFrame, batch_id: int) -> None:
         is_login = F.col("log_name") == "login"
         hours = Hours.of(batch, zone)
-        write_unseen(seen, batch.where(is_login).select(LOGIN.names), batch_id, hours.read(seen))
+        write_unseen(seen, batch.where(is_login).select(LOGIN.names), batch_id, nearby=hours.read)
         starts = hours.with_previous()
         stored = starts.read(activations, "registered_at").select(*ACCOUNT, "registered_at")
         registrations = batch.where(~is_login).select(*ACCOUNT, "time").union(stored).distinct()

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse
 
 CHANGES = "changes"
+# Every so many batches, the small partitions that the batches left behind are merged.
+COMPACT_EVERY = 100
+MERGED_BATCH_ID = -1
 
 
 def per_batch(name: str, schema: StructType, day: str | None = None, **settings) -> Layout:
@@ -25,14 +29,18 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
 
-def write_unseen(table: Table, rows: DataFrame, batch_id: int, nearby: DataFrame) -> None:
+def write_unseen(
+    table: Table, rows: DataFrame, batch_id: int, nearby: Callable[[Table], DataFrame]
+) -> None:
     """Add the distinct rows that no earlier batch brought.
 
-    ``nearby`` is the part of the table in which copies of them could lie. It is first cut down to
-    those copies, which needs no shuffle of it while the batch is small enough to broadcast.
+    ``nearby`` reads the part of the table in which copies of them could lie. That is first cut
+    down to the copies, which needs no shuffle of it while the batch is small enough to broadcast.
     """
+    if _compaction_is_due(batch_id):
+        _merge_earlier_batches(table, batch_id)
     distinct = rows.distinct()
-    earlier = nearby.where(F.col("batch_id") < batch_id)
+    earlier = nearby(table).where(F.col("batch_id") < batch_id)
     copies = earlier.join(distinct, rows.columns, "left_semi")
     write_batch(table, distinct.join(copies, rows.columns, "left_anti"), batch_id)
 
@@ -51,11 +59,9 @@ class FoldedTable:
         name: str,
         schema: StructType,
         fold: Callable[[DataFrame], DataFrame],
-        compact_every: int = 100,
     ):
         self.stored = warehouse.table(Layout(name, record(schema, part=TEXT), ("part",)))
         self.fold = fold
-        self.compact_every = compact_every
 
     def versions(self) -> DataFrame:
         """All stored rows, superseded ones included."""
@@ -73,7 +79,7 @@ class FoldedTable:
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's new and changed rows."""
         self.stored.append(changes.withColumn("part", F.lit(CHANGES)))
-        if (batch_id + 1) % self.compact_every == 0:
+        if _compaction_is_due(batch_id):
             self.compact()
 
     def compact(self) -> None:
@@ -89,3 +95,17 @@ class FoldedTable:
 
     def _add_base(self, rows: DataFrame) -> None:
         self.stored.overwrite_partitions(rows.withColumn("part", F.lit(f"base-{uuid.uuid4().hex}")))
+
+
+def _compaction_is_due(batch_id: int) -> bool:
+    """This depends on the id alone, so a repeated batch finishes a compaction that was cut off."""
+    return (batch_id + 1) % COMPACT_EVERY == 0
+
+
+def _merge_earlier_batches(table: Table, batch_id: int) -> None:
+    """Leave one partition per day for all earlier batches of a table of distinct rows."""
+    unmerged = [(day, batch) for day, batch in table.partitions() if 0 <= int(batch) < batch_id]
+    days = {day and date.fromisoformat(day) for day, _ in unmerged}
+    earlier = table.read_days(days).where(F.col("batch_id") < batch_id)
+    write_batch(table, earlier.drop("batch_id").distinct(), MERGED_BATCH_ID)
+    table.drop_partitions(unmerged)

@@ -38,9 +38,13 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row.values()) for row in table.to_pylist())
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def data_files(table: Table, folder: str = "") -> set[Path]:
     """The files that lie on disk for a table or one of its partitions."""
-    return set(Path(table.location, folder).rglob("part-*"))
+    return set((local_path(table.location) / folder).rglob("part-*"))
 
 
 def jan(day: int) -> date:

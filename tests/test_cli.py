@@ -6,7 +6,7 @@ from playledger.plans import layouts
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import Source
 from playledger.streaming.logins import LOGINS
-from tests.builders import bag, event, export, frame, jan, report
+from tests.builders import bag, event, export, frame, jan, report, staged
 from tests.odd_tables import write_tables
 
 
@@ -16,6 +16,7 @@ def config_file(warehouse, tmp_path):
         "ad_insights": [report(1), report(2)],
         "ad_list": [{"ad_name": "ad", "attribution_setting": "1d_click"}],
         "register_log": [event("01 00:00", "a"), event("02 00:00", "x", game="unlisted")],
+        "ads_staging": [staged("2023-12-31"), staged(None)],
         "login_log": [event("03 00:00", "a")],
     }
     file = tmp_path / "playledger.toml"
@@ -53,6 +54,14 @@ def test_bad_arguments_exit_with_a_usage_error(config_file, command):
     assert stop.value.code == 2
 
 
+def test_a_table_is_adopted_only_once(warehouse, config_file):
+    command = ["adopt", "main", "ads_staging", "--config-file", str(config_file)]
+    main(command)
+    with pytest.raises(SystemExit, match="already holds rows"):
+        main(command)
+    assert warehouse.table(layouts.ADS_STAGING).read().count() == 2
+
+
 def test_a_week_of_operations(warehouse, config_file, tmp_path):
     (tmp_path / "download.csv").write_text(export(0, ("a - GP", "2024-01-05", "1"))[2])
     commands = f"""nightly 20240101 main

@@ -1,12 +1,11 @@
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
 from playledger.config import Config
 from playledger.plans import layouts, nightly
 from playledger.sources.inputs import Inputs
-from tests.builders import bag, data_files, event, report
+from tests.builders import bag, data_files, event, local_path, report
 from tests.odd_tables import write_tables
 
 FINISHED = {
@@ -41,7 +40,7 @@ def fail(*args, **kwargs):
 def test_invalid_arguments_are_refused_before_writing(spark, warehouse, configs, day, name):
     with pytest.raises(ValueError):
         nightly.run_nightly(spark, day, name, configs)
-    assert not list(Path(warehouse.root).iterdir())
+    assert not list(local_path(warehouse.root).iterdir())
 
 
 def test_a_restart_does_only_what_is_left(spark, warehouse, configs):

@@ -1,9 +1,7 @@
-from pathlib import Path
-
 from playledger.operators.events import both_logs
 from playledger.plans import layouts, publishing
 from playledger.schemas import EVENT_LOG
-from tests.builders import bag, data_files, event, frame, jan
+from tests.builders import bag, data_files, event, frame, jan, local_path
 
 PLAYERS = "game_name string, os string, uid string, reg_date date, bitmap string"
 
@@ -33,5 +31,5 @@ def test_a_new_export_replaces_the_folders_of_the_old(spark, warehouse):
     both = publishing.export_lapsed_accounts(warehouse, frame(spark, PLAYERS, rows), jan(10))
     assert bag(both) == {("alpha", "007", 3, jan(3), 7): 1, ("beta", "", 3, jan(3), 7): 1}
     publishing.export_lapsed_accounts(warehouse, frame(spark, PLAYERS, rows[:3]), jan(10))
-    folders = Path(warehouse.folder(layouts.LAPSED_AUDIENCES.name)).glob("game=*")
+    folders = local_path(warehouse.folder(layouts.LAPSED_AUDIENCES.name)).glob("game=*")
     assert [folder.name for folder in folders] == ["game=alpha"]

@@ -12,7 +12,7 @@ from playledger.queries.expected_sql import expected_sql
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import Inputs, read_input
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import ads, logins, runner, users
+from playledger.streaming import ads, logins, runner, sinks, users
 from tests.builders import bag, data_files, event, frame, jan, utc
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import OddTables, write_tables
@@ -37,7 +37,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def restarted(spark, folder):
-    """Each job's warehouse and table after a stop in its second batch and a restart."""
+    """Each job's warehouse and table after a stop in its third batch, a compacting one."""
     streamed = ("login_log", "register_log", "ad_insights", "ad_exports")
     arguments = {
         **{name: runner.replay(spark, folder, name, batches=4) for name in streamed},
@@ -51,7 +51,7 @@ def restarted(spark, folder):
     def run_and_stop_once(warehouse, name, stream, handle, interval):
         def handle_then_stop(batch, batch_id):
             handle(batch, batch_id)
-            if batch_id == 1 and name not in stopped:
+            if batch_id == 2 and name not in stopped:
                 stopped.add(name)
                 raise InterruptedError
 
@@ -64,6 +64,7 @@ def restarted(spark, folder):
         return warehouse, job(warehouse, *map(arguments.get, inputs))
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(sinks, "COMPACT_EVERY", 3)
         for module in (ads, logins, users):
             patch.setattr(module, "run_stream", run_and_stop_once)
         return {name: pool.submit(stop_and_restart, *job) for name, job in JOBS.items()}
@@ -89,6 +90,11 @@ def test_the_ledger_accounts_for_all_staged_and_quarantined_rows(restarted):
     assert list(ledger.read().selectExpr(*sums).first()) == [one.read().count() for one in tables]
 
 
+def test_earlier_batches_are_merged(restarted):
+    _, table = restarted["stream_login_ingest"].result()
+    assert {int(batch) for _, batch in table.partitions()} == {sinks.MERGED_BATCH_ID, 2, 3}
+
+
 def test_a_drained_table_stores_one_row_per_user(restarted):
     _, registry = restarted["stream_user_registry"].result()
     assert set(bag(registry.versions(), "game_name", "os", "uid").values()) == {1}

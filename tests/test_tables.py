@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -87,6 +88,13 @@ def test_another_catalog_finds_the_stored_days(spark, warehouse, table):
     assert reopened.days() == [jan(2)] and bag(reopened.read()) == bag(table.read())
 
 
+def test_a_relative_root_is_relative_to_the_working_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "100% mine"), "relative_root")
+    for rows in (notes(spark, *STORED), notes(spark, (jan(1), "one"))):
+        warehouse.replace(NOTES, rows)
+    assert [day.name for day in tmp_path.glob("100% mine/notes/day=*")] == ["day=2024-01-01"]
+
+
 def test_a_table_made_elsewhere_is_not_overwritten_whole(spark, warehouse):
     spark.sql(
         f"CREATE TABLE {warehouse.database}.notes (note STRING, day DATE) "
