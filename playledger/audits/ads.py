@@ -7,12 +7,12 @@ from playledger.functions.attribution import COUNTED_SETTINGS, attributed_instal
 from playledger.functions.dates import valid_day
 from playledger.functions.metrics import amount, any_junk, total
 from playledger.operators.cost import screen_staging
+from playledger.operators.exports import export_records
 from playledger.operators.joins import salted_join
 from playledger.operators.relational import union_tagged
 from playledger.operators.screening import accepted, rejected
 from playledger.operators.staging import flatten_reports, screen_reports
 from playledger.schemas import AD_LIST, ADS_STAGING, METRICS
-from playledger.sources.exports import export_records
 
 # The widest count by which Spark multiplies a metric without rounding the product.
 COPIES = "decimal(13, 0)"

@@ -13,12 +13,13 @@ from playledger.operators.events import both_logs
 from playledger.operators.registry import of_games
 from playledger.plans import ad_loads, layouts, publishing, snapshot_loads, snapshot_repairs
 from playledger.plans.nightly import CORE_TABLES, run_nightly
+from playledger.plans.reporting import REPORTS, Stored
 from playledger.queries.catalogue import QUERIES
 from playledger.schemas import INPUT_SCHEMAS
 from playledger.session import build_session
-from playledger.sources.exports import read_export_files
+from playledger.sources.inputs import read_export_files
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import ads, logins
+from playledger.streaming import ads, logins, users
 
 LOG_STREAMS = {
     "logins": (logins.ingest_logins, ["login_log"]),
@@ -38,7 +39,19 @@ class Run:
 
     def read(self, name: str) -> DataFrame:
         """One of the configured inputs."""
-        return self.config.inputs.read(self.warehouse.spark, name)
+        return self._own(self.config.inputs.read(self.warehouse.spark, name))
+
+    def follow(self, name: str) -> DataFrame:
+        """One of the configured inputs as a stream of the files that land."""
+        spark, files_per_batch = self.warehouse.spark, self.args.files_per_batch
+        return self._own(self.config.inputs.stream(spark, name, files_per_batch))
+
+    def logs(self) -> tuple[DataFrame, DataFrame]:
+        """The registration log and the login log."""
+        return self.read("register_log"), self.read("login_log")
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return of_games(rows, self.config.games) if "game_name" in rows.columns else rows
 
 
 def adopt(run: Run) -> None:
@@ -102,7 +115,7 @@ def activity(run: Run) -> None:
 
 def catch_up(run: Run) -> None:
     """Build both user tables for the days after a base snapshot, with one row per user."""
-    register_log, login_log = _game_logs(run)
+    register_log, login_log = run.logs()
     scope = run.args.base, run.args.last, run.config.zone
     snapshot_loads.load_registry_days(run.warehouse, register_log, *scope)
     snapshot_loads.load_activity_days(run.warehouse, register_log, login_log, *scope)
@@ -110,7 +123,7 @@ def catch_up(run: Run) -> None:
 
 def rebuild_users(run: Run) -> None:
     """Build a day of both user tables from the logs alone."""
-    snapshot_loads.rebuild_from_logs(run.warehouse, *_game_logs(run), run.args.day, run.config.zone)
+    snapshot_loads.rebuild_from_logs(run.warehouse, *run.logs(), run.args.day, run.config.zone)
 
 
 def restore(run: Run) -> None:
@@ -121,7 +134,7 @@ def restore(run: Run) -> None:
 
 def repair_late(run: Run) -> None:
     """Patch all stored snapshots with the registrations and logins that came late."""
-    (register_log, login_log), zone = _game_logs(run), run.config.zone
+    (register_log, login_log), zone = run.logs(), run.config.zone
     users = snapshot_repairs.repair_late_registrations(run.warehouse, register_log, zone)
     users.groupBy("outcome").count().show()
     bitmaps = snapshot_repairs.repair_late_logins(run.warehouse, login_log, zone)
@@ -135,27 +148,41 @@ def expire(run: Run) -> None:
 
 def publish(run: Run) -> None:
     """Replace a day of the typed events, the active accounts and the user sketches."""
-    (register_log, login_log), scope = _game_logs(run), (run.args.day, run.config.zone)
+    (register_log, login_log), scope = run.logs(), (run.args.day, run.config.zone)
     publishing.publish_events(run.warehouse, both_logs(register_log, login_log), *scope)
     publishing.publish_active_accounts(run.warehouse, login_log, *scope)
     publishing.publish_user_sketches(run.warehouse, login_log, *scope)
 
 
+def report(run: Run) -> None:
+    """Compute a report or an audit from the stored tables, as of a snapshot day."""
+    stored = Stored(run.warehouse, run.args.day, run.config.game_aliases)
+    _deliver(REPORTS[run.args.name](stored), run.args.output)
+
+
 def stream(run: Run) -> None:
     """Keep a live table current from the files that land in the input folders."""
-    args, inputs, warehouse = run.args, run.config.inputs, run.warehouse
+    table, interval, warehouse = run.args.table, run.args.interval, run.warehouse
+    if table == "ad-spend":
+        ads.total_ad_spend(warehouse, run.follow("ad_insights"), run.read("ad_list"), interval)
+    elif table == "exports":
+        ads.ingest_exports(warehouse, run.follow("ad_exports"), interval)
+    else:
+        job, logs = LOG_STREAMS[table]
+        job(warehouse, *map(run.follow, logs), zone=run.config.zone, interval=interval)
 
-    def landing(name: str) -> DataFrame:
-        return inputs.stream(warehouse.spark, name, args.files_per_batch)
 
-    if args.table == "ad-spend":
-        ads.total_ad_spend(warehouse, landing("ad_insights"), run.read("ad_list"), args.interval)
-    elif args.table == "exports":
-        ads.ingest_exports(warehouse, landing("ad_exports"), args.interval)
-    else:
-        job, names = LOG_STREAMS[args.table]
-        logs = [of_games(landing(name), run.config.games) for name in names]
-        job(warehouse, *logs, zone=run.config.zone, interval=args.interval)
+def stream_registry(run: Run) -> None:
+    """Keep a live registry current, starting from the users of a base snapshot."""
+    start, log = Stored(run.warehouse, run.args.base).users, run.follow("register_log")
+    users.follow_registrations(run.warehouse, start, log, run.config.zone, run.args.interval)
+
+
+def stream_activity(run: Run) -> None:
+    """Keep the bitmaps of a base snapshot's players current, up to a last day."""
+    args = run.args
+    start, log = Stored(run.warehouse, args.base).players, run.follow("login_log")
+    users.follow_logins(run.warehouse, start, log, args.through, run.config.zone, args.interval)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -191,15 +218,20 @@ def build_parser() -> argparse.ArgumentParser:
     add(repair_late)
     add(expire, "cutoff")
     add(publish, "day")
-    live = add(stream)
-    live.add_argument("table", choices=[*LOG_STREAMS, "ad-spend", "exports"])
-    live.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
-    live.add_argument("--files-per-batch", type=int, default=1000)
+
+    streams = [add(stream), add(stream_registry, "base"), add(stream_activity, "base", "through")]
+    streams[0].add_argument("table", choices=[*LOG_STREAMS, "ad-spend", "exports"])
+    for live in streams:
+        live.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
+        live.add_argument("--files-per-batch", type=int, default=1000)
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")
     query.add_argument("folder")
-    query.add_argument("--output", help="a new folder to write the result to as Parquet")
+    stored = add(report, "day")
+    stored.add_argument("name", choices=list(REPORTS))
+    for command in (query, stored):
+        command.add_argument("--output", help="a new folder to write the result to as Parquet")
     return parser
 
 
@@ -210,7 +242,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
     if args.command == "query":
-        _run_query(args)
+        _deliver(QUERIES[args.name](_session(args), args.folder), args.output)
         return
     try:
         config = choose_config(read_configs(args.config_file), args.config)
@@ -219,17 +251,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(Run(args, config, config.open_warehouse(_session(args))))
 
 
-def _run_query(args: argparse.Namespace) -> None:
-    result = QUERIES[args.name](_session(args), args.folder)
-    if args.output:
-        result.write.parquet(args.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(f"playledger {args.command}")
-
-
-def _game_logs(run: Run) -> list[DataFrame]:
-    return [of_games(run.read(name), run.config.games) for name in ("register_log", "login_log")]

@@ -37,7 +37,7 @@ class Segmentation:
 
     def save_means(self, spark: SparkSession, path: str) -> None:
         """Store, per segment, the share of its players who played on each of the days."""
-        vectors = F.from_json(F.lit(json.dumps(self.means)), "array<array<double>>")
+        vectors = _constant(self.means, "array<array<double>>")
         rows = spark.range(1, numPartitions=1).select(F.posexplode(vectors))
         rows.toDF("segment", "mean").write.parquet(path)
 
@@ -88,23 +88,33 @@ def _regroup(habits: DataFrame, old: Column, new: Column) -> tuple[Means, float]
 
 
 def _nearest(means: Means) -> Column:
-    """The label of the mean closest to a habit; the smallest one wins a tie."""
-    candidates = [
-        F.struct(_squared_distance(mean).alias("distance"), F.lit(label).alias("label"))
-        for label, mean in sorted(means.items())
+    """The label of the mean closest to a habit; the smallest one wins a tie.
+
+    Four days have only sixteen patterns, so a squared distance is a sum of seven table lookups.
+    """
+    starts = range(0, HABIT_DAYS, LOOKUP_DAYS)
+    centres = [
+        {"label": label, "parts": [_distances(mean[at : at + LOOKUP_DAYS]) for at in starts]}
+        for label, mean in means.items()
+    ]
+    patterns = [
+        F.shiftright("habit", HABIT_DAYS - LOOKUP_DAYS - at) % 2**LOOKUP_DAYS for at in starts
     ]
-    return F.array_min(F.array(*candidates))["label"]
-
-
-def _squared_distance(mean: list[float]) -> Column:
-    """Four days have only sixteen patterns, so the distance is a sum of seven table lookups."""
-    terms = []
-    for start in range(0, HABIT_DAYS, LOOKUP_DAYS):
-        shares = mean[start : start + LOOKUP_DAYS]
-        table = [
-            f"{sum((bit - share) ** 2 for bit, share in zip(pattern, shares))!r}D"
-            for pattern in product((0, 1), repeat=LOOKUP_DAYS)
-        ]
-        pattern_no = f"shiftright(habit, {HABIT_DAYS - LOOKUP_DAYS - start}) & {len(table) - 1}"
-        terms.append(f"array({', '.join(table)})[{pattern_no}]")
-    return F.expr(" + ".join(terms))
+
+    def ranked(centre: Column) -> Column:
+        distance = sum(centre["parts"][part][pattern] for part, pattern in enumerate(patterns))
+        return F.struct(distance.alias("distance"), centre["label"].alias("label"))
+
+    table = _constant(centres, "array<struct<label: int, parts: array<array<double>>>>")
+    return F.array_min(F.transform(table, ranked))["label"]
+
+
+def _distances(shares: list[float]) -> list[float]:
+    """The squared distance from ``shares`` to every pattern of bits, in binary order."""
+    patterns = product((0, 1), repeat=len(shares))
+    return [sum((bit - share) ** 2 for bit, share in zip(bits, shares)) for bits in patterns]
+
+
+def _constant(value: list, kind: str) -> Column:
+    """A nested constant as one node of the plan, where ``lit`` would make one per number."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

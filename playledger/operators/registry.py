@@ -13,6 +13,8 @@ from playledger.schemas import USER, USER_REGISTRY
 
 def of_games(rows: DataFrame, games: Sequence[str] | None) -> DataFrame:
     """The rows of the named games, or of all games if ``games`` is None."""
+    if isinstance(games, str):
+        raise TypeError(f"games is a list of names, got the single text {games!r}")
     return rows if games is None else rows.where(F.col("game_name").isin(list(games)))
 
 

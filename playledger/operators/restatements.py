@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import salted_join
+from playledger.operators.responses import response_records
 from playledger.operators.screening import accepted
 from playledger.schemas import ADS_STAGING
-from playledger.sources.responses import response_records
 
 AD_DAY = ["ad_name", "date_start"]
 CAMPAIGN_DAY = ["imp_date", "campaign_name"]

@@ -10,7 +10,9 @@ from playledger.days import Day, day_range, run_day
 from playledger.functions.names import Aliases
 from playledger.operators import restatements
 from playledger.operators.cost import cost_facts, screen_staging
+from playledger.operators.exports import screen_exports
 from playledger.operators.joins import join_null_safe
+from playledger.operators.responses import flat_records, screen_responses
 from playledger.operators.screening import accepted, refuse_rejections, rejected
 from playledger.operators.staging import reports_of_days, screen_reports, staged_rows
 from playledger.plans.layouts import (
@@ -24,8 +26,6 @@ from playledger.plans.layouts import (
     REVIEW_REJECTS,
     STAGING_REVIEW,
 )
-from playledger.sources.exports import screen_exports
-from playledger.sources.responses import flat_records, screen_responses
 from playledger.sources.scratch import cached
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
@@ -85,7 +85,10 @@ def append_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
 
 
 def merge_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
-    """Let the latest download of each day and ad replace its staged rows; safe to run again."""
+    """Let the latest download of each day and ad replace its staged rows; safe to run again.
+
+    Downloads are compared with each other, not with what is stored, so merge older ones first.
+    """
     staging = warehouse.table(ADS_STAGING)
     with cached(screen_exports(exports, require_day=True)) as screened:
         _quarantine_files(warehouse, screened)
@@ -104,7 +107,10 @@ def unpack_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def merge_restatements(warehouse: Warehouse, responses: DataFrame) -> Table:
-    """Let the latest good answer for each ad and day replace its stored reports."""
+    """Let the latest good answer for each ad and day replace its stored reports.
+
+    Answers are compared with each other, not with what is stored, so merge older ones first.
+    """
     reports = warehouse.table(AD_REPORTS)
     screened = screen_responses(responses)
     _quarantine_responses(warehouse, screened)

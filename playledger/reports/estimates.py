@@ -20,6 +20,8 @@ MERGE_GROUPS = 256
 DELAY_PERMILLES = (500, 900, 990, 999)
 # Quantiles are off by at most one part in this many of the ranks.
 DELAY_ACCURACY = 10_000
+# Quantile summaries cannot be merged in two steps, so the scan is made to yield at most this many.
+DELAY_SUMMARIES = 8192
 
 # A frequent-items sketch of this many counters is off by at most 0.00022 of all rows.
 TRACKED_ACCOUNTS = 10_000
@@ -76,6 +78,7 @@ def arrival_delays(logs: DataFrame, permilles: Sequence[int] = DELAY_PERMILLES)
     quantiles = F.percentile_approx(delay, [value / 1000 for value in permilles], DELAY_ACCURACY)
     return (
         logs.where(F.col("time").isNotNull())
+        .coalesce(DELAY_SUMMARIES)
         .groupBy("log_name", "game_name")
         .agg(F.count("*").alias("events"), quantiles.alias("quantiles"))
         .select("*", F.posexplode("quantiles").alias("index", "delay_seconds"))

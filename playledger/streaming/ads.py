@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.metrics import amount, total
+from playledger.operators.exports import MISSING_HEADER, screen_exports
 from playledger.operators.screening import accepted, rejected
 from playledger.operators.staging import screen_reports, staged_rows
 from playledger.plans import layouts
 from playledger.schemas import ADS_STAGING, AMOUNT, LONG, TEXT, record, texts
-from playledger.sources.exports import MISSING_HEADER, screen_exports
 from playledger.sources.scratch import cached
 from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse

@@ -57,7 +57,10 @@ def follow_logins(
     zone: str = REPORTING_ZONE,
     interval: str | None = None,
 ) -> FoldedTable:
-    """Set the bits of the starting players as they log in, for all days up to ``through``."""
+    """Set the bits of the starting players as they log in, for all days up to ``through``.
+
+    The first run fixes the players and the last day; a restart carries on with those.
+    """
     bitmap, reg_date = F.col("bitmap"), F.col("reg_date")
     activity = live_activity(warehouse)
     activity.start_from(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playledger.sources.exports import REQUIRED_HEADERS
+from playledger.operators.exports import REQUIRED_HEADERS
 from playledger.sources.tables import Table
 
 EXPORT_HEADER = ",".join(REQUIRED_HEADERS)

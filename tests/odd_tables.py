@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from playledger.operators.exports import REQUIRED_HEADERS
 from playledger.schemas import AD_RECORD_TEXTS, INPUT_SCHEMAS, METRICS
-from playledger.sources.exports import REQUIRED_HEADERS
 
 GAMES = ["tarnwick", "moplings", "quibloo"] * 3 + ["Tarnwick", "", "a/b=ü %", "ab"]
 UIDS = [None, "", " ", "12", "007", "true", "null", "U1", "u1 ", "访客", 'a,"b"\r\nc', "[x", "{}"]

@@ -1,11 +1,16 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playledger.cli import main
 from playledger.config import read_configs
 from playledger.plans import layouts
+from playledger.plans.reporting import REPORTS, Stored
+from playledger.queries import study
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import Source
 from playledger.streaming.logins import LOGINS
+from playledger.streaming.users import live_activity, live_registry
 from tests.builders import bag, event, export, frame, jan, report, staged
 from tests.odd_tables import write_tables
 
@@ -77,7 +82,8 @@ def test_a_week_of_operations(warehouse, config_file, tmp_path):
         backfill-ads main {tmp_path}/download.csv --merge
         rebuild-cost main
         ads-cost 20240102 main
-        publish 20240103 main"""
+        publish 20240103 main
+        report 20240105 main retention"""
     for command in commands.splitlines():
         main([*command.split(), "--config-file", str(config_file)])
 
@@ -89,13 +95,31 @@ def test_a_week_of_operations(warehouse, config_file, tmp_path):
     assert bag(warehouse.table(layouts.ACTIVE_ACCOUNTS).read()) == {("g", jan(3), "a", 1): 1}
 
 
-def test_a_stream_stops_when_it_has_caught_up(spark, warehouse, config_file, tmp_path):
+def test_streams_stop_when_they_have_caught_up(spark, warehouse, config_file, tmp_path):
     landing = f"{tmp_path}/landing"
-    frame(spark, EVENT_LOG, [event("01 00:00", "a", game="overridden")] * 2).write.parquet(landing)
-    source = f'sources.login_log = [{{ path = "{landing}", game = "g" }}]'
-    config_file.write_text(config_file.read_text() + source)
-    main(["stream", "main", "logins", "--config-file", str(config_file)])
-    assert bag(warehouse.table(LOGINS).read(), "game_name", "uid") == {("g", "a"): 1}
+    events = [event("02 00:00", uid, game="overridden") for uid in "aab"]
+    frame(spark, EVENT_LOG, events).write.parquet(landing)
+    main(["nightly", "20240101", "main", "--config-file", str(config_file)])
+    with config_file.open("a") as file:
+        for log in ("register_log", "login_log"):
+            file.write(f'sources.{log} = [{{ path = "{landing}", game = "g" }}]\n')
+    commands = "stream main logins", "stream-registry 20240101 main"
+    for command in (*commands, "stream-activity 20240101 20240103 main"):
+        main([*command.split(), "--config-file", str(config_file)])
+
+    assert bag(warehouse.table(LOGINS).read(), "game_name", "uid") == {("g", "a"): 1, ("g", "b"): 1}
+    registered = bag(live_registry(warehouse).read(), "uid", "reg_date")
+    assert registered == {("a", jan(1)): 1, ("b", jan(2)): 1}
+    assert bag(live_activity(warehouse).read(), "bitmap") == {("110",): 1}
+
+
+def test_every_report_runs_on_the_stored_tables(spark, data_dir):
+    tables = layouts.ADS_STAGING, layouts.USER_REGISTRY, layouts.USER_ACTIVITY
+    warehouse = study.warehouse_with(spark, f"{data_dir}/sf0.01", *tables)
+    stored = Stored(warehouse, study.LAST_SNAPSHOT)
+    with ThreadPoolExecutor(6) as pool:
+        sizes = dict(zip(REPORTS, pool.map(lambda build: build(stored).count(), REPORTS.values())))
+    assert all(sizes.values()), sizes
 
 
 def test_a_query_result_can_be_saved(spark, data_dir, tmp_path):

@@ -61,6 +61,11 @@ def test_repeated_registrations_multiply_beyond_one_block(spark, warehouse):
     assert registry.read_day(jan(2)).count() == 2 * repeats
 
 
+def test_a_single_name_is_not_mistaken_for_a_list_of_games(warehouse, logs):
+    with pytest.raises(TypeError):
+        snapshot_loads.load_registry_day(warehouse, logs[0], jan(1), games="game")
+
+
 def test_a_gap_in_the_history_is_refused(warehouse, logs):
     snapshot_loads.load_registry_day(warehouse, logs[0], jan(1))
     with pytest.raises(MissingSnapshotError):
@@ -116,6 +121,13 @@ def stored(spark, warehouse):
     return [warehouse.replace(one, rows) for one in (layouts.USER_REGISTRY, layouts.USER_ACTIVITY)]
 
 
+def test_a_catch_up_quarantines_the_rows_it_cannot_carry(warehouse, stored, logs):
+    activity = snapshot_loads.load_activity_days(warehouse, *logs, "20240103", "20240104")
+    assert bag(activity.read_day(jan(4)), "bitmap") == {("1000",): 1, ("10",): 1}
+    quarantined = warehouse.table(layouts.REJECTED_ACTIVITY).read()
+    assert bag(quarantined, "bitmap", "reason") == {("10", "unsound_bitmap"): 1}
+
+
 def test_expiry_spares_the_latest_day(warehouse, stored):
     sizes = ("dtstatdate", "rows_before", "rows_after")
     first = bag(snapshot_repairs.expire_snapshots(warehouse, "20240109"), *sizes)

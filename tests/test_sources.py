@@ -4,11 +4,11 @@ import os
 import pytest
 
 from playledger.operators.cost import cost_facts
+from playledger.operators.exports import screen_exports
 from playledger.operators.screening import accepted
 from playledger.operators.staging import stage_reports
 from playledger.schemas import EVENT_LOG
-from playledger.sources.exports import read_export_files, screen_exports
-from playledger.sources.inputs import Inputs, Source
+from playledger.sources.inputs import Inputs, Source, read_export_files
 from tests.builders import bag, event, export, frame, jan, report
 
 

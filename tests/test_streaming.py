@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playledger.operators.screening import rejected
+from playledger.operators.staging import screen_reports
 from playledger.queries import study
 from playledger.queries.catalogue import QUERIES
 from playledger.queries.expected_sql import expected_sql
@@ -83,6 +85,12 @@ def test_unusable_logins_are_quarantined_once(spark, folder, restarted):
     assert warehouse.table(logins.REJECTED_LOGINS).read().count() == unusable > 0
 
 
+def test_rejected_reports_are_quarantined_once(spark, folder, restarted):
+    warehouse, _ = restarted["stream_ad_spend"].result()
+    quarantined = warehouse.table(ads.LIVE_REJECTED_REPORTS).read().drop("batch_id")
+    assert bag(quarantined) == bag(rejected(screen_reports(*study.ad_reports(spark, folder)))) != {}
+
+
 def test_the_ledger_accounts_for_all_staged_and_quarantined_rows(restarted):
     warehouse, ledger = restarted["stream_export_files"].result()
     sums = "sum(loaded_rows)", "sum(rejected_rows) + count_if(status = 'rejected')"
