@@ -117,7 +117,6 @@ def exports_against_reports(exports: DataFrame, insights: DataFrame) -> DataFram
         accepted(export_records(exports))
         .withColumnRenamed("campaign_name", "ad_name")
         .where(F.col("ad_name").isNotNull())
-        .join(insights.select("date_start").distinct(), "date_start", "left_semi")
         .groupBy("export_id", *ad_day)
         .agg(*_spend_and_impressions("export"))
     )
@@ -127,8 +126,10 @@ def exports_against_reports(exports: DataFrame, insights: DataFrame) -> DataFram
     )
     unreported = F.col("api_spend").isNull()
     status = F.when(unreported, "missing").when(agree, "equal").otherwise("differs")
-    return exported.join(reported, ad_day, "left").select(
-        *exported.columns, "api_spend", "api_impressions", status.alias("status")
+    return (
+        exported.join(insights.select("date_start").distinct(), "date_start", "left_semi")
+        .join(reported, ad_day, "left")
+        .select(*exported.columns, "api_spend", "api_impressions", status.alias("status"))
     )
 
 

@@ -1,4 +1,4 @@
-"""The models on made-up data whose true law is known."""
+"""The models on held-out days, and on made-up data whose true law is known."""
 
 import random
 from datetime import timedelta
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.models import budget, churn, install_rate
 from playledger.models.segments import fit_segments
+from playledger.queries import study
 from playledger.reports import estimates
 from tests.builders import bag, frame, jan
 
@@ -74,6 +75,24 @@ def test_response_curves_recover_the_elasticity(spark):
     assert curve.current_spend == sum(spends[:7])
 
 
+def test_response_curves_predict_a_held_out_week_better_than_the_week_before(spark, data_dir):
+    costs, as_of = study.costs(spark, f"{data_dir}/sf0.01"), study.LAST_TRAINING_DAY
+    campaign, days_later = ["campaign_name", "os"], F.datediff("day", F.lit(as_of))
+    daily = costs.groupBy(*campaign, "day").agg(
+        F.sum("spend").alias("spend"), F.sum("install").alias("installs")
+    )
+    week_before = daily.where(days_later.between(-6, 0)).groupBy(campaign)
+    predicted = F.col("scale") * F.pow("spend", "elasticity")
+    by_curve, by_habit = (
+        daily.where(days_later.between(1, 7) & (F.col("spend") > 0))
+        .join(budget.response_curves(costs, as_of), campaign)
+        .join(week_before.agg(F.avg("installs").alias("usual")), campaign)
+        .select([F.sum(F.abs(guess - F.col("installs"))) for guess in (predicted, F.col("usual"))])
+        .first()
+    )
+    assert by_curve < by_habit
+
+
 def test_no_transfer_between_two_campaigns_improves_the_proposal(spark):
     draw = random.Random(3).uniform
     rows = [
