@@ -38,7 +38,7 @@ class Run:
     warehouse: Warehouse
 
     def read(self, name: str) -> DataFrame:
-        """One of the configured inputs."""
+        """One of the configured inputs, without the rows of other games."""
         return self._own(self.config.inputs.read(self.warehouse.spark, name))
 
     def follow(self, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def adopt(run: Run) -> None:
     table = run.warehouse.table(CORE_TABLES[run.args.table])
     if table.partitions():
         raise SystemExit(f"{table.name} already holds rows")
-    table.replace_all(run.read(run.args.table))
+    table.replace_all(run.config.inputs.read(table.spark, run.args.table))
 
 
 def nightly(run: Run) -> None:
@@ -135,8 +135,8 @@ def restore(run: Run) -> None:
 def repair_late(run: Run) -> None:
     """Patch all stored snapshots with the registrations and logins that came late."""
     (register_log, login_log), zone = run.logs(), run.config.zone
-    users = snapshot_repairs.repair_late_registrations(run.warehouse, register_log, zone)
-    users.groupBy("outcome").count().show()
+    entries = snapshot_repairs.repair_late_registrations(run.warehouse, register_log, zone)
+    entries.groupBy("outcome").count().show()
     bitmaps = snapshot_repairs.repair_late_logins(run.warehouse, login_log, zone)
     bitmaps.groupBy("bits_set").count().show()
 
@@ -156,8 +156,7 @@ def publish(run: Run) -> None:
 
 def report(run: Run) -> None:
     """Compute a report or an audit from the stored tables, as of a snapshot day."""
-    stored = Stored(run.warehouse, run.args.day, run.config.game_aliases)
-    _deliver(REPORTS[run.args.name](stored), run.args.output)
+    _deliver(REPORTS[run.args.name](Stored(run.warehouse, run.args.day)), run.args.output)
 
 
 def stream(run: Run) -> None:

@@ -4,7 +4,6 @@ MLlib's k-means can only start from random centres. Starting from bands of activ
 gives the same segments on every run, and a fit that is never worse than those bands.
 """
 
-import json
 from dataclasses import dataclass
 from itertools import product
 
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions import bitmaps
+from playledger.functions.literals import nested_constant
 from playledger.schemas import USER
 from playledger.sources.scratch import cached
 
@@ -37,7 +37,7 @@ class Segmentation:
 
     def save_means(self, spark: SparkSession, path: str) -> None:
         """Store, per segment, the share of its players who played on each of the days."""
-        vectors = _constant(self.means, "array<array<double>>")
+        vectors = nested_constant(self.means, "array<array<double>>")
         rows = spark.range(1, numPartitions=1).select(F.posexplode(vectors))
         rows.toDF("segment", "mean").write.parquet(path)
 
@@ -105,7 +105,7 @@ def _nearest(means: Means) -> Column:
         distance = sum(centre["parts"][part][pattern] for part, pattern in enumerate(patterns))
         return F.struct(distance.alias("distance"), centre["label"].alias("label"))
 
-    table = _constant(centres, "array<struct<label: int, parts: array<array<double>>>>")
+    table = nested_constant(centres, "array<struct<label: int, parts: array<array<double>>>>")
     return F.array_min(F.transform(table, ranked))["label"]
 
 
@@ -113,8 +113,3 @@ def _distances(shares: list[float]) -> list[float]:
     """The squared distance from ``shares`` to every pattern of bits, in binary order."""
     patterns = product((0, 1), repeat=len(shares))
     return [sum((bit - share) ** 2 for bit, share in zip(bits, shares)) for bits in patterns]
-
-
-def _constant(value: list, kind: str) -> Column:
-    """A nested constant as one node of the plan, where ``lit`` would make one per number."""
-    return F.from_json(F.lit(json.dumps(value)), kind)

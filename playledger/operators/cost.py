@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import valid_day
-from playledger.functions.metrics import any_junk, metric
+from playledger.functions.metrics import EXACT, any_junk, metric
 from playledger.functions.names import Aliases, correct_spelling, game_from_campaign
 from playledger.operators.screening import accepted
 from playledger.schemas import ADS_COST, METRICS
@@ -19,13 +19,18 @@ def screen_staging(staging: DataFrame) -> DataFrame:
 
 def cost_facts(staging: DataFrame, aliases: Aliases | None = None) -> DataFrame:
     """One row of the cost table per acceptable staging row. Nothing is summed."""
-    return _typed(staging, aliases).withColumnRenamed("day", "dtstatdate").to(ADS_COST)
+    return _typed(staging, aliases).to(ADS_COST)
 
 
 def cost_rows(staging: DataFrame, aliases: Aliases | None = None) -> DataFrame:
-    """The same rows ready for summing: dated by ``day``, with unknown metrics as 0."""
-    known = {name: F.coalesce(name, F.lit(0)) for name in METRICS}
-    return _typed(staging, aliases).withColumns(known)
+    """The same rows ready for summing, without going through the stored table."""
+    return summable(_typed(staging, aliases))
+
+
+def summable(facts: DataFrame) -> DataFrame:
+    """Rows of the cost table as the reports take them: dated by ``day``, unknown metrics as 0."""
+    known = {name: F.coalesce(F.col(name).cast(EXACT), F.lit(0)) for name in METRICS}
+    return facts.withColumnRenamed("dtstatdate", "day").withColumns(known)
 
 
 def with_game(rows: DataFrame, aliases: Aliases | None) -> DataFrame:
@@ -36,7 +41,7 @@ def with_game(rows: DataFrame, aliases: Aliases | None) -> DataFrame:
 
 def _typed(staging: DataFrame, aliases: Aliases | None) -> DataFrame:
     return with_game(accepted(screen_staging(staging)), aliases).select(
-        F.col("imp_date").try_cast("date").alias("day"),
+        F.col("imp_date").try_cast("date").alias("dtstatdate"),
         "campaign_name",
         "game_name",
         "os",

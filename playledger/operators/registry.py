@@ -42,8 +42,9 @@ def advance_registry(yesterday: DataFrame, registrations: DataFrame, day: date)
     event without uid or OS matches nobody and is added. ``catch_up_registry`` is the variant that
     keeps one row per user.
 
-    That join keeps every stored row at least once, so the snapshot is copied as it is, without a
-    shuffle. Only the rows to add are worked out, from counts per user, which no hot key can skew.
+    That join keeps every stored row at least once, so the snapshot is copied as it is. Only the
+    rows to add are worked out, from counts per user, which no hot key can skew. While the day's
+    registrations can be broadcast, the snapshot is not shuffled for that either.
     """
     events = registrations.groupBy(USER).agg(F.count("*").alias("events"))
     returning = (

@@ -20,8 +20,8 @@ BY_SNAPSHOT = ("dtstatdate",)
 
 ADS_STAGING = Layout("ads_staging", schemas.ADS_STAGING, BY_DAY, day_text="imp_date")
 ADS_COST = Layout("ads_cost", schemas.ADS_COST, BY_SNAPSHOT)
-USER_REGISTRY = Layout("user_registry", schemas.USER_REGISTRY, BY_SNAPSHOT)
-USER_ACTIVITY = Layout("user_activity", schemas.USER_ACTIVITY, BY_SNAPSHOT)
+USER_REGISTRY = Layout("user_registry", schemas.USER_REGISTRY, BY_SNAPSHOT, regroup=False)
+USER_ACTIVITY = Layout("user_activity", schemas.USER_ACTIVITY, BY_SNAPSHOT, regroup=False)
 
 AD_REPORTS = Layout(
     "ad_reports", record(schemas.AD_INSIGHTS, response_id=LONG), BY_DAY, day_text="date_start"

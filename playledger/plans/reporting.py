@@ -5,17 +5,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.audits import ads, snapshots
 from playledger.audits.spellings import alias_candidates
-from playledger.functions.names import Aliases
 from playledger.models import regressions
 from playledger.models.budget import plan_budget
 from playledger.models.forecast import forecast_states
 from playledger.operators.activity import players
-from playledger.operators.cost import cost_rows
+from playledger.operators.cost import summable
 from playledger.operators.registry import users
-from playledger.plans.layouts import ADS_STAGING, USER_ACTIVITY, USER_REGISTRY
+from playledger.plans.layouts import ADS_COST, ADS_STAGING, USER_ACTIVITY, USER_REGISTRY
 from playledger.reports import acquisition, campaigns, engagement, registrations, retention
 from playledger.sources.warehouse import Warehouse
 
@@ -26,7 +26,6 @@ class Stored:
 
     warehouse: Warehouse
     day: date
-    aliases: Aliases | None = None
 
     @property
     def staging(self) -> DataFrame:
@@ -46,8 +45,7 @@ class Stored:
     @property
     def costs(self) -> DataFrame:
         """The cost rows up to and including the day."""
-        table = self.warehouse.table(ADS_STAGING)
-        return cost_rows(table.read_days([d for d in table.days() if d <= self.day]), self.aliases)
+        return summable(self.warehouse.table(ADS_COST).read()).where(F.col("day") <= self.day)
 
     @property
     def users(self) -> DataFrame:

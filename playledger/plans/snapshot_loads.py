@@ -86,13 +86,14 @@ def load_registry_days(
     allow_gap: bool = False,
 ) -> Table:
     """Catch up on the days after the snapshot ``base`` through ``last``, one row per user."""
-    log = LoadLog(warehouse, layouts.USER_REGISTRY, "catch_up")
+    base, last = run_day(base), run_day(last)
+    log = LoadLog(warehouse, layouts.USER_REGISTRY, f"catch-up from {base}")
 
     def build(first: date, until: date) -> DataFrame:
         before = _base_snapshot(log.table, first - ONE_DAY, allow_gap)
         return catch_up_registry(before, _events(register_log, first, until, zone), first, until)
 
-    return _resume(log, run_day(base), run_day(last), days_per_step, build)
+    return _resume(log, base, last, days_per_step, build)
 
 
 def load_activity_days(
@@ -111,7 +112,7 @@ def load_activity_days(
     that day's registry are not new, so they are not started afresh when they register again.
     """
     base, last = run_day(base), run_day(last)
-    log = LoadLog(warehouse, layouts.USER_ACTIVITY, "catch_up")
+    log = LoadLog(warehouse, layouts.USER_ACTIVITY, f"catch-up from {base}")
     registered = _base_snapshot(warehouse.table(layouts.USER_REGISTRY), base, allow_gap)
 
     def build(first: date, until: date) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.dates import valid_day
+from playledger.functions.literals import is_listed, sql_text
 from playledger.schemas import DATE, record
 from playledger.sources.locations import ensure_folder, qualified
 
@@ -34,12 +35,16 @@ class Layout:
     A table that dates its rows by free text names that column as ``day_text``. Its first partition
     column is then hidden and holds the text as a date, or null if it is no valid day; the text
     itself is stored untouched.
+
+    With ``regroup``, rows are shuffled by partition before they are written, against small files.
+    A table whose partitions are all large does better without.
     """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...]
     day_text: str | None = None
+    regroup: bool = True
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -103,13 +108,13 @@ class Table:
         """The days under which ``rows`` would be stored."""
         return [day for (day,) in rows.select(self._day()).distinct().collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        self._insert(self._regrouped(self._stored(rows)), overwrite=False)
+    def append(self, rows: DataFrame, **fixed: str | int) -> None:
+        """Add rows, matching columns by name. ``fixed`` sets partition columns for all of them."""
+        self._insert(self._arranged(rows, **fixed), overwrite=False)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, and no others."""
-        self._insert(self._regrouped(self._stored(rows)), overwrite=True)
+    def overwrite_partitions(self, rows: DataFrame, **fixed: str | int) -> None:
+        """Like ``append``, but replace the partitions in which the rows fall, and no others."""
+        self._insert(self._arranged(rows, **fixed), overwrite=True)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make ``rows`` the content of ``days``. A day that gets no rows ends up empty.
@@ -119,9 +124,9 @@ class Table:
         day = self.layout.partition_by[0]
         stray = F.raise_error(f"{self.name} was given a row outside the days being replaced")
         checked = self._stored(rows).withColumn(
-            day, F.when(_is_among(F.col(day), days), F.col(day)).otherwise(stray)
+            day, F.when(_is_among(day, days), F.col(day)).otherwise(stray)
         )
-        self._replace(self._regrouped(checked) if len(days) > 1 else checked, days)
+        self._replace(self._regrouped(checked, fixed=[day] if len(days) == 1 else []), days)
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make ``rows`` the content of one day."""
@@ -129,7 +134,7 @@ class Table:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the table."""
-        self._replace(self._regrouped(self._stored(rows)), days=None)
+        self._replace(self._arranged(rows), days=None)
 
     def drop_days(self, days: Iterable[date]) -> None:
         """Delete the rows of some days. An absent day is no error."""
@@ -178,8 +183,7 @@ class Table:
 
     def _scan(self, days: Days | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
-        day = F.col(self.layout.partition_by[0])
-        return rows if days is None else rows.where(_is_among(day, days))
+        return rows if days is None else rows.where(_is_among(self.layout.partition_by[0], days))
 
     def _day(self) -> Column:
         text = self.layout.day_text
@@ -189,9 +193,14 @@ class Table:
         dated = rows.withColumn(self.layout.partition_by[0], self._day())
         return dated.select(self.layout.stored_schema.names)
 
-    def _regrouped(self, stored: DataFrame) -> DataFrame:
+    def _regrouped(self, stored: DataFrame, fixed: Collection[str]) -> DataFrame:
         """Split large partitions over many tasks, and keep small ones in few files."""
-        return stored.hint("rebalance", *self.layout.partition_by)
+        varying = [name for name in self.layout.partition_by if name not in fixed]
+        return stored.hint("rebalance", *varying) if varying and self.layout.regroup else stored
+
+    def _arranged(self, rows: DataFrame, **fixed: str | int) -> DataFrame:
+        complete = rows.withColumns({name: F.lit(value) for name, value in fixed.items()})
+        return self._regrouped(self._stored(complete), fixed)
 
     def _insert(self, stored: DataFrame, overwrite: bool) -> None:
         stored.write.insertInto(self.name, overwrite=overwrite)
@@ -211,16 +220,9 @@ class Table:
         self.drop_partitions(_partition(names) for names in folders)
 
 
-def sql_text(text: str | None) -> str:
-    """A text as a SQL literal."""
-    if text is None:
-        return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _is_among(day: Column, days: Days) -> Column:
-    dated = day.isin([value for value in days if value is not None])
-    return dated | day.isNull() if None in days else dated
+def _is_among(column: str, days: Days) -> Column:
+    dated = is_listed(column, [f"DATE '{day}'" for day in days if day is not None])
+    return dated | F.col(column).isNull() if None in days else dated
 
 
 def _partition(folders: Iterable[str]) -> Partition:

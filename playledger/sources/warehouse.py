@@ -5,9 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.literals import sql_text
 from playledger.sources.locations import qualified
 from playledger.sources.scratch import scratch_folder
-from playledger.sources.tables import Days, Layout, Table, sql_text
+from playledger.sources.tables import Days, Layout, Table
 
 
 class Warehouse:

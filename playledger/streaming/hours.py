@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import local_day
+from playledger.functions.literals import is_listed
 from playledger.sources.tables import Table
 
 HOUR_SECONDS = 3600
@@ -46,9 +47,7 @@ class Hours:
         table.replace_days(others.unionByName(dated), self._days())
 
     def _contain(self, instant: str) -> Column:
-        # As SQL text the list reaches the JVM in one call; ``isin`` makes several per value.
-        listed = ", ".join(map(str, sorted(self.numbers)))
-        return F.expr(f"{_hour_number(instant)} IN ({listed})") if listed else F.lit(False)
+        return is_listed(_hour_number(instant), map(str, self.numbers))
 
     def _days(self) -> set[date]:
         """In a zone that is offset by part of an hour, an hour can span two days."""

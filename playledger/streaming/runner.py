@@ -9,6 +9,8 @@ from playledger.sources.inputs import Inputs, Source
 from playledger.sources.scratch import cached, scratch_folder
 from playledger.sources.warehouse import Warehouse
 
+MAX_ROWS_PER_FILE = 200_000
+
 
 def run_stream(
     warehouse: Warehouse,
@@ -45,14 +47,14 @@ def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> Dat
     """All rows of a landed table, unchanged, as a stream of about ``batches`` micro-batches.
 
     A file stream cannot take part of a file. A table of too few files is therefore first copied,
-    without a shuffle, into files small enough to give every core one per batch.
+    without a shuffle, into files small enough to give every core work in each batch.
     """
     inputs = Inputs(folder)
     table = inputs.read(spark, name)
     if len(table.inputFiles()) < batches:
         copy = scratch_folder(spark, name)
-        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+        share = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", min(share, MAX_ROWS_PER_FILE)).parquet(copy)
         inputs = Inputs(folder, {name: [Source(copy)]})
     files = len(inputs.read(spark, name).inputFiles())
     return inputs.stream(spark, name, files_per_batch=math.ceil(files / batches))

@@ -26,7 +26,7 @@ def per_batch(name: str, schema: StructType, day: str | None = None, **settings)
 
 def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add rows to a ``per_batch`` table. A repeated batch overwrites its own partitions."""
-    table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    table.overwrite_partitions(rows, batch_id=batch_id)
 
 
 def write_unseen(
@@ -78,7 +78,7 @@ class FoldedTable:
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's new and changed rows."""
-        self.stored.append(changes.withColumn("part", F.lit(CHANGES)))
+        self.stored.append(changes, part=CHANGES)
         if _compaction_is_due(batch_id):
             self.compact()
 
@@ -94,7 +94,7 @@ class FoldedTable:
         return len(parts) <= 1 and (CHANGES,) not in parts
 
     def _add_base(self, rows: DataFrame) -> None:
-        self.stored.overwrite_partitions(rows.withColumn("part", F.lit(f"base-{uuid.uuid4().hex}")))
+        self.stored.overwrite_partitions(rows, part=f"base-{uuid.uuid4().hex}")
 
 
 def _compaction_is_due(batch_id: int) -> bool:

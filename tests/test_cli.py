@@ -4,7 +4,7 @@ import pytest
 
 from playledger.cli import main
 from playledger.config import read_configs
-from playledger.plans import layouts
+from playledger.plans import ad_loads, layouts
 from playledger.plans.reporting import REPORTS, Stored
 from playledger.queries import study
 from playledger.schemas import EVENT_LOG
@@ -116,6 +116,7 @@ def test_streams_stop_when_they_have_caught_up(spark, warehouse, config_file, tm
 def test_every_report_runs_on_the_stored_tables(spark, data_dir):
     tables = layouts.ADS_STAGING, layouts.USER_REGISTRY, layouts.USER_ACTIVITY
     warehouse = study.warehouse_with(spark, f"{data_dir}/sf0.01", *tables)
+    ad_loads.rebuild_cost(warehouse, warehouse.table(layouts.ADS_STAGING).read())
     stored = Stored(warehouse, study.LAST_SNAPSHOT)
     with ThreadPoolExecutor(6) as pool:
         sizes = dict(zip(REPORTS, pool.map(lambda build: build(stored).count(), REPORTS.values())))
