@@ -62,7 +62,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under ``path`` as a table of exports, one row per file.
+    """The UTF-8 CSV files under ``path`` as a table of exports, one row per non-empty file.
 
     A later download gets a greater ``export_id``: its modification time in milliseconds, followed
     by bits of its path that tell files of the same instant apart.
