@@ -30,14 +30,15 @@ def concatenated(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def cut_fragments(texts: pa.Array, length: int) -> Iterator[dict[str, np.ndarray]]:
     """The text number (``row``), ``start``, ``size``, ``anchor`` and hash (``name``) of fragments.
 
-    Every window of ``length`` bytes lies in exactly one fragment.
+    Every window of ``length`` bytes lies in exactly one fragment. One that could hold the same
+    window twice, as in periodic text, is said to ``recur``.
     """
     data, sizes = concatenated(texts)
     ends = np.cumsum(sizes)
     begins, stops = ends - sizes, ends - length + 1
     view = memoryview(data)
     for first in range(0, len(data) - length + 1, STRETCH_WINDOWS):
-        anchors = _anchors(data[first : first + STRETCH_WINDOWS + length - 1], length)
+        hashes, anchors = _anchors(data[first : first + STRETCH_WINDOWS + length - 1], length)
         last = first + len(anchors)
         cuts = np.unique(np.concatenate([run_starts(anchors) + first, begins, stops, [last]]))
         cuts = cuts[(cuts >= first) & (cuts <= last)]
@@ -55,11 +56,12 @@ def cut_fragments(texts: pa.Array, length: int) -> Iterator[dict[str, np.ndarray
             "size": size.astype(np.int32),
             "anchor": anchors[start - first].view(np.int64),
             "name": np.array(names, np.uint64).view(np.int64),
+            "recur": np.isin(anchors[start - first], _recurring(hashes, anchors.max())),
         }
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """Substrings are hashed, and minima taken, by doubling. They span a quarter to half a window."""
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all substrings of a quarter to half a window, and the least in each window."""
     hashes, span = data + np.uint64(1), 1
     while 4 * span <= length:
         left = hashes[:-span] * _MULTIPLIER
@@ -67,8 +69,16 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
         left += hashes[span:]
         left *= _MULTIPLIER
         hashes, span = left, 2 * span
-    covered, choices = 1, length - span + 1
+    least, covered, choices = hashes, 1, length - span + 1
     while covered < choices:
         step = min(covered, choices - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return hashes, least
+
+
+def _recurring(hashes: np.ndarray, greatest: np.uint64) -> np.ndarray:
+    """The hashes up to ``greatest`` that come twice within the reach of one fragment."""
+    places = np.flatnonzero(hashes <= greatest)
+    places = places[np.argsort(hashes[places], kind="stable")]
+    again = (np.diff(hashes[places]) == 0) & (np.diff(places) < FRAGMENT_WINDOWS)
+    return np.unique(hashes[places[1:][again]])

@@ -4,16 +4,16 @@ Only suffixes that share their first bytes need to meet, so the corpus's suffix
 in one piece. Spark deals the suffixes to tasks by their anchor (see ``fragments``). Each task sorts
 its share with the difference-cover algorithm and compares the prefixes of neighbours.
 
-Two reductions come before the text is shuffled. An anchor that occurs once has no repeats. Equal
-fragments are counted and sorted only once, however many copies there are. An anchor that still has
-more text than one sort can take is split exactly, window by window.
+Two reductions come before the text is shuffled. An anchor found in one place has no repeats. Equal
+fragments are counted and sorted at most once, however many copies there are. An anchor that still
+has more text than one sort can take is split exactly, window by window.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import corpus
@@ -43,10 +43,10 @@ def remove_repeats(
     """
     texts = corpus.keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     fragments = _fragments(texts, min_bytes)
-    shared = fragments.groupBy("anchor").count().where("count > 1")
+    shared = fragments.groupBy("anchor").agg(_in_several_places().alias("shared")).where("shared")
     fragments = materialize(fragments.join(shared, "anchor", "left_semi"), "fragments")
     distinct = fragments.groupBy("anchor", "name").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in [*_PLACE, "recur"])
     )
     distinct = materialize(distinct, "distinct-fragments")
 
@@ -70,15 +70,19 @@ def _fragments(texts: DataFrame, length: int) -> DataFrame:
             if parts := list(map(pa.record_batch, cut_fragments(batch["text"], length))):
                 found = pa.concat_batches(parts)
                 columns = [*batch.select(KEY).take(found["row"]).columns, *found.columns[1:]]
-                yield pa.record_batch(columns, [*_PLACE, "anchor", "name"])
+                yield pa.record_batch(columns, [*_PLACE, "anchor", "name", "recur"])
 
-    return texts.mapInArrow(cut, f"{_PLACE_SCHEMA}, anchor long, name long")
+    return texts.mapInArrow(cut, f"{_PLACE_SCHEMA}, anchor long, name long, recur boolean")
+
+
+def _in_several_places() -> Column:
+    return (F.count("*") > 1) | F.bool_or("recur")
 
 
 def _contested(distinct: DataFrame) -> DataFrame:
-    """The fragments of anchors with several different ones, unless all of them have copies."""
+    """The fragments of anchors that lie in different surroundings, unless all have copies."""
     anchors = distinct.groupBy("anchor").agg(
-        ((F.count("*") > 1) & (F.min("copies") == 1)).alias("contested"),
+        (_in_several_places() & (F.min("copies") == 1)).alias("contested"),
         F.sum(F.col("size") + 1).alias("symbols"),
     )
     return distinct.join(anchors.where("contested"), "anchor").select(*_PLACE, "anchor", "symbols")
