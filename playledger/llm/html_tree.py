@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -31,6 +31,20 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 } | dict.fromkeys([*HEADINGS, "p"], HEADINGS)
+
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z) | <[!?][^>]*+>?
+    | <(?P<closing>/?)(?P<tag>[A-Za-z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Elements within which nothing but their own end tag is markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in "script style textarea title".split()
+}
+# A character reference with more digits than Python converts. Like any invalid one it reads U+FFFD.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,10 +69,23 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Read any text as HTML. Unclosed elements end with their parents; stray end tags are ignored."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
-    builder.close()
+    """Read any text as HTML, in linear time.
+
+    Unclosed elements end with their parents, and stray end tags are ignored.
+    """
+    builder, position = _TreeBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            builder.close(tag)
+        elif not tag or (tag in _UNREAD and markup["attributes"].endswith("/")):
+            continue
+        elif tag in _RAW_TEXT_ENDS:
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        else:
+            builder.open(tag, markup["attributes"])
+    builder.add_text(html[position:])
     builder.end_block()
     return builder.page
 
@@ -70,16 +97,15 @@ class _Open(NamedTuple):
     linked: bool
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         root = Element("body", "", None)
         self.page = Page([root], [])
         self._open = [_Open("body", root, False, False)]
         self._open_tags = Counter()
         self._parts, self._linked = [], 0
 
-    def handle_starttag(self, tag, attrs):
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         if tag in _NEVER_OPEN:
@@ -87,9 +113,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS:
             implied = _IMPLIED_ENDS.get(tag, ())
             while (inner := self._open[-1].element.tag) == "p" or inner in implied:
-                self.handle_endtag(inner)
+                self.close(inner)
         _, element, unread, linked = self._open[-1]
-        values = {name: value or "" for name, value in attrs}
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if tag in _BLOCKS:
             label = " ".join(values[name] for name in ("class", "id", "role") if name in values)
             element = Element(tag, label, element)
@@ -98,7 +124,7 @@ class _TreeBuilder(HTMLParser):
         self._open.append(_Open(tag, element, unread, linked or (tag == "a" and "href" in values)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def close(self, tag: str) -> None:
         while self._open_tags[tag]:
             inner = self._open[-1].tag
             if inner in _BLOCKS:
@@ -108,12 +134,12 @@ class _TreeBuilder(HTMLParser):
             if inner == tag:
                 return
 
-    def handle_data(self, data):
-        if not self._open[-1].unread:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if self._open[-1].linked else 0
+    def add_text(self, raw: str) -> None:
+        if raw and not self._open[-1].unread:
+            self._parts.append(unescape(_ENDLESS_NUMBER.sub("&#0", raw)) if "&" in raw else raw)
+            self._linked += len(self._parts[-1].strip()) if self._open[-1].linked else 0
 
-    def end_block(self):
+    def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 linked = min(self._linked, len(text))

@@ -121,15 +121,14 @@ def _without_furniture(page: Page) -> Page:
 
 def _points(page: Page) -> dict[Element, float]:
     """What each container gets from the paragraphs below it, and for being marked as content."""
-    earned = Counter()
+    earned, blocks = Counter(), Counter(block.element for block in page.blocks)
     for block in page.blocks:
         earned[block.element] += _paragraph_points(block)
     containers, points = {None: None}, Counter()
     parents = {element.parent for element in page.elements}
     for element in page.elements:
-        is_paragraph = element.tag in _PARAGRAPH_TAGS or not (
-            element in parents or element.parent is None or _is_content(element)
-        )
+        holds_more = element in parents or blocks[element] > 1 or element.parent is None
+        is_paragraph = element.tag in _PARAGRAPH_TAGS or not (holds_more or _is_content(element))
         ancestor = containers[element] = containers[element.parent] if is_paragraph else element
         for share in ANCESTOR_SHARES:
             if ancestor is None or not earned[element]:
