@@ -87,7 +87,7 @@ def _run_units(
 
 
 def _node_seed(shingle: np.ndarray, low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    return scramble(shingle ^ scramble((2 * low + width).astype(np.uint64)))
+    return scramble(scramble(shingle) + (2 * low + width).astype(np.uint64))
 
 
 def _waiting_time(seed: np.ndarray) -> np.ndarray:

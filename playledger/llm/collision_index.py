@@ -11,7 +11,6 @@ sphere by one more coordinate, where the nearest point has the largest product.
 
 import math
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 
@@ -34,11 +33,14 @@ class Hashing:
     recall: float = 0.97
     seed: int = 0
 
-    def collision_threshold(self) -> int:
-        """The collisions that a vector at the search radius reaches with the chance ``recall``."""
-        chance = 2 * NormalDist().cdf(self.window) - 1
-        spread = math.sqrt(self.projections * chance * (1 - chance))
-        return math.floor(self.projections * chance - NormalDist().inv_cdf(self.recall) * spread)
+    def collision_threshold(self, directions: np.ndarray) -> int:
+        """The collisions that a vector at the search radius reaches with the chance ``recall``.
+
+        The directions are not independent, so this is measured on random offsets of that length.
+        """
+        offsets = np.random.default_rng(self.seed + 1).standard_normal((4096, directions.shape[1]))
+        inside = np.abs(offsets @ directions.T) <= self.window * _lengths(offsets)[:, None]
+        return int(np.quantile(inside.sum(axis=1), 1 - self.recall))
 
     def directions(self, dimensions: int) -> np.ndarray:
         """Random directions in orthogonal sets, which vary less in their counts than free ones."""
@@ -79,13 +81,14 @@ def search_shard(
 ) -> Best:
     """The ``k`` largest inner products found for each query, apart from its own id."""
     directions = hashing.directions(vectors.shape[1] + 1)
+    threshold = hashing.collision_threshold(directions)
     query_lengths = _lengths(queries)
     centres = directions[:, :-1] @ (queries / query_lengths[:, None]).T
     by_length = np.lexsort((ids, -_lengths(vectors)))
     best = Best(len(queries), k)
     for start in range(0, len(ids), SLAB_VECTORS):
         chosen = by_length[start : start + SLAB_VECTORS]
-        slab = _Slab(ids[chosen], vectors[chosen], directions, hashing)
+        slab = _Slab(ids[chosen], vectors[chosen], directions, hashing, threshold)
         for first in range(0, len(queries), TILE_QUERIES):
             tile = np.arange(first, min(first + TILE_QUERIES, len(queries)))
             slab.search(tile, query_ids, queries, query_lengths, centres, best)
@@ -93,8 +96,8 @@ def search_shard(
 
 
 class _Slab:
-    def __init__(self, ids, vectors, directions, hashing: Hashing):
-        self._ids, self._vectors, self._hashing = ids, vectors, hashing
+    def __init__(self, ids, vectors, directions, hashing: Hashing, threshold: int):
+        self._ids, self._vectors, self._hashing, self._threshold = ids, vectors, hashing, threshold
         lengths = _lengths(vectors)
         self._longest = lengths.max()
         lift = np.sqrt(1 - (lengths / self._longest) ** 2)
@@ -119,7 +122,7 @@ class _Slab:
             grown[(radius == 0) & np.isfinite(needed)] = np.inf
             active, seen, radius = active[going], seen[going], np.minimum(grown, needed)[going]
             counts = self._collisions(centres[:, active], radius * self._hashing.window)
-            query, member = np.nonzero((counts >= self._hashing.collision_threshold()) & ~seen)
+            query, member = np.nonzero((counts >= self._threshold) & ~seen)
             seen[query, member] = True
             self._verify(active[query], member, queries, best)
 
