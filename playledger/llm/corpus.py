@@ -49,10 +49,10 @@ def word_hashes(column: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Store narrow rows and count them. A join broadcasts up to ``max_rows`` and shuffles more."""
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store and count narrow rows. A join broadcasts up to ``BROADCAST_ROWS`` and shuffles more."""
     stored = materialize(rows, "join-side")
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
