@@ -11,18 +11,20 @@ from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from playledger.functions.dates import valid_day
 from playledger.functions.literals import is_listed, sql_text
-from playledger.schemas import DATE, record
+from playledger.schemas import DATE, record, texts
 from playledger.sources.locations import ensure_folder, qualified
 
 # How Spark names the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 OVERWRITE_MODE = "partitionOverwriteMode"
+# Without this, Spark overwrites a whole table where it is told to overwrite some partitions.
+TRACKED_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 Partition = tuple[str | None, ...]
 Days = Collection[date | None]
@@ -37,7 +39,8 @@ class Layout:
     itself is stored untouched.
 
     With ``regroup``, rows are shuffled by partition before they are written, against small files.
-    A table whose partitions are all large does better without.
+    A table whose partitions are all large does better without. Files are written in the order of
+    ``sort_by``, so that a filter on a range of it skips most of their pages.
     """
 
     name: str
@@ -45,6 +48,7 @@ class Layout:
     partition_by: tuple[str, ...]
     day_text: str | None = None
     regroup: bool = True
+    sort_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -69,6 +73,7 @@ class Table:
         self.name = name
         self.location = location
         self.layout = layout
+        _require_tracked_partitions(spark)
         if spark.catalog.tableExists(name):
             self._verify()
         else:
@@ -196,13 +201,18 @@ class Table:
     def _regrouped(self, stored: DataFrame, fixed: Collection[str]) -> DataFrame:
         """Split large partitions over many tasks, and keep small ones in few files."""
         varying = [name for name in self.layout.partition_by if name not in fixed]
-        return stored.hint("rebalance", *varying) if varying and self.layout.regroup else stored
+        if varying and self.layout.regroup:
+            stored = stored.hint("rebalance", *varying)
+        if self.layout.sort_by:
+            stored = stored.sortWithinPartitions(*self.layout.partition_by, self.layout.sort_by)
+        return stored
 
     def _arranged(self, rows: DataFrame, **fixed: str | int) -> DataFrame:
         complete = rows.withColumns({name: F.lit(value) for name, value in fixed.items()})
         return self._regrouped(self._stored(complete), fixed)
 
     def _insert(self, stored: DataFrame, overwrite: bool) -> None:
+        _require_tracked_partitions(stored.sparkSession)
         stored.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, unseen by this one's file cache.
         self.spark.catalog.refreshTable(self.name)
@@ -210,14 +220,24 @@ class Table:
     def _replace(self, stored: DataFrame, days: Days | None) -> None:
         """Overwrite, then drop the partitions of ``days``, or of the table, that got no rows.
 
-        They are known by their surviving files, which saves computing the rows a second time.
+        The write itself reports which partitions it filled, so the rows are computed only once.
         """
-        old_files = set(self._scan(days).inputFiles())
-        self._insert(stored, overwrite=True)
-        survivors = old_files.intersection(self._scan(days).inputFiles()) if old_files else ()
-        depth = len(self.layout.partition_by)
-        folders = {tuple(unquote(uri).split("/")[-1 - depth : -1]) for uri in survivors}
-        self.drop_partitions(_partition(names) for names in folders)
+        _require_tracked_partitions(self.spark)
+        requested = {day and day.isoformat() for day in days or ()}
+        replaced = {values for values in self.partitions() if days is None or values[0] in requested}
+        if not replaced:
+            self._insert(stored, overwrite=True)
+            return
+        keys, write = self.layout.partition_by, Observation()
+        seen = F.collect_set(F.struct(*keys)).cast(ArrayType(texts(*keys)))
+        self._insert(stored.observe(write, F.to_json(seen).alias("filled")), overwrite=True)
+        filled = json.loads(write.get["filled"])
+        self.drop_partitions(replaced - {tuple(one.get(k) or None for k in keys) for one in filled})
+
+
+def _require_tracked_partitions(spark: SparkSession) -> None:
+    if spark.conf.get(TRACKED_PARTITIONS).strip().lower() != "true":
+        raise ValueError(f"days cannot be replaced safely unless {TRACKED_PARTITIONS} is true")
 
 
 def _is_among(column: str, days: Days) -> Column:

@@ -6,9 +6,9 @@ import pytest
 from playledger.plans.layouts import LOSSLESS_CSV
 from playledger.schemas import DATE, TEXT, record, texts
 from playledger.sources.scratch import scratch_folder
-from playledger.sources.tables import Layout
+from playledger.sources.tables import TRACKED_PARTITIONS, Layout
 from playledger.sources.warehouse import Warehouse
-from tests.builders import bag, data_files, failing, frame, jan
+from tests.builders import bag, data_files, failing, frame, jan, session_settings
 
 NOTES = Layout("notes", record(day=DATE, note=TEXT), ("day",))
 STORED = {(jan(1), "one"): 1, (jan(2), "two"): 1, (None, "undated"): 1}
@@ -54,6 +54,29 @@ def test_replacing_everything_drops_the_days_left_over(spark, table):
     assert bag(table.read()) == {(jan(2), "only"): 1}
 
 
+def test_a_day_of_a_cached_table_can_be_emptied(spark, table):
+    spark.catalog.cacheTable(table.name)
+    assert bag(table.read()) == STORED
+    table.replace_days(notes(spark, (jan(1), "new")), [jan(1), jan(2)])
+    assert bag(table.read(), "note") == {("new",): 1, ("undated",): 1}
+    spark.catalog.uncacheTable(table.name)
+    assert bag(table.read(), "note") == {("new",): 1, ("undated",): 1}
+
+
+def test_a_day_is_emptied_by_rows_that_turn_out_to_be_none(table):
+    table.replace_days(table.read().where("note = 'absent'").distinct(), [jan(1), jan(2)])
+    assert bag(table.read(), "note") == {("undated",): 1}
+
+
+def test_a_session_that_does_not_track_partitions_is_refused_before_writing(spark, table):
+    rows = notes(spark, (jan(3), "three"))
+    with session_settings(spark, {TRACKED_PARTITIONS: "false"}):
+        for write in (table.replace_all, table.overwrite_partitions):
+            with pytest.raises(ValueError, match=TRACKED_PARTITIONS):
+                write(rows)
+    assert bag(table.read()) == STORED
+
+
 def test_a_failed_load_keeps_the_old_day(spark, table):
     with pytest.raises(Exception, match="boom"):
         table.replace_day(failing(notes(spark, (jan(2), "new"))), jan(2))
