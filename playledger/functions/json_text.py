@@ -1,8 +1,10 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions stop after the first value and accept single quotes and ``NaN``, so they
-would take a payload followed by garbage as valid. Here the text is put inside an envelope whose
-last member is only reached if the text was exactly one JSON value.
+would take a payload followed by garbage as valid. Here the text is put inside two envelopes, once
+as an array's element and once as an object's member. Only a single JSON value fits both.
+
+Spark also rewrites numbers, so that ``12.50`` reads ``12.5``. Those are put in quotes beforehand.
 """
 
 import re
@@ -11,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from playledger.schemas import FLAG, TEXT, record, texts
 
@@ -26,6 +28,11 @@ STRICT = {
 PLAIN_STRING = f'"[{string.ascii_letters}{string.digits} .,:/@+=_-]*"'
 PLAIN_VALUE = rf"{PLAIN_STRING}|0|[1-9][0-9]*"
 
+# Everything up to the next number that is not a plain integer, and that number.
+NEXT_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]*+)(?![.eE]))*+)([0-9-][0-9.eE+-]*+)'
+)
+
 
 def json_object(text: Column, schema: StructType) -> Column:
     """A text read as ``schema``; null unless it is one valid JSON object of that shape."""
@@ -65,13 +72,22 @@ def _parsed_scalar(text: Column, member: str) -> Column:
 
 
 def _read(text: Column, value_type: DataType, use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to the parsed value, or null if the text is not valid. It is parsed once."""
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = record(values=ArrayType(value_type), closed=FLAG, broken=TEXT)
+    """``use`` applied to the parsed value, or null if the text is not valid."""
+    in_array = _unwrap('{"values":[', text, "]", record(), lambda _: F.lit(True))
+    as_written = F.regexp_replace(text, NEXT_FRACTION, '$1"$2"')
+    schema = record(value=value_type)
+    in_object = _unwrap('{"value":', as_written, "", schema, lambda parsed: use(parsed["value"]))
+    return F.when(in_array, in_object)
+
+
+def _unwrap(
+    before: str, text: Column, after: str, schema: StructType, use: Callable[[Column], Column]
+) -> Column:
+    """``use`` applied to the envelope, which is parsed once, or null if its end is not reached."""
+    wrapped = F.concat(F.lit(before), text, F.lit(after + ',"closed":true}'))
+    parsed = F.from_json(wrapped, record(schema, closed=FLAG, broken=TEXT), STRICT)
 
-    def unwrap(envelope: Column) -> Column:
-        values = envelope["values"]
-        whole = envelope["broken"].isNull() & envelope["closed"] & (F.array_size(values) == 1)
-        return F.when(whole, use(F.get(values, 0)))
+    def if_whole(envelope: Column) -> Column:
+        return F.when(envelope["broken"].isNull() & envelope["closed"], use(envelope))
 
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, STRICT)), unwrap), 0)
+    return F.get(F.transform(F.array(parsed), if_whole), 0)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from playledger.functions.csv_text import split_cells, split_records, unquote
 from playledger.functions.json_text import is_json, json_scalar
-from tests.builders import evaluate
+from playledger.operators.responses import flat_records, screen_responses
+from playledger.schemas import AD_RESPONSES
+from tests.builders import bag, evaluate, frame
 
 few_large_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
 JSON_VALUES = ['"a"', '""', '"[x"', '"{}"', '"null"', r'"ä\""', '"ä "', "0", "12", "-3", "true"]
 JSON_VALUES += ["null", '{"uid":"inner"}', '["a"]', "9" * 45, "007", "NaN", "'a'", '"\t"', ""]
+JSON_VALUES += ["12.50", "0.0005", "12345678.90", "-0", "1E+2", '"1.0"', r'"\\"', "1.", "-.5"]
 json_members = st.tuples(
     st.sampled_from(['"uid"', '"uid" ', r'"uid"', '"UID"', '"level"']),
     st.sampled_from(JSON_VALUES),
@@ -24,6 +27,7 @@ json_texts = st.tuples(
     st.sampled_from(["{", "{", "{", " {", "[{", ""]),
     st.lists(json_members, max_size=3).map(",".join),
     st.sampled_from(["}", "}", "}", "}\n", "", ",}", "}}", "}]", "},1", "} x", "}]}"]),
+    st.sampled_from(["", "", "", "", "", '],"x":[1', ',"x":1', '],"closed":true}', ',"closed":true}']),
 ).map("".join)
 
 csv_pieces = st.sampled_from(['"', '""', ",", ",", "\n", "\r\n", "a", " ", "é"])
@@ -37,7 +41,7 @@ def refuse(constant):
 def python_reading(text):
     """Whether the text is JSON, and its uid."""
     try:
-        document = json.loads(text, parse_constant=refuse)
+        document = json.loads(text, parse_constant=refuse, parse_float=str, parse_int=str)
     except ValueError:
         return False, None
     uid = document.get("uid") if isinstance(document, dict) else None
@@ -65,6 +69,22 @@ def test_csv_is_split_as_python_splits_it(spark, texts):
     assert dict(zip(texts, evaluate(spark, csv_cells, texts))) == expected
 
 
+def test_payloads_keep_their_digits_and_cannot_close_the_envelope(spark):
+    payloads = ['{"uid":12345678.90}', '{"n":1.0,"uid":0.0005}', '{"uid":"a"}],"x":[1']
+    found = evaluate(spark, lambda text: F.struct(is_json(text), json_scalar(text, "uid")), payloads)
+    assert found == [(True, "12345678.90"), (True, "0.0005"), (False, None)]
+
+
+def test_responses_keep_their_digits_and_cannot_close_the_envelope(spark):
+    action = '{"action_type":"mobile_app_install","1d_click":2.0}'
+    bodies = ['{"data":[{"spend":12.50,"reach":0.0005,"clicks":7,"actions":[%s]}]}' % action]
+    bodies.append('{"data":[{"spend":"1"}]}],"x":[1')
+    screened = screen_responses(frame(spark, AD_RESPONSES, [{"body": body} for body in bodies]))
+    assert bag(screened, "reason") == {(None,): 1, ("invalid_json",): 1}
+    records = bag(flat_records(screened), "spend", "reach", "clicks", "install_click")
+    assert records == {("12.50", "0.0005", "7", "2.0"): 1}
+
+
 def test_very_long_texts_do_not_exhaust_the_stack(spark):
     members = "".join(f'"m{number}":{number},' for number in range(50_000))
     payloads = ["{" + members + '"uid":"a"}', '{"uid":"' + "x" * 500_000]
