@@ -3,7 +3,8 @@
 A campaign's daily installs are modelled as ``scale * spend ** elasticity`` with an elasticity below
 1, so every further dollar buys less. The best split gives the last dollar of every campaign the
 same yield, as far as the limits on change allow. The curves are learned from observed spend, not
-from experiments, which is why no campaign is moved far from what it spends today.
+from experiments, which is why no campaign is moved far from what it spends today. All days and all
+players count. Both limits are parameters, and the rows that they hold back are flagged.
 """
 
 import math
@@ -16,27 +17,37 @@ from playledger.functions import bitmaps
 from playledger.functions.metrics import ratio
 from playledger.sources.scratch import materialize
 
-LOOKBACK_DAYS = 56
 RETENTION_DAY = 7
 
 # A campaign whose spend barely varied keeps this elasticity. The prior counts as much as that
 # sum of squared deviations of log spend.
 PRIOR_ELASTICITY = 0.7
 PRIOR_VARIATION = 2.0
-ELASTICITY_RANGE = (0.1, 0.95)
 # The retention on an OS leans on that of the whole game with the weight of this many players.
 PRIOR_PLAYERS = 50
 
+ELASTICITY_RANGE = (0.1, 0.95)
+MAX_CHANGE = 2.0
+
 SEARCH_POINTS = 64
-SEARCH_PASSES = 2
+# The search ends once its two candidate splits differ by less than this share of the budget.
+SEARCH_TOLERANCE = 1e-6
 
 
-def response_curves(costs: DataFrame, as_of: date) -> DataFrame:
-    """The curve and the ``current_spend`` of each campaign that ran in the week up to ``as_of``."""
+def response_curves(
+    costs: DataFrame, as_of: date, elasticity_range: tuple[float, float] = ELASTICITY_RANGE
+) -> DataFrame:
+    """The curve and the ``current_spend`` of each campaign that ran in the week up to ``as_of``.
+
+    ``fitted_elasticity`` is what its whole history shows. A best split needs returns that diminish,
+    so the curve's ``elasticity`` is that value held within ``elasticity_range``.
+    """
+    if not 0 < elasticity_range[0] <= elasticity_range[1] < 1:
+        raise ValueError("elasticity_range must lie between 0 and 1")
     campaign = ["campaign_name", "game_name", "os"]
     spend, installs = F.col("spend"), F.col("installs")
     daily = (
-        costs.where(F.col("day").between(as_of - timedelta(days=LOOKBACK_DAYS - 1), as_of))
+        costs.where(F.col("day") <= as_of)
         .groupBy(*campaign, "day")
         .agg(
             F.sum("spend").cast("double").alias("spend"),
@@ -57,25 +68,26 @@ def response_curves(costs: DataFrame, as_of: date) -> DataFrame:
         daily.groupBy(campaign)
         .agg(
             F.count("*").cast("int").alias("days_observed"),
-            _clamp(slope, *map(F.lit, ELASTICITY_RANGE)).alias("elasticity"),
+            slope.alias("fitted_elasticity"),
             F.sum(F.when(last_week, spend)).alias("current_spend"),
             F.sum(installs).alias("installs"),
             F.collect_list(spend).alias("spends"),
         )
         .where(F.col("current_spend").isNotNull())
+        .withColumn("elasticity", _clamp(F.col("fitted_elasticity"), *map(F.lit, elasticity_range)))
         .withColumn("scale", installs / exposure)
         .drop("installs", "spends")
     )
 
 
 def with_retention(curves: DataFrame, players: DataFrame) -> DataFrame:
-    """Campaigns with the day-seven ``retention`` of their game's recent players on their OS.
+    """Campaigns with the day-seven ``retention`` of their game's players on their OS.
 
-    It is null for a campaign whose name leads to no game with such players.
+    It is null for a campaign whose name leads to no game with players that old.
     """
     age = F.octet_length("bitmap") - 1
     by_os = (
-        players.where(age.between(RETENTION_DAY, RETENTION_DAY + LOOKBACK_DAYS - 1))
+        players.where(age >= RETENTION_DAY)
         .groupBy("game_name", "os")
         .agg(
             F.count("*").alias("players"),
@@ -96,34 +108,45 @@ def with_retention(curves: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def reallocate(campaigns: DataFrame, max_change: float = 2.0) -> DataFrame:
+def reallocate(campaigns: DataFrame, max_change: float = MAX_CHANGE) -> DataFrame:
     """Split the campaigns' current weekly spend anew, moving none by more than that factor.
 
     A campaign without a known retention cannot be valued and keeps its spend.
+    ``elasticity_limited`` and ``change_limited`` tell where a limit decided rather than the data.
     """
     if max_change < 1:
         raise ValueError("max_change is a factor of at least 1")
     current = F.col("current_spend")
     valued = F.col("retention").isNotNull()
     proposal = F.when(valued, _balanced_spend(campaigns.where(valued), max_change))
+    change = F.abs(F.log(F.col("proposed_spend") / current))
     return campaigns.withColumn("proposed_spend", F.coalesce(proposal, current)).select(
         "campaign_name",
         "game_name",
         "os",
         "days_observed",
+        "fitted_elasticity",
         "elasticity",
+        (F.col("elasticity") != F.col("fitted_elasticity")).alias("elasticity_limited"),
         "retention",
         "current_spend",
         "proposed_spend",
+        (valued & (change >= math.log(max_change) - SEARCH_TOLERANCE)).alias("change_limited"),
         _weekly_retained(current).alias("current_retained"),
         _weekly_retained(F.col("proposed_spend")).alias("proposed_retained"),
     )
 
 
-def plan_budget(costs: DataFrame, players: DataFrame, as_of: date) -> DataFrame:
+def plan_budget(
+    costs: DataFrame,
+    players: DataFrame,
+    as_of: date,
+    max_change: float = MAX_CHANGE,
+    elasticity_range: tuple[float, float] = ELASTICITY_RANGE,
+) -> DataFrame:
     """One row per running campaign with its current and proposed weekly spend, and their yields."""
-    campaigns = with_retention(response_curves(costs, as_of), players)
-    return reallocate(materialize(campaigns, "response-curves"))
+    campaigns = with_retention(response_curves(costs, as_of, elasticity_range), players)
+    return reallocate(materialize(campaigns, "response-curves"), max_change)
 
 
 def _weekly_retained(spend: Column) -> Column:
@@ -156,7 +179,8 @@ def _balanced_spend(campaigns: DataFrame, max_change: float) -> Column:
     ).first()
     if budget is None:
         return current
-    for _ in range(SEARCH_PASSES):
+    most, least = math.inf, 0.0
+    while most - least > SEARCH_TOLERANCE * budget:
         step = (high - low) / SEARCH_POINTS
         totals = dict(
             campaigns.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(SEARCH_POINTS))))
@@ -166,7 +190,7 @@ def _balanced_spend(campaigns: DataFrame, max_change: float) -> Column:
         )
         point = max((p for p in range(SEARCH_POINTS) if totals[p] >= budget), default=0)
         low, high = low + point * step, low + (point + 1) * step
-    most, least = totals[point], totals[point + 1]
+        most, least = totals[point], totals[point + 1]
     mix = min(1.0, max(0.0, (budget - least) / (most - least))) if most > least else 0.0
     return mix * _spend_at(F.lit(low), max_change) + (1 - mix) * _spend_at(F.lit(high), max_change)
 

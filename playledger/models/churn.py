@@ -34,14 +34,17 @@ def training_examples(players: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFr
     )
 
 
-def train_churn_model(players: DataFrame, path: str) -> None:
-    """Fit a logistic regression and save it under ``path``, which must not exist yet."""
+def train_churn_model(players: DataFrame, path: str, weeks: int = TRAINING_WEEKS) -> None:
+    """Fit a logistic regression and save it under ``path``, which must not exist yet.
+
+    Every player gives one labelled example for each of the last ``weeks`` weeks.
+    """
     prior = (
         players.sparkSession.range(2, numPartitions=1)
         .select(F.col("id").cast("double").alias("label"), F.lit(PRIOR_WEIGHT).alias("weight"))
         .withColumns(_habits(F.lit("1")))
     )
-    examples = training_examples(players).unionByName(prior).hint("rebalance")
+    examples = training_examples(players, weeks).unionByName(prior).hint("rebalance")
     with cached(examples.select(_features(), "label", "weight")) as training:
         LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40).fit(training).save(path)
 

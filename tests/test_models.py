@@ -100,7 +100,8 @@ def test_no_transfer_between_two_campaigns_improves_the_proposal(spark):
         for n in range(30)
     ]
     unknown = ("unknown game", None, "gp", 9, 0.5, 9.0, None, 100.0)
-    plan = budget.reallocate(frame(spark, CAMPAIGNS, [*rows, unknown])).collect()
+    curves = frame(spark, CAMPAIGNS, [*rows, unknown])
+    plan = budget.reallocate(curves.withColumn("fitted_elasticity", curves.elasticity)).collect()
     assert sum(c.proposed_spend for c in plan) == pytest.approx(sum(c.current_spend for c in plan))
     assert [c.proposed_spend for c in plan if c.retention is None] == [100]
 
@@ -108,7 +109,30 @@ def test_no_transfer_between_two_campaigns_improves_the_proposal(spark):
     last_dollar = {c: c.elasticity * c.proposed_retained / c.proposed_spend for c in valued}
     can_grow = [last_dollar[c] for c in valued if c.proposed_spend < 1.999 * c.current_spend]
     can_shrink = [last_dollar[c] for c in valued if c.proposed_spend > 0.501 * c.current_spend]
-    assert max(can_grow) <= 1.01 * min(can_shrink)
+    assert max(can_grow) <= 1.0001 * min(can_shrink)
+
+
+def test_the_oldest_day_and_the_oldest_player_count(spark):
+    ad = {"campaign_name": "c", "game_name": "g", "os": "gp", "spend": Decimal(1)}
+    days = {jan(31): Decimal(2), jan(31) - timedelta(900): Decimal(4)}
+    costs = frame(spark, COSTS, [{**ad, "day": day, "install": n} for day, n in days.items()])
+    [plan] = budget.plan_budget(costs, players(spark, ["1" * 900, "10000000"]), jan(31)).collect()
+    assert (plan.days_observed, plan.retention) == (2, 0.5)
+    assert budget.response_curves(costs, jan(31)).first().scale == 3
+
+
+def test_limits_can_be_set_and_the_rows_they_hold_are_flagged(spark):
+    rows = [
+        (jan(day), name, "g", "gp", None, None, Decimal(day**2), None, Decimal(day**power))
+        for name, power in (("steep", 3), ("flat", 1))
+        for day in range(1, 32)
+    ]
+    inputs = frame(spark, COSTS, rows), players(spark, ["1" * 9]), jan(31)
+    flat, steep = budget.plan_budget(*inputs, 1.25, (0.2, 0.9)).sort("campaign_name").collect()
+    assert steep.fitted_elasticity > 1.3 and steep.elasticity == 0.9 and steep.elasticity_limited
+    assert flat.elasticity == flat.fitted_elasticity and not flat.elasticity_limited
+    assert flat.proposed_spend == pytest.approx(flat.current_spend / 1.25)
+    assert flat.change_limited and not steep.change_limited
 
 
 def test_sketches_stay_accurate_far_beyond_their_size(spark):
