@@ -12,14 +12,11 @@ from playledger.schemas import ACCOUNT
 def log_health(logs: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Per ``log_name``, game and arrival day, how many rows have each kind of defect.
 
-    Copies are counted before anything is parsed, so each distinct payload is parsed once.
+    Payloads are parsed where they are read. Copies are found by a digest, so none is shuffled.
     """
     group = ["log_name", "game_name", "received_day"]
-    deliveries = (
-        logs.withColumn("received_day", local_day(F.col("received_at"), zone))
-        .groupBy(*group, "time", "data")
-        .agg(F.count("*").alias("copies"))
-    )
+    arrivals = logs.withColumn("received_day", local_day(F.col("received_at"), zone))
+    digest = F.unhex(F.sha2("data", 256)).alias("digest")
     defects = {
         "no_time": F.col("time").isNull(),
         "bad_json": ~F.col("readable"),
@@ -29,12 +26,14 @@ def log_health(logs: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     }
     copies = F.col("copies")
     return (
-        parse_events(deliveries, zone)
+        parse_events(arrivals, zone)
+        .groupBy(*group, "time", digest, *[has.alias(name) for name, has in defects.items()])
+        .agg(F.count("*").alias("copies"))
         .groupBy(group)
         .agg(
             F.sum(copies).alias("total_rows"),
             F.sum(copies - 1).alias("repeated_rows"),
-            *[F.sum(F.when(has, copies).otherwise(0)).alias(name) for name, has in defects.items()],
+            *[F.sum(F.when(F.col(name), copies).otherwise(0)).alias(name) for name in defects],
         )
     )
 

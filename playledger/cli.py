@@ -12,6 +12,7 @@ from playledger.days import run_day
 from playledger.operators.events import both_logs
 from playledger.operators.registry import of_games
 from playledger.plans import ad_loads, layouts, publishing, snapshot_loads, snapshot_repairs
+from playledger.plans.archiving import archive_registry, validate_archive
 from playledger.plans.nightly import CORE_TABLES, run_nightly
 from playledger.plans.reporting import REPORTS, Stored
 from playledger.queries.catalogue import QUERIES
@@ -19,7 +20,8 @@ from playledger.schemas import INPUT_SCHEMAS
 from playledger.session import build_session
 from playledger.sources.inputs import read_export_files
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import ads, logins, users
+from playledger.streaming import ads, costs, logins, users
+from playledger.streaming.runner import MAX_FILES_PER_BATCH
 
 LOG_STREAMS = {
     "logins": (logins.ingest_logins, ["login_log"]),
@@ -88,6 +90,12 @@ def backfill_ads(run: Run) -> None:
     load(run.warehouse, read_export_files(run.warehouse.spark, run.args.files))
 
 
+def restate_ads(run: Run) -> None:
+    """Carry re-fetched ad days through the stored reports and staging into the cost table."""
+    inputs = map(run.read, ["ad_insights", "ad_list", "ad_responses"])
+    ad_loads.restate_costs(run.warehouse, *inputs, run.config.game_aliases)
+
+
 def ads_cost(run: Run) -> None:
     """Replace a day of the cost table from staging."""
     args = run.args
@@ -116,7 +124,7 @@ def activity(run: Run) -> None:
 def catch_up(run: Run) -> None:
     """Build both user tables for the days after a base snapshot, with one row per user."""
     register_log, login_log = run.logs()
-    scope = run.args.base, run.args.last, run.config.zone
+    scope = run.args.base, run.args.last, run.config.games, run.config.zone
     snapshot_loads.load_registry_days(run.warehouse, register_log, *scope)
     snapshot_loads.load_activity_days(run.warehouse, register_log, login_log, *scope)
 
@@ -128,17 +136,28 @@ def rebuild_users(run: Run) -> None:
 
 def restore(run: Run) -> None:
     """Restore a day of both user tables from a later snapshot."""
-    snapshot_repairs.restore_registry_day(run.warehouse, run.args.target, run.args.source)
-    snapshot_repairs.restore_activity_day(run.warehouse, run.args.target, run.args.source)
+    snapshot_repairs.restore_day(run.warehouse, run.args.target, run.args.source)
 
 
 def repair_late(run: Run) -> None:
     """Patch all stored snapshots with the registrations and logins that came late."""
     (register_log, login_log), zone = run.logs(), run.config.zone
     entries = snapshot_repairs.repair_late_registrations(run.warehouse, register_log, zone)
-    entries.groupBy("outcome").count().show()
+    entries.where("outcome != 'kept'").groupBy("outcome").count().show()
     bitmaps = snapshot_repairs.repair_late_logins(run.warehouse, login_log, zone)
-    bitmaps.groupBy("bits_set").count().show()
+    bitmaps.where("bits_set > 0").groupBy("bits_set").count().show()
+
+
+def merge_users(run: Run) -> None:
+    """Merge each user's repeated rows, on every stored day of both user tables."""
+    merged = snapshot_repairs.merge_repeated_users(run.warehouse)
+    merged.where("source_rows > 1").groupBy("table_name").count().show()
+
+
+def archive(run: Run) -> None:
+    """Fold the registry's snapshots into its history, and check that they can be read back."""
+    archive_registry(run.warehouse, first=run.args.since)
+    validate_archive(run.warehouse)
 
 
 def expire(run: Run) -> None:
@@ -164,6 +183,9 @@ def stream(run: Run) -> None:
     table, interval, warehouse = run.args.table, run.args.interval, run.warehouse
     if table == "ad-spend":
         ads.total_ad_spend(warehouse, run.follow("ad_insights"), run.read("ad_list"), interval)
+    elif table == "ads-cost":
+        inputs = run.follow("ad_insights"), run.follow("ad_exports"), run.read("ad_list")
+        costs.follow_ad_costs(warehouse, *inputs, run.config.game_aliases, interval)
     elif table == "exports":
         ads.ingest_exports(warehouse, run.follow("ad_exports"), interval)
     else:
@@ -207,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(stage_ads, "day", strict=strict).add_argument("--through", type=run_day, help="YYYYMMDD")
     add(repair_ads, "day").add_argument("mode", choices=ad_loads.REPAIR_MODES)
     add(backfill_ads, merge="let the latest download replace staged rows").add_argument("files")
+    add(restate_ads)
     add(ads_cost, "day", strict=strict)
     add(rebuild_cost)
     add(registry, "day", allow_gap=gap)
@@ -215,14 +238,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(rebuild_users, "day")
     add(restore, "target", "source")
     add(repair_late)
+    add(merge_users)
+    add(archive).add_argument("--since", type=run_day, help="YYYYMMDD; all stored days without it")
     add(expire, "cutoff")
     add(publish, "day")
 
     streams = [add(stream), add(stream_registry, "base"), add(stream_activity, "base", "through")]
-    streams[0].add_argument("table", choices=[*LOG_STREAMS, "ad-spend", "exports"])
+    streams[0].add_argument("table", choices=[*LOG_STREAMS, "ads-cost", "ad-spend", "exports"])
     for live in streams:
         live.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
-        live.add_argument("--files-per-batch", type=int, default=1000)
+        live.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")

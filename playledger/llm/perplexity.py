@@ -3,8 +3,10 @@
 The model is sharded by a hash of an n-gram's last two tokens, so one lookup finds an n-gram and all
 its endings. Documents send their n-grams to the shards in packed parcels, and get one partial sum
 back from each. The corpus is also cut into stripes, each with its own copy of the shards, so that
-even the most frequent word pair is spread over more tasks as the corpus grows. Only the weights of
-single tokens are broadcast; the lexicon bounds them.
+even the most frequent word pair is spread over more tasks as the corpus grows.
+
+Two arrays of fixed size are broadcast: the weights of single tokens, and a Bloom filter of the
+model's token pairs, which holds back the n-grams that no shard could know.
 """
 
 import math
@@ -26,12 +28,13 @@ from playledger.llm.lexicon import START, TOKEN_BITS, Lexicon
 SHARD_WEIGHTS = 250_000
 STRIPE_DOCUMENTS = 100_000
 SLICE_BYTES = 4 << 20
+FILTER_BITS = 1 << 24
 
 _TOKEN, _PAIR = (1 << TOKEN_BITS) - 1, (1 << 2 * TOKEN_BITS) - 1
-_PARCEL_SCHEMA = (
-    "shard long, grams binary, id_keys array<long>, text_keys array<int>, sizes array<long>"
-)
-_SUM_SCHEMA = f"{KEY_SCHEMA}, log_probability double, tokens long, texts long"
+_SUM_SCHEMA = f"{KEY_SCHEMA}, log_probability double, tokens long"
+_PARCEL_SCHEMA = f"shard long, grams array<binary>, senders array<struct<{_SUM_SCHEMA}, sent long>>"
+
+Lookup = tuple[np.ndarray, np.ndarray]
 
 
 def document_perplexity(
@@ -43,34 +46,34 @@ def document_perplexity(
     """Each distinct document's key and ``perplexity`` per token, its end included."""
     shards = max(1, math.ceil(model.weights.count() / shard_weights))
     stripes = max(1, math.ceil(docs.count() / stripe_documents))
-    token_weights, opening = _short_weights(model)
-    singles = docs.sparkSession.sparkContext.broadcast(token_weights)
     order = model.order
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, table = None, None
+        """A task gets one shard's table, if the shard has any weights, and then its parcels."""
+        table = None
         for batch in batches:
             for row in batch.to_struct_array():
                 if row["known"].is_valid:
-                    held, table = row["shard"], _lookup_table(row)
+                    table = _lookup_table(row)
                 else:
-                    yield _sums(row, table if row["shard"] == held else None, singles.value, order)
+                    yield _sums(row, table, order)
 
     parcels = _parcels(docs, model, shards).withColumn("stripe", F.spark_partition_id() % stripes)
     tables = (
         model.weights.where(F.col("gram") > _TOKEN)
-        .groupBy(_shard(F.col("gram").bitwiseAND(_PAIR), shards).alias("shard"))
-        .agg(F.collect_list("gram").alias("known"), F.collect_list("weight").alias("weights"))
+        .groupBy((_pair_hash(F.col("gram")) % shards).alias("shard"))
+        .agg(F.sort_array(F.collect_list(F.struct("gram", "weight"))).alias("entries"))
+        .select("shard", F.col("entries.gram").alias("known"), "entries.weight")
         .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
     )
-    sums = (
+    return (
         parcels.unionByName(tables, allowMissingColumns=True)
-        .repartition(shards * stripes, "shard", "stripe")
-        .sortWithinPartitions("shard", F.col("known").isNull())
+        .repartitionById(shards * stripes, (F.col("stripe") * shards + F.col("shard")).cast("int"))
+        .sortWithinPartitions(F.col("known").isNull())
         .mapInArrow(join, _SUM_SCHEMA)
+        .groupBy(KEY)
+        .agg(F.exp(-F.sum("log_probability") / F.sum("tokens")).alias("perplexity"))
     )
-    total = F.sum("log_probability") + opening * F.sum("texts")
-    return sums.groupBy(KEY).agg(F.exp(-total / F.sum("tokens")).alias("perplexity"))
 
 
 def _short_weights(model: LanguageModel) -> tuple[np.ndarray, float]:
@@ -86,74 +89,100 @@ def _short_weights(model: LanguageModel) -> tuple[np.ndarray, float]:
     return token_weights, opening
 
 
+def _pair_filter(model: LanguageModel) -> np.ndarray:
+    """Words of 64 bits, with a bit set for the hash of every pair that ends one of the n-grams."""
+    slots = model.weights.select((_pair_hash(F.col("gram")) % FILTER_BITS).alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(1L << int(slot & 63))"))
+    places, bits = words.toArrow().columns
+    bloom = np.zeros(FILTER_BITS // 64, np.int64)
+    bloom[places.to_numpy()] = bits.to_numpy()
+    return bloom
+
+
 def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
-    """Per slice of documents and shard: the packed n-grams, and how many each document sent."""
-    lexicon, order = per_worker(docs.sparkSession, Lexicon, model.tokens), model.order
+    """Per slice of documents and shard, the packed n-grams and the documents that sent them.
+
+    One more parcel per slice has no n-grams, and carries what single tokens add up to.
+    """
+    spark, order = docs.sparkSession, model.order
+    lexicon = per_worker(spark, Lexicon, model.tokens)
+    summary = spark.sparkContext.broadcast((*_short_weights(model), _pair_filter(model)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
+            token_weights, opening, bloom = summary.value
             rows, grams = lexicon().grams(batch["text"], order)
-            shard = _shard(grams & _PAIR, shards).astype(np.min_scalar_type(shards))
+            singles = opening + np.bincount(rows, token_weights[grams & _TOKEN])
+            yield _parcel(0, [], batch.select(KEY), singles, np.bincount(rows), sent=0)
+
+            hashes = _pair_hash(grams)
+            wanted = np.flatnonzero(bloom[hashes % FILTER_BITS >> 6] >> (hashes & 63) & 1)
+            shard = (hashes[wanted] % shards).astype(np.min_scalar_type(shards))
             by_shard = np.argsort(shard, kind="stable")
-            for start, end in pairwise([*run_starts(shard[by_shard]), len(shard)]):
-                sent = by_shard[start:end]
-                firsts = run_starts(rows[sent])
-                keys = batch.select(KEY).take(rows[sent[firsts]])
-                lists = [*keys.columns, pa.array(np.diff(firsts, append=len(sent)))]
-                yield pa.record_batch(
-                    [
-                        pa.array([int(shard[sent[0]])]),
-                        pa.array([_pack(grams[sent], order)]),
-                        *(pa.ListArray.from_arrays([0, len(firsts)], values) for values in lists),
-                    ],
-                    ["shard", "grams", "id_keys", "text_keys", "sizes"],
-                )
+            wanted, shard = wanted[by_shard], shard[by_shard]
+            for start, end in pairwise([*run_starts(shard), len(shard)]):
+                senders, sent = np.unique(rows[wanted[start:end]], return_counts=True)
+                packed = _pack(grams[wanted[start:end]], order)
+                yield _parcel(shard[start], packed, batch.select(KEY).take(senders), 0.0, 0, sent)
 
     return corpus.keyed_texts(docs).mapInArrow(deal, _PARCEL_SCHEMA)
 
 
-def _lookup_table(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-    known, place = np.unique(row["known"].values.to_numpy(), return_inverse=True)
-    return known, np.bincount(place, row["weights"].values.to_numpy())
-
-
-def _sums(
-    parcel: pa.StructScalar, table: tuple | None, token_weights: np.ndarray, order: int
-) -> pa.RecordBatch:
-    """What one parcel adds to the log probability of each of its documents."""
-    grams = _unpack(parcel["grams"].as_py(), order)
-    added = token_weights[grams & _TOKEN]
-    for length in range(2, order + 1) if table else ():
-        known, weights = table
-        ending = grams & (1 << min(TOKEN_BITS * length, 63)) - 1
-        place = known.searchsorted(ending).clip(max=len(known) - 1)
-        added += np.where(known[place] == ending, weights[place], 0)
-    sizes = parcel["sizes"].values.to_numpy()
-    firsts = np.cumsum(sizes) - sizes
-    opens_text = (grams >> TOKEN_BITS & _TOKEN == START).astype(np.int64)
+def _parcel(shard, packed, keys: pa.RecordBatch, log_probability, tokens, sent) -> pa.RecordBatch:
+    for name, values in dict(log_probability=log_probability, tokens=tokens, sent=sent).items():
+        keys = keys.append_column(name, pa.array(np.full(keys.num_rows, values)))
     return pa.record_batch(
         {
-            "id_key": parcel["id_keys"].values,
-            "text_key": parcel["text_keys"].values,
-            "log_probability": np.add.reduceat(added, firsts),
-            "tokens": sizes,
-            "texts": np.add.reduceat(opens_text, firsts),
+            "shard": [int(shard)],
+            "grams": pa.array([packed], pa.list_(pa.binary())),
+            "senders": pa.ListArray.from_arrays([0, keys.num_rows], keys.to_struct_array()),
         }
     )
 
 
-def _shard(pair: Column | np.ndarray, shards: int) -> Column | np.ndarray:
-    """A Lehmer hash, in arithmetic that Spark and NumPy share."""
-    return pair * 48_271 % 2_147_483_647 % shards
-
+def _lookup_table(row: pa.StructScalar) -> Lookup:
+    known = row["known"].values.to_numpy()
+    firsts = run_starts(known)
+    return known[firsts], np.add.reduceat(row["weight"].values.to_numpy(), firsts)
 
-def _pack(grams: np.ndarray, order: int) -> bytes:
-    """Bytes of the same significance are put together, which is what makes them compress."""
-    planes = grams.astype("<i8").view(np.uint8).reshape(-1, 8).T[: order * TOKEN_BITS // 8]
-    return zstandard.compress(planes.tobytes(), 1)
 
-
-def _unpack(packed: bytes, order: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    planes = planes.reshape(order * TOKEN_BITS // 8, -1)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+def _sums(parcel: pa.StructScalar, table: Lookup | None, order: int) -> pa.RecordBatch:
+    """What one parcel adds to the log probability of each of its documents."""
+    *keys, total, tokens, sent = parcel["senders"].values.flatten()
+    if table and (packed := parcel["grams"].as_py()):
+        known, weights = table
+        grams, sender = _unpack(packed), np.repeat(np.arange(len(sent)), sent)
+        total = np.zeros(len(sent))
+        for length in range(2, order + 1):
+            ending = grams & ((1 << min(TOKEN_BITS * length, 63)) - 1)
+            place = known.searchsorted(ending).clip(max=len(known) - 1)
+            total += np.bincount(sender, np.where(known[place] == ending, weights[place], 0))
+    return pa.record_batch([*keys, total, tokens], [*KEY, "log_probability", "tokens"])
+
+
+def _pair_hash(gram: Column | np.ndarray) -> Column | np.ndarray:
+    """A Lehmer hash of the last two tokens, in arithmetic that Spark and NumPy share."""
+    return gram % (_PAIR + 1) * 48_271 % 2_147_483_647
+
+
+def _pack(grams: np.ndarray, order: int) -> list[bytes]:
+    """Two compressed streams per token of an n-gram: its low 7 bits, and the other 8 if any is set.
+
+    Frequent tokens have the smallest numbers, so most need only the first.
+    """
+    streams = []
+    for back in range(order):
+        tokens = grams >> TOKEN_BITS * back & _TOKEN
+        large = tokens >= 128
+        streams += [tokens & 127 | large << 7, tokens[large] >> 7]
+    return [zstandard.compress(stream.astype(np.uint8).tobytes(), 1) for stream in streams]
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    streams = [np.frombuffer(zstandard.decompress(one), np.uint8).astype(np.int64) for one in packed]
+    grams = np.zeros(len(streams[0]), np.int64)
+    for back, (low, high) in enumerate(zip(streams[::2], streams[1::2])):
+        tokens = low & 127
+        tokens[low >= 128] |= high << 7
+        grams |= tokens << TOKEN_BITS * back
+    return grams

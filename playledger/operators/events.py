@@ -42,13 +42,17 @@ def parse_events(log: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
 
 
 def screen_events(log: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
-    """Parsed events, rejected if they do not say when they happened or to whom."""
+    """Parsed events, rejected if they do not say when they happened or to whom.
+
+    Only rejected events keep their payload.
+    """
     reason = (
         F.when(F.col("time").isNull(), "no_time")
         .when(~F.col("readable"), "invalid_json")
         .when(F.col("uid").isNull(), "no_uid")
     )
-    return parse_events(log, zone).withColumn("reason", reason).drop("readable")
+    screened = parse_events(log, zone).withColumn("reason", reason).drop("readable")
+    return screened.withColumn("data", F.when(F.col("reason").isNotNull(), F.col("data")))
 
 
 def usable_events(log: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:

@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import seconds_between
 from playledger.operators.joins import salted_join
 from playledger.schemas import ACCOUNT
+from playledger.sources.scratch import materialize
 
 
 def first_login_and_return(registrations: DataFrame, logins: DataFrame) -> DataFrame:
-    """Per account, its earliest registration, first login since, and first login on a later day."""
+    """Per account, its earliest registration, first login since, and first login on a later day.
+
+    The join counts the logins' keys before it reads them, so they are parsed once and stored.
+    """
     time = F.col("time")
+    parsed = materialize(logins.select(*ACCOUNT, "time", "day"), "parsed-logins")
     accounts = registrations.groupBy(ACCOUNT).agg(
         F.min(time).alias("registered_at"), F.min("day").alias("reg_date")
     )
     firsts = (
-        salted_join(logins.select(*ACCOUNT, "time", "day"), accounts, ACCOUNT, "inner")
+        salted_join(parsed, accounts, ACCOUNT, "inner")
         .where(time >= F.col("registered_at"))
         .groupBy(ACCOUNT)
         .agg(
@@ -36,6 +41,7 @@ def next_login_within(registrations: DataFrame, logins: DataFrame, seconds: int)
     A range join would pair every registration of a busy account with every login, and one timeline
     per account would sort all its logins in one task. So events are ordered only within their own
     second, and each second with a registration is lent the first login of the seconds after it.
+    Those are looked for within a slot of ``seconds``, and the slot that follows it.
     """
     registering = registrations.select(ACCOUNT).distinct()
     timeline = (
@@ -45,13 +51,15 @@ def next_login_within(registrations: DataFrame, logins: DataFrame, seconds: int)
         .withColumn("second", F.unix_seconds("time"))
     )
     is_registration = F.col("login").isNull()
-    backwards = Window.partitionBy(ACCOUNT).orderBy(F.desc("second"))
+    slot = F.floor(F.col("second") / max(seconds, 1))
+    backwards = Window.partitionBy(*ACCOUNT, "slot").orderBy(F.desc("second"))
     afterwards = backwards.rowsBetween(Window.unboundedPreceding, -1)
     lent = (
         timeline.groupBy(*ACCOUNT, "second")
         .agg(F.min("login").alias("first"), F.bool_or(is_registration).alias("wanted"))
+        .withColumn("slot", F.explode(F.array(slot, slot - 1)))
         .withColumn("login", F.min("first").over(afterwards))
-        .where(F.col("wanted") & F.col("login").isNotNull())
+        .where(F.col("wanted") & (F.col("slot") == slot) & F.col("login").isNotNull())
         .select(*ACCOUNT, "second", "login", F.col("login").alias("time"))
     )
     from_then_on = Window.partitionBy(*ACCOUNT, "second").orderBy(F.desc("time"))

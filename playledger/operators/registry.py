@@ -43,14 +43,14 @@ def advance_registry(yesterday: DataFrame, registrations: DataFrame, day: date)
     keeps one row per user.
 
     That join keeps every stored row at least once, so the snapshot is copied as it is. Only the
-    rows to add are worked out, from counts per user, which no hot key can skew. While the day's
-    registrations can be broadcast, the snapshot is not shuffled for that either.
+    rows to add are worked out, from counts per user, which no hot key can skew. For that the
+    snapshot is cut down to the day's users: with one shuffle, or none while they can be broadcast.
     """
     events = registrations.groupBy(USER).agg(F.count("*").alias("events"))
     returning = (
-        yesterday.groupBy(*USER, "reg_date")
+        salted_join(yesterday.select(*USER, "reg_date"), events, USER, "left_semi")
+        .groupBy(*USER, "reg_date")
         .agg(F.count("*").alias("stored"))
-        .join(events, USER, "left_semi")
     )
     copies = F.coalesce(F.col("stored") * (F.col("events") - 1), "events")
     additions = events.join(returning, USER, "left").select(
@@ -93,29 +93,35 @@ def catch_up_registry(
     )
 
 
-def backdate_registry(registry: DataFrame, firsts: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The snapshots of ``days`` as they should have been, given each user's first registration.
+def backdate_registry(registry: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Registry rows of any days, dated no later than their user's ``first_day`` in ``firsts``.
 
-    ``outcome`` says whether a row was ``kept``, ``updated`` to an earlier date or ``inserted``.
+    ``outcome`` says whether a row was ``kept`` or ``updated``.
     """
-    due = (
-        firsts.withColumnRenamed("reg_date", "first_day")
-        .withColumn("dtstatdate", F.explode(F.lit(list(days)).cast("array<date>")))
-        .where(F.col("dtstatdate") >= F.col("first_day"))
-    )
-    entry = ["dtstatdate", *USER]
+    known = firsts.withColumnRenamed("reg_date", "first_day")
     too_late = F.col("reg_date") > F.col("first_day")
-    stored = salted_join(registry, due, entry, "left", null_safe=True).withColumns(
+    return salted_join(registry, known, USER, "left", null_safe=True).withColumns(
         {
             "outcome": F.when(too_late, "updated").otherwise("kept"),
             "reg_date": F.least("reg_date", "first_day"),
         }
     )
-    present = join_null_safe(registry.select(entry).distinct(), due, entry, "left_semi")
-    inserted = join_null_safe(due, present, entry, "left_anti").withColumns(
-        {"outcome": F.lit("inserted"), "reg_date": F.col("first_day")}
+
+
+def missing_entries(backdated: DataFrame, firsts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """A row, ``inserted``, for each of the snapshot ``days`` that lacks a user registered by then.
+
+    Users are joined once each, with their set of days. Only the days that they miss become rows.
+    """
+    matched = backdated.where(F.col("first_day").isNotNull())
+    present = matched.groupBy(USER).agg(F.collect_set("dtstatdate").alias("present"))
+    due = F.filter(F.lit(list(days)).cast("array<date>"), lambda day: day >= F.col("reg_date"))
+    missed = F.array_except(due, F.coalesce("present", F.array()))
+    return (
+        join_null_safe(firsts, present, USER, "left")
+        .withColumn("dtstatdate", F.explode(missed))
+        .select(*USER_REGISTRY.names, F.lit("inserted").alias("outcome"))
     )
-    return stored.unionByName(inserted).select(*USER_REGISTRY.names, "outcome")
 
 
 def rewind_registry(source: DataFrame, day: date) -> DataFrame:

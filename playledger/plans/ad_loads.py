@@ -27,7 +27,7 @@ from playledger.plans.layouts import (
     STAGING_REVIEW,
 )
 from playledger.sources.scratch import cached
-from playledger.sources.tables import Table
+from playledger.sources.tables import Days, Table
 from playledger.sources.warehouse import Warehouse
 
 REPAIR_MODES = ("check", "write")
@@ -47,11 +47,7 @@ def load_ad_days(
     quarantined under their day; with ``strict`` the first one fails the load before any write.
     """
     days = day_range(run_day(first), run_day(last))
-    screened = screen_reports(reports_of_days(insights, days), ad_list)
-    if strict:
-        refuse_rejections(screened)
-    warehouse.replace(REJECTED_REPORTS, rejected(screened), days)
-    return warehouse.replace(ADS_STAGING, staged_rows(screened), days)
+    return _stage(warehouse, reports_of_days(insights, days), ad_list, days, strict)
 
 
 def load_ad_day(
@@ -70,9 +66,9 @@ def repair_ad_day(
         raise ValueError(f"the repair mode is one of {REPAIR_MODES}, got {mode!r}")
     if mode == "write":
         return load_ad_day(warehouse, insights, ad_list, day)
-    screened = screen_reports(reports_of_days(insights, [day]), ad_list)
-    warehouse.replace(REVIEW_REJECTS, rejected(screened), [day])
-    return warehouse.replace(STAGING_REVIEW, staged_rows(screened), [day])
+    with cached(screen_reports(reports_of_days(insights, [day]), ad_list)) as screened:
+        warehouse.replace(REVIEW_REJECTS, rejected(screened), [day])
+        return warehouse.replace(STAGING_REVIEW, staged_rows(screened), [day])
 
 
 def append_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
@@ -111,13 +107,25 @@ def merge_restatements(warehouse: Warehouse, responses: DataFrame) -> Table:
 
     Answers are compared with each other, not with what is stored, so merge older ones first.
     """
-    reports = warehouse.table(AD_REPORTS)
-    screened = screen_responses(responses)
-    _quarantine_responses(warehouse, screened)
-    with cached(restatements.latest_responses(screened)) as latest:
-        days = reports.days_of(latest)
-        reports.replace_days(restatements.merge_responses(reports.read_days(days), latest), days)
-    return reports
+    _merge_reports(warehouse, responses)
+    return warehouse.table(AD_REPORTS)
+
+
+def restate_costs(
+    warehouse: Warehouse,
+    insights: DataFrame,
+    ad_list: DataFrame,
+    responses: DataFrame,
+    aliases: Aliases | None = None,
+) -> Table:
+    """Carry re-fetched ad days through the stored reports and staging into the cost table.
+
+    A day with a good answer is restaged whole, manual backfills included. If its reports are not
+    stored yet, they are taken from ``insights``. A stopped run is simply run again.
+    """
+    days = _merge_reports(warehouse, responses, insights)
+    _stage(warehouse, warehouse.table(AD_REPORTS).read_days(days), ad_list, days)
+    return refresh_cost_days(warehouse, days, aliases)
 
 
 def load_cost_day(
@@ -137,12 +145,48 @@ def load_cost_day(
     return warehouse.replace(ADS_COST, cost_facts(staged, aliases), [day])
 
 
+def refresh_cost_days(warehouse: Warehouse, days: Days, aliases: Aliases | None = None) -> Table:
+    """Replace some days of the cost table by what the warehouse's staging holds for them now."""
+    staged = warehouse.table(ADS_STAGING).read_days(days)
+    warehouse.replace(REJECTED_STAGING, rejected(screen_staging(staged)), days)
+    return warehouse.replace(ADS_COST, cost_facts(staged, aliases), days)
+
+
 def rebuild_cost(warehouse: Warehouse, staging: DataFrame, aliases: Aliases | None = None) -> Table:
     """Replace the whole cost table, as after a new spelling correction."""
     warehouse.replace(REJECTED_STAGING, rejected(screen_staging(staging)))
     return warehouse.replace(ADS_COST, cost_facts(staging, aliases))
 
 
+def _stage(
+    warehouse: Warehouse, reports: DataFrame, ad_list: DataFrame, days: Days, strict: bool = False
+) -> Table:
+    with cached(screen_reports(reports, ad_list)) as screened:
+        if strict:
+            refuse_rejections(screened)
+        warehouse.replace(REJECTED_REPORTS, rejected(screened), days)
+        return warehouse.replace(ADS_STAGING, staged_rows(screened), days)
+
+
+def _merge_reports(
+    warehouse: Warehouse, responses: DataFrame, insights: DataFrame | None = None
+) -> Days:
+    """Merge the answers into the stored reports, and return the days that they restate."""
+    reports = warehouse.table(AD_REPORTS)
+    with (
+        cached(screen_responses(responses)) as screened,
+        cached(restatements.latest_responses(screened)) as latest,
+    ):
+        _quarantine_responses(warehouse, screened)
+        days = reports.days_of(latest)
+        before = reports.read_days(days)
+        if insights is not None:
+            unstored = reports_of_days(insights, set(days) - {None, *reports.days()})
+            before = before.unionByName(unstored, allowMissingColumns=True)
+        reports.replace_days(restatements.merge_responses(before, latest), days)
+    return days
+
+
 def _quarantine_files(warehouse: Warehouse, screened: DataFrame) -> None:
     quarantine = warehouse.table(REJECTED_EXPORTS)
     _append_unseen(quarantine, rejected(screened), ["export_id", "position"])

@@ -23,6 +23,11 @@ ADS_COST = Layout("ads_cost", schemas.ADS_COST, BY_SNAPSHOT)
 USER_REGISTRY = Layout("user_registry", schemas.USER_REGISTRY, BY_SNAPSHOT, regroup=False)
 USER_ACTIVITY = Layout("user_activity", schemas.USER_ACTIVITY, BY_SNAPSHOT, regroup=False)
 
+REGISTRY_HISTORY = Layout(
+    "registry_history",
+    record(texts(*schemas.USER), reg_date=DATE, valid_from=DATE, valid_to=DATE, copies=LONG),
+    ("valid_to",),
+)
 AD_REPORTS = Layout(
     "ad_reports", record(schemas.AD_INSIGHTS, response_id=LONG), BY_DAY, day_text="date_start"
 )

@@ -13,6 +13,7 @@ from playledger.reports.campaigns import daily_kpis
 from playledger.reports.engagement import lapsed_accounts
 from playledger.reports.estimates import daily_user_sketches
 from playledger.reports.logins import account_days
+from playledger.sources.scratch import materialize
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 
@@ -22,9 +23,10 @@ def publish_events(
 ) -> Table:
     """Store the typed events of ``both_logs``, for one day or all, and quarantine the other rows.
 
-    Rows without a time belong to no day, so only a run for all days comes across them.
+    Rows without a time belong to no day, so only a run for all days comes across them. The logs
+    are parsed once, into shared storage, and both tables are filled from there.
     """
-    screened = screen_events(_log_of(logs, day, zone), zone)
+    screened = materialize(screen_events(_log_of(logs, day, zone), zone), "screened-events")
     events = accepted(screened).withColumnsRenamed({"time": "event_time", "day": "event_day"})
     warehouse.replace(layouts.REJECTED_EVENTS, rejected(screened), _days(day))
     return warehouse.replace(layouts.EVENTS, events, _days(day))

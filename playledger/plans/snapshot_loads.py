@@ -81,16 +81,21 @@ def load_registry_days(
     register_log: DataFrame,
     base: Day,
     last: Day,
+    games: Sequence[str] | None = None,
     zone: str = REPORTING_ZONE,
     days_per_step: int = 7,
     allow_gap: bool = False,
 ) -> Table:
-    """Catch up on the days after the snapshot ``base`` through ``last``, one row per user."""
+    """Catch up on the days after the snapshot ``base`` through ``last``, one row per user.
+
+    As in the daily load, the new days hold only the users of ``games``.
+    """
     base, last = run_day(base), run_day(last)
-    log = LoadLog(warehouse, layouts.USER_REGISTRY, f"catch-up from {base}")
+    register_log = of_games(register_log, games)
+    log = LoadLog(warehouse, layouts.USER_REGISTRY, _catch_up_name(base, games))
 
     def build(first: date, until: date) -> DataFrame:
-        before = _base_snapshot(log.table, first - ONE_DAY, allow_gap)
+        before = of_games(_base_snapshot(log.table, first - ONE_DAY, allow_gap), games)
         return catch_up_registry(before, _events(register_log, first, until, zone), first, until)
 
     return _resume(log, base, last, days_per_step, build)
@@ -102,6 +107,7 @@ def load_activity_days(
     login_log: DataFrame,
     base: Day,
     last: Day,
+    games: Sequence[str] | None = None,
     zone: str = REPORTING_ZONE,
     days_per_step: int = 7,
     allow_gap: bool = False,
@@ -110,13 +116,15 @@ def load_activity_days(
 
     Rows of ``base`` without a uid or a sound bitmap are quarantined and not carried on. Users in
     that day's registry are not new, so they are not started afresh when they register again.
+    As in the daily load, the new days hold only the players of ``games``.
     """
     base, last = run_day(base), run_day(last)
-    log = LoadLog(warehouse, layouts.USER_ACTIVITY, f"catch-up from {base}")
+    register_log, login_log = of_games(register_log, games), of_games(login_log, games)
+    log = LoadLog(warehouse, layouts.USER_ACTIVITY, _catch_up_name(base, games))
     registered = _base_snapshot(warehouse.table(layouts.USER_REGISTRY), base, allow_gap)
 
     def build(first: date, until: date) -> DataFrame:
-        before = _base_snapshot(log.table, first - ONE_DAY, allow_gap)
+        before = of_games(_base_snapshot(log.table, first - ONE_DAY, allow_gap), games)
         if first - ONE_DAY == base:
             quarantine = warehouse.table(layouts.REJECTED_ACTIVITY)
             quarantine.replace_day(rejected(screen_bitmaps(before)), base)
@@ -150,6 +158,11 @@ def rebuild_from_logs(
     return activity
 
 
+def _catch_up_name(base: date, games: Sequence[str] | None) -> str:
+    """Days that were built from another base, or for other games, do not count as done."""
+    return f"catch-up from {base}" + ("" if games is None else f" for {sorted(games)}")
+
+
 def _events(log: DataFrame, first: date | None, last: date, zone: str) -> DataFrame:
     return usable_events(log_between(log, first, last, zone), zone)
 

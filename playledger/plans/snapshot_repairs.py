@@ -1,4 +1,4 @@
-"""Upkeep of the stored snapshots: expiry, restoring lost days, and events that came late."""
+"""Upkeep of the stored snapshots: expiry, lost days, events that came late, and repeated users."""
 
 from collections.abc import Callable
 from datetime import date
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from playledger.days import REPORTING_ZONE, Day, run_day
 from playledger.operators.activity import patch_bitmaps, rewind_activity, screen_bitmaps
 from playledger.operators.events import first_registrations, log_between, login_days, usable_events
-from playledger.operators.registry import backdate_registry, rewind_registry
+from playledger.operators.merging import merge_activity, merge_registry
+from playledger.operators.registry import backdate_registry, missing_entries, rewind_registry
 from playledger.operators.relational import union_tagged
 from playledger.operators.screening import accepted, rejected
 from playledger.plans import layouts
+from playledger.plans.snapshot_loads import MissingSnapshotError
 from playledger.sources.scratch import cached, materialize
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
@@ -36,22 +38,33 @@ def expire_snapshots(warehouse: Warehouse, cutoff: Day) -> DataFrame:
     return before.join(sizes("rows_after"), ["table_name", "dtstatdate"], "left").fillna(0)
 
 
-def restore_activity_day(warehouse: Warehouse, target: Day, source: Day) -> Table:
+def restore_day(warehouse: Warehouse, target: Day, source: Day) -> None:
+    """Restore a day of both user tables. Neither is written unless both hold the ``source`` day."""
+    _later_snapshot(warehouse.table(layouts.USER_ACTIVITY), target, source, allow_gap=False)
+    restore_registry_day(warehouse, target, source)
+    restore_activity_day(warehouse, target, source)
+
+
+def restore_activity_day(
+    warehouse: Warehouse, target: Day, source: Day, allow_gap: bool = False
+) -> Table:
     """Replace a day of the activity table by what a later snapshot says about it."""
-    target, source = _earlier_and_later(target, source)
-    later = warehouse.table(layouts.USER_ACTIVITY).read_day(source)
+    activity, target = warehouse.table(layouts.USER_ACTIVITY), run_day(target)
+    later = _later_snapshot(activity, target, source, allow_gap)
     screened = screen_bitmaps(later, require_uid=False)
     unsound = rejected(screened).withColumn("day", F.lit(target))
     warehouse.replace(layouts.UNRESTORED_ACTIVITY, unsound, [target])
-    restored = rewind_activity(accepted(screened), target)
-    return warehouse.replace(layouts.USER_ACTIVITY, restored, [target])
+    activity.replace_day(rewind_activity(accepted(screened), target), target)
+    return activity
 
 
-def restore_registry_day(warehouse: Warehouse, target: Day, source: Day) -> Table:
+def restore_registry_day(
+    warehouse: Warehouse, target: Day, source: Day, allow_gap: bool = False
+) -> Table:
     """Replace a day of the registry by the users of a later snapshot who had registered by then."""
-    target, source = _earlier_and_later(target, source)
-    registry = warehouse.table(layouts.USER_REGISTRY)
-    registry.replace_day(rewind_registry(registry.read_day(source), target), target)
+    registry, target = warehouse.table(layouts.USER_REGISTRY), run_day(target)
+    later = _later_snapshot(registry, target, source, allow_gap)
+    registry.replace_day(rewind_registry(later, target), target)
     return registry
 
 
@@ -60,13 +73,9 @@ def repair_late_logins(
 ) -> DataFrame:
     """Set the bits of logins that stored snapshots missed; returns all rows with ``bits_set``."""
     activity = warehouse.table(layouts.USER_ACTIVITY)
-    with cached(login_days(_covered_events(activity, login_log, zone))) as late:
-        return _rewrite_changed_days(
-            activity,
-            lambda days: patch_bitmaps(activity.read_days(days), late),
-            verdict="bits_set",
-            unchanged=F.lit(0),
-        )
+    late = login_days(_covered_events(activity, login_log, zone))
+    with cached(patch_bitmaps(activity.read(), late)) as patched:
+        return _rewrite_changed_days(activity, patched, "bits_set", F.lit(0))
 
 
 def repair_late_registrations(
@@ -74,20 +83,35 @@ def repair_late_registrations(
 ) -> DataFrame:
     """Put users into every snapshot they belong in; returns all rows with their ``outcome``."""
     registry = warehouse.table(layouts.USER_REGISTRY)
-    with cached(first_registrations(_covered_events(registry, register_log, zone))) as late:
-        return _rewrite_changed_days(
-            registry,
-            lambda days: backdate_registry(registry.read_days(days), late, days),
-            verdict="outcome",
-            unchanged=F.lit("kept"),
-        )
-
-
-def _earlier_and_later(target: Day, source: Day) -> tuple[date, date]:
+    with (
+        cached(first_registrations(_covered_events(registry, register_log, zone))) as late,
+        cached(backdate_registry(registry.read(), late)) as backdated,
+    ):
+        missing = missing_entries(backdated, late, registry.days())
+        repaired = missing.unionByName(backdated.drop("first_day"))
+        return _rewrite_changed_days(registry, repaired, "outcome", F.lit("kept"))
+
+
+def merge_repeated_users(warehouse: Warehouse) -> DataFrame:
+    """Leave one row per user on every day of both tables; returns all rows with ``source_rows``."""
+    merges = [(layouts.USER_REGISTRY, merge_registry), (layouts.USER_ACTIVITY, merge_activity)]
+    reports = []
+    for layout, merge in merges:
+        table = warehouse.table(layout)
+        with cached(merge(table.read())) as merged:
+            report = _rewrite_changed_days(table, merged, "source_rows", F.lit(1).cast("long"))
+        reports.append(report.select(F.lit(layout.name).alias("table_name"), "*"))
+    return reports[0].unionByName(reports[1], allowMissingColumns=True)
+
+
+def _later_snapshot(table: Table, target: Day, source: Day, allow_gap: bool) -> DataFrame:
+    """The snapshot to restore from. An absent one would empty the target, so it is refused."""
     target, source = run_day(target), run_day(source)
     if target > source:
         raise ValueError(f"{target} cannot be restored from the earlier snapshot {source}")
-    return target, source
+    if not allow_gap and not table.has_day(source):
+        raise MissingSnapshotError(f"{table.name} has no snapshot of {source} to restore from")
+    return table.read_day(source)
 
 
 def _covered_events(table: Table, log: DataFrame, zone: str) -> DataFrame:
@@ -98,15 +122,17 @@ def _covered_events(table: Table, log: DataFrame, zone: str) -> DataFrame:
 
 
 def _rewrite_changed_days(
-    table: Table, repair: Callable[[list[date]], DataFrame], verdict: str, unchanged: Column
+    table: Table, repaired: DataFrame, verdict: str, unchanged: Column
 ) -> DataFrame:
-    """Write back the days in which ``repair`` changes a row, and report on all rows.
+    """Write back the days in which the cached repair changed a row, and report on all rows.
 
-    The repaired days are saved aside first, as their verdicts cannot be recomputed afterwards.
+    Only the changed rows are saved aside, as their verdicts cannot be recomputed afterwards. The
+    rest of the report is read from the table, and only if it is asked for.
     """
-    stored = table.days()
-    changed = table.days_of(repair(stored).where(F.col(verdict) != unchanged))
-    repaired = materialize(repair(changed), "repaired-days")
-    table.replace_days(repaired, changed)
-    others = table.read_days(set(stored).difference(changed)).withColumn(verdict, unchanged)
-    return repaired.unionByName(others)
+    changes = materialize(repaired.where(F.col(verdict) != unchanged), "repaired-rows")
+    days = table.days_of(changes)
+    untouched = repaired.where((F.col(verdict) == unchanged) & F.col("dtstatdate").isin(days))
+    table.replace_days(untouched.unionByName(changes), days)
+    beside_changes = table.read_days(days).exceptAll(changes.drop(verdict))
+    others = beside_changes.union(table.read_days(set(table.days()).difference(days)))
+    return changes.unionByName(others.withColumn(verdict, unchanged))

@@ -8,6 +8,7 @@ from playledger.queries import study
 from playledger.sources.inputs import read_input
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming.ads import ingest_exports, total_ad_spend
+from playledger.streaming.costs import follow_ad_costs
 from playledger.streaming.runner import replay
 
 
@@ -85,6 +86,21 @@ def upsert_restated_insights(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def restate_ads_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost table after later re-fetches have gone through the stored reports and staging."""
+    warehouse, (insights, ad_list) = _costed(spark, folder), study.ad_reports(spark, folder)
+    warehouse.replace(layouts.AD_REPORTS, insights.withColumn("response_id", F.lit(None)))
+    answers = read_input(spark, folder, "ad_responses")
+    return ad_loads.restate_costs(warehouse, insights, ad_list, answers, study.GAME_ALIASES).read()
+
+
+def stream_ads_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost table, once all reports and exports have been streamed into its staging table."""
+    streams = replay(spark, folder, "ad_insights"), replay(spark, folder, "ad_exports")
+    ad_list = read_input(spark, folder, "ad_list")
+    return follow_ad_costs(_costed(spark, folder), *streams, ad_list, study.GAME_ALIASES).read()
+
+
 def stream_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily spend and installs per OS, once all reports have been streamed through staging."""
     insights, ad_list = replay(spark, folder, "ad_insights"), read_input(spark, folder, "ad_list")
@@ -95,3 +111,10 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of loaded and rejected files, once all exports have been streamed to staging."""
     exports = replay(spark, folder, "ad_exports")
     return ingest_exports(Warehouse.scratch(spark), exports).read().drop("batch_id")
+
+
+def _costed(spark: SparkSession, folder: str) -> Warehouse:
+    """A copy of staging, with the cost table made of it."""
+    warehouse = study.warehouse_with(spark, folder, layouts.ADS_STAGING)
+    ad_loads.rebuild_cost(warehouse, read_input(spark, folder, "ads_staging"), study.GAME_ALIASES)
+    return warehouse

@@ -82,3 +82,9 @@ def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
     """A split of last week's budget over the running campaigns that retains more players."""
     costs, players = study.costs(spark, folder), study.players(spark, folder)
     return plan_budget(costs, players, study.LAST_SNAPSHOT)
+
+
+def second_account_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """The same split for the second ad account, whose changing budgets reveal the returns."""
+    costs, players = study.costs(spark, folder, "budget_staging"), study.players(spark, folder)
+    return plan_budget(costs, players, study.LAST_SECOND_ACCOUNT_DAY)

@@ -2,21 +2,29 @@
 
 These statements are written for plainness rather than for scale, and share no code with the Spark
 side. The tests compare the two.
+
+A job of several steps has several statements. A line ``-- becomes <table>`` between two of them
+makes the result above it stand in for that table below.
 """
 
+import inspect
+import re
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def expected_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if its result is not exact."""
-    own = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
-    return with_definitions(own.read_text(encoding="utf-8"))
+    own = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return with_definitions(own.read_text(encoding="utf-8")) if own.is_file() else None
 
 
-def with_definitions(select: str) -> str:
-    """A statement that may use the shared relations of ``definitions.sql``."""
-    definitions = (files(__package__) / "definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{select})"
+def with_definitions(steps: str) -> str:
+    """One statement from steps that may use the shared relations of ``definitions.sql``."""
+    definitions = Path(__file__).with_name("definitions.sql").read_text(encoding="utf-8")
+    select, *rest = re.split(r"^ *-- becomes (\w+)$", steps, maxsplit=1, flags=re.MULTILINE)
+    statement = f"{definitions}SELECT * FROM (\n{select})"
+    if not rest:
+        return statement
+    table, later_steps = rest
+    return f"WITH {table} AS ({statement})\nSELECT * FROM ({with_definitions(later_steps)})"

@@ -20,6 +20,7 @@ REPAIR_DAY = date(2024, 2, 27)
 EXPIRY_CUTOFF = date(2024, 2, 28)
 FIRST_UNSETTLED_DAY = date(2024, 2, 23)
 LAST_TRAINING_DAY = date(2024, 2, 15)
+LAST_SECOND_ACCOUNT_DAY = date(2024, 3, 14)
 
 OWN_TABLE_GAMES = ["tarnwick"]
 SHARED_TABLE_GAMES = ["moplings", "quibloo"]
@@ -62,9 +63,9 @@ def registrations(spark: SparkSession, folder: str) -> DataFrame:
     return usable_events(read_input(spark, folder, "register_log"))
 
 
-def costs(spark: SparkSession, folder: str) -> DataFrame:
-    """The cost rows of all staged days."""
-    return cost_rows(read_input(spark, folder, "ads_staging"), GAME_ALIASES)
+def costs(spark: SparkSession, folder: str, staging: str = "ads_staging") -> DataFrame:
+    """The cost rows of all days of a staging table."""
+    return cost_rows(read_input(spark, folder, staging), GAME_ALIASES)
 
 
 def users(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.config import Config
-from playledger.days import day_range
-from playledger.plans import snapshot_loads, snapshot_repairs
+from playledger.days import ONE_DAY, day_range
+from playledger.plans import archiving, snapshot_loads, snapshot_repairs
 from playledger.plans.layouts import ADS_STAGING, USER_ACTIVITY, USER_REGISTRY
 from playledger.plans.nightly import run_nightly
 from playledger.queries import study
@@ -95,13 +95,15 @@ def expire_snapshot_days(spark: SparkSession, folder: str) -> DataFrame:
 def restore_snapshot_day(spark: SparkSession, folder: str) -> DataFrame:
     """A lost day of the activity table, restored from the last snapshot."""
     warehouse, day = study.warehouse_with(spark, folder, USER_ACTIVITY), study.REPAIR_DAY
-    return snapshot_repairs.restore_activity_day(warehouse, day, study.LAST_SNAPSHOT).read_day(day)
+    restore = snapshot_repairs.restore_activity_day
+    return restore(warehouse, day, study.LAST_SNAPSHOT, allow_gap=True).read_day(day)
 
 
 def restore_registry_day(spark: SparkSession, folder: str) -> DataFrame:
     """A lost day of the registry, restored from the last snapshot."""
     warehouse, day = study.warehouse_with(spark, folder, USER_REGISTRY), study.REPAIR_DAY
-    return snapshot_repairs.restore_registry_day(warehouse, day, study.LAST_SNAPSHOT).read_day(day)
+    restore = snapshot_repairs.restore_registry_day
+    return restore(warehouse, day, study.LAST_SNAPSHOT, allow_gap=True).read_day(day)
 
 
 def late_login_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +119,22 @@ def late_registration_repair(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_repairs.repair_late_registrations(warehouse, register_log)
 
 
+def merge_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
+    """All snapshots of both user tables, after each user's repeated rows were merged into one."""
+    warehouse = study.warehouse_with(spark, folder, USER_REGISTRY, USER_ACTIVITY)
+    return snapshot_repairs.merge_repeated_users(warehouse)
+
+
+def archive_registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry as validated periods, after its latest day was added to the earlier ones."""
+    warehouse = study.warehouse_with(spark, folder, USER_REGISTRY)
+    latest = max(warehouse.table(USER_REGISTRY).days(), default=study.LAST_SNAPSHOT)
+    archiving.archive_registry(warehouse, last=latest - ONE_DAY)
+    history = archiving.archive_registry(warehouse, first=latest)
+    archiving.validate_archive(warehouse)
+    return history.read()
+
+
 def stream_user_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The live registry, once the whole registration log has been streamed into it."""
     stream = replay(spark, folder, "register_log")

@@ -31,14 +31,15 @@ def registration_costs(costs: DataFrame, users: DataFrame) -> DataFrame:
 def retained_player_costs(costs: DataFrame, players: DataFrame, as_of: date) -> DataFrame:
     """Per weekly cohort, game and OS, the spend for each player who was active on day seven.
 
-    A cohort needs both spend and players. Those of the last seven days are left out, as their day
-    seven is yet to come.
+    A cohort needs a known game and OS, and both spend and players. Those of the last seven days are
+    left out, as their day seven is yet to come.
     """
     retained = bitmaps.is_active(F.col("bitmap"), 7).alias("retained")
     bought = costs.select("day", "game_name", "os", "spend")
     joined = players.select(F.col("reg_date").alias("day"), "game_name", "os", retained)
     return (
         bought.unionByName(joined, allowMissingColumns=True)
+        .dropna(subset=["game_name", "os"])
         .where(F.col("day") <= as_of - timedelta(days=7))
         .groupBy(week_start(F.col("day")).alias("week_start"), "game_name", "os")
         .agg(

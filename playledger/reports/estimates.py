@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import seconds_between, week_start
+from playledger.functions.dates import week_start
 from playledger.operators.relational import trailing_days
 from playledger.reports.engagement import ACTIVE_PERIODS
 from playledger.schemas import ACCOUNT, texts
@@ -18,10 +18,8 @@ THETA_PRECISION = 15
 MERGE_GROUPS = 256
 
 DELAY_PERMILLES = (500, 900, 990, 999)
-# Quantiles are off by at most one part in this many of the ranks.
-DELAY_ACCURACY = 10_000
-# Quantile summaries cannot be merged in two steps, so the scan is made to yield at most this many.
-DELAY_SUMMARIES = 8192
+# A KLL sketch of this size is off by under 0.0001 of the ranks, with a confidence of 99 percent.
+DELAY_SKETCH_SIZE = 32_768
 
 # A frequent-items sketch of this many counters is off by at most 0.00022 of all rows.
 TRACKED_ACCOUNTS = 10_000
@@ -74,14 +72,19 @@ def weekly_returners(logins: DataFrame) -> DataFrame:
 
 def arrival_delays(logs: DataFrame, permilles: Sequence[int] = DELAY_PERMILLES) -> DataFrame:
     """Quantiles of the time from event to arrival, per ``log_name`` and game."""
-    delay = seconds_between(F.col("time"), F.col("received_at"))
-    quantiles = F.percentile_approx(delay, [value / 1000 for value in permilles], DELAY_ACCURACY)
+    micros = F.unix_micros("received_at") - F.unix_micros("time")
+    ranks = F.lit([value / 1000 for value in permilles])
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    sketch = F.kll_sketch_agg_bigint(micros, DELAY_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", DELAY_SKETCH_SIZE)
     return (
-        logs.where(F.col("time").isNotNull())
-        .coalesce(DELAY_SUMMARIES)
+        logs.where(micros.isNotNull())
+        .groupBy("log_name", "game_name", _merge_group())
+        .agg(F.count("*").alias("events"), sketch.alias("sketch"))
         .groupBy("log_name", "game_name")
-        .agg(F.count("*").alias("events"), quantiles.alias("quantiles"))
-        .select("*", F.posexplode("quantiles").alias("index", "delay_seconds"))
+        .agg(F.sum("events").alias("events"), merged.alias("sketch"))
+        .select("*", F.posexplode(quantiles).alias("index", "micros"))
+        .withColumn("delay_seconds", F.col("micros") / 1e6)
         .withColumn("permille", F.get(F.lit(list(permilles)), "index"))
         .select("log_name", "game_name", "permille", "events", "delay_seconds")
     )

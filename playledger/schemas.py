@@ -90,6 +90,7 @@ INPUT_SCHEMAS = {
     "ad_responses": AD_RESPONSES,
     "ad_exports": AD_EXPORTS,
     "ads_staging": ADS_STAGING,
+    "budget_staging": ADS_STAGING,
     "user_registry": USER_REGISTRY,
     "user_activity": USER_ACTIVITY,
 }

@@ -8,24 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import local_day
-from playledger.functions.literals import is_listed
 from playledger.sources.tables import Table
 
 HOUR_SECONDS = 3600
+DAY_HOURS = 24
 
 
 @dataclass(frozen=True)
 class Hours:
-    """A set of hours, numbered from the epoch, for tables stored by the local days of ``zone``."""
+    """A set of hours, numbered from the epoch, for tables stored by the local days of ``zone``.
+
+    Hours are selected as ranges of instants, which reach the scan. A table that is sorted by time
+    therefore skips the other hours of a day.
+    """
 
     numbers: frozenset[int]
     zone: str
 
     @classmethod
     def of(cls, events: DataFrame, zone: str) -> "Hours":
-        """The hours in which the events' ``time`` lies."""
-        slots = events.selectExpr(_hour_number("time")).distinct().collect()
-        return cls(frozenset(number for (number,) in slots), zone)
+        """The hours in which the events' ``time`` lies, collected as one bit mask per day."""
+        hour = F.floor(F.unix_seconds("time") / HOUR_SECONDS)
+        of_day = F.pmod(hour, F.lit(DAY_HOURS)).cast("int")
+        masks = events.groupBy(hour - of_day).agg(F.bit_or(F.pow(2, of_day).cast("int"))).collect()
+        numbers = (start + n for start, mask in masks for n in range(DAY_HOURS) if mask >> n & 1)
+        return cls(frozenset(numbers), zone)
 
     def with_previous(self) -> "Hours":
         """These hours and the one before each."""
@@ -47,14 +54,17 @@ class Hours:
         table.replace_days(others.unionByName(dated), self._days())
 
     def _contain(self, instant: str) -> Column:
-        return is_listed(_hour_number(instant), map(str, self.numbers))
+        starts = sorted(number for number in self.numbers if number - 1 not in self.numbers)
+        ends = sorted(number + 1 for number in self.numbers if number + 1 not in self.numbers)
+        ranges = [
+            f"{instant} >= timestamp_seconds({start * HOUR_SECONDS})"
+            f" AND {instant} < timestamp_seconds({end * HOUR_SECONDS})"
+            for start, end in zip(starts, ends)
+        ]
+        return F.expr(" OR ".join(ranges) or "false")
 
     def _days(self) -> set[date]:
         """In a zone that is offset by part of an hour, an hour can span two days."""
         starts = [number * HOUR_SECONDS for number in self.numbers]
         edges = starts + [start + HOUR_SECONDS - 1 for start in starts]
         return {datetime.fromtimestamp(edge, ZoneInfo(self.zone)).date() for edge in edges}
-
-
-def _hour_number(instant: str) -> str:
-    return f"floor(unix_seconds({instant}) / {HOUR_SECONDS})"

@@ -19,7 +19,10 @@ from playledger.streaming.sinks import per_batch, write_batch, write_unseen
 LOGIN = record(texts(*ACCOUNT), time=INSTANT, day=DATE)
 
 LOGINS = per_batch(
-    "logins", record(texts(*ACCOUNT), event_time=INSTANT, event_day=DATE), day="event_day"
+    "logins",
+    record(texts(*ACCOUNT), event_time=INSTANT, event_day=DATE),
+    day="event_day",
+    sort_by="event_time",
 )
 REJECTED_LOGINS = per_batch("rejected_logins", record(EVENT_LOG, reason=TEXT))
 HOURLY_ACTIVITY = Layout(
@@ -52,9 +55,7 @@ def ingest_logins(
         hours = Hours.of(accepted(batch), zone)
         write_unseen(logins, typed, batch_id, nearby=lambda table: hours.read(table, "event_time"))
 
-    rejected_payload = F.when(F.col("reason").isNotNull(), F.col("data"))
-    screened = screen_events(login_log, zone).withColumn("data", rejected_payload)
-    run_stream(warehouse, LOGINS.name, screened, handle, interval)
+    run_stream(warehouse, LOGINS.name, screen_events(login_log, zone), handle, interval)
     return logins
 
 
@@ -130,4 +131,4 @@ def track_activations(
 
 def _seen_logins(warehouse: Warehouse, result: Layout) -> Table:
     """The distinct logins behind one result. Each job has its own, as batch ids are per job."""
-    return warehouse.table(per_batch(f"{result.name}_logins", LOGIN, day="day"))
+    return warehouse.table(per_batch(f"{result.name}_logins", LOGIN, day="day", sort_by="time"))

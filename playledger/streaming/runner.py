@@ -10,6 +10,7 @@ from playledger.sources.scratch import cached, scratch_folder
 from playledger.sources.warehouse import Warehouse
 
 MAX_ROWS_PER_FILE = 200_000
+MAX_FILES_PER_BATCH = 1_000
 
 
 def run_stream(
@@ -44,8 +45,9 @@ def run_stream(
 
 
 def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
-    """All rows of a landed table, unchanged, as a stream of about ``batches`` micro-batches.
+    """All rows of a landed table, unchanged, as a stream of at least ``batches`` micro-batches.
 
+    A batch takes ``MAX_FILES_PER_BATCH`` at most, so a large table makes more of them, not larger.
     A file stream cannot take part of a file. A table of too few files is therefore first copied,
     without a shuffle, into files small enough to give every core work in each batch.
     """
@@ -57,4 +59,4 @@ def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> Dat
         table.write.option("maxRecordsPerFile", min(share, MAX_ROWS_PER_FILE)).parquet(copy)
         inputs = Inputs(folder, {name: [Source(copy)]})
     files = len(inputs.read(spark, name).inputFiles())
-    return inputs.stream(spark, name, files_per_batch=math.ceil(files / batches))
+    return inputs.stream(spark, name, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))

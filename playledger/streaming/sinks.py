@@ -49,8 +49,9 @@ class FoldedTable:
     """A table keyed by user, stored as a base and the changes since.
 
     A batch touches users all over the table, so updating in place would rewrite all of it every
-    time. Instead changed rows are appended, and ``fold`` picks the current row of each key when
-    the table is read or compacted. It must not mind a row being there twice.
+    time. Instead changes are appended, and ``fold`` works out the current row of each key when
+    the table is read or compacted. It must not mind a row being there twice. Columns of the schema
+    that the base or the changes lack are stored as null.
     """
 
     def __init__(
@@ -61,6 +62,7 @@ class FoldedTable:
         fold: Callable[[DataFrame], DataFrame],
     ):
         self.stored = warehouse.table(Layout(name, record(schema, part=TEXT), ("part",)))
+        self.schema = schema
         self.fold = fold
 
     def versions(self) -> DataFrame:
@@ -69,7 +71,8 @@ class FoldedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self.versions() if self._is_compact() else self.fold(self.versions())
+        folded = self.fold(self.versions())
+        return self.versions().select(folded.columns) if self._is_compact() else folded
 
     def start_from(self, rows: DataFrame) -> None:
         """Take one row per key as the base, unless an earlier run has stored anything."""
@@ -77,8 +80,8 @@ class FoldedTable:
             self._add_base(rows)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's new and changed rows."""
-        self.stored.append(changes, part=CHANGES)
+        """Store a batch's changes."""
+        self.stored.append(changes.to(self.schema), part=CHANGES)
         if _compaction_is_due(batch_id):
             self.compact()
 
@@ -94,7 +97,7 @@ class FoldedTable:
         return len(parts) <= 1 and (CHANGES,) not in parts
 
     def _add_base(self, rows: DataFrame) -> None:
-        self.stored.overwrite_partitions(rows, part=f"base-{uuid.uuid4().hex}")
+        self.stored.overwrite_partitions(rows.to(self.schema), part=f"base-{uuid.uuid4().hex}")
 
 
 def _compaction_is_due(batch_id: int) -> bool:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from playledger.days import REPORTING_ZONE
 from playledger.functions import bitmaps
@@ -16,7 +17,7 @@ from playledger.streaming.runner import run_stream
 from playledger.streaming.sinks import FoldedTable
 
 LIVE_USER = record(texts(*USER), reg_date=DATE)
-LIVE_PLAYER = record(LIVE_USER, bitmap=TEXT)
+PLAYER_OR_DAYS = record(LIVE_USER, bitmap=TEXT, days=ArrayType(DATE))
 
 
 def live_registry(warehouse: Warehouse) -> FoldedTable:
@@ -26,7 +27,7 @@ def live_registry(warehouse: Warehouse) -> FoldedTable:
 
 def live_activity(warehouse: Warehouse) -> FoldedTable:
     """The table with one row per player and its current bitmap."""
-    return FoldedTable(warehouse, "live_activity", LIVE_PLAYER, _latest_bitmaps)
+    return FoldedTable(warehouse, "live_activity", PLAYER_OR_DAYS, _current_bitmaps)
 
 
 def follow_registrations(
@@ -59,7 +60,8 @@ def follow_logins(
 ) -> FoldedTable:
     """Set the bits of the starting players as they log in, for all days up to ``through``.
 
-    The first run fixes the players and the last day; a restart carries on with those.
+    The first run fixes the players and the last day; a restart carries on with those. A batch
+    only appends its accounts' days, and reads no player. They are set on reading and compacting.
     """
     bitmap, reg_date = F.col("bitmap"), F.col("reg_date")
     activity = live_activity(warehouse)
@@ -68,14 +70,7 @@ def follow_logins(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = activity.versions().join(login_days(batch), ACCOUNT)
-        changes = (
-            touched.groupBy(*USER, "reg_date", "days")
-            .agg(F.max(bitmap).alias("before"))
-            .withColumn("bitmap", bitmaps.mark_days(F.col("before"), reg_date, F.col("days")))
-            .where(bitmap != F.col("before"))
-        )
-        activity.apply(changes.select(PLAYER_COLUMNS), batch_id)
+        activity.apply(login_days(batch), batch_id)
 
     stream = usable_events(login_log, zone).select(*ACCOUNT, "day")
     run_stream(warehouse, "live_activity", stream, handle, interval)
@@ -83,6 +78,17 @@ def follow_logins(
     return activity
 
 
-def _latest_bitmaps(versions: DataFrame) -> DataFrame:
-    """Each version has all the bits of the one before, so the latest is also the greatest."""
-    return versions.groupBy(*USER, "reg_date").agg(F.max("bitmap").alias("bitmap"))
+def _current_bitmaps(stored: DataFrame) -> DataFrame:
+    """Players with their accounts' stored login days set.
+
+    A cut-off compaction leaves a player twice. The later bitmap has all bits of the earlier one.
+    """
+    bitmap, days = F.col("bitmap"), F.col("days")
+    players = stored.where(days.isNull()).groupBy(*USER, "reg_date")
+    logins = stored.select(*ACCOUNT, F.explode(days).alias("day"))
+    return (
+        players.agg(F.max(bitmap).alias("bitmap"))
+        .join(login_days(logins), ACCOUNT, "left")
+        .withColumn("bitmap", bitmaps.mark_days(bitmap, F.col("reg_date"), days))
+        .select(PLAYER_COLUMNS)
+    )

@@ -2,13 +2,14 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -101,6 +102,28 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(key, value)
 
 
+@contextmanager
+def watched_writes(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` every DataFrame that a block writes to a table or a folder."""
+
+    def watching(write):
+        def watch_then_write(writer, *arguments, **options):
+            watch(writer._df)
+            return write(writer, *arguments, **options)
+
+        return watch_then_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("insertInto", "parquet"):
+            patch.setattr(DataFrameWriter, name, watching(getattr(DataFrameWriter, name)))
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with those of the cached frames that it reads."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but computing them fails inside a task."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "boom").isNull())

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -159,12 +160,14 @@ def installs_are_predicted(rows, folder):
         assert error <= 1.05 * by_age
 
 
-def budget_is_kept_and_better_used(rows, folder):
+def budget_is_kept_and_better_used(rows, folder, staging="ads_staging", last="2024-02-29"):
     running = exact_rows(
         folder,
-        """SELECT campaign_name, game_name, os, sum(spend)::DOUBLE AS spend
+        f"""SELECT * FROM {staging}
+        -- becomes ads_staging
+        SELECT campaign_name, game_name, os, sum(spend)::DOUBLE AS spend
         FROM (SELECT campaign_name, game_name, os, day, sum(spend) AS spend FROM costs
-              WHERE day BETWEEN DATE '2024-02-23' AND DATE '2024-02-29' GROUP BY ALL)
+              WHERE day BETWEEN DATE '{last}' - 6 AND DATE '{last}' GROUP BY ALL)
         WHERE spend > 0 GROUP BY ALL""",
     )
     campaign = ("campaign_name", "game_name", "os")
@@ -189,4 +192,7 @@ GUARANTEES = {
     "player_segments": segments_fit,
     "install_rate_model": installs_are_predicted,
     "budget_reallocation": budget_is_kept_and_better_used,
+    "second_account_budget": partial(
+        budget_is_kept_and_better_used, staging="budget_staging", last="2024-03-14"
+    ),
 }

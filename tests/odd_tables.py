@@ -57,6 +57,7 @@ class OddTables(random.Random):
             "ad_responses": [self.response(number) for number in range(-5, 60)],
             "ad_exports": [self.export(number) for number in range(-5, 25)],
             "ads_staging": self.repeated([self.staged_row() for _ in range(900)]),
+            "budget_staging": [{**self.staged_row(), "imp_date": "2024-03-12"} for _ in range(90)],
         }
 
     def repeated(self, rows: list[dict]) -> list[dict]:

@@ -7,13 +7,21 @@ from playledger.config import read_configs
 from playledger.plans import ad_loads, layouts
 from playledger.plans.reporting import REPORTS, Stored
 from playledger.queries import study
-from playledger.schemas import EVENT_LOG
+from playledger.schemas import AD_EXPORTS, AD_INSIGHTS, EVENT_LOG
 from playledger.sources.inputs import Source
 from playledger.streaming.logins import LOGINS
 from playledger.streaming.users import live_activity, live_registry
-from tests.builders import bag, event, export, frame, jan, report, staged
+from tests.builders import bag, event, export, frame, jan, report, staged, utc
 from tests.odd_tables import write_tables
 
+RESTATED = {
+    "response_id": 1,
+    "ad_name": "ad",
+    "report_day": jan(2),
+    "fetched_at": utc("09 00:00"),
+    "body": '{"data": [{"campaign_name": "GP-Alpha-US", "spend": 12345678.90}]}',
+}
+
 
 @pytest.fixture
 def config_file(warehouse, tmp_path):
@@ -23,6 +31,7 @@ def config_file(warehouse, tmp_path):
         "register_log": [event("01 00:00", "a"), event("02 00:00", "x", game="unlisted")],
         "ads_staging": [staged("2023-12-31"), staged(None)],
         "login_log": [event("03 00:00", "a")],
+        "ad_responses": [RESTATED],
     }
     file = tmp_path / "playledger.toml"
     file.write_text(
@@ -76,6 +85,8 @@ def test_a_week_of_operations(warehouse, config_file, tmp_path):
         expire 20240104 main
         restore 20240103 20240104 main
         repair-late main
+        merge-users main
+        archive main
         rebuild-users 20240105 main
         stage-ads 20240101 main --through 20240102 --strict
         repair-ads 20240102 main check
@@ -113,6 +124,22 @@ def test_streams_stop_when_they_have_caught_up(spark, warehouse, config_file, tm
     assert bag(live_activity(warehouse).read(), "bitmap") == {("110",): 1}
 
 
+def test_streamed_and_restated_spend_reaches_the_cost_table(spark, warehouse, config_file, tmp_path):
+    landed = {
+        "ad_insights": frame(spark, AD_INSIGHTS, [report(1), report(2)]),
+        "ad_exports": frame(spark, AD_EXPORTS, [export(1, ("a - GP", "2023-12-31", "7"))] * 2),
+    }
+    for name, rows in landed.items():
+        rows.write.parquet(f"{tmp_path}/{name}")
+        with config_file.open("a") as file:
+            file.write(f'sources.{name} = [{{ path = "{tmp_path}/{name}" }}]\n')
+    for command in ("adopt main ads_staging", "stream main ads-cost", *["restate-ads main"] * 2):
+        main([*command.split(), "--config-file", str(config_file)])
+
+    cost = warehouse.table(layouts.ADS_COST).read().selectExpr("day(dtstatdate)", "double(spend)")
+    assert bag(cost) == {(31, 1): 1, (31, 7): 1, (1, 10): 1, (2, 12345678.9): 1}
+
+
 def test_every_report_runs_on_the_stored_tables(spark, data_dir):
     tables = layouts.ADS_STAGING, layouts.USER_REGISTRY, layouts.USER_ACTIVITY
     warehouse = study.warehouse_with(spark, f"{data_dir}/sf0.01", *tables)

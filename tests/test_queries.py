@@ -1,19 +1,22 @@
 """Every ready-made query on the sample tables, on odd tables and on empty ones."""
 
 import re
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from playledger.operators import joins
 from playledger.queries.catalogue import QUERIES
 from playledger.queries.expected_sql import expected_sql
-from tests.builders import session_settings
+from tests.builders import plan_of, session_settings, watched_writes
 from tests.comparison import assert_same_rows, run_sql
 from tests.guarantees import GUARANTEES
 from tests.odd_tables import OddTables, write_tables
 
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|Python|Pandas"
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -32,23 +35,29 @@ def folder(request, spark, data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
-    """The selected queries' plans and rows. Several run at once, as each keeps few cores busy."""
+    """The selected queries' types and rows. Several run at once, as each keeps few cores busy."""
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run_query, spark, folder, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with watched_writes(check_plan):
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(run_query, spark, folder, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+def check_plan(rows):
+    assert not re.search(UNSCALABLE_STEPS, plan_of(rows))
 
 
 def run_query(spark, folder, name):
     result = QUERIES[name](spark, folder)
-    return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+    check_plan(result)
+    return ", ".join(map(" ".join, result.dtypes)), result.toArrow()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_result(name, folder, results):
-    (plan, rows), statement = results[name].result(), expected_sql(QUERIES[name])
-    assert not re.search(UNSCALABLE_STEPS, plan)
+    (columns, rows), statement = results[name].result(), expected_sql(QUERIES[name])
+    assert columns == RESULT_COLUMNS.get(name, columns)
     if statement:
         assert_same_rows(rows, run_sql(folder, statement))
     else:

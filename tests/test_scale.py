@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from playledger.operators.cost import cost_facts
 from playledger.operators.events import log_between, usable_events
 from playledger.operators.joins import join_null_safe, salted_join
-from playledger.plans import layouts
+from playledger.operators.registry import advance_registry
+from playledger.plans import layouts, snapshot_repairs
 from playledger.queries import study
 from playledger.queries.catalogue import QUERIES
 from playledger.sources.inputs import read_input
-from tests.builders import session_settings
+from tests.builders import plan_of, session_settings, watched_writes
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,3 +79,62 @@ def test_typing_the_cost_rows_needs_no_shuffle(spark, folder, plan):
 
 def test_weekly_leaders_are_cut_before_the_shuffle(spark, folder, plan):
     assert "row_number(), 5, Partial" in plan(QUERIES["top_campaigns_weekly"](spark, folder))
+
+
+def test_the_daily_registry_shuffles_its_snapshot_once(spark, folder):
+    with session_settings(spark, SHUFFLED_JOINS):
+        stored, events = read_input(spark, folder, "user_registry"), study.registrations(spark, folder)
+        plan = advance_registry(stored, events, study.RUN_DAY)._jdf.queryExecution().executedPlan()
+
+    def steps_above_scans(node, above=()):
+        if node.children().isEmpty() and "user_registry" in node.toString():
+            yield above
+        for place in range(node.children().size()):
+            yield from steps_above_scans(node.children().apply(place), (node.nodeName(), *above))
+
+    copied, matched = steps_above_scans(plan)
+    uncut = matched[: matched.index("SortMergeJoin")]
+    assert "Exchange" not in copied and uncut.count("Exchange") == 1 and "HashAggregate" not in uncut
+
+
+@pytest.mark.parametrize(
+    "name", ["event_log_health", "parse_event_logs", "time_to_first_login", "approx_arrival_delay"]
+)
+def test_the_login_log_is_read_once_and_no_payload_is_shuffled(spark, folder, monkeypatch, name):
+    """Every row that leaves the scan is counted, whichever action it is read for."""
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_and_count(session, tables, table):
+        rows = read_input(session, tables, table)
+        return rows.where(counted()) if table == "login_log" else rows
+
+    def check_exchanges(rows):
+        described = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        if "reason" not in rows.columns:
+            assert not re.search(r"Exchange\nInput .*\bdata#", described)
+
+    monkeypatch.setattr(study, "read_input", read_and_count)
+    with watched_writes(check_exchanges):
+        check_exchanges(result := QUERIES[name](spark, folder))
+    assert result.toArrow() and rows_read.value == read_input(spark, folder, "login_log").count()
+
+
+@pytest.mark.parametrize(
+    "repair, layout, log",
+    [
+        (snapshot_repairs.repair_late_logins, layouts.USER_ACTIVITY, "login_log"),
+        (snapshot_repairs.repair_late_registrations, layouts.USER_REGISTRY, "register_log"),
+    ],
+)
+def test_a_late_repair_joins_the_snapshots_once(spark, folder, repair, layout, log):
+    """Both writes start from one cached join: neither plan reads the table outside the cache."""
+    warehouse, sources = study.warehouse_with(spark, folder, layout), []
+
+    def note_sources(rows):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources.extend(leaves.apply(place).simpleString(99) for place in range(leaves.size()))
+
+    with watched_writes(note_sources):
+        repair(warehouse, read_input(spark, folder, log))
+    assert sources and not any(layout.name in source for source in sources)

@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 
 from playledger import schemas
@@ -168,3 +170,50 @@ def test_late_registrations_rewrite_only_the_days_they_change(spark, warehouse,
     second = snapshot_repairs.repair_late_registrations(warehouse, log)
     assert bag(second, "outcome") == {("kept",): 5}
     assert first_day < repaired == data_files(registry)
+
+
+def test_a_catch_up_does_not_carry_games_whose_logs_it_does_not_read(spark, warehouse, logs):
+    rows = [(jan(1), jan(1), game, "ios", "d", "1") for game in ("g", "another")]
+    for layout in (layouts.USER_REGISTRY, layouts.USER_ACTIVITY):
+        warehouse.replace(layout, frame(spark, schemas.USER_ACTIVITY, rows))
+
+    def second_day(games):
+        registry = snapshot_loads.load_registry_days(warehouse, logs[0], jan(1), jan(2), games)
+        activity = snapshot_loads.load_activity_days(warehouse, *logs, jan(1), jan(2), games)
+        assert bag(registry.read_day(jan(2))) == bag(activity.read_day(jan(2)).drop("bitmap"))
+        return bag(activity.read_day(jan(2)).where("uid = 'd'"), "game_name", "bitmap")
+
+    assert second_day(["g"]) == {("g", "10"): 1}
+    assert second_day(["g", "another"]) == {("g", "10"): 1, ("another", "11"): 1}
+
+
+def test_restoring_from_an_absent_day_changes_nothing(warehouse, stored):
+    stored[1].drop_days([jan(3)])
+    before = list(map(data_files, stored))
+    for restore, source in [
+        (snapshot_repairs.restore_registry_day, jan(2)),
+        (snapshot_repairs.restore_activity_day, jan(2)),
+        (snapshot_repairs.restore_day, jan(3)),
+    ]:
+        with pytest.raises(MissingSnapshotError):
+            restore(warehouse, jan(1), source)
+    assert list(map(data_files, stored)) == before
+
+
+def test_merging_users_keeps_every_active_day_and_spares_clean_days(spark, warehouse):
+    long_ago, old = jan(3) - timedelta(129), "1" + "0" * 67 + "1" + "0" * 61
+    rows = [(jan(1), jan(1), "g", None, "a", "1"), (jan(3), long_ago, "g", None, "a", old)]
+    rows += [(jan(3), jan(1), "g", None, uid, "101") for uid in ("a", "a", None, None)]
+    rows += [(jan(3), jan(1), "g", None, "a", "11")]
+    layouts_of_users = layouts.USER_REGISTRY, layouts.USER_ACTIVITY
+    rows = frame(spark, schemas.USER_ACTIVITY, rows)
+    registry, activity = (warehouse.replace(layout, rows) for layout in layouts_of_users)
+    clean_day = data_files(activity, "dtstatdate=2024-01-01")
+
+    report = snapshot_repairs.merge_repeated_users(warehouse).where("source_rows > 1")
+    merged = {(long_ago, None, 4): 1, (long_ago, old[:-3] + "101", 3): 1}
+    assert bag(report, "reg_date", "bitmap", "source_rows") == merged
+    assert (registry.read().count(), activity.read().count()) == (4, 5)
+    repaired = data_files(activity)
+    assert bag(snapshot_repairs.merge_repeated_users(warehouse), "source_rows") == {(1,): 9}
+    assert clean_day < repaired == data_files(activity)

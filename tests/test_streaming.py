@@ -8,17 +8,28 @@ from pyspark.errors import StreamingQueryException
 
 from playledger.operators.screening import rejected
 from playledger.operators.staging import screen_reports
+from playledger.plans import layouts
+from playledger.plans.ad_loads import rebuild_cost
 from playledger.queries import study
 from playledger.queries.catalogue import QUERIES
 from playledger.queries.expected_sql import expected_sql
-from playledger.schemas import EVENT_LOG
+from playledger.schemas import EVENT_LOG, USER_ACTIVITY
 from playledger.sources.inputs import Inputs, read_input
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import ads, logins, runner, sinks, users
-from tests.builders import bag, data_files, event, frame, jan, utc
+from playledger.streaming import ads, costs, logins, runner, sinks, users
+from playledger.streaming.hours import Hours
+from tests.builders import bag, data_files, event, frame, jan, plan_of, utc, watched_writes
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import OddTables, write_tables
 
+
+def follow_ad_costs(warehouse, stored, *inputs):
+    if not warehouse.table(layouts.ADS_STAGING).partitions():
+        warehouse.replace(layouts.ADS_STAGING, stored)
+        rebuild_cost(warehouse, stored, study.GAME_ALIASES)
+    return costs.follow_ad_costs(warehouse, *inputs, study.GAME_ALIASES)
+
+
 # Per query: its job and the job's arguments.
 JOBS = {
     "stream_login_ingest": (logins.ingest_logins, ["login_log"]),
@@ -29,6 +40,7 @@ JOBS = {
     "stream_user_activity": (users.follow_logins, ["players", "login_log", "through"]),
     "stream_ad_spend": (ads.total_ad_spend, ["ad_insights", "ad_list"]),
     "stream_export_files": (ads.ingest_exports, ["ad_exports"]),
+    "stream_ads_cost": (follow_ad_costs, ["ads_staging", "ad_insights", "ad_exports", "ad_list"]),
 }
 
 
@@ -44,6 +56,7 @@ def restarted(spark, folder):
     arguments = {
         **{name: runner.replay(spark, folder, name, batches=4) for name in streamed},
         "ad_list": read_input(spark, folder, "ad_list"),
+        "ads_staging": read_input(spark, folder, "ads_staging"),
         "users": study.users(spark, folder),
         "players": study.players(spark, folder),
         "through": study.END_OF_MONTH,
@@ -67,7 +80,7 @@ def restarted(spark, folder):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(sinks, "COMPACT_EVERY", 3)
-        for module in (ads, logins, users):
+        for module in (ads, costs, logins, users):
             patch.setattr(module, "run_stream", run_and_stop_once)
         return {name: pool.submit(stop_and_restart, *job) for name, job in JOBS.items()}
 
@@ -134,3 +147,38 @@ def test_a_file_that_lands_later_touches_only_its_own_day(spark, warehouse, tmp_
         (utc("20 03:00"), 1, 1): 1,
     }
     assert latest_day < data_files(counts)
+
+
+def test_a_large_table_is_replayed_in_more_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FILES_PER_BATCH", 2)
+    log = frame(spark, EVENT_LOG, [event("01 00:00", uid) for uid in range(100)])
+    log.repartition(10).write.parquet(f"{tmp_path}/login_log.parquet")
+    sizes, stream = [], runner.replay(spark, str(tmp_path), "login_log")
+    runner.run_stream(warehouse, "copy", stream, lambda batch, _: sizes.append(batch.count()))
+    assert len(sizes) == 5 and sum(sizes) == 100
+
+
+def test_a_late_event_reads_only_its_own_and_the_neighbouring_hours(spark, warehouse):
+    per_hour, midnight = 36_000, int(utc("01 00:00").timestamp() * 1000)
+    out_of_order = f"timestamp_millis({midnight} + id * 7919 % {24 * per_hour} * 100) AS event_time"
+    day = spark.range(24 * per_hour, numPartitions=1).selectExpr(
+        "'g' AS game_name", "'a' AS uid", out_of_order, f"DATE '{jan(1)}' AS event_day"
+    )
+    stored = warehouse.table(logins.LOGINS)
+    sinks.write_batch(stored, day, 0)
+    hours = Hours.of(frame(spark, EVENT_LOG, [event("01 09:30", "a")]), "UTC")
+    nearby = hours.with_previous().with_next().read(stored, "event_time").select("uid")
+    assert len(nearby.collect()) == 3 * per_hour
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 4.5 * per_hour
+
+
+def test_a_batch_of_logins_reads_no_stored_player(spark, warehouse, tmp_path):
+    frame(spark, EVENT_LOG, [event("02 00:00", "a")]).write.parquet(f"{tmp_path}/login_log.parquet")
+    stream = Inputs(str(tmp_path)).stream(spark, "login_log", files_per_batch=10)
+    players, plans = frame(spark, USER_ACTIVITY, [(jan(1), jan(1), "g", "ios", "a", "1")]), []
+    with watched_writes(lambda rows: plans.append(plan_of(rows))):
+        activity = users.follow_logins(warehouse, players, stream, jan(3))
+    start, batch, compaction = plans
+    assert "live_activity" not in batch and "live_activity" in compaction
+    assert bag(activity.read(), "bitmap") == {("110",): 1}
