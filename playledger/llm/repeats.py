@@ -1,31 +1,38 @@
 """Removing every long byte string that occurs more than once, with distributed suffix arrays.
 
 Only suffixes that share their first bytes need to meet, so the corpus's suffix array is never built
-in one piece. Spark deals the suffixes to tasks by their anchor (see ``fragments``). Each task sorts
-its share with the difference-cover algorithm and compares the prefixes of neighbours.
+in one piece. Spark deals the suffixes into buckets by their anchor (see ``fragments``), leaving out
+anchors that lie in one place only. Each task sorts its buckets with the difference-cover algorithm
+and compares the prefixes of neighbours.
 
-Two reductions come before the text is shuffled. An anchor found in one place has no repeats. Equal
-fragments are counted and sorted at most once, however many copies there are. An anchor that still
-has more text than one sort can take is split exactly, window by window.
+No bucket outgrows one sort, whatever the corpus holds:
+
+- A rare anchor goes to a bucket of the first text that holds it. The anchors of a copied passage
+  thus stay together, and each copy travels as one stretch of bytes.
+- A frequent anchor has a bucket of its own. Of its equal fragments two are sorted, and any further
+  copies go with these.
+- An anchor that has too much text even then is split exactly, window by window.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.llm import corpus
 from playledger.llm.batches import counting, run_starts, slices
 from playledger.llm.corpus import KEY, KEY_SCHEMA
-from playledger.llm.fragments import concatenated, cut_fragments
+from playledger.llm.fragments import FRAGMENT_WINDOWS, concatenated, cut_fragments
 from playledger.llm.suffix_array import MAX_SYMBOLS, repeated_windows
 from playledger.sources.scratch import materialize
 
 MIN_BYTES = 200
+LONGEST_WINDOW = 1 << 16
+RARE_PLACES = 8
 BLOCK_SYMBOLS = 40_000
-ANCHOR_SYMBOLS = MAX_SYMBOLS // 2
+BUCKET_SYMBOLS = MAX_SYMBOLS // 2
 
 _PLACE = [*KEY, "start", "size"]
 _PLACE_SCHEMA = f"{KEY_SCHEMA}, start int, size int"
@@ -33,30 +40,31 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "size": pa.int32()}))
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_symbols: int = ANCHOR_SYMBOLS
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_symbols: int = BUCKET_SYMBOLS
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of every input row.
 
     A byte of the UTF-8 text goes if it lies in ``min_bytes`` bytes that also start anywhere else,
     in the same text or another, so no copy stays. Spans are the maximal removed runs, in order, and
     may cut through a character. A null text is empty. Repeated rows are copies of each other.
+    ``bucket_symbols`` lowers the size of the largest sort, and never changes the result.
     """
+    if not 1 <= min_bytes <= LONGEST_WINDOW:
+        raise ValueError(f"min_bytes must be from 1 to {LONGEST_WINDOW}")
+    limit = min(bucket_symbols, BUCKET_SYMBOLS)
     texts = corpus.keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    fragments = _fragments(texts, min_bytes)
-    shared = fragments.groupBy("anchor").agg(_in_several_places().alias("shared")).where("shared")
-    fragments = materialize(fragments.join(shared, "anchor", "left_semi"), "fragments")
-    distinct = fragments.groupBy("anchor", "name").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in [*_PLACE, "recur"])
-    )
-    distinct = materialize(distinct, "distinct-fragments")
-
-    copied = fragments.join(distinct.where("copies > 1"), ["anchor", "name"], "left_semi")
-    contested = materialize(_contested(distinct), "contested-fragments")
-    crowded = F.col("symbols") > min(anchor_symbols, ANCHOR_SYMBOLS)
+    shared = materialize(_shared_fragments(texts, min_bytes), "fragments")
+    frequent = shared.where(~F.col("rare"))
+    kinds = materialize(_kinds(frequent), "fragment-kinds")
+
+    dealt = _by_first_holder(shared.where("rare"), min_bytes, limit).union(_by_anchor(kinds, limit))
+    stretches = _with_bytes(_stretches(dealt, min_bytes), texts)
+    crowded = F.col("bucket").isNull()
+    further_copies = frequent.join(kinds.where("copies > 2"), ["anchor", "name"], "left_semi")
     places = (
-        copied.select(_PLACE)
-        .union(_sorted_repeats(_with_bytes(contested.where(~crowded), texts), min_bytes))
-        .union(_crowded_repeats(_with_bytes(contested.where(crowded), texts), min_bytes))
+        _sorted_repeats(stretches.where(~crowded), min_bytes)
+        .union(_crowded_repeats(stretches.where(crowded), min_bytes))
+        .union(further_copies.select(_PLACE))
     )
     covered = places.groupBy(KEY).agg(F.collect_set(F.struct("start", "size")).alias("covered"))
     rows = texts.join(covered, KEY, "left").select(corpus.doc_id(), "text", "covered")
@@ -64,70 +72,108 @@ def remove_repeats(
     return rows.mapInArrow(_cut_out, schema)
 
 
-def _fragments(texts: DataFrame, length: int) -> DataFrame:
+def _shared_fragments(texts: DataFrame, length: int) -> DataFrame:
+    """The fragments whose anchor lies in several places, ``rare`` if these are few."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             if parts := list(map(pa.record_batch, cut_fragments(batch["text"], length))):
-                found = pa.concat_batches(parts)
-                columns = [*batch.select(KEY).take(found["row"]).columns, *found.columns[1:]]
-                yield pa.record_batch(columns, [*_PLACE, "anchor", "name", "recur"])
-
-    return texts.mapInArrow(cut, f"{_PLACE_SCHEMA}, anchor long, name long, recur boolean")
+                row, *found = pa.concat_batches(parts).columns
+                columns = [*batch.select(KEY).take(row).columns, *found, counting(np.bincount(row))]
+                yield pa.record_batch(columns, [*_PLACE, "anchor", "name", "recur", "number"])
+
+    schema = f"{_PLACE_SCHEMA}, anchor long, name long, recur boolean, number long"
+    fragments = texts.mapInArrow(cut, schema)
+    places = fragments.groupBy("anchor").agg(F.sum(F.col("recur").cast("int") + 1).alias("places"))
+    rare = (F.col("places") <= RARE_PLACES).alias("rare")
+    return fragments.drop("recur").join(places.where("places > 1").select("anchor", rare), "anchor")
+
+
+def _by_first_holder(rare: DataFrame, length: int, limit: int) -> DataFrame:
+    """Each fragment's place and ``bucket``. A long text is home to several buckets."""
+    anchors_per_bucket = max(1, limit // (RARE_PLACES * (FRAGMENT_WINDOWS + length)))
+    home = F.struct(*KEY, F.floor(F.col("number") / anchors_per_bucket))
+    first = F.min(home).over(Window.partitionBy("anchor"))
+    return rare.select(*_PLACE, F.xxhash64(first).alias("bucket"))
+
+
+def _kinds(fragments: DataFrame) -> DataFrame:
+    """One row for all equal fragments: their number of ``copies``, and up to two ``examples``."""
+    place = F.struct(*_PLACE)
+    return fragments.groupBy("anchor", "name").agg(
+        F.count("*").alias("copies"),
+        F.array_distinct(F.array(F.min(place), F.max(place))).alias("examples"),
+    )
 
 
-def _in_several_places() -> Column:
-    return (F.count("*") > 1) | F.bool_or("recur")
+def _by_anchor(kinds: DataFrame, limit: int) -> DataFrame:
+    """Each example's place and ``bucket``, which is null where that would exceed the limit."""
+    examples = kinds.select("anchor", F.inline("examples"))
+    bucket = F.when(F.sum(F.col("size") + 1) <= limit, F.col("anchor")).alias("bucket")
+    return examples.join(examples.groupBy("anchor").agg(bucket), "anchor").select(*_PLACE, "bucket")
 
 
-def _contested(distinct: DataFrame) -> DataFrame:
-    """The fragments of anchors that lie in different surroundings, unless all have copies."""
-    anchors = distinct.groupBy("anchor").agg(
-        (_in_several_places() & (F.min("copies") == 1)).alias("contested"),
-        F.sum(F.col("size") + 1).alias("symbols"),
+def _stretches(fragments: DataFrame, length: int) -> DataFrame:
+    """Join the fragments of a text that go to one bucket and whose windows follow each other."""
+    in_order = Window.partitionBy(KEY).orderBy("bucket", "start", "size")
+    end = F.col("start") + F.col("size")
+    same_bucket = F.lag("bucket").over(in_order) == F.col("bucket")
+    follows = same_bucket & (F.lag(end).over(in_order) - length + 1 >= F.col("start"))
+    return (
+        fragments.withColumn("opening", F.when(follows, None).otherwise(F.col("start")))
+        .withColumn("opening", F.last("opening", ignorenulls=True).over(in_order))
+        .groupBy(*KEY, "bucket", "opening")
+        .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("size"))
     )
-    return distinct.join(anchors.where("contested"), "anchor").select(*_PLACE, "anchor", "symbols")
 
 
-def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fragments are gathered per text first, so that a long text is not copied for each."""
-    wanted = fragments.groupBy(KEY).agg(
-        F.collect_list(F.struct("anchor", "start", "size")).alias("wanted")
+def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stretches are gathered per text first, so that a long text is not copied for each."""
+    wanted = stretches.groupBy(KEY).agg(
+        F.collect_list(F.struct("bucket", "start", "size")).alias("wanted")
     )
     content = F.substring("text", F.col("start") + 1, F.col("size")).alias("content")
     return (
         texts.join(wanted, KEY)
         .select(*KEY, "text", F.inline("wanted"))
-        .select(*_PLACE, "anchor", content)
+        .select(*_PLACE, "bucket", content)
     )
 
 
-def _sorted_repeats(fragments: DataFrame, length: int) -> DataFrame:
-    """The places covered by repeated windows, from a suffix array of each block of anchors."""
+def _sorted_repeats(stretches: DataFrame, length: int) -> DataFrame:
+    """The places covered by repeated windows, from a suffix array of each block of buckets."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             data, sizes = concatenated(block["content"])
             repeated = repeated_windows(data, sizes, length)
             windows = sizes - length + 1
-            fragment = np.repeat(np.arange(len(sizes)), windows)
-            runs = run_starts(2 * fragment + repeated)
+            stretch = np.repeat(np.arange(len(sizes)), windows)
+            runs = run_starts(2 * stretch + repeated)
             size = (np.diff(runs, append=len(repeated)) + length - 1)[repeated[runs]]
             runs = runs[repeated[runs]]
-            start = block["start"].to_numpy()[fragment[runs]] + counting(windows)[runs]
-            keys = block.select(KEY).take(fragment[runs]).columns
+            start = block["start"].to_numpy()[stretch[runs]] + counting(windows)[runs]
+            keys = block.select(KEY).take(stretch[runs]).columns
             yield pa.record_batch([*keys, start.astype(np.int32), size.astype(np.int32)], _PLACE)
 
-    by_anchor = fragments.repartition("anchor").distinct().sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(search, _PLACE_SCHEMA)
+    # Repeated rows each send the same stretch, and two of them are enough.
+    same_place = Window.partitionBy("bucket", *KEY, "start").orderBy(F.desc("size"))
+    return (
+        stretches.repartition("bucket")
+        .withColumn("sent", F.row_number().over(same_place))
+        .where("sent <= 2")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(search, _PLACE_SCHEMA)
+    )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by anchor into blocks of whole anchors that fit a processor's cache."""
+    """Regroup rows sorted by bucket into blocks of whole buckets that fit a processor's cache."""
     pending = None
     for batch in slices(batches, "content"):
         rows = batch if pending is None else pa.concat_batches([pending, batch])
         symbols = rows["size"].to_numpy() + 1
-        firsts = run_starts(rows["anchor"].to_numpy())
+        firsts = run_starts(rows["bucket"].to_numpy())
         cuts = firsts[run_starts((np.cumsum(symbols) - symbols)[firsts] // BLOCK_SYMBOLS)]
         yield from (rows.slice(start, size) for start, size in zip(cuts, np.diff(cuts)))
         pending = rows.slice(cuts[-1])
@@ -135,18 +181,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pending
 
 
-def _crowded_repeats(fragments: DataFrame, length: int) -> DataFrame:
+def _crowded_repeats(stretches: DataFrame, length: int) -> DataFrame:
     """The repeated windows of anchors too large for one task, dealt out by their whole content."""
     offset = F.explode(F.sequence(F.lit(0), F.col("size") - length)).alias("offset")
-    windows = (
-        fragments.distinct()
-        .select("*", offset)
-        .select(
-            *KEY,
-            (F.col("start") + F.col("offset")).alias("start"),
-            F.lit(length).alias("size"),
-            F.unhex(F.md5(F.substring("content", F.col("offset") + 1, length))).alias("window"),
-        )
+    windows = stretches.select("*", offset).select(
+        *KEY,
+        (F.col("start") + F.col("offset")).alias("start"),
+        F.lit(length).alias("size"),
+        F.unhex(F.md5(F.substring("content", F.col("offset") + 1, length))).alias("window"),
     )
     repeated = windows.groupBy("window").count().where("count > 1")
     return windows.join(repeated, "window", "left_semi").select(_PLACE)

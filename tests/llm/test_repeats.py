@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playledger.llm.fragments import cut_fragments
-from playledger.llm.repeats import ANCHOR_SYMBOLS, remove_repeats
+from playledger.llm.repeats import BUCKET_SYMBOLS, remove_repeats
 from playledger.llm.suffix_array import suffix_array
-from tests.llm.samples import by_id, documents, prose
+from tests.llm.samples import by_id, documents, prose, row, swapped
 
 
 def plain_removal(texts, length):
@@ -54,17 +54,30 @@ def test_fragments_hold_every_window_once_and_equal_windows_share_an_anchor():
     assert places == [(row, n) for row, text in enumerate(texts) for n in range(len(text) - 199)]
 
 
-@pytest.mark.parametrize("anchor_symbols", [ANCHOR_SYMBOLS, 700])
-def test_removal_equals_counting_every_window(spark, anchor_symbols):
+@pytest.mark.parametrize("bucket_symbols", [BUCKET_SYMBOLS, 700])
+def test_removal_equals_counting_every_window(spark, bucket_symbols):
     passage, other = prose(1, 90), prose(2, 90)
     texts = [f"{prose(10 + n, n)} {passage[n:]} {prose(50 + n, 30)}" for n in range(25)]
     texts += [f"<{other[:200]}>", f"[{other[:200]}]", f"({other[201:400]})", f"-{other[201:400]}-"]
     texts += [prose(3), prose(3), prose(4, 60) + "#" + prose(4, 60), "a" * 201, "b" * 200, "hé " * 700]
     texts += [prose(5, 60)[:150], prose(5, 60)[150:], prose(5, 60), "é" * 99 + "ĩ", "", None]
-    assert_removal(spark, texts, 200, anchor_symbols=anchor_symbols)
+    assert_removal(spark, texts, 200, bucket_symbols=bucket_symbols)
 
 
 def test_short_windows_over_two_letters(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices("ab", k=draw.randrange(900))) for _ in range(150)]
     assert_removal(spark, texts, 21)
+
+
+def test_long_near_copies_and_many_exact_ones(spark):
+    long = prose(1, 30_000)
+    texts = [long, swapped(long, *range(0, 30_000, 41)), long[5_000:90_000], *[prose(2)] * 30]
+    assert_removal(spark, [*texts, prose(2)[100:350], prose(3)], 200)
+
+
+@pytest.mark.parametrize("times", [2, 50])
+def test_repeated_rows_are_copies(spark, times):
+    found = remove_repeats(documents(spark, [row(1, prose(1))] * times + [row(2, prose(2))]))
+    kept = Counter((one.doc_id, bytes(one.kept)) for one in found.collect())
+    assert kept == {(1, b""): times, (2, prose(2).encode()): 1}
