@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.llm.joins import join_summary
 from playledger.sources.scratch import materialize
 
 
@@ -25,9 +26,9 @@ def _hook_and_shorten(edges: DataFrame) -> DataFrame:
     is_hook = F.col("low") == F.col("parent")
     source = F.when(is_hook, F.col("high")).otherwise(F.col("parent"))
     target = F.coalesce("above", "low")
+    hooked = join_summary(edges, parents, "high")
     return (
-        edges.join(parents, "high")
-        .join(parents.toDF("low", "above"), "low", "left")
+        join_summary(hooked, parents.toDF("low", "above"), "low", "left")
         .where(source != target)
         .groupBy(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
         .agg(F.bool_or(~is_hook | F.col("above").isNotNull()).alias("moved"))

@@ -10,11 +10,10 @@ texts under one id, are therefore judged separately, while repeated rows share t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.sources.scratch import materialize
+from playledger.llm.joins import broadcast_if_small
 
 KEY = ["id_key", "text_key"]
 KEY_SCHEMA = "id_key long, text_key int"
-BROADCAST_ROWS = 1_000_000
 
 
 def text() -> Column:
@@ -49,12 +48,6 @@ def word_hashes(column: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store and count narrow rows. A join broadcasts up to ``BROADCAST_ROWS`` and shuffles more."""
-    stored = materialize(rows, "join-side")
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
-
-
 def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is listed."""
     return _select_by_key(docs, keys, "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import corpus
 from playledger.llm.corpus import KEY
+from playledger.llm.joins import broadcast_if_small
 from playledger.operators.relational import with_costly_column
 from playledger.sources.scratch import materialize
 
@@ -85,7 +86,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     doc_words = corpus.keyed_texts(docs).select(*KEY, corpus.word_hashes("text").alias("words"))
     alignments = (
         _seeds(doc_words, rule)
-        .join(corpus.broadcast_if_small(item_seeds), "seed")
+        .join(broadcast_if_small(item_seeds), "seed")
         .groupBy(*KEY, "item", (F.col("position") - F.col("offset")).alias("shift"))
         .agg(F.min("offset").alias("first_hit"), F.max("offset").alias("last_hit"))
     )

@@ -4,7 +4,7 @@
 2. Nodes that share a band are candidates. Each is verified against the best-connected node of its
    buckets, which settles even a huge group of near copies with one comparison per member.
 3. Buckets that still hold several groups are settled exactly. Their nodes are compared wherever
-   their rarest shingles leave room for enough overlap, so no bucket is capped or paired in full.
+   ``overlap_bounds`` leaves room for enough overlap, so no bucket is capped or paired in full.
 
 Every link is verified on the exact multiset overlap of the two whole texts.
 """
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from playledger.llm import corpus
 from playledger.llm.bag_minhash import band_hashes, signatures
-from playledger.llm.batches import counting, run_starts, scramble, slices
+from playledger.llm.batches import run_starts, slices
 from playledger.llm.components import connected_components
 from playledger.llm.corpus import KEY, KEY_SCHEMA
+from playledger.llm.joins import broadcast_if_small, join_summary
+from playledger.llm.overlap_bounds import possible_pairs
 from playledger.llm.shingles import shingle_bags, weighted_jaccard
 from playledger.sources.scratch import materialize
 
-_ROUNDING = 1e-6
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -50,7 +50,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     rows = _classes(docs, similarity)
     class_ids = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return rows.join(class_ids, "root").select(
+    return join_summary(rows, class_ids, "root").select(
         "doc_id", "class_id", is_duplicate.alias("is_duplicate")
     )
 
@@ -75,13 +75,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_shared_buckets(nodes), "buckets")
 
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", *KEY)
-    texts = corpus.keyed_texts(docs).join(corpus.broadcast_if_small(candidates), KEY)
+    texts = corpus.keyed_texts(docs).join(broadcast_if_small(candidates), KEY)
     texts = materialize(texts.select("node", "text").distinct(), "candidate-texts")
 
     roots = connected_components(_verified(_pivot_pairs(members), texts, similarity))
-    unsettled = texts.join(corpus.broadcast_if_small(_unsettled_nodes(members, roots)), "node")
-    links = _verified(_rare_shingle_pairs(unsettled, similarity), texts, similarity)
-    roots = connected_components(links.union(roots))
+    unsettled = texts.join(broadcast_if_small(_unsettled_nodes(members, roots)), "node")
+    pairs = possible_pairs(unsettled, similarity.threshold, similarity.shingle_words)
+    roots = connected_components(_verified(pairs, texts, similarity).union(roots))
 
     root_of_bag = _with_roots(nodes.select("bag", "node"), roots)
     rows = sketches.join(root_of_bag, "bag").select(*KEY, corpus.doc_id(), "root")
@@ -111,13 +111,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    return members.join(shared, "bucket").select("bucket", "node", company.alias("company"))
+    return join_summary(members, shared, "bucket").withColumn("company", company).drop("count")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Each node with the member of its buckets that has the most company."""
     pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("pivot"))
-    best = members.join(pivots, "bucket").groupBy("node").agg(F.max("pivot")["node"])
+    best = join_summary(members, pivots, "bucket").groupBy("node").agg(F.max("pivot")["node"])
     return best.toDF("a", "b").where("a != b")
 
 
@@ -125,61 +125,8 @@ def _unsettled_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes of buckets that span several groups, with their group's ``root`` and ``bulk``."""
     rooted = _with_roots(members.select("bucket", "node"), roots)
     mixed = rooted.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed"))
-    nodes = rooted.join(mixed.where("mixed"), "bucket").select("node", "root").distinct()
-    return nodes.join(nodes.groupBy("root").agg(F.count("*").alias("bulk")), "root")
-
-
-def _rare_shingle_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs from different groups that can reach the threshold.
-
-    With shingles ordered from rare to common, two texts overlap by no more than what either has
-    ``left`` at the first shingle they share. Members of a shingle's largest group are never paired
-    with each other.
-    """
-    shingles = _numbered_shingles(texts, similarity.shingle_words)
-    spread = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("mixed")
-    )
-    from_common = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    rare = (
-        shingles.join(spread.where("mixed"), "shingle")
-        .select(*shingles.columns, F.row_number().over(from_common).alias("left"))
-        .where(F.col("left") + _ROUNDING >= similarity.threshold * F.col("size"))
-    )
-    rare = materialize(rare, "rare-shingles")
-
-    share = similarity.threshold / (1 + similarity.threshold)
-    summary = rare.groupBy("shingle").agg(
-        F.max(F.struct("bulk", "root"))["root"].alias("largest"), F.min("size").alias("shortest")
-    )
-    hopeful = rare.join(summary, "shingle").where(
-        F.col("left") + _ROUNDING >= share * (F.col("size") + F.col("shortest"))
-    )
-    strays = hopeful.where("root != largest")
-    room = F.least("a.left", "b.left") + _ROUNDING >= share * (F.col("a.size") + F.col("b.size"))
-    return (
-        strays.alias("a")
-        .join(hopeful.alias("b"), "shingle")
-        .where((F.col("a.root") != F.col("b.root")) & room)
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-        .distinct()
-    )
-
-
-def _numbered_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """One row per shingle of a text. Repeats are numbered, which turns bags into plain sets."""
-
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            bags = shingle_bags(batch["text"], width)
-            rows = np.repeat(bags.row, bags.weight)
-            repeat = scramble(counting(bags.weight).astype(np.uint64))
-            shingles = (np.repeat(bags.shingle, bags.weight) ^ repeat).view(np.int64)
-            owners = batch.select(["node", "root", "bulk"])
-            owners = owners.append_column("size", pa.array(bags.sizes()))
-            yield owners.take(rows).append_column("shingle", pa.array(shingles))
-
-    return texts.mapInArrow(unfold, "node long, root long, bulk long, size long, shingle long")
+    nodes = join_summary(rooted, mixed.where("mixed"), "bucket").select("node", "root").distinct()
+    return join_summary(nodes, nodes.groupBy("root").agg(F.count("*").alias("bulk")), "root")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

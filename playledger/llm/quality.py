@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import corpus
 from playledger.llm.corpus import KEY
+from playledger.llm.joins import broadcast_if_small
 from playledger.llm.kneser_ney import ORDER, train_language_model
 from playledger.llm.perplexity import document_perplexity
 from playledger.operators.joins import join_null_safe
@@ -66,11 +67,11 @@ def _judge(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
     seen = sample.select("content", F.lit(True).alias("seen"))
     scored = (
         facts.join(document_perplexity(docs, model), KEY)
-        .join(corpus.broadcast_if_small(seen), "content", "left")
+        .join(broadcast_if_small(seen), "content", "left")
         .withColumn("perplexity", F.when(F.col("has_words"), F.col("perplexity")))
     )
     scored = materialize(scored, "perplexities")
-    thresholds = corpus.broadcast_if_small(_thresholds(scored, rule))
+    thresholds = broadcast_if_small(_thresholds(scored, rule))
     keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return join_null_safe(scored, thresholds, ["lang"], "left").withColumn("keep", keep)
 

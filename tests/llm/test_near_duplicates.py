@@ -10,6 +10,7 @@ from playledger.llm.bag_minhash import signatures
 from playledger.llm.batches import scramble
 from playledger.llm.components import connected_components
 from playledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from playledger.llm.overlap_bounds import possible_pairs
 from playledger.llm.shingles import Bags, shingle_bags, weighted_jaccard
 from tests.builders import bag, frame
 from tests.llm.samples import documents, prose, row, swapped
@@ -91,6 +92,18 @@ def test_classes_equal_those_from_comparing_all_pairs(spark):
     assert bag(found) == {(doc, root, doc != root): 1 for doc, root in expected}
 
 
+def test_texts_from_one_template_just_below_the_threshold_are_not_all_paired(spark):
+    draw, template = random.Random(3), prose(0, 200)
+    texts = [swapped(template, *draw.sample(range(200), 4), mark=f"m{n}-") for n in range(200)]
+    bags, pairs = list(map(plain_bag, texts)), list(combinations(range(len(texts)), 2))
+    similar = {(a, b) for a, b in pairs if plain_similarity(bags[a], bags[b]) >= 0.8}
+    nodes = [(n, n, 1, text) for n, text in enumerate(texts)]
+    nodes = frame(spark, "node long, root long, bulk long, text string", nodes)
+    found = set(bag(possible_pairs(nodes, 0.8, 5)))
+    assert set() < similar <= found
+    assert len(found) < len(pairs) / 20
+
+
 def test_exactly_one_row_of_a_class_stays(spark):
     text, other = prose(1, 200), prose(2)
     kept = [row(3, swapped(text, 9)), row(3, other), row(None, prose(3)), row(8, None)]

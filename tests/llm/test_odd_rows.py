@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playledger.llm import corpus, queries
+from playledger.llm import corpus, joins, queries
 from tests.builders import bag, frame
 from tests.llm.samples import documents, prose, row
 
@@ -55,7 +55,7 @@ def run_everything(spark, folder, rows):
         return job(spark, *arguments).collect()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(corpus, "BROADCAST_ROWS", -1)
+        patch.setattr(joins, "BROADCAST_ROWS", -1)
         return {name: pool.submit(run, *job) for name, job in jobs.items()}
 
 
