@@ -24,8 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents labelled as being of good quality."""
-    return read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+    """The documents labelled as being of good quality, and not as toxic."""
+    good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return read_table(spark, folder, "labels").where(good).select("doc_id")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
