@@ -16,8 +16,11 @@ import numpy as np
 
 from playledger.llm.batches import counting, run_starts
 
-SLAB_VECTORS = 2048
+# Windows widen step by step only until a query has neighbours, so the first slab is a small one.
+FIRST_SLAB_VECTORS, SLAB_VECTORS = 256, 2048
 TILE_QUERIES = 128
+# A sorted array is cut into as many cells as one byte can number. Windows take in whole cells.
+CELLS = 256
 
 # Distances on the unit sphere. Rounding blurs those below the least.
 _LEAST_RADIUS, _FIRST_RADIUS = 1e-6, 0.25
@@ -86,8 +89,7 @@ def search_shard(
     centres = directions[:, :-1] @ (queries / query_lengths[:, None]).T
     by_length = np.lexsort((ids, -_lengths(vectors)))
     best = Best(len(queries), k)
-    for start in range(0, len(ids), SLAB_VECTORS):
-        chosen = by_length[start : start + SLAB_VECTORS]
+    for chosen in np.split(by_length, range(FIRST_SLAB_VECTORS, len(ids), SLAB_VECTORS)):
         slab = _Slab(ids[chosen], vectors[chosen], directions, hashing, threshold)
         for first in range(0, len(queries), TILE_QUERIES):
             tile = np.arange(first, min(first + TILE_QUERIES, len(queries)))
@@ -104,8 +106,9 @@ class _Slab:
         projected = directions @ np.column_stack([vectors / self._longest, lift]).T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.uint16)
-        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+        self._cell_at = (np.arange(len(ids)) * CELLS // len(ids)).astype(np.uint8)
+        self._cells = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._cells, order, self._cell_at, axis=1)
 
     def search(self, active, query_ids, queries, query_lengths, centres, best: Best) -> None:
         """Widen the windows of the ``active`` queries until nothing better can lie outside them."""
@@ -130,12 +133,12 @@ class _Slab:
         """In how many of each query's windows each vector lies."""
         shape = (len(reach), len(self._ids))
         counts = np.zeros(shape, np.min_scalar_type(len(centres)))
-        offsets, inside = np.empty(shape, np.uint16), np.empty(shape, bool)
-        for values, places, centre in zip(self._sorted, self._places, centres):
-            low = values.searchsorted(centre - reach, "left").astype(np.uint16)[:, None]
-            high = values.searchsorted(centre + reach, "right").astype(np.uint16)[:, None]
-            # Places below the window wrap around to large offsets.
-            np.less(np.subtract(places, low, out=offsets), high - low, out=inside)
+        offsets, inside = np.empty(shape, np.uint8), np.empty(shape, bool)
+        edges = np.stack([centres - reach, centres + reach], axis=1)[..., None]
+        for values, cells, window in zip(self._sorted, self._cells, edges):
+            low, high = self._cell_at.take(values.searchsorted(window), mode="clip")
+            # Cells below the window wrap around to large offsets.
+            np.less_equal(np.subtract(cells, low, out=offsets), high - low, out=inside)
             counts += inside.view(np.uint8)
         return counts
 
