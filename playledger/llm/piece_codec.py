@@ -1,18 +1,13 @@
 """SentencePiece encoding and decoding, as a map over documents with no shuffle.
 
-A row of pieces is the merge encoding of its text exactly if every two neighbours are what merging
-their own characters gives. The encoder therefore never merges a whole text. It takes the longest
-piece that an Aho-Corasick automaton finds, checks it against the piece before, and falls back to
-shorter ones. A bitfield of positions from which no way led on keeps that search linear.
+No piece reaches from a word into the spaces after it, so words are encoded on their own (see
+``backtracking``), and each worker remembers those that it has met.
 """
 
 import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import corpus
+from playledger.llm.backtracking import BacktrackingEncoder
 from playledger.llm.batches import per_worker, slices
+from playledger.llm.fragments import concatenated
 from playledger.llm.piece_model import SPACE_MARK, PieceModel
 
 CACHED_WORDS = 1_000_000
-CACHED_WORD_LENGTH = 32
-CACHED_PAIRS = 200_000
+CACHED_IDS = 8_000_000
 
-# No piece reaches from a word into the spaces after it, so words are encoded on their own.
-_WORD = re.compile(" +[^ ]*")
+_ID_BYTES = 4
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -72,15 +67,8 @@ class PieceCodec:
     """Encodes and decodes Arrow arrays. It is built from the fields of a ``PieceModel``."""
 
     def __init__(self, ids, scores, byte_ids, special, end_id):
-        self._ids, self._scores, self._byte_ids = ids, scores, byte_ids
-        self._end = array("i", [end_id]).tobytes()
-        self._automaton = ahocorasick.Automaton()
-        for piece in ids:
-            self._automaton.add_word(piece, (len(piece) - 1, piece))
-        self._automaton.make_automaton()
-        self._next_shorter = {piece: self._longest_prefix(piece[:-1]) for piece in ids}
-        self._compatible = lru_cache(CACHED_PAIRS)(self._survive_merging)
-        self._words = _WordCache(self._encode_word)
+        self._encoder, self._end_id = BacktrackingEncoder(ids, scores, byte_ids), end_id
+        self._cache, self._cached_ids = {}, 0
 
         surfaces = {number: piece.encode() for piece, number in ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
@@ -90,9 +78,12 @@ class PieceCodec:
         self._spaced = {number for piece, number in ids.items() if piece[0] == " "}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self._encode_text(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // len(self._end)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        words, firsts = _spaced_words(texts)
+        words = words.dictionary_encode()
+        data, sizes = concatenated(self._packed_ids(words.dictionary).take(words.indices))
+        offsets = np.append(0, np.cumsum(sizes))[firsts] // _ID_BYTES
+        ids = np.insert(data.view(np.int32), offsets[1:], self._end_id)
+        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().to_numpy()
@@ -104,75 +95,35 @@ class PieceCodec:
             texts.append(_characters(raw[1:] if first in self._spaced else raw))
         return pa.array(texts, pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        words = _WORD.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
-        return b"".join(map(self._words.__getitem__, words)) + self._end
-
-    def _encode_word(self, word: str) -> bytes:
-        """The packed ids of a word. Characters outside the vocabulary become their bytes."""
-        longest = [""] * (len(word) + 1)
-        for last, (reach, piece) in self._automaton.iter(word):
-            longest[last - reach] = piece
-        numbers, start = array("i"), 0
-        while start < len(word):
-            end = longest.index("", start)
-            numbers.extend(map(self._ids.__getitem__, self._backtrack(longest, start, end)))
-            if end < len(word):
-                numbers.extend(self._byte_ids[byte] for byte in word[end].encode())
-            start = end + 1
-        return numbers.tobytes()
-
-    def _backtrack(self, longest: list[str], start: int, end: int) -> list[str]:
-        """The pieces from ``start`` to ``end``, given the longest piece at every position."""
-        compatible, next_shorter = self._compatible, self._next_shorter
-        failed = bytearray((end - start) // 8 + 1)
-        pieces, position, piece = [""], start, longest[start]
-        while position < end:
-            reached = position + len(piece) - start
-            if not piece:
-                failed[reached >> 3] |= 1 << (reached & 7)
-                piece = pieces.pop()
-                position -= len(piece)
-                piece = next_shorter[piece]
-            elif failed[reached >> 3] >> (reached & 7) & 1 or not compatible(pieces[-1], piece):
-                piece = next_shorter[piece]
-            else:
-                pieces.append(piece)
-                position = start + reached
-                piece = longest[position]
-        return pieces[1:]
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging their characters, best score and then leftmost first, gives them back."""
-        symbols = list(left + right)
-        while merges := [
-            (-self._scores[first + second], place)
-            for place, (first, second) in enumerate(pairwise(symbols))
-            if first + second in self._scores
-        ]:
-            _, place = min(merges)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == ([left, right] if left else [right])
-
-    def _longest_prefix(self, text: str) -> str:
-        while text and text not in self._ids:
-            text = text[:-1]
-        return text
-
-
-class _WordCache(dict):
-    """Remembers the encodings of short words, and starts afresh when it is full."""
-
-    def __init__(self, encode):
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        encoded = self._encode(word)
-        if len(word) <= CACHED_WORD_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = encoded
-        return encoded
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. The cache starts afresh when it is full."""
+        if len(self._cache) > CACHED_WORDS or self._cached_ids > CACHED_IDS:
+            self._cache, self._cached_ids = {}, 0
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        if new := [word for word in words if word not in self._cache]:
+            ids, ends = self._encoder.encode(new)
+            packed, bounds = ids.tobytes(), pairwise([0, *(ends * _ID_BYTES).tolist()])
+            self._cache.update(zip(new, [packed[start:end] for start, end in bounds]))
+            self._cached_ids += len(ids)
+        return pa.array(list(map(self._cache.__getitem__, words)), pa.large_binary())
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words with the spaces before them, and their offsets by text.
+
+    A text that is not empty is given one more space at its start, as the model expects.
+    """
+    texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+    data, sizes = concatenated(spaced)
+    bounds = np.append(0, np.cumsum(sizes))
+    opens = np.append(data == ord(" "), True)
+    opens[1:] &= data != ord(" ")
+    opens[bounds] = True
+    starts = np.flatnonzero(opens)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+    return words, starts.searchsorted(bounds)
 
 
 def _characters(raw: bytes) -> str:

@@ -6,6 +6,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playledger.llm import backtracking, piece_codec
 from playledger.llm.piece_codec import PieceCodec, decode_documents, encode_documents
 from playledger.llm.piece_model import default_model_path, read_piece_model
 from tests.builders import bag, frame
@@ -52,6 +53,14 @@ def test_one_very_long_word(codec, library):
     assert_like_library(codec, library, [prose(1, 20_000).replace(" ", ""), "ab" * 50_000])
 
 
+def test_full_caches_change_nothing(model, library, monkeypatch):
+    monkeypatch.setattr(piece_codec, "CACHED_WORDS", 10)
+    monkeypatch.setattr(backtracking, "REMEMBERED_PAIRS", 7)
+    forgetful = PieceCodec(*model)
+    for seed in range(3):
+        assert_like_library(forgetful, library, [prose(seed, 500), *AWKWARD])
+
+
 @many
 @given(st.text() | st.text("aeinrst  ▁\n-="))
 def test_any_text(codec, library, text):
