@@ -96,14 +96,16 @@ def catch_up_registry(
 def backdate_registry(registry: DataFrame, firsts: DataFrame) -> DataFrame:
     """Registry rows of any days, dated no later than their user's ``first_day`` in ``firsts``.
 
-    ``outcome`` says whether a row was ``kept`` or ``updated``.
+    Snapshots from before that day stay as they are. ``outcome`` says whether a row was ``kept`` or
+    ``updated``.
     """
     known = firsts.withColumnRenamed("reg_date", "first_day")
-    too_late = F.col("reg_date") > F.col("first_day")
+    first_day = F.col("first_day")
+    too_late = (F.col("reg_date") > first_day) & (F.col("dtstatdate") >= first_day)
     return salted_join(registry, known, USER, "left", null_safe=True).withColumns(
         {
             "outcome": F.when(too_late, "updated").otherwise("kept"),
-            "reg_date": F.least("reg_date", "first_day"),
+            "reg_date": F.when(too_late, first_day).otherwise(F.col("reg_date")),
         }
     )
 
