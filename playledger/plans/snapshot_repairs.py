@@ -101,7 +101,8 @@ def merge_repeated_users(warehouse: Warehouse) -> DataFrame:
         with cached(merge(table.read())) as merged:
             report = _rewrite_changed_days(table, merged, "source_rows", F.lit(1).cast("long"))
         reports.append(report.select(F.lit(layout.name).alias("table_name"), "*"))
-    return reports[0].unionByName(reports[1], allowMissingColumns=True)
+    both = reports[0].unionByName(reports[1], allowMissingColumns=True)
+    return both.select("table_name", *layouts.USER_ACTIVITY.schema.names, "source_rows")
 
 
 def _later_snapshot(table: Table, target: Day, source: Day, allow_gap: bool) -> DataFrame:
