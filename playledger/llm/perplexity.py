@@ -5,13 +5,15 @@ its endings. Documents send their n-grams to the shards in packed parcels, and g
 back from each. The corpus is also cut into stripes, each with its own copy of the shards, so that
 even the most frequent word pair is spread over more tasks as the corpus grows.
 
-Two arrays of fixed size are broadcast: the weights of single tokens, and a Bloom filter of the
-model's token pairs, which holds back the n-grams that no shard could know.
+Three arrays of fixed size are broadcast, 11 MB in all. Two hold the hottest keys of the join: single
+tokens, and pairs of the most frequent tokens. The third is a Bloom filter of the shards, which cuts
+each n-gram down to the longest ending that a shard could know.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,12 @@ from playledger.llm.corpus import KEY, KEY_SCHEMA
 from playledger.llm.kneser_ney import LanguageModel
 from playledger.llm.lexicon import START, TOKEN_BITS, Lexicon
 
-SHARD_WEIGHTS = 250_000
+SHARD_WEIGHTS = 500_000
 STRIPE_DOCUMENTS = 100_000
 SLICE_BYTES = 4 << 20
-FILTER_BITS = 1 << 24
+HOT_TOKENS = 512
+# An n-gram sets two bits in one word of the filter, chosen by its remainders modulo three primes.
+FILTER_WORDS, FILTER_BITS = 1_000_003, (59, 61)
 
 _TOKEN, _PAIR = (1 << TOKEN_BITS) - 1, (1 << 2 * TOKEN_BITS) - 1
 _SUM_SCHEMA = f"{KEY_SCHEMA}, log_probability double, tokens long"
@@ -37,6 +41,18 @@ _PARCEL_SCHEMA = f"shard long, grams array<binary>, senders array<struct<{_SUM_S
 Lookup = tuple[np.ndarray, np.ndarray]
 
 
+class _HotWeights(NamedTuple):
+    """What the start marks before a text add, what each token adds, and each pair of hot tokens."""
+
+    opening: float
+    tokens: np.ndarray
+    pairs: np.ndarray
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        before, last = grams >> TOKEN_BITS & _TOKEN, grams & _TOKEN
+        return self.tokens[last] + self.pairs[before.clip(max=HOT_TOKENS), last.clip(max=HOT_TOKENS)]
+
+
 def document_perplexity(
     docs: DataFrame,
     model: LanguageModel,
@@ -60,7 +76,7 @@ def document_perplexity(
 
     parcels = _parcels(docs, model, shards).withColumn("stripe", F.spark_partition_id() % stripes)
     tables = (
-        model.weights.where(F.col("gram") > _TOKEN)
+        model.weights.where(~_is_hot(order))
         .groupBy((_pair_hash(F.col("gram")) % shards).alias("shard"))
         .agg(F.sort_array(F.collect_list(F.struct("gram", "weight"))).alias("entries"))
         .select("shard", F.col("entries.gram").alias("known"), "entries.weight")
@@ -76,48 +92,72 @@ def document_perplexity(
     )
 
 
-def _short_weights(model: LanguageModel) -> tuple[np.ndarray, float]:
-    """What each single token adds, and what the start marks before a text add."""
-    starts = [sum(START << TOKEN_BITS * n for n in range(size)) for size in range(1, model.order)]
-    short = model.weights.where((F.col("gram") <= _TOKEN) | F.col("gram").isin(starts))
-    token_weights, opening = np.full(_TOKEN + 1, model.base), 0.0
-    for gram, weight in short.collect():
-        if gram in starts:
-            opening += weight
-        else:
-            token_weights[gram] += weight
-    return token_weights, opening
-
-
-def _pair_filter(model: LanguageModel) -> np.ndarray:
-    """Words of 64 bits, with a bit set for the hash of every pair that ends one of the n-grams."""
-    slots = model.weights.select((_pair_hash(F.col("gram")) % FILTER_BITS).alias("slot"))
-    words = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(1L << int(slot & 63))"))
-    places, bits = words.toArrow().columns
-    bloom = np.zeros(FILTER_BITS // 64, np.int64)
+def _start_marks(order: int) -> list[int]:
+    return [sum(START << TOKEN_BITS * n for n in range(size)) for size in range(1, order)]
+
+
+def _is_hot(order: int) -> Column:
+    gram = F.col("gram")
+    hot_pair = (gram < HOT_TOKENS << TOKEN_BITS) & (gram.bitwiseAND(_TOKEN) < HOT_TOKENS)
+    return (gram <= _TOKEN) | hot_pair | gram.isin(_start_marks(order))
+
+
+def _hot_weights(model: LanguageModel) -> _HotWeights:
+    """The last row and column of the pairs stand for all other tokens, and hold zeros."""
+    hot = model.weights.where(_is_hot(model.order)).toArrow()
+    grams, weights = hot["gram"].to_numpy(), hot["weight"].to_numpy()
+    opens = np.isin(grams, _start_marks(model.order))
+    single, paired = ~opens & (grams <= _TOKEN), ~opens & (grams > _TOKEN)
+    tokens = model.base + np.bincount(grams[single], weights[single], _TOKEN + 1)
+    pairs = np.zeros((HOT_TOKENS + 1, HOT_TOKENS + 1))
+    np.add.at(pairs, np.divmod(grams[paired], _TOKEN + 1), weights[paired])
+    return _HotWeights(weights[opens].sum(), tokens, pairs)
+
+
+def _shard_filter(model: LanguageModel) -> np.ndarray:
+    """Words of 64 bits, with the bits of every n-gram of the shards set."""
+    marks = F.expr(" | ".join(f"(1L << int(gram % {prime}))" for prime in FILTER_BITS))
+    sharded = model.weights.where(~_is_hot(model.order))
+    places, bits = sharded.groupBy(F.col("gram") % FILTER_WORDS).agg(F.bit_or(marks)).toArrow().columns
+    bloom = np.zeros(FILTER_WORDS, np.int64)
     bloom[places.to_numpy()] = bits.to_numpy()
     return bloom
 
 
+def _longest_endings(grams: np.ndarray, bloom: np.ndarray, order: int) -> np.ndarray:
+    """The longest ending of each n-gram that passes the filter, or zero."""
+    longest = np.zeros_like(grams)
+    for length in range(2, order + 1):
+        ending = _ending(grams, length)
+        words = bloom[ending % FILTER_WORDS]
+        first, second = (words >> ending % prime for prime in FILTER_BITS)
+        longest = np.maximum(longest, ending * (first & second & 1))
+    return longest
+
+
+def _ending(grams: np.ndarray, length: int) -> np.ndarray:
+    return grams & ((1 << min(TOKEN_BITS * length, 63)) - 1)
+
+
 def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
     """Per slice of documents and shard, the packed n-grams and the documents that sent them.
 
-    One more parcel per slice has no n-grams, and carries what single tokens add up to.
+    One more parcel per slice has no n-grams, and carries what the hot weights add up to.
     """
     spark, order = docs.sparkSession, model.order
     lexicon = per_worker(spark, Lexicon, model.tokens)
-    summary = spark.sparkContext.broadcast((*_short_weights(model), _pair_filter(model)))
+    hot = per_worker(spark, _HotWeights, *_hot_weights(model))
+    bloom = spark.sparkContext.broadcast(_shard_filter(model))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
-            token_weights, opening, bloom = summary.value
             rows, grams = lexicon().grams(batch["text"], order)
-            singles = opening + np.bincount(rows, token_weights[grams & _TOKEN])
-            yield _parcel(0, [], batch.select(KEY), singles, np.bincount(rows), sent=0)
+            hot_sums = hot().opening + np.bincount(rows, hot().of(grams))
+            yield _parcel(0, [], batch.select(KEY), hot_sums, np.bincount(rows), sent=0)
 
-            hashes = _pair_hash(grams)
-            wanted = np.flatnonzero(bloom[hashes % FILTER_BITS >> 6] >> (hashes & 63) & 1)
-            shard = (hashes[wanted] % shards).astype(np.min_scalar_type(shards))
+            grams = _longest_endings(grams, bloom.value, order)
+            wanted = np.flatnonzero(grams)
+            shard = (_pair_hash(grams[wanted]) % shards).astype(np.min_scalar_type(shards))
             by_shard = np.argsort(shard, kind="stable")
             wanted, shard = wanted[by_shard], shard[by_shard]
             for start, end in pairwise([*run_starts(shard), len(shard)]):
@@ -154,9 +194,11 @@ def _sums(parcel: pa.StructScalar, table: Lookup | None, order: int) -> pa.Recor
         grams, sender = _unpack(packed), np.repeat(np.arange(len(sent)), sent)
         total = np.zeros(len(sent))
         for length in range(2, order + 1):
-            ending = grams & ((1 << min(TOKEN_BITS * length, 63)) - 1)
+            long_enough = grams >> TOKEN_BITS * (length - 1) > 0
+            grams, sender = grams[long_enough], sender[long_enough]
+            ending = _ending(grams, length)
             place = known.searchsorted(ending).clip(max=len(known) - 1)
-            total += np.bincount(sender, np.where(known[place] == ending, weights[place], 0))
+            total += np.bincount(sender, weights[place] * (known[place] == ending), len(total))
     return pa.record_batch([*keys, total, tokens], [*KEY, "log_probability", "tokens"])
 
 
