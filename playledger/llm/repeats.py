@@ -25,6 +25,7 @@ from playledger.llm import corpus
 from playledger.llm.batches import counting, run_starts, slices
 from playledger.llm.corpus import KEY, KEY_SCHEMA
 from playledger.llm.fragments import FRAGMENT_WINDOWS, concatenated, cut_fragments
+from playledger.llm.joins import join_summary
 from playledger.llm.suffix_array import MAX_SYMBOLS, repeated_windows
 from playledger.sources.scratch import materialize
 
@@ -85,8 +86,8 @@ def _shared_fragments(texts: DataFrame, length: int) -> DataFrame:
     schema = f"{_PLACE_SCHEMA}, anchor long, name long, recur boolean, number long"
     fragments = texts.mapInArrow(cut, schema)
     places = fragments.groupBy("anchor").agg(F.sum(F.col("recur").cast("int") + 1).alias("places"))
-    rare = (F.col("places") <= RARE_PLACES).alias("rare")
-    return fragments.drop("recur").join(places.where("places > 1").select("anchor", rare), "anchor")
+    shared = join_summary(fragments.drop("recur"), places.where("places > 1"), "anchor")
+    return shared.withColumn("rare", F.col("places") <= RARE_PLACES).drop("places")
 
 
 def _by_first_holder(rare: DataFrame, length: int, limit: int) -> DataFrame:
@@ -110,7 +111,8 @@ def _by_anchor(kinds: DataFrame, limit: int) -> DataFrame:
     """Each example's place and ``bucket``, which is null where that would exceed the limit."""
     examples = kinds.select("anchor", F.inline("examples"))
     bucket = F.when(F.sum(F.col("size") + 1) <= limit, F.col("anchor")).alias("bucket")
-    return examples.join(examples.groupBy("anchor").agg(bucket), "anchor").select(*_PLACE, "bucket")
+    buckets = examples.groupBy("anchor").agg(bucket)
+    return join_summary(examples, buckets, "anchor").select(*_PLACE, "bucket")
 
 
 def _stretches(fragments: DataFrame, length: int) -> DataFrame:
@@ -191,7 +193,7 @@ def _crowded_repeats(stretches: DataFrame, length: int) -> DataFrame:
         F.unhex(F.md5(F.substring("content", F.col("offset") + 1, length))).alias("window"),
     )
     repeated = windows.groupBy("window").count().where("count > 1")
-    return windows.join(repeated, "window", "left_semi").select(_PLACE)
+    return join_summary(windows, repeated, "window", "left_semi").select(_PLACE)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
