@@ -27,9 +27,8 @@ from playledger.llm.corpus import KEY, KEY_SCHEMA
 from playledger.llm.kneser_ney import LanguageModel
 from playledger.llm.lexicon import START, TOKEN_BITS, Lexicon
 
-SHARD_WEIGHTS = 500_000
+SHARD_WEIGHTS = 250_000
 STRIPE_DOCUMENTS = 100_000
-SLICE_BYTES = 4 << 20
 HOT_TOKENS = 512
 # An n-gram sets two bits in one word of the filter, chosen by its remainders modulo three primes.
 FILTER_WORDS, FILTER_BITS = 1_000_003, (59, 61)
@@ -118,7 +117,8 @@ def _shard_filter(model: LanguageModel) -> np.ndarray:
     """Words of 64 bits, with the bits of every n-gram of the shards set."""
     marks = F.expr(" | ".join(f"(1L << int(gram % {prime}))" for prime in FILTER_BITS))
     sharded = model.weights.where(~_is_hot(model.order))
-    places, bits = sharded.groupBy(F.col("gram") % FILTER_WORDS).agg(F.bit_or(marks)).toArrow().columns
+    words = sharded.groupBy(F.col("gram") % FILTER_WORDS).agg(F.bit_or(marks))
+    places, bits = words.toArrow().columns
     bloom = np.zeros(FILTER_WORDS, np.int64)
     bloom[places.to_numpy()] = bits.to_numpy()
     return bloom
@@ -150,7 +150,7 @@ def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
     bloom = spark.sparkContext.broadcast(_shard_filter(model))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
+        for batch in slices(batches, "text"):
             rows, grams = lexicon().grams(batch["text"], order)
             hot_sums = hot().opening + np.bincount(rows, hot().of(grams))
             yield _parcel(0, [], batch.select(KEY), hot_sums, np.bincount(rows), sent=0)
