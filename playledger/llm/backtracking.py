@@ -82,7 +82,8 @@ class BacktrackingEncoder:
             fits &= self._compatible(ending[position], piece)
             starting[position] = np.where(fits, piece, none)
             going = np.flatnonzero(~(fits & cuts[reached]))
-            position, piece, fits = np.where(fits, reached, position)[going], piece[going], fits[going]
+            position = np.where(fits, reached, position)
+            position, piece, fits = position[going], piece[going], fits[going]
             ending[position[fits]] = piece[fits]
             piece = np.where(fits, longest[position], self._next_shorter[piece])
 

@@ -20,8 +20,9 @@ from playledger.llm.batches import per_worker, slices
 from playledger.llm.fragments import concatenated
 from playledger.llm.piece_model import SPACE_MARK, PieceModel
 
-CACHED_WORDS = 1_000_000
-CACHED_IDS = 8_000_000
+SLICE_BYTES = 1 << 20
+CACHED_WORDS = 300_000
+CACHED_IDS = 3_000_000
 
 _ID_BYTES = 4
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -36,7 +37,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, with_decoded: bool = Fa
     codec = per_worker(docs.sparkSession, PieceCodec, *model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
             columns = {"doc_id": batch["doc_id"], "ids": codec().encode(batch["text"])}
             if with_decoded:
                 columns["decoded"] = codec().decode(columns["ids"])
