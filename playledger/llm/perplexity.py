@@ -29,6 +29,7 @@ from playledger.llm.lexicon import START, TOKEN_BITS, Lexicon
 
 SHARD_WEIGHTS = 250_000
 STRIPE_DOCUMENTS = 100_000
+COPIES_PER_TASK = 32
 HOT_TOKENS = 512
 # An n-gram sets two bits in one word of the filter, chosen by its remainders modulo three primes.
 FILTER_WORDS, FILTER_BITS = 1_000_003, (59, 61)
@@ -79,11 +80,10 @@ def document_perplexity(
         .groupBy((_pair_hash(F.col("gram")) % shards).alias("shard"))
         .agg(F.sort_array(F.collect_list(F.struct("gram", "weight"))).alias("entries"))
         .select("shard", F.col("entries.gram").alias("known"), "entries.weight")
-        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
     )
+    copies = copy_to_stripes(tables, shards, stripes)
     return (
-        parcels.unionByName(tables, allowMissingColumns=True)
-        .repartitionById(shards * stripes, (F.col("stripe") * shards + F.col("shard")).cast("int"))
+        _dealt(parcels.unionByName(copies, allowMissingColumns=True), shards, stripes)
         .sortWithinPartitions(F.col("known").isNull())
         .mapInArrow(join, _SUM_SCHEMA)
         .groupBy(KEY)
@@ -91,6 +91,27 @@ def document_perplexity(
     )
 
 
+def copy_to_stripes(tables: DataFrame, shards: int, stripes: int) -> DataFrame:
+    """The row of every ``shard`` once for each ``stripe``.
+
+    The stripes grow with the corpus and the shards do not. So each stripe passes its copies on to
+    further stripes, and no task writes a shard more than ``COPIES_PER_TASK`` times.
+    """
+    copies, supplied = tables.withColumn("stripe", F.lit(0)), 1
+    while supplied < stripes:
+        holders = _dealt(copies, shards, supplied) if supplied > 1 else copies
+        reached = min(supplied * COPIES_PER_TASK, stripes)
+        receivers = F.sequence("stripe", F.lit(reached - 1), F.lit(supplied))
+        copies, supplied = holders.withColumn("stripe", F.explode(receivers)), reached
+    return copies
+
+
+def _dealt(rows: DataFrame, shards: int, stripes: int) -> DataFrame:
+    """One partition for each shard of each stripe."""
+    partition = F.col("stripe") * shards + F.col("shard")
+    return rows.repartitionById(shards * stripes, partition.cast("int"))
+
+
 def _start_marks(order: int) -> list[int]:
     return [sum(START << TOKEN_BITS * n for n in range(size)) for size in range(1, order)]
 

@@ -4,9 +4,10 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_language_model
-from playledger.llm.perplexity import document_perplexity
+from playledger.llm.perplexity import COPIES_PER_TASK, copy_to_stripes, document_perplexity
 from playledger.llm.quality import QualityRule, quality_scores
 from tests.llm.samples import by_id, documents, prose, row, words
 
@@ -67,6 +68,15 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, order):
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))))
 
 
+@pytest.mark.parametrize("stripes", [1, COPIES_PER_TASK, 3 * COPIES_PER_TASK + 5])
+def test_every_stripe_gets_every_shard_and_no_task_writes_many_copies(spark, stripes):
+    copies = copy_to_stripes(spark.range(2).toDF("shard"), 2, stripes)
+    rows = copies.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(shard, stripe) for shard in range(2) for stripe in range(stripes)]
+    assert sorted((one.shard, one.stripe) for one in rows) == expected
+    assert max(Counter((one.task, one.shard) for one in rows).values()) <= COPIES_PER_TASK
+
+
 def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     def simple(seed):
         return " ".join(f"la{len(word) % 2} di do" for word in words(seed, 30))
