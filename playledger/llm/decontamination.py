@@ -3,6 +3,9 @@
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. Seeds of
 benchmark items are joined with the seeds at every position of every document. Each hit aligns an
 item with a document, and the words around the hits are then compared one by one.
+
+The documents' seeds outweigh their text many times, so they are sifted where they are made: by the
+benchmark's seeds, or by a Bloom filter of them if they are too many to broadcast.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import corpus
 from playledger.llm.corpus import KEY
-from playledger.llm.joins import broadcast_if_small
+from playledger.llm.joins import join_on_hash
 from playledger.operators.relational import with_costly_column
 from playledger.sources.scratch import materialize
 
@@ -85,8 +88,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     item_seeds = _seeds(items, rule).select("seed", "item", F.col("position").alias("offset"))
     doc_words = corpus.keyed_texts(docs).select(*KEY, corpus.word_hashes("text").alias("words"))
     alignments = (
-        _seeds(doc_words, rule)
-        .join(broadcast_if_small(item_seeds), "seed")
+        join_on_hash(_seeds(doc_words, rule), item_seeds, "seed")
         .groupBy(*KEY, "item", (F.col("position") - F.col("offset")).alias("shift"))
         .agg(F.min("offset").alias("first_hit"), F.max("offset").alias("last_hit"))
     )

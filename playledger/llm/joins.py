@@ -1,4 +1,4 @@
-"""Joins that stay spread out when one key holds a large share of the rows."""
+"""Joins that broadcast only what is bounded, and stay spread out when one key is hot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from playledger.sources.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
+# A hash picks a word of the Bloom filter by its low bits, and four of its bits at these shifts.
+FILTER_WORDS, FILTER_SHIFTS = 1 << 20, (32, 38, 44, 50)
 
 _ALL_PARTITIONS = 2**31 - 1
 
@@ -16,6 +18,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def join_on_hash(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join on a 64-bit hash with a narrow ``lookup`` that few of the rows match.
+
+    Up to ``BROADCAST_ROWS`` are broadcast. Beyond that, only the ``possible_matches`` are shuffled.
+    """
+    stored = materialize(lookup, "join-side")
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    return possible_matches(rows, stored, key).join(stored, key)
+
+
+def possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose hash ``key`` is in ``lookup``, and a few others, without shuffling them.
+
+    They pass a Bloom filter, a broadcast table of at most ``FILTER_WORDS`` pairs of integers.
+    """
+    place = F.col(key).bitwiseAND(FILTER_WORDS - 1)
+    marks = F.expr(" | ".join(f"(1L << int(({key} >> {shift}) & 63))" for shift in FILTER_SHIFTS))
+    words = lookup.groupBy(place.alias("_place")).agg(F.bit_or(marks).alias("_marks"))
+    passes = (F.col("_place") == place) & (F.col("_marks").bitwiseAND(marks) == marks)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with an aggregate by the same key, so that Spark can split a hot key over tasks.
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from playledger.llm import joins
 from playledger.llm.decontamination import OverlapRule, contamination_report, drop_contaminated
 from tests.builders import bag, frame
 from tests.llm.samples import by_id, documents, prose, swapped
@@ -26,7 +27,9 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         OverlapRule(masks=("1111111",))
 
 
-def test_documents_are_flagged_as_by_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_documents_are_flagged_as_by_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     draw, items = random.Random(1), [prose(1, 13), prose(2, 40), prose(3, 11), prose(4, 9)]
     leaks = [swapped(items[0], *places) for n in (2, 3) for places in combinations(range(13), n)]
     leaks += [swapped(items[1], *draw.sample(range(40), 12)) for _ in range(60)]

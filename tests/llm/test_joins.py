@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from playledger.llm import joins
-from tests.builders import plan_of, session_settings
+from tests.builders import bag, plan_of, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_TASKS = {
@@ -26,3 +26,22 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, monkeypatch):
         for count, broadcast in ((10, True), (11, False)):
             joined = spark.range(99).join(joins.broadcast_if_small(spark.range(count)), "id")
             assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
+def test_the_filter_passes_every_match_and_few_other_rows(spark, monkeypatch):
+    """Four hashes share a word of the filter, as four million would at its full size."""
+    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+    rows = spark.range(50_000).select("id", F.xxhash64("id").alias("seed"))
+    passed = joins.possible_matches(rows, rows.where("id < 1024").select("seed"), "seed")
+    ids = sorted(one.id for one in passed.collect())
+    assert ids[:1024] == list(range(1024)) and len(ids) < 1024 + 500
+
+
+def test_a_large_lookup_is_joined_whole_behind_a_broadcast_filter(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    rows = spark.range(1000).select("id", F.xxhash64("id").alias("seed"))
+    lookup = spark.range(40).select(F.xxhash64(F.col("id") % 20), "id").toDF("seed", "item")
+    with session_settings(spark, NO_BROADCASTS):
+        joined = joins.join_on_hash(rows, lookup, "seed")
+        assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+        assert bag(joined, "id", "item") == {(item % 20, item): 1 for item in range(40)}
