@@ -15,11 +15,13 @@ import sentencepiece
 
 import corpus_pipeline
 from playledger.llm import queries
-from playledger.llm.piece_model import default_model_path
+from playledger.llm.piece_model import default_model_path, read_piece_model
+from playledger.llm.token_counts import word_piece_vocabulary
 from tests.comparison import assert_same_rows
 from tests.llm.test_near_duplicates import plain_bag, plain_classes, plain_similarity
 from tests.llm.test_neighbours import true_neighbours
 from tests.llm.test_repeats import plain_removal
+from tests.llm.test_token_counts import word_piece_tokenizer
 
 RUNS = [
     corpus_pipeline.run,
@@ -29,6 +31,7 @@ RUNS = [
     queries.piece_round_trip,
     queries.embedding_neighbours,
     queries.benchmark_contamination,
+    queries.word_piece_counts,
     queries.license_notices,
     queries.page_main_text,
     queries.boilerplate_lines,
@@ -115,6 +118,14 @@ def test_benchmark_contamination(results, texts, folder):
     assert any(expected)
 
 
+def test_word_piece_counts(results, texts):
+    tokenizer = word_piece_tokenizer(word_piece_vocabulary(read_piece_model()))
+    assert rows(results, queries.word_piece_counts) == [
+        (doc, len(set(encoded.word_ids)), len(encoded.ids), encoded.ids.count(0))
+        for doc, encoded in enumerate(map(tokenizer.encode, texts))
+    ]
+
+
 def test_license_notices(results, texts):
     phrases = {
         "All-Rights-Reserved": "All rights reserved",

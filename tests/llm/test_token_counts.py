@@ -22,6 +22,13 @@ def greedy_count(vocabulary, word):
     return count
 
 
+def word_piece_tokenizer(vocabulary):
+    ids = {piece: number for number, piece in enumerate(["[UNK]", *vocabulary])}
+    tokenizer = Tokenizer(models.WordPiece(ids, max_input_chars_per_word=10_000))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    return tokenizer
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.sets(pieces, max_size=40), st.lists(st.text("abc", min_size=1), min_size=10))
 def test_any_vocabulary(vocabulary, words):
@@ -38,9 +45,7 @@ def test_counts_by_hand(spark):
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark):
     vocabulary = word_piece_vocabulary(read_piece_model())
-    ids = {piece: number for number, piece in enumerate(["[UNK]", *vocabulary])}
-    tokenizer = Tokenizer(models.WordPiece(ids, max_input_chars_per_word=10_000))
-    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    tokenizer = word_piece_tokenizer(vocabulary)
     texts = [prose(1, 500), "Don't «über-größe» $5+3 ##x a_b", "灯台\t🦊x\U00020000", "ab" * 400]
     found = by_id(count_tokens(documents(spark, texts), vocabulary))
     for number, text in enumerate(texts):
