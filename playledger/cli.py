@@ -195,14 +195,15 @@ def stream(run: Run) -> None:
 
 def stream_registry(run: Run) -> None:
     """Keep a live registry current, starting from the users of a base snapshot."""
-    start, log = Stored(run.warehouse, run.args.base).users, run.follow("register_log")
+    start = of_games(Stored(run.warehouse, run.args.base).users, run.config.games)
+    log = run.follow("register_log")
     users.follow_registrations(run.warehouse, start, log, run.config.zone, run.args.interval)
 
 
 def stream_activity(run: Run) -> None:
     """Keep the bitmaps of a base snapshot's players current, up to a last day."""
-    args = run.args
-    start, log = Stored(run.warehouse, args.base).players, run.follow("login_log")
+    args, log = run.args, run.follow("login_log")
+    start = of_games(Stored(run.warehouse, args.base).players, run.config.games)
     users.follow_logins(run.warehouse, start, log, args.through, run.config.zone, args.interval)
 
 

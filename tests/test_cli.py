@@ -111,6 +111,9 @@ def test_streams_stop_when_they_have_caught_up(spark, warehouse, config_file, tm
     events = [event("02 00:00", uid, game="overridden") for uid in "aab"]
     frame(spark, EVENT_LOG, events).write.parquet(landing)
     main(["nightly", "20240101", "main", "--config-file", str(config_file)])
+    # The logs of this game are not followed, so the live tables must not carry it as inactive.
+    for table in map(warehouse.table, (layouts.USER_REGISTRY, layouts.USER_ACTIVITY)):
+        table.append(table.read().replace("g", "unlisted", "game_name"))
     with config_file.open("a") as file:
         for log in ("register_log", "login_log"):
             file.write(f'sources.{log} = [{{ path = "{landing}", game = "g" }}]\n')
