@@ -12,7 +12,7 @@ from playledger.days import run_day
 from playledger.operators.events import both_logs
 from playledger.operators.registry import of_games
 from playledger.plans import ad_loads, layouts, publishing, snapshot_loads, snapshot_repairs
-from playledger.plans.archiving import archive_registry, validate_archive
+from playledger.plans.archiving import archive_registry, unarchive_day, validate_archive
 from playledger.plans.nightly import CORE_TABLES, run_nightly
 from playledger.plans.reporting import REPORTS, Stored
 from playledger.queries.catalogue import QUERIES
@@ -160,6 +160,11 @@ def archive(run: Run) -> None:
     validate_archive(run.warehouse)
 
 
+def unarchive(run: Run) -> None:
+    """Put an expired day back into the registry, from its history."""
+    unarchive_day(run.warehouse, run.args.day)
+
+
 def expire(run: Run) -> None:
     """Delete the snapshot days before a cutoff, except each table's latest."""
     snapshot_repairs.expire_snapshots(run.warehouse, run.args.cutoff).show()
@@ -241,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(repair_late)
     add(merge_users)
     add(archive).add_argument("--since", type=run_day, help="YYYYMMDD; all stored days without it")
+    add(unarchive, "day")
     add(expire, "cutoff")
     add(publish, "day")
 

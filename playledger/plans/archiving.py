@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from playledger.days import Day, run_day
-from playledger.operators.history import differing_days, extend_periods
-from playledger.plans.layouts import REGISTRY_HISTORY, USER_REGISTRY
-from playledger.sources.scratch import materialize
+from playledger.operators.history import differing_days, extend_periods, snapshot_from_periods
+from playledger.plans.layouts import ARCHIVED_DAYS, REGISTRY_HISTORY, USER_REGISTRY
+from playledger.sources.scratch import cached, materialize
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 
@@ -39,9 +39,28 @@ def archive_registry(
     # A period is stored as ended before it leaves the open ones, so a stop cannot lose it.
     history.replace_days(periods.where(F.col("valid_to").isNotNull()), endings)
     history.replace_days(periods.where(F.col("valid_to").isNull()), [None])
+    warehouse.replace(ARCHIVED_DAYS, registry.day_sizes(days), days)
     return history
 
 
+def unarchive_day(warehouse: Warehouse, day: Day) -> Table:
+    """Put an expired or lost day back into the registry, exactly as it was archived.
+
+    Periods also span the days that had no snapshot, so only a day listed as archived is accepted.
+    Nothing is written unless the history gives as many rows as that day had.
+    """
+    registry, history = warehouse.table(USER_REGISTRY), warehouse.table(REGISTRY_HISTORY)
+    day = run_day(day)
+    archived = warehouse.table(ARCHIVED_DAYS).read_day(day).first()
+    if archived is None:
+        raise ArchiveError(f"{day} was never archived in {history.name}")
+    with cached(snapshot_from_periods(history.read(), day)) as rows:
+        if rows.count() != archived.row_count:
+            raise ArchiveError(f"{history.name} does not give back {day}; rerun a stopped archive")
+        registry.replace_day(rows, day)
+    return registry
+
+
 def validate_archive(warehouse: Warehouse) -> None:
     """Raise unless every stored snapshot can be read back from the history."""
     registry, history = warehouse.table(USER_REGISTRY), warehouse.table(REGISTRY_HISTORY)

@@ -28,6 +28,7 @@ REGISTRY_HISTORY = Layout(
     record(texts(*schemas.USER), reg_date=DATE, valid_from=DATE, valid_to=DATE, copies=LONG),
     ("valid_to",),
 )
+ARCHIVED_DAYS = Layout("registry_history_days", record(row_count=LONG, day=DATE), BY_DAY)
 AD_REPORTS = Layout(
     "ad_reports", record(schemas.AD_INSIGHTS, response_id=LONG), BY_DAY, day_text="date_start"
 )

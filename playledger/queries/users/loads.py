@@ -135,6 +135,18 @@ def archive_registry_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
+def unarchive_registry_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry's oldest day, after it was archived, expired and put back from the history."""
+    warehouse = study.warehouse_with(spark, folder, USER_REGISTRY)
+    registry = warehouse.table(USER_REGISTRY)
+    oldest = registry.days()[:1]
+    archiving.archive_registry(warehouse)
+    registry.drop_days(oldest)
+    for day in oldest:
+        archiving.unarchive_day(warehouse, day)
+    return registry.read_days(oldest)
+
+
 def stream_user_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The live registry, once the whole registration log has been streamed into it."""
     stream = replay(spark, folder, "register_log")

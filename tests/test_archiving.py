@@ -3,7 +3,7 @@ import pytest
 from playledger import schemas
 from playledger.operators.history import snapshot_from_periods
 from playledger.plans import layouts
-from playledger.plans.archiving import ArchiveError, archive_registry, validate_archive
+from playledger.plans.archiving import ArchiveError, archive_registry, unarchive_day, validate_archive
 from playledger.sources.tables import Table
 from tests.builders import bag, data_files, frame, jan
 
@@ -40,6 +40,17 @@ def test_days_added_one_by_one_outlive_their_snapshots(warehouse, registry):
     assert ended_early < data_files(history)
 
 
+def test_an_expired_day_comes_back_but_one_never_archived_does_not(warehouse, registry):
+    before = bag(registry.read())
+    archive_registry(warehouse, last=jan(4))
+    registry.drop_days([jan(2)])
+    unarchive_day(warehouse, jan(2))
+    for never_archived in (jan(3), jan(5)):
+        with pytest.raises(ArchiveError, match="never archived"):
+            unarchive_day(warehouse, never_archived)
+    assert bag(registry.read()) == before
+
+
 def test_a_run_stopped_between_its_writes_can_be_repeated(warehouse, registry, monkeypatch):
     archive_registry(warehouse, last=jan(1))
     replace_days = Table.replace_days
@@ -53,6 +64,8 @@ def test_a_run_stopped_between_its_writes_can_be_repeated(warehouse, registry, m
         archive_registry(warehouse, first=jan(2))
     with pytest.raises(ArchiveError, match="does not give back"):
         validate_archive(warehouse)
+    with pytest.raises(ArchiveError, match="does not give back"):
+        unarchive_day(warehouse, jan(1))
     assert periods(archive_registry(warehouse, first=jan(2))) == PERIODS
     validate_archive(warehouse)
     with pytest.raises(ArchiveError, match="goes beyond"):

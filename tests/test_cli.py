@@ -87,6 +87,7 @@ def test_a_week_of_operations(warehouse, config_file, tmp_path):
         repair-late main
         merge-users main
         archive main
+        unarchive 20240103 main
         rebuild-users 20240105 main
         stage-ads 20240101 main --through 20240102 --strict
         repair-ads 20240102 main check
