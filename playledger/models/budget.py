@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions import bitmaps
 from playledger.functions.metrics import ratio
+from playledger.operators.joins import join_null_safe
 from playledger.sources.scratch import materialize
 
+CAMPAIGN = ["campaign_name", "game_name", "os"]
 RETENTION_DAY = 7
 
 # A campaign whose spend barely varied keeps this elasticity. The prior counts as much as that
@@ -40,21 +42,13 @@ def response_curves(
     """The curve and the ``current_spend`` of each campaign that ran in the week up to ``as_of``.
 
     ``fitted_elasticity`` is what its whole history shows. A best split needs returns that diminish,
-    so the curve's ``elasticity`` is that value held within ``elasticity_range``.
+    so the curve's ``elasticity`` is that value held within ``elasticity_range``. ``average_yield``
+    is the installs per dollar of that history.
     """
     if not 0 < elasticity_range[0] <= elasticity_range[1] < 1:
         raise ValueError("elasticity_range must lie between 0 and 1")
-    campaign = ["campaign_name", "game_name", "os"]
     spend, installs = F.col("spend"), F.col("installs")
-    daily = (
-        costs.where(F.col("day") <= as_of)
-        .groupBy(*campaign, "day")
-        .agg(
-            F.sum("spend").cast("double").alias("spend"),
-            F.greatest(F.sum("install").cast("double"), F.lit(0.0)).alias("installs"),
-        )
-        .where(spend > 0)
-    )
+    daily = _days_with_spend(costs.where(F.col("day") <= as_of))
     x, y = F.log(spend), F.log(installs + 0.5)
     slope = (F.regr_sxy(y, x) + PRIOR_VARIATION * PRIOR_ELASTICITY) / (
         F.regr_sxx(y, x) + PRIOR_VARIATION
@@ -65,12 +59,13 @@ def response_curves(
     )
     last_week = F.col("day") > as_of - timedelta(days=7)
     return (
-        daily.groupBy(campaign)
+        daily.groupBy(CAMPAIGN)
         .agg(
             F.count("*").cast("int").alias("days_observed"),
             slope.alias("fitted_elasticity"),
             F.sum(F.when(last_week, spend)).alias("current_spend"),
             F.sum(installs).alias("installs"),
+            ratio(F.sum(installs), F.sum(spend)).alias("average_yield"),
             F.collect_list(spend).alias("spends"),
         )
         .where(F.col("current_spend").isNotNull())
@@ -80,6 +75,30 @@ def response_curves(
     )
 
 
+def backtest_curves(
+    costs: DataFrame, as_of: date, elasticity_range: tuple[float, float] = ELASTICITY_RANGE
+) -> DataFrame:
+    """How well the curves learned up to ``as_of`` predict each campaign's later days with spend.
+
+    ``curve_error`` sums the absolute errors of the daily installs. ``flat_error`` does so for a
+    constant cost per install, which a curve has to beat before a budget should follow it.
+    """
+    later = _days_with_spend(costs.where(F.col("day") > as_of))
+    by_curve = F.col("scale") * F.pow("spend", "elasticity")
+    by_average = F.col("average_yield") * F.col("spend")
+    return (
+        join_null_safe(later, response_curves(costs, as_of, elasticity_range), CAMPAIGN, "inner")
+        .groupBy(*CAMPAIGN, "elasticity")
+        .agg(
+            F.count("*").cast("int").alias("days_tested"),
+            F.sum("installs").alias("installs"),
+            F.sum(by_curve).alias("predicted_installs"),
+            F.sum(F.abs(by_curve - F.col("installs"))).alias("curve_error"),
+            F.sum(F.abs(by_average - F.col("installs"))).alias("flat_error"),
+        )
+    )
+
+
 def with_retention(curves: DataFrame, players: DataFrame) -> DataFrame:
     """Campaigns with the day-seven ``retention`` of their game's players on their OS.
 
@@ -149,6 +168,17 @@ def plan_budget(
     return reallocate(materialize(campaigns, "response-curves"), max_change)
 
 
+def _days_with_spend(costs: DataFrame) -> DataFrame:
+    return (
+        costs.groupBy(*CAMPAIGN, "day")
+        .agg(
+            F.sum("spend").cast("double").alias("spend"),
+            F.greatest(F.sum("install").cast("double"), F.lit(0.0)).alias("installs"),
+        )
+        .where(F.col("spend") > 0)
+    )
+
+
 def _weekly_retained(spend: Column) -> Column:
     return 7 * F.col("retention") * F.col("scale") * F.pow(spend / 7, F.col("elasticity"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.models.budget import plan_budget
+from playledger.models.budget import backtest_curves, plan_budget
 from playledger.models.install_rate import audience_totals, predict_installs, train_install_rates
 from playledger.models.regressions import organic_registrations
 from playledger.plans.publishing import publish_campaign_kpis
@@ -88,3 +88,8 @@ def second_account_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The same split for the second ad account, whose changing budgets reveal the returns."""
     costs, players = study.costs(spark, folder, "budget_staging"), study.players(spark, folder)
     return plan_budget(costs, players, study.LAST_SECOND_ACCOUNT_DAY)
+
+
+def response_curve_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the second account's response curves, learned before March, predict its March."""
+    return backtest_curves(study.costs(spark, folder, "budget_staging"), study.LAST_SNAPSHOT)

@@ -93,6 +93,15 @@ def test_response_curves_predict_a_held_out_week_better_than_the_week_before(spa
     assert by_curve < by_habit
 
 
+def test_a_backtest_learns_nothing_from_the_days_it_predicts(spark):
+    """With one known day and an elasticity of a half, the curve is 10 times the root of spend."""
+    days = [(1, 4, 20), (2, 16, 43), (3, 1, 9), (4, 0, 5)]
+    rows = [{"day": jan(day), "spend": Decimal(s), "install": Decimal(n)} for day, s, n in days]
+    newcomer = {"day": jan(2), "campaign_name": "new", "spend": Decimal(1), "install": Decimal(1)}
+    tested = budget.backtest_curves(frame(spark, COSTS, [*rows, newcomer]), jan(1), (0.5, 0.5))
+    assert bag(tested) == {(None, None, None, 0.5, 2, 52, 40 + 10, 3 + 1, 37 + 4): 1}
+
+
 def test_no_transfer_between_two_campaigns_improves_the_proposal(spark):
     draw = random.Random(3).uniform
     rows = [
