@@ -46,6 +46,10 @@ _RAW_TEXT_ENDS = {
 # A character reference with more digits than Python converts. Like any invalid one it reads U+FFFD.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Class names of adverts that stand within a line of text.
+_INLINE_ADVERT = re.compile(
+    r"(?<!\S)(?:ads?|adsbygoogle|advert|advertisement|sponsored)(?![a-z0-9])", re.IGNORECASE
+)
 
 
 class Element:
@@ -120,6 +124,8 @@ class _TreeBuilder:
             label = " ".join(values[name] for name in ("class", "id", "role") if name in values)
             element = Element(tag, label, element)
             self.page.elements.append(element)
+        elif "class" in values and _INLINE_ADVERT.search(values["class"]):
+            unread = True
         unread = unread or tag in _UNREAD or (bool(values) and _is_hidden(values))
         self._open.append(_Open(tag, element, unread, linked or (tag == "a" and "href" in values)))
         self._open_tags[tag] += 1

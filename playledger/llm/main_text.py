@@ -26,7 +26,8 @@ MENU_LINK_DENSITY = 0.8
 
 # Tags, and words in a class, id or role, by which pages commonly mark their parts.
 _CONTENT_TAGS = frozenset("article main".split())
-_CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main prose text".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
@@ -39,6 +40,12 @@ _FURNITURE_WORDS = frozenset(
 # Class names that describe an element's layout or topic, such as "has-sidebar" or "tag-social".
 _MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+")
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Headings with which reader comments and lists of other articles commonly open.
+_APPENDIX_HEADING = re.compile(
+    r"""[\d\W]*+(?: (?:readers?['’]?\s)?comments? | leave\sa\s(?:comment|reply)
+    | comentarios | commentaires | kommentare | related\s(?:articles|posts|stories) )[\d\W]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _PARAGRAPH_TAGS = HEADINGS | frozenset(
     """address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary tbody tfoot
@@ -92,25 +99,21 @@ def main_text(html: str) -> str:
 def _without_furniture(page: Page) -> Page:
     """Drop the blocks in menus, adverts, comments and the like.
 
-    Such a mark is ignored on a wrapper of the headline and most of the page's text, such as a form
-    around everything. The header of an article keeps its headings.
+    Such a mark is ignored on a wrapper of the article. The header of an article keeps its headings.
     """
-    length = _totals(page, [len(block.text) for block in page.blocks])
-    headlines = _totals(page, [block.element.tag == "h1" for block in page.blocks])
-    paragraphs = _totals(page, [block.element.tag == "p" for block in page.blocks])
-    half = length[page.elements[0]] / 2
+    wrappers, appendices = _wrappers(page), _appendices(page)
     dropped, in_article, headings_only = set(), set(), set()
     for element in page.elements:
         if element.parent in dropped:
             dropped.add(element)
             continue
-        marks = _label_words(element) & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
-        wraps_page = headlines[element] and paragraphs[element] and length[element] > half
+        words = _label_words(element)
+        marks = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
         if element.tag in _CONTENT_TAGS or element.parent in in_article:
             in_article.add(element)
-        if marks == {"header"} and element in in_article:
+        if marks == {"header"} and (element in in_article or words & _ARTICLE_WORDS):
             headings_only.add(element)
-        elif marks and (element.tag == "header" or not wraps_page):
+        elif (marks or element in appendices) and element not in wrappers:
             dropped.add(element)
         elif element.parent in headings_only and element.tag not in HEADINGS:
             headings_only.add(element)
@@ -119,6 +122,41 @@ def _without_furniture(page: Page) -> Page:
     return Page([element for element in page.elements if element not in dropped], blocks)
 
 
+def _wrappers(page: Page) -> set[Element]:
+    """The elements that hold the article, whatever they are called, such as a form around all.
+
+    They hold the ``main`` element, or an ``article`` with the page's only headline, or a headline
+    and most of the page's text. Only the last outweighs a tag such as ``aside``.
+    """
+    length = _totals(page, [len(block.text) for block in page.blocks])
+    headlines = _totals(page, [block.element.tag == "h1" for block in page.blocks])
+    paragraphs = _totals(page, [block.element.tag == "p" for block in page.blocks])
+    root = page.elements[0]
+    wrappers = {root}
+    for element in page.elements[:0:-1]:
+        is_story = headlines[element] and paragraphs[element] and element.tag != "header"
+        only_article = is_story and element.tag == "article" and headlines[root] == 1
+        holds_most = is_story and length[element] > length[root] / 2
+        if element.tag in _FURNITURE_TAGS and element.tag != "form" and not holds_most:
+            wrappers.discard(element)
+        elif element in wrappers or element.tag == "main" or only_article or holds_most:
+            wrappers |= {element, element.parent}
+    return wrappers
+
+
+def _appendices(page: Page) -> set[Element]:
+    """The elements whose text opens with a heading such as "12 comments"."""
+    opened, appendices = {None}, set()
+    for element, text, _ in page.blocks:
+        is_first = element.parent not in opened
+        if is_first and element.tag in HEADINGS and _APPENDIX_HEADING.fullmatch(text):
+            appendices.add(element.parent)
+        while element not in opened:
+            opened.add(element)
+            element = element.parent
+    return appendices
+
+
 def _points(page: Page) -> dict[Element, float]:
     """What each container gets from the paragraphs below it, and for being marked as content."""
     earned, blocks = Counter(), Counter(block.element for block in page.blocks)

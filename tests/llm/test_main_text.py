@@ -33,6 +33,16 @@ LAYOUTS = {
     "paragraphs as divs": f"<div>{LINKS}</div><div><div>{'</div><div>'.join(LINES)}</div></div>",
     "unclosed": f"<ARTICLE><H1>{LINES[0]}<P><b>{LINES[1]}<br><p><i>{LINES[2]}</span><p>{LINES[3]}",
     "bare": ARTICLE,
+    "header of a post": f'<div><div class="post-header">{HEADLINE}<p>By someone</p></div>{BODY}</div>',
+    "inline adverts": f'<article>{HEADLINE}<ins class="adsbygoogle">Buy</ins><p>{LINES[1]}'
+    f'<span class="small ad-label">Buy now</span><p>{LINES[2]}<p>{LINES[3]}</article>',
+    "comments known by their heading": f"<div>{ARTICLE}</div><div><h3>9 Comments</h3>{CHATTER}</div>",
+    "layout named after its sidebar": f'<div class="sidebar-layout"><main>{ARTICLE}</main>'
+    f"<aside>{CHATTER}</aside></div><footer>{CHATTER}{CHATTER}</footer>",
+    "article open for comments": f'<article class="comments-open">{ARTICLE}</article>'
+    f'<div class="comments">{CHATTER}</div>',
+    "teaser in a sidebar": f"<div><h2>{LINES[0]}</h2>{BODY}</div>"
+    f"<aside><article><h1>Teaser</h1><p>{prose(8, 20)}</article></aside>",
 }
 
 
@@ -52,6 +62,12 @@ def test_lists_quotes_and_tables_are_blocks():
     assert main_text(page).split("\n") == [*LINES, *"abcde"]
 
 
+def test_text_that_only_looks_like_furniture_stays():
+    code = '<pre><span class="comment"># a</span> <span class="address">b</span></pre>'
+    page = f"<article>{ARTICLE}{code}<h2>Comments</h2><p>c<div><h2>Comments on d</h2><p>e"
+    assert main_text(page).split("\n") == [*LINES, "# a b", "Comments", "c", "Comments on d", "e"]
+
+
 def test_a_one_word_article_beats_long_furniture():
     page = f'<div class="ad">{prose(1)}</div><article><p>Hi</article><footer>{prose(2)}</footer>'
     assert main_text(page) == "Hi"
