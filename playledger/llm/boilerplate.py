@@ -3,6 +3,9 @@
 A line's spread is estimated by a HyperLogLog sketch of its sites. Sketches merge before the
 shuffle, so a line on a million sites costs one small row per task. Only lines whose estimate is too
 close to the threshold to trust are counted exactly.
+
+The sketches are the one shuffle that every line takes part in. For the exact counts and for the
+removal, lines are first sifted where they lie, by a broadcast table of bounded size.
 """
 
 import math
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import corpus
 from playledger.llm.corpus import KEY
+from playledger.llm.joins import join_on_hash, possible_matches
 from playledger.sources.scratch import materialize
 
 MIN_SITES = 10
@@ -62,13 +66,27 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     estimates = sited.groupBy("line").agg(estimate.alias("sites"))
     likely = materialize(estimates.where(F.col("sites") >= min_sites - doubt), "line-spread")
     certain = F.col("sites") > min_sites + doubt
-    confirmed = (
-        sited.join(likely.where(~certain), "line", "left_semi")
+    confirmed = _exact_spread(sited, likely.where(~certain)).where(F.col("sites") >= min_sites)
+    return likely.where(certain).unionByName(confirmed).select("line")
+
+
+def _exact_spread(sited: DataFrame, doubtful: DataFrame) -> DataFrame:
+    """Each doubtful ``line`` with its number of distinct ``sites``.
+
+    Rows are reduced to distinct pairs before they are shuffled, and to one per line before they are
+    joined, so it does not matter how often a line is repeated.
+    """
+    hashed = sited.select("*", _line_hash())
+    return (
+        possible_matches(hashed, doubtful.select(_line_hash()), "line_hash")
         .groupBy("line")
         .agg(F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .join(doubtful.select("line"), "line")
     )
-    return likely.where(certain).unionByName(confirmed).select("line")
+
+
+def _line_hash() -> Column:
+    return F.xxhash64("line").alias("line_hash")
 
 
 def _mark(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
@@ -82,8 +100,10 @@ def _mark(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
         .select(*KEY, "site", "number", F.unhex(F.md5(trimmed)).alias("line"))
     )
     lines = materialize(lines, "lines")
+    listed = widespread_lines(lines, min_sites).select(_line_hash(), F.col("line").alias("listed"))
     removed = (
-        lines.join(widespread_lines(lines, min_sites), "line", "left_semi")
+        join_on_hash(lines.select("*", _line_hash()), listed, "line_hash")
+        .where(F.col("line") == F.col("listed"))
         .groupBy(KEY)
         .agg(F.collect_set("number").alias("removed"))
     )

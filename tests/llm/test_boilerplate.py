@@ -1,9 +1,16 @@
+import re
+
+import pytest
+
+from playledger.llm import joins
 from playledger.llm.boilerplate import boilerplate_report, remove_boilerplate, widespread_lines
-from tests.builders import bag
+from tests.builders import bag, session_settings
 from tests.llm.samples import documents, row
 
 
-def test_only_lines_on_enough_different_sites_go(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_only_lines_on_enough_different_sites_go(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rows = [
         row(1, "notice\nown\n\ntwice", source="a"),
         row(2, "twice\n\n notice\r\nnotice", source="b"),
@@ -22,9 +29,26 @@ def test_only_lines_on_enough_different_sites_go(spark):
     assert bag(report) == {(*numbers, text): 1 for numbers, text in zip(counts, texts)}
 
 
-def test_the_threshold_is_exact_where_sketches_are_not(spark):
-    """Line n lies on n sites, far more than a sketch of 256 registers counts exactly."""
+@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
+def test_the_threshold_is_exact_where_sketches_are_not(spark, monkeypatch, filter_words):
+    """Line n lies on n sites, far more than a sketch of 256 registers counts exactly.
+
+    A Bloom filter of one word is full and lets every line through.
+    """
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
     lines = spark.range(10, 1600, 5).selectExpr("id AS line", "explode(sequence(1, id)) AS n")
     lines = lines.selectExpr("line", "xxhash64(line, n) AS site")
     found = widespread_lines(lines.union(lines), min_sites=800, sketch_bits=8)
     assert bag(found) == {(line,): 1 for line in range(800, 1600, 5)}
+
+
+def test_a_hot_line_at_the_threshold_is_counted_without_shuffling_its_rows(spark, capsys):
+    """A third of the rows repeat one line on exactly ten sites, and all other lines are unique."""
+    lines = spark.range(90_000, numPartitions=4)
+    lines = lines.selectExpr("if(id % 3 = 0, -1, id) AS line", "id % 10 AS site")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = widespread_lines(lines, min_sites=10)
+        assert found.collect() == [(-1,)]
+    found.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert shuffled and max(map(float, shuffled)) < 100
