@@ -4,6 +4,9 @@ The model is a table of additive weights. Interpolation gives ``p(w | h) = own(h
 p(w | shorter h)``. In logarithms, that is the shorter context's value, plus ``log backoff(h)`` if
 ``h`` was seen, plus a gain if ``h w`` was seen. The log probability of a text is therefore a sum over
 its n-grams of every length, and each of them can be looked up on its own, in any shard.
+
+A word outside the lexicon has ``p(shape | h) * p(word | shape)``. The second factor is discounted
+and interpolated in the same way, so it is a weight on the shape, plus a gain if the word was seen.
 """
 
 import math
@@ -22,7 +25,9 @@ from playledger.llm.lexicon import (
     TOKEN_BITS,
     UNKNOWN,
     Lexicon,
+    count_words,
     learn_lexicon,
+    word_keys,
 )
 from playledger.sources.scratch import materialize
 
@@ -35,7 +40,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 class LanguageModel:
     """``weights`` has rows of ``gram`` and ``weight``, to be summed where a gram has several.
 
-    Every token adds ``base`` besides, the log probability of one that was never seen.
+    A ``gram`` is a packed n-gram or the key of a rare word. Every token adds ``base`` besides, the
+    log probability of one that was never seen.
     """
 
     order: int
@@ -50,7 +56,8 @@ def train_language_model(
     """Train on all of column ``text``, which is read twice. Without any, tokens are equally likely."""
     if not 2 <= order <= 64 // TOKEN_BITS:
         raise ValueError(f"the order must be from 2 to {64 // TOKEN_BITS}")
-    tokens = learn_lexicon(texts, min_word_count)
+    words = materialize(count_words(texts), "word-counts")
+    tokens = learn_lexicon(words, min_word_count)
     uniform = 1 / (len(tokens) + 2)
 
     counts = {order: materialize(_gram_counts(texts, tokens, order), "gram-counts")}
@@ -73,6 +80,7 @@ def train_language_model(
         backoff = F.struct(F.col("context").alias("gram"), F.log("backoff").alias("weight"))
         both = F.when(F.col("leads") & (F.col("context") != 0), F.array(gain, backoff))
         weights.append(level.select(F.inline(both.otherwise(F.array(gain)))))
+    weights.append(_rare_word_weights(words, tokens))
     stored = materialize(reduce(DataFrame.union, weights), "language-model")
     return LanguageModel(order, tokens, base, stored)
 
@@ -93,7 +101,7 @@ def _gram_counts(texts: DataFrame, tokens: list[str], order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            _, grams = lexicon().grams(batch["text"], order)
+            _, grams = lexicon().read(batch["text"]).grams(order)
             known = (grams.view(np.uint16).reshape(len(grams), -1) != UNKNOWN).all(axis=1)
             yield pa.record_batch([*np.unique(grams[known], return_counts=True)], ["gram", "count"])
 
@@ -101,14 +109,45 @@ def _gram_counts(texts: DataFrame, tokens: list[str], order: int) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
+def _rare_word_weights(words: DataFrame, tokens: list[str]) -> DataFrame:
+    """Weights that add up to ``log p(word | token)`` for every word outside the lexicon.
+
+    What the discounts take from a token's words is shared evenly by all rare words and one unseen
+    word. The unknown token may have no words, and then shares out everything.
+    """
+    lexicon = per_worker(words.sparkSession, Lexicon, tokens)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token, rare = lexicon().classify(batch["word"])
+            batch = batch.filter(rare)
+            columns = [word_keys(batch["word"]), token[rare].astype(np.int64), batch["count"]]
+            yield pa.record_batch(columns, ["gram", "token", "count"])
+
+    counts = words.select("word", "count").mapInArrow(classify, "gram long, token long, count long")
+    counts = materialize(counts, "rare-word-counts")
+    discount, uniform = _discount(counts), 1 / (counts.count() + 1)
+    sums = counts.groupBy("token").agg(F.sum(discount).alias("taken"), F.sum("count").alias("total"))
+    gain = F.log1p((F.col("count") - discount) / (F.col("taken") * uniform))
+    gains = counts.join(F.broadcast(sums), "token").select("gram", gain.alias("weight"))
+    backoffs = sums.select("token", F.log(F.col("taken") / F.col("total")))
+    shared = sums.select("token").union(words.sparkSession.range(UNKNOWN, UNKNOWN + 1)).distinct()
+    return gains.union(backoffs).union(shared.withColumn("weight", F.lit(math.log(uniform))))
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What is taken from each row's ``count``."""
+    rare = counts.where("count <= 4").groupBy(F.col("count").alias("times")).count()
+    taken = F.array(*map(F.lit, discounts(dict(rare.collect()))))
+    return F.element_at(taken, F.least(F.col("count"), F.lit(3)).cast("int"))
+
+
 def _discounted(counts: DataFrame) -> DataFrame:
     """Each n-gram's ``own`` probability and its context's ``backoff``; one ``leads`` each context.
 
     A context has at most one row per token of the lexicon, which bounds the window.
     """
-    rare = counts.where("count <= 4").groupBy(F.col("count").alias("times")).count()
-    taken = F.array(*map(F.lit, discounts(dict(rare.collect()))))
-    discount = F.element_at(taken, F.least(F.col("count"), F.lit(3)).cast("int"))
+    discount = _discount(counts)
     context = Window.partitionBy("context")
     total = F.sum("count").over(context)
     return counts.withColumn("context", F.shiftright("gram", TOKEN_BITS)).select(

@@ -1,18 +1,21 @@
 """The tokens of the n-gram model: frequent words as written, and the shapes of all other words.
 
 A shape keeps a word's symbols and reduces its letters and digits, so ``Offer42!!`` is ``Aa0!!``.
-Rare words then cost little, while text full of shapes that trusted text lacks costs a lot.
+It stands for a rare word in n-grams only. The word itself is counted and scored under a key, a hash
+of its spelling, and there is no bound on the number of keys.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.batches import counting, run_starts, slices, split_words
+from playledger.llm.batches import Words, counting, run_starts, slices, split_words
 
 TOKEN_BITS = 16
 START, END, UNKNOWN, FIRST_TOKEN = 1, 2, 3, 4
@@ -20,11 +23,13 @@ MAX_TOKENS = 2 ** (TOKEN_BITS - 1) - FIRST_TOKEN
 MIN_WORD_COUNT = 5
 LONGEST_RUN = 3
 
+# No token has its top bit set, so no n-gram equals a key. The other bit keeps keys above all pairs.
+_KEY_MARKS = 1 << TOKEN_BITS - 1 | 1 << 62
 _SHAPE_RULES = [(r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0")]
 
 
-def learn_lexicon(texts: DataFrame, min_word_count: int = MIN_WORD_COUNT) -> list[str]:
-    """The most frequent words and shapes of column ``text``, ``MAX_TOKENS`` at most."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """Every ``word`` of column ``text``, with its ``shape`` and ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -33,39 +38,72 @@ def learn_lexicon(texts: DataFrame, min_word_count: int = MIN_WORD_COUNT) -> lis
             yield pa.record_batch(columns, ["word", "shape", "count"])
 
     counts = texts.select("text").mapInArrow(count, "word string, shape string, count long")
-    words = counts.groupBy("word", "shape").agg(F.sum("count").alias("count"))
+    return counts.groupBy("word", "shape").agg(F.sum("count").alias("count"))
+
+
+def learn_lexicon(words: DataFrame, min_word_count: int = MIN_WORD_COUNT) -> list[str]:
+    """The most frequent of the counted words and of their shapes, ``MAX_TOKENS`` at most."""
     token = F.when(F.col("count") >= min_word_count, F.col("word")).otherwise(F.col("shape"))
     tokens = words.groupBy(token.alias("token")).agg(F.sum("count").alias("count"))
     return [row.token for row in tokens.orderBy(F.desc("count"), "token").take(MAX_TOKENS)]
 
 
-class Lexicon:
-    """Turns texts into n-grams, each packed into one integer with its last token lowest."""
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A positive hash of each word, which can share a table with packed n-grams."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+    return (hashes >> 1).astype(np.int64) | _KEY_MARKS
 
-    def __init__(self, tokens: list[str]):
-        self._tokens = pa.array(tokens, pa.string())
 
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The text number and n-gram of every word and of every text's end, in text order."""
-        rows, tokens = self._tokenize(texts)
-        lengths = np.bincount(rows, minlength=len(texts))
-        stream = np.full(len(tokens) + order * len(texts), START)
+class Reading(NamedTuple):
+    """The token of every word of some texts, and whether it is a ``rare`` one, scored by key."""
+
+    n_texts: int
+    words: Words
+    tokens: np.ndarray
+    rare: np.ndarray
+
+    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text number and n-gram of every word and of every text's end, in text order.
+
+        An n-gram is packed into one integer with its last token lowest.
+        """
+        rows, tokens = self.words.row, self.tokens
+        lengths = np.bincount(rows, minlength=self.n_texts)
+        stream = np.full(len(tokens) + order * self.n_texts, START)
         stream[np.arange(len(tokens)) + order * rows + order - 1] = tokens
         stream[np.cumsum(lengths + order) - 1] = END
         ends = np.flatnonzero(stream != START)
         grams = sum(stream[ends - back] << (TOKEN_BITS * back) for back in range(order))
-        return np.repeat(np.arange(len(texts)), lengths + 1), grams
+        return np.repeat(np.arange(self.n_texts), lengths + 1), grams
+
+    def rare_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text number and key of every rare word, in text order."""
+        distinct, index = np.unique(self.words.index[self.rare], return_inverse=True)
+        return self.words.row[self.rare], word_keys(self.words.distinct.take(distinct))[index]
 
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+class Lexicon:
+    """Turns words into tokens."""
+
+    def __init__(self, tokens: list[str]):
+        self._tokens = pa.array(tokens, pa.string())
+
+    def read(self, texts: pa.Array) -> Reading:
         words = split_words(texts)
-        tokens = self._look_up(words.distinct)
-        rare = tokens == UNKNOWN
-        tokens[rare] = self._look_up(_shapes(words.distinct.filter(rare)))
-        tokens = tokens[words.index]
+        tokens, rare = (values[words.index] for values in self.classify(words.distinct))
         # An n-gram cannot see that one word has gone on for too long, so such a run turns unknown.
         runs = run_starts(words.row << 32 | words.index)
-        tokens[counting(np.diff(runs, append=len(tokens))) >= LONGEST_RUN] = UNKNOWN
-        return words.row, tokens
+        overlong = counting(np.diff(runs, append=len(tokens))) >= LONGEST_RUN
+        tokens[overlong] = UNKNOWN
+        return Reading(len(texts), words, tokens, rare & ~overlong)
+
+    def classify(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's token, and whether the word is rare, so that it shares the token."""
+        tokens = self._look_up(words)
+        rare = tokens == UNKNOWN
+        tokens[rare] = self._look_up(_shapes(words.filter(rare)))
+        return tokens, rare
 
     def _look_up(self, spellings: pa.Array) -> np.ndarray:
         places = pc.index_in(spellings, self._tokens).fill_null(UNKNOWN - FIRST_TOKEN)

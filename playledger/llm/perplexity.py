@@ -3,7 +3,8 @@
 The model is sharded by a hash of an n-gram's last two tokens, so one lookup finds an n-gram and all
 its endings. Documents send their n-grams to the shards in packed parcels, and get one partial sum
 back from each. The corpus is also cut into stripes, each with its own copy of the shards, so that
-even the most frequent word pair is spread over more tasks as the corpus grows.
+even the most frequent word pair is spread over more tasks as the corpus grows. The keys of rare
+words are sharded, filtered and sent along with the n-grams.
 
 Three arrays of fixed size are broadcast, 11 MB in all. Two hold the hottest keys of the join: single
 tokens, and pairs of the most frequent tokens. The third is a Bloom filter of the shards, which cuts
@@ -36,7 +37,8 @@ FILTER_WORDS, FILTER_BITS = 1_000_003, (59, 61)
 
 _TOKEN, _PAIR = (1 << TOKEN_BITS) - 1, (1 << 2 * TOKEN_BITS) - 1
 _SUM_SCHEMA = f"{KEY_SCHEMA}, log_probability double, tokens long"
-_PARCEL_SCHEMA = f"shard long, grams array<binary>, senders array<struct<{_SUM_SCHEMA}, sent long>>"
+_SENDER_SCHEMA = f"{_SUM_SCHEMA}, n_grams long, n_words long"
+_PARCEL_SCHEMA = f"shard long, packed array<binary>, senders array<struct<{_SENDER_SCHEMA}>>"
 
 Lookup = tuple[np.ndarray, np.ndarray]
 
@@ -150,18 +152,23 @@ def _longest_endings(grams: np.ndarray, bloom: np.ndarray, order: int) -> np.nda
     longest = np.zeros_like(grams)
     for length in range(2, order + 1):
         ending = _ending(grams, length)
-        words = bloom[ending % FILTER_WORDS]
-        first, second = (words >> ending % prime for prime in FILTER_BITS)
-        longest = np.maximum(longest, ending * (first & second & 1))
+        longest = np.maximum(longest, _sifted(ending, bloom))
     return longest
 
 
+def _sifted(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
+    """Each n-gram or word key that passes the filter, and zero for the others."""
+    words = bloom[keys % FILTER_WORDS]
+    first, second = (words >> keys % prime for prime in FILTER_BITS)
+    return keys * (first & second & 1)
+
+
 def _ending(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & ((1 << min(TOKEN_BITS * length, 63)) - 1)
 
 
 def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
-    """Per slice of documents and shard, the packed n-grams and the documents that sent them.
+    """Per slice of documents and shard, the packed n-grams and word keys, and their senders.
 
     One more parcel per slice has no n-grams, and carries what the hot weights add up to.
     """
@@ -172,25 +179,40 @@ def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows, grams = lexicon().grams(batch["text"], order)
+            reading, keys = lexicon().read(batch["text"]), batch.select(KEY)
+            rows, grams = reading.grams(order)
             hot_sums = hot().opening + np.bincount(rows, hot().of(grams))
-            yield _parcel(0, [], batch.select(KEY), hot_sums, np.bincount(rows), sent=0)
-
-            grams = _longest_endings(grams, bloom.value, order)
-            wanted = np.flatnonzero(grams)
-            shard = (_pair_hash(grams[wanted]) % shards).astype(np.min_scalar_type(shards))
-            by_shard = np.argsort(shard, kind="stable")
-            wanted, shard = wanted[by_shard], shard[by_shard]
-            for start, end in pairwise([*run_starts(shard), len(shard)]):
-                senders, sent = np.unique(rows[wanted[start:end]], return_counts=True)
-                packed = _pack(grams[wanted[start:end]], order)
-                yield _parcel(shard[start], packed, batch.select(KEY).take(senders), 0.0, 0, sent)
+            yield _parcel(0, [], keys, hot_sums, np.bincount(rows), 0, 0)
+
+            word_rows, words = reading.rare_words()
+            gram_posts = _by_shard(rows, _longest_endings(grams, bloom.value, order), shards)
+            word_posts = _by_shard(word_rows, _sifted(words, bloom.value), shards)
+            nothing = rows[:0], grams[:0]
+            for shard in sorted(gram_posts.keys() | word_posts.keys()):
+                rows, grams = gram_posts.get(shard, nothing)
+                word_rows, words = word_posts.get(shard, nothing)
+                sent = np.array([np.bincount(one, minlength=len(keys)) for one in (rows, word_rows)])
+                senders = np.flatnonzero(sent.any(axis=0))
+                packed = [*_pack(grams, order), words.tobytes()]
+                yield _parcel(shard, packed, keys.take(senders), 0.0, 0, *sent[:, senders])
 
     return corpus.keyed_texts(docs).mapInArrow(deal, _PARCEL_SCHEMA)
 
 
-def _parcel(shard, packed, keys: pa.RecordBatch, log_probability, tokens, sent) -> pa.RecordBatch:
-    for name, values in dict(log_probability=log_probability, tokens=tokens, sent=sent).items():
+def _by_shard(rows: np.ndarray, keys: np.ndarray, shards: int) -> dict[int, tuple[np.ndarray, ...]]:
+    """The text numbers and the keys other than zero that go to each shard, in text order."""
+    wanted = np.flatnonzero(keys)
+    shard = (_pair_hash(keys[wanted]) % shards).astype(np.min_scalar_type(shards))
+    by_shard = np.argsort(shard, kind="stable")
+    wanted, shard = wanted[by_shard], shard[by_shard]
+    return {
+        int(shard[start]): (rows[wanted[start:end]], keys[wanted[start:end]])
+        for start, end in pairwise([*run_starts(shard), len(shard)])
+    }
+
+
+def _parcel(shard, packed, keys: pa.RecordBatch, *figures) -> pa.RecordBatch:
+    for name, values in zip(("log_probability", "tokens", "n_grams", "n_words"), figures):
         keys = keys.append_column(name, pa.array(np.full(keys.num_rows, values)))
     return pa.record_batch(
         {
@@ -209,20 +231,26 @@ def _lookup_table(row: pa.StructScalar) -> Lookup:
 
 def _sums(parcel: pa.StructScalar, table: Lookup | None, order: int) -> pa.RecordBatch:
     """What one parcel adds to the log probability of each of its documents."""
-    *keys, total, tokens, sent = parcel["senders"].values.flatten()
-    if table and (packed := parcel["grams"].as_py()):
-        known, weights = table
-        grams, sender = _unpack(packed), np.repeat(np.arange(len(sent)), sent)
-        total = np.zeros(len(sent))
+    *keys, total, tokens, n_grams, n_words = parcel["senders"].values.flatten()
+    if table and (packed := parcel["packed"].as_py()):
+        senders = np.arange(len(tokens))
+        grams, words = _unpack(packed[:-1]), np.frombuffer(packed[-1], np.int64)
+        total = np.zeros(len(senders))
+        total += np.bincount(np.repeat(senders, n_words), _weights(words, table), len(total))
+        sender = np.repeat(senders, n_grams)
         for length in range(2, order + 1):
             long_enough = grams >> TOKEN_BITS * (length - 1) > 0
             grams, sender = grams[long_enough], sender[long_enough]
-            ending = _ending(grams, length)
-            place = known.searchsorted(ending).clip(max=len(known) - 1)
-            total += np.bincount(sender, weights[place] * (known[place] == ending), len(total))
+            total += np.bincount(sender, _weights(_ending(grams, length), table), len(total))
     return pa.record_batch([*keys, total, tokens], [*KEY, "log_probability", "tokens"])
 
 
+def _weights(keys: np.ndarray, table: Lookup) -> np.ndarray:
+    known, weights = table
+    place = known.searchsorted(keys).clip(max=len(known) - 1)
+    return weights[place] * (known[place] == keys)
+
+
 def _pair_hash(gram: Column | np.ndarray) -> Column | np.ndarray:
     """A Lehmer hash of the last two tokens, in arithmetic that Spark and NumPy share."""
     return gram % (_PAIR + 1) * 48_271 % 2_147_483_647

@@ -1,11 +1,14 @@
 """The sharded model against a textbook one, and the filter on made-up prose and junk."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.llm import lexicon
 from playledger.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_language_model
 from playledger.llm.perplexity import COPIES_PER_TASK, copy_to_stripes, document_perplexity
 from playledger.llm.quality import QualityRule, quality_scores
@@ -24,6 +27,10 @@ class TextbookModel:
                 followers[gram[:-1]][gram[-1]] = count
             self.levels[length] = followers, (0, *discounts(Counter(counts.values())))
             counts = Counter(gram[1:] for gram in counts)
+        rare = Counter(word for text in texts for word in text.split() if word not in self.tokens)
+        self.rare, self.taken = defaultdict(dict), (0, *discounts(Counter(rare.values())))
+        for word, count in rare.items():
+            self.rare[self.grams(word)[0][-1]][word] = count
 
     def grams(self, text):
         spelt, stream = text.split(), ["<"] * (self.order - 1)
@@ -43,8 +50,19 @@ class TextbookModel:
         count, reserved = seen.get(gram[-1], 0), sum(taken[min(n, 3)] for n in seen.values())
         return (count - taken[min(count, 3)] + reserved * lower) / sum(seen.values())
 
+    def word_probability(self, word, token):
+        if word == token:
+            return 1
+        seen, lower = self.rare.get(token), 1 / (sum(map(len, self.rare.values())) + 1)
+        if not seen:
+            return lower
+        count, reserved = seen.get(word, 0), sum(self.taken[min(n, 3)] for n in seen.values())
+        return (count - self.taken[min(count, 3)] + reserved * lower) / sum(seen.values())
+
     def perplexity(self, text):
         logs = [math.log(self.probability(gram)) for gram in self.grams(text)]
+        for place, (word, gram) in enumerate(zip(text.split(), self.grams(text))):
+            logs[place] += math.log(self.word_probability(word, gram[-1]))
         return math.exp(-sum(logs) / len(logs))
 
 
@@ -61,6 +79,8 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, order):
     context = textbook.grams(training[0])[5][:-1]
     outcomes = [*model.tokens, ">", "?"]
     assert sum(textbook.probability((*context, token)) for token in outcomes) == pytest.approx(1)
+    spellings = [*textbook.rare[" a"], "unheardof"]
+    assert sum(textbook.word_probability(word, " a") for word in spellings) == pytest.approx(1)
 
     texts = [training[0], prose(99, 300), "", "ba", "ba " * 9, "ko ## mi unheardof"]
     scores = document_perplexity(documents(spark, texts), model, 900, stripe_documents=3)
@@ -90,3 +110,26 @@ def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     assert {doc for doc, score in scores.items() if not score.keep} == {*range(200, 205), 300}
     assert scores[300].threshold < scores[300].perplexity < scores[0].threshold
     assert scores[203].perplexity is None
+
+
+def test_gibberish_in_the_shape_of_prose_goes(spark):
+    # Random letters and reversed words, made up for this test.
+    draw = random.Random(1)
+    junk = [" ".join("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(80))]
+    junk.append(prose(500)[::-1])
+    docs = documents(spark, [prose(n) for n in range(100)] + junk)
+    scores = by_id(quality_scores(docs, spark.range(100).toDF("doc_id")))
+    assert {doc for doc, score in scores.items() if not score.keep} == {100, 101}
+
+
+def test_words_beyond_a_full_lexicon_are_scored_by_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_TOKENS", 10)
+    training = [f"{prose(seed, 150)} often" for seed in range(20)] + ["once"]
+    model = train_language_model(documents(spark, training))
+    assert "often" not in model.tokens
+    texts = ["often", "once", "never", prose(99)]
+    scores = by_id(document_perplexity(documents(spark, texts), model, 200), "id_key")
+    found = [scores[n].perplexity for n in range(len(texts))]
+    assert found[0] < found[1] < found[2]
+    textbook = TextbookModel(training, model.tokens, model.order)
+    assert found == pytest.approx(list(map(textbook.perplexity, texts)))
