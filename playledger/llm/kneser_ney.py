@@ -41,13 +41,14 @@ class LanguageModel:
     """``weights`` has rows of ``gram`` and ``weight``, to be summed where a gram has several.
 
     A ``gram`` is a packed n-gram or the key of a rare word. Every token adds ``base`` besides, the
-    log probability of one that was never seen.
+    log probability of one that was never seen. ``counts`` has the ``count`` of each longest ``gram``.
     """
 
     order: int
     tokens: list[str]
     base: float
     weights: DataFrame
+    counts: DataFrame
 
 
 def train_language_model(
@@ -82,7 +83,7 @@ def train_language_model(
         weights.append(level.select(F.inline(both.otherwise(F.array(gain)))))
     weights.append(_rare_word_weights(words, tokens))
     stored = materialize(reduce(DataFrame.union, weights), "language-model")
-    return LanguageModel(order, tokens, base, stored)
+    return LanguageModel(order, tokens, base, stored, counts[order])
 
 
 def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:

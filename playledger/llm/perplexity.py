@@ -2,9 +2,9 @@
 
 The model is sharded by a hash of an n-gram's last two tokens, so one lookup finds an n-gram and all
 its endings. Documents send their n-grams to the shards in packed parcels, and get one partial sum
-back from each. The corpus is also cut into stripes, each with its own copy of the shards, so that
-even the most frequent word pair is spread over more tasks as the corpus grows. The keys of rare
-words are sharded, filtered and sent along with the n-grams.
+back from each. The keys of rare words are sharded, filtered and sent along with the n-grams. The
+parcels of a busy shard are cut into stripes, each with its own copy of the shard, so that even the
+most frequent word pair is spread over more tasks as the corpus grows.
 
 Three arrays of fixed size are broadcast, 11 MB in all. Two hold the hottest keys of the join: single
 tokens, and pairs of the most frequent tokens. The third is a Bloom filter of the shards, which cuts
@@ -63,7 +63,7 @@ def document_perplexity(
 ) -> DataFrame:
     """Each distinct document's key and ``perplexity`` per token, its end included."""
     shards = max(1, math.ceil(model.weights.count() / shard_weights))
-    stripes = max(1, math.ceil(docs.count() / stripe_documents))
+    stripes = stripes_per_shard(model, shards, docs.count() / stripe_documents)
     order = model.order
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,8 @@ def document_perplexity(
                 else:
                     yield _sums(row, table, order)
 
-    parcels = _parcels(docs, model, shards).withColumn("stripe", F.spark_partition_id() % stripes)
+    stripe = F.spark_partition_id() % _of_shard(stripes)
+    parcels = _parcels(docs, model, shards).withColumn("stripe", stripe)
     tables = (
         model.weights.where(~_is_hot(order))
         .groupBy((_pair_hash(F.col("gram")) % shards).alias("shard"))
@@ -85,7 +86,7 @@ def document_perplexity(
     )
     copies = copy_to_stripes(tables, shards, stripes)
     return (
-        _dealt(parcels.unionByName(copies, allowMissingColumns=True), shards, stripes)
+        _dealt(parcels.unionByName(copies, allowMissingColumns=True), stripes)
         .sortWithinPartitions(F.col("known").isNull())
         .mapInArrow(join, _SUM_SCHEMA)
         .groupBy(KEY)
@@ -93,25 +94,43 @@ def document_perplexity(
     )
 
 
-def copy_to_stripes(tables: DataFrame, shards: int, stripes: int) -> DataFrame:
-    """The row of every ``shard`` once for each ``stripe``.
+def stripes_per_shard(model: LanguageModel, shards: int, stripes: float) -> np.ndarray:
+    """Share out ``stripes`` by the n-grams that each shard would get from the training texts.
 
-    The stripes grow with the corpus and the shards do not. So each stripe passes its copies on to
-    further stripes, and no task writes a shard more than ``COPIES_PER_TASK`` times.
+    The model grows with the corpus, so copying every shard to every stripe would grow with its
+    square. This way there are at most ``shards + stripes`` copies, and one at least of each shard.
     """
+    shard = (_pair_hash(F.col("gram")) % shards).alias("shard")
+    load = np.zeros(shards)
+    for number, count in model.counts.groupBy(shard).agg(F.sum("count")).collect():
+        load[number] = count
+    return np.ceil(stripes * load / max(load.sum(), 1)).clip(min=1).astype(np.int32)
+
+
+def copy_to_stripes(tables: DataFrame, shards: int, stripes: int | np.ndarray) -> DataFrame:
+    """The row of every ``shard`` once for each ``stripe``, whose number may differ by shard.
+
+    Each stripe passes its copies on to further stripes, so that no task writes a shard more than
+    ``COPIES_PER_TASK`` times.
+    """
+    stripes = np.full(shards, stripes)
     copies, supplied = tables.withColumn("stripe", F.lit(0)), 1
-    while supplied < stripes:
-        holders = _dealt(copies, shards, supplied) if supplied > 1 else copies
-        reached = min(supplied * COPIES_PER_TASK, stripes)
-        receivers = F.sequence("stripe", F.lit(reached - 1), F.lit(supplied))
+    while supplied < stripes.max():
+        holders = _dealt(copies, stripes.clip(max=supplied)) if supplied > 1 else copies
+        reached = supplied * COPIES_PER_TASK
+        receivers = F.sequence("stripe", _of_shard(stripes.clip(max=reached) - 1), F.lit(supplied))
         copies, supplied = holders.withColumn("stripe", F.explode(receivers)), reached
     return copies
 
 
-def _dealt(rows: DataFrame, shards: int, stripes: int) -> DataFrame:
-    """One partition for each shard of each stripe."""
-    partition = F.col("stripe") * shards + F.col("shard")
-    return rows.repartitionById(shards * stripes, partition.cast("int"))
+def _dealt(rows: DataFrame, stripes: np.ndarray) -> DataFrame:
+    """One partition for each stripe of each shard."""
+    partition = _of_shard(stripes.cumsum() - stripes) + F.col("stripe")
+    return rows.repartitionById(int(stripes.sum()), partition)
+
+
+def _of_shard(values: np.ndarray) -> Column:
+    return F.get(F.lit(values.astype(np.int32)), F.col("shard").cast("int"))
 
 
 def _start_marks(order: int) -> list[int]:
@@ -170,7 +189,7 @@ def _ending(grams: np.ndarray, length: int) -> np.ndarray:
 def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
     """Per slice of documents and shard, the packed n-grams and word keys, and their senders.
 
-    One more parcel per slice has no n-grams, and carries what the hot weights add up to.
+    One more parcel per slice has no n-grams, and carries the sums of the hot weights to any shard.
     """
     spark, order = docs.sparkSession, model.order
     lexicon = per_worker(spark, Lexicon, model.tokens)
@@ -182,7 +201,7 @@ def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
             reading, keys = lexicon().read(batch["text"]), batch.select(KEY)
             rows, grams = reading.grams(order)
             hot_sums = hot().opening + np.bincount(rows, hot().of(grams))
-            yield _parcel(0, [], keys, hot_sums, np.bincount(rows), 0, 0)
+            yield _parcel(len(grams) % shards, [], keys, hot_sums, np.bincount(rows), 0, 0)
 
             word_rows, words = reading.rare_words()
             gram_posts = _by_shard(rows, _longest_endings(grams, bloom.value, order), shards)

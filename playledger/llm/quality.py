@@ -18,14 +18,14 @@ from playledger.sources.scratch import materialize
 class QualityRule:
     """A document stays if its perplexity is at most ``margin`` times its language's ``quantile``.
 
-    The model learns from half of the distinct trusted texts, chosen by hash, and from no more than
-    ``max_training_documents`` of them unless that is ``None``. The quantile is taken over all other
-    trusted documents, since a model flatters the text it has seen. A language with fewer than
+    The model learns from half of the distinct trusted texts, chosen by hash, however many they are,
+    unless the caller sets ``max_training_documents``. The quantile is taken over all other trusted
+    documents, since a model flatters the text it has seen. A language with fewer than
     ``min_held_out`` of those takes it over all its documents.
     """
 
     order: int = ORDER
-    max_training_documents: int | None = 4_000
+    max_training_documents: int | None = None
     quantile: float = 0.95
     margin: float = 2.0
     min_held_out: int = 3

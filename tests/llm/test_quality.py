@@ -8,9 +8,19 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.llm import lexicon
-from playledger.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_language_model
-from playledger.llm.perplexity import COPIES_PER_TASK, copy_to_stripes, document_perplexity
+from playledger.llm import lexicon, quality
+from playledger.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    LanguageModel,
+    discounts,
+    train_language_model,
+)
+from playledger.llm.perplexity import (
+    COPIES_PER_TASK,
+    copy_to_stripes,
+    document_perplexity,
+    stripes_per_shard,
+)
 from playledger.llm.quality import QualityRule, quality_scores
 from tests.llm.samples import by_id, documents, prose, row, words
 
@@ -133,3 +143,17 @@ def test_words_beyond_a_full_lexicon_are_scored_by_their_own_counts(spark, monke
     assert found[0] < found[1] < found[2]
     textbook = TextbookModel(training, model.tokens, model.order)
     assert found == pytest.approx(list(map(textbook.perplexity, texts)))
+
+
+def test_the_whole_training_half_is_counted(spark):
+    facts = spark.range(20_000).selectExpr(
+        "id AS id_key", "1 AS text_key", "id AS content", "true AS trusted", "true AS has_words"
+    )
+    assert quality._training_sample(facts, QualityRule()).count() == 10_000
+
+
+def test_only_busy_shards_are_copied(spark):
+    counts = spark.range(1).selectExpr("id AS gram", "7L AS count")
+    stripes = stripes_per_shard(LanguageModel(3, [], 0.0, None, counts), 3, 40)
+    copies = copy_to_stripes(spark.range(3).toDF("shard"), 3, stripes).collect()
+    assert sorted(map(tuple, copies)) == [*((0, stripe) for stripe in range(40)), (1, 0), (2, 0)]
