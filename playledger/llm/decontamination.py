@@ -2,12 +2,14 @@
 
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. Seeds of
 benchmark items are joined with the seeds at every position of every document. Each hit aligns an
-item with a document, and the words around the hits are then compared one by one.
+item with a document, and the words around the hits are then compared one by one. An item too short
+for a window has one seed, the hash of all its words.
 
 The documents' seeds outweigh their text many times, so they are sifted where they are made: by the
 benchmark's seeds, or by a Bloom filter of them if they are too many to broadcast.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -31,13 +33,23 @@ class OverlapRule:
 
     Masks are refused unless one of them fits between the differences wherever these fall, so no
     overlap can be missed.
+
+    An item with fewer words than must be equal overlaps where a document holds all of them in a row.
+    It needs ``min_item_words``, since a shorter phrase turns up in clean text by chance.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "111101011", "11001001111")
+    min_item_words: int = 4
+
+    @property
+    def equal_words(self) -> int:
+        return self.window - self.substitutions
 
     def __post_init__(self) -> None:
+        if self.min_item_words < 1:
+            raise ValueError("min_item_words must be at least 1")
         placings = [
             {shift + offset for offset in _read_offsets(mask)}
             for mask in self.masks
@@ -55,7 +67,7 @@ def contamination_report(
 
     ``benchmark`` has ``item_id`` and ``text``. An overlap gives the item, the ``first_word`` in the
     document, counted from 0, its ``n_words`` and the ``n_matched`` of them. Words are runs of letters
-    and digits in any case. Null texts, and texts with fewer words than must match, overlap nothing.
+    and digits in any case. Null texts, and items under ``rule.min_item_words``, overlap nothing.
     """
     overlap = F.struct("item_id", "first_word", "n_words", "n_matched")
     found = _overlaps(docs, benchmark, rule).groupBy(KEY)
@@ -85,10 +97,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         F.xxhash64("item_id", "text").alias("item"),
         corpus.word_hashes("text").alias("words"),
     )
-    item_seeds = _seeds(items, rule).select("seed", "item", F.col("position").alias("offset"))
+    item_seeds, masks = _item_seeds(items, rule)
     doc_words = corpus.keyed_texts(docs).select(*KEY, corpus.word_hashes("text").alias("words"))
     alignments = (
-        join_on_hash(_seeds(doc_words, rule), item_seeds, "seed")
+        join_on_hash(_seeds(doc_words, masks), item_seeds, "seed")
         .groupBy(*KEY, "item", (F.col("position") - F.col("offset")).alias("shift"))
         .agg(F.min("offset").alias("first_hit"), F.max("offset").alias("last_hit"))
     )
@@ -99,6 +111,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         "item_id",
         (begin + F.col("shift")).alias("position"),
         F.slice("words", begin + 1, F.col("last_hit") + rule.window - begin).alias("expected"),
+        F.least(F.size("words"), F.lit(rule.equal_words)).alias("needed"),
     )
     excerpts = alignments.join(items, "item").groupBy(KEY).agg(F.collect_list(excerpt).alias("all"))
     suspects = corpus.keyed_texts(corpus.with_keys(corpus.texts(docs), alignments))
@@ -110,18 +123,29 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     return _verified(aligned, rule)
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
+def _item_seeds(items: DataFrame, rule: OverlapRule) -> tuple[DataFrame, list[str]]:
+    """The seeds, and their masks: the rule's, and a full one for each length of the short items."""
+    size = F.size("words")
+    seeds, masks = _seeds(items.where(size >= rule.equal_words), rule.masks), list(rule.masks)
+    short = items.where(size.between(rule.min_item_words, rule.equal_words - 1))
+    for (length,) in sorted(short.select(size).distinct().collect()):
+        masks.append("1" * length)
+        seeds = seeds.union(_seeds(items.where(size == length), masks[-1:]))
+    return seeds.select("seed", "item", F.col("position").alias("offset")), masks
+
+
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
     """One row for each mask at each ``position`` of ``words`` where it fits."""
 
     def seed(mask: str) -> Column:
         read = [F.col("words")[F.col("position") + offset] for offset in _read_offsets(mask)]
         fits = F.col("position") + len(mask) <= F.size("words")
-        return F.when(fits, F.xxhash64(F.lit(int(mask, 2)), *read))
+        return F.when(fits, F.xxhash64(F.lit(int(mask, 2) % 2**31), *read))
 
-    last = F.greatest(F.size("words") - min(map(len, rule.masks)), F.lit(0))
+    last = F.greatest(F.size("words") - min(map(len, masks)), F.lit(0))
     return (
         rows.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("seed", F.explode(F.array(*map(seed, rule.masks))))
+        .withColumn("seed", F.explode(F.array(*map(seed, masks))))
         .where(F.col("seed").isNotNull())
         .drop("words")
     )
@@ -129,7 +153,7 @@ def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Compare ``expected`` with the ``words`` at ``position``; keep what the good windows span."""
-    needed = rule.window - rule.substitutions
+    needed = F.col("needed")
     places = F.transform(
         "expected",
         lambda word, index: F.when(F.get("words", F.col("position") + index) == word, index),

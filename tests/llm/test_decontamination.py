@@ -15,6 +15,8 @@ BENCHMARK = "item_id long, text string"
 
 def overlaps(text, item):
     words, wanted = text.split(), item.split()
+    if len(wanted) < 11:
+        return len(wanted) >= 4 and f" {item} " in f" {text} "
     for shift in range(-len(wanted), len(words)):
         equal = [0 <= n + shift < len(words) and words[n + shift] == w for n, w in enumerate(wanted)]
         if any(sum(equal[start : start + 13]) >= 11 for start in range(len(equal))):
@@ -52,3 +54,16 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert [found[n].overlaps for n in range(4)] == [[(7, 3, 30, 29)], [], [], []]
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id > 0"))
     assert bag(drop_contaminated(docs, benchmark.limit(0))) == bag(docs)
+
+
+@pytest.mark.parametrize("rule, shortest", [(OverlapRule(), 4), (OverlapRule(min_item_words=1), 1)])
+def test_short_items_are_found_whole(spark, rule, shortest):
+    items = {size: " ".join(f"w{size}n{n}" for n in range(size)) for size in range(1, 11)}
+    expected = {}
+    for size, item in items.items():
+        for text, first_word in ((item, 0), (f"q r: {item.upper().replace(' ', ', ')}? s", 2)):
+            expected[text] = [(size, first_word, size, size)] if size >= shortest else []
+        expected[f"q {swapped(item, size - 1)} r"] = expected[" ".join(item.split()[1:])] = []
+    benchmark = frame(spark, BENCHMARK, list(items.items()))
+    found = by_id(contamination_report(documents(spark, list(expected)), benchmark, rule))
+    assert {text: found[n].overlaps for n, text in enumerate(expected)} == expected
