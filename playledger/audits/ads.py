@@ -9,7 +9,7 @@ from playledger.functions.metrics import amount, any_junk, total
 from playledger.operators.cost import screen_staging
 from playledger.operators.exports import export_records
 from playledger.operators.joins import salted_join
-from playledger.operators.relational import union_tagged
+from playledger.operators.relational import bounded_partitions, distinct_rows, union_tagged
 from playledger.operators.screening import accepted, rejected
 from playledger.operators.staging import flatten_reports, screen_reports
 from playledger.schemas import AD_LIST, ADS_STAGING, METRICS
@@ -37,7 +37,8 @@ def spend_bridge(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
     # All uncounted settings act alike, which bounds each ad's set at four.
     kind = F.when(setting.isin(COUNTED_SETTINGS), setting).otherwise("uncounted")
     listings = ad_list.groupBy("ad_name").agg(F.sort_array(F.collect_set(kind)).alias("settings"))
-    reports = salted_join(insights, listings, ["ad_name"], "left").distinct()
+    tasks = bounded_partitions(insights)
+    reports = salted_join(insights, listings, ["ad_name"], "left", partitions=tasks).distinct()
 
     installs = F.transform("settings", lambda listed: attributed_installs(F.col("action"), listed))
     results = F.when(F.col("os").isNotNull(), F.array_distinct(F.array_compact(installs)))
@@ -55,6 +56,7 @@ def spend_bridge(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
     return (
         flatten_reports(reports, "settings")
         .select("*", F.posexplode_outer(results).alias("result_no", "install"))
+        .repartition(tasks, *ADS_STAGING.names)
         .groupBy(ADS_STAGING.names)
         .agg(*[count.cast(COPIES).alias(name) for name, count in steps.items()])
         .withColumn("spend", amount(F.col("spend")))
@@ -65,7 +67,7 @@ def spend_bridge(insights: DataFrame, ad_list: DataFrame) -> DataFrame:
 
 def listing_coverage(ad_list: DataFrame, insights: DataFrame) -> DataFrame:
     """Per ad name in either table, whether its listing and its reports agree."""
-    records = insights.distinct().select(*AD_LIST.names, amount(F.col("spend")).alias("spend"))
+    records = distinct_rows(insights).select(*AD_LIST.names, amount(F.col("spend")).alias("spend"))
     is_record = F.col("spend").isNotNull()
     by_setting = (
         records.unionByName(ad_list, allowMissingColumns=True)
@@ -120,7 +122,7 @@ def exports_against_reports(exports: DataFrame, insights: DataFrame) -> DataFram
         .groupBy("export_id", *ad_day)
         .agg(*_spend_and_impressions("export"))
     )
-    reported = insights.distinct().groupBy(ad_day).agg(*_spend_and_impressions("api"))
+    reported = distinct_rows(insights).groupBy(ad_day).agg(*_spend_and_impressions("api"))
     agree = (F.col("export_spend") == F.col("api_spend")) & (
         F.col("export_impressions") == F.col("api_impressions")
     )

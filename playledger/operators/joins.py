@@ -18,7 +18,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which any key may be hot, with a
     ``lookup`` that has few rows per key.
@@ -29,12 +34,19 @@ def salted_join(
     So the keys of ``rows`` are counted first, right away, in a fixed number of hash buckets. An
     overfull bucket's rows are dealt into lanes of about average size, and its part of the lookup
     is copied to each lane, which at most doubles the lookup. Without one this is a plain join.
+
+    With ``partitions``, the join runs in that many tasks, however small the lookup is.
     """
-    join = join_null_safe if null_safe else DataFrame.join
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if partitions:
+            left, right = (side.repartition(partitions, *on) for side in (left, right))
+        return join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
+
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
     overfull = _lanes_by_bucket(rows, bucket)
     if not overfull:
-        return join(rows, lookup, list(keys), how)
+        return join(rows, lookup, list(keys))
 
     table = F.create_map(*[F.lit(number) for entry in overfull.items() for number in entry])
     lanes = F.coalesce(F.try_element_at(table, bucket.cast("int")), F.lit(1))
@@ -42,7 +54,7 @@ def salted_join(
     spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), lanes)
     dealt = rows.withColumn("_lane", F.when(lanes > 1, spread).otherwise(0))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+    return join(dealt, copied, [*keys, "_lane"]).drop("_lane")
 
 
 def _lanes_by_bucket(rows: DataFrame, bucket: Column) -> dict[int, int]:

@@ -1,5 +1,6 @@
 """Small relational building blocks that Spark has no single call for."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 REPEAT_BLOCK = 10_000
+TASK_ROWS = 100_000
 
 
 def union_tagged(tag: str, parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -15,6 +17,20 @@ def union_tagged(tag: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def bounded_partitions(rows: DataFrame) -> int:
+    """How many partitions keep all cores busy and hold about ``TASK_ROWS`` at most. Counts now.
+
+    Spark sizes tasks by compressed bytes, and wide rows of repetitive text are far larger in memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / TASK_ROWS))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for wide rows that mostly differ, in tasks that do not grow with their number."""
+    return rows.repartition(bounded_partitions(rows), *rows.columns).distinct()
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed exactly once per row.
 

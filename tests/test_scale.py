@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.audits import ads
+from playledger.operators import relational
 from playledger.operators.cost import cost_facts
 from playledger.operators.events import log_between, usable_events
 from playledger.operators.joins import join_null_safe, salted_join
@@ -13,8 +15,9 @@ from playledger.operators.registry import advance_registry
 from playledger.plans import layouts, snapshot_repairs
 from playledger.queries import study
 from playledger.queries.catalogue import QUERIES
+from playledger.schemas import AD_INSIGHTS, AD_LIST
 from playledger.sources.inputs import read_input
-from tests.builders import plan_of, session_settings, watched_writes
+from tests.builders import frame, plan_of, report, session_settings, watched_writes
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,6 +62,18 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
         assert joined.count() == 400_000 - 666
 
 
+@pytest.mark.parametrize("reports", [3_500, 7_000])
+def test_more_reports_are_compared_in_more_tasks(spark, monkeypatch, reports):
+    monkeypatch.setattr(relational, "TASK_ROWS", 100)
+    numbered = spark.range(2 * reports).crossJoin(frame(spark, AD_INSIGHTS, [report(1)]))
+    insights = numbered.withColumn("ad_name", F.expr(f"string(id % {reports})")).drop("id")
+    ad_list = frame(spark, AD_LIST, [("0", "1d_click"), ("1", "1d_click")])
+    bridge, shuffle = ads.spend_bridge(insights, ad_list), f" {reports // 50}), REPARTITION_BY_NUM"
+    assert plan_of(bridge).count(shuffle) == 3
+    assert shuffle in plan_of(ads.listing_coverage(ad_list, insights))
+    assert [one[1:] for one in bridge.collect()] == [(10 * reports, 10 * reports - 20, 0, 0, 10, 10)]
+
+
 def test_a_day_of_the_log_is_selected_by_the_scan(spark, folder, plan):
     log = log_between(read_input(spark, folder, "login_log"), study.RUN_DAY, study.RUN_DAY)
     text = plan(usable_events(log).select("uid"))
