@@ -152,6 +152,22 @@ def refresh_cost_days(warehouse: Warehouse, days: Days, aliases: Aliases | None
     return warehouse.replace(ADS_COST, cost_facts(staged, aliases), days)
 
 
+def append_costs(warehouse: Warehouse, staged: DataFrame, aliases: Aliases | None = None) -> None:
+    """Add newly staged rows to the cost table. After a failure, refresh their days instead."""
+    warehouse.table(REJECTED_STAGING).append(rejected(screen_staging(staged)))
+    warehouse.table(ADS_COST).append(cost_facts(staged, aliases))
+
+
+def uncosted_days(warehouse: Warehouse, days: Days) -> Days:
+    """Those of ``days`` whose cost rows and rejected rows do not add up to their staged rows."""
+    staged, costed, refused = (
+        warehouse.table(layout).day_sizes(days)
+        for layout in (ADS_STAGING, ADS_COST, REJECTED_STAGING)
+    )
+    balance = staged.withColumn("row_count", -staged["row_count"]).union(costed).union(refused)
+    return [day for day, rows in balance.groupBy("day").sum("row_count").collect() if rows]
+
+
 def rebuild_cost(warehouse: Warehouse, staging: DataFrame, aliases: Aliases | None = None) -> Table:
     """Replace the whole cost table, as after a new spelling correction."""
     warehouse.replace(REJECTED_STAGING, rejected(screen_staging(staging)))

@@ -91,6 +91,16 @@ class Table:
         """The rows of one day."""
         return self.read_days([day])
 
+    def files(self, days: Days) -> set[str]:
+        """The paths of the files of some days. Every write gives its files new names."""
+        return set(self._scan(days).inputFiles())
+
+    def read_other_files(self, days: Days, files: DataFrame) -> DataFrame:
+        """The rows of some days that lie in no file whose ``file_name`` is in ``files``."""
+        rows = self._scan(days).select("*", F.col("_metadata.file_name").alias("_file"))
+        others = rows.join(files.select(F.col("file_name").alias("_file")), "_file", "left_anti")
+        return others.select(self.layout.schema.names)
+
     def day_sizes(self, days: Days | None = None) -> DataFrame:
         """The ``row_count`` of every stored ``day``, or of those among ``days``."""
         day = F.col(self.layout.partition_by[0]).alias("day")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.literals import nested_constant
 from playledger.functions.names import Aliases
 from playledger.operators.exports import screen_exports
 from playledger.operators.joins import salted_join
 from playledger.operators.screening import accepted, rejected
 from playledger.operators.staging import screen_reports, staged_rows
 from playledger.plans import layouts
-from playledger.plans.ad_loads import refresh_cost_days
-from playledger.schemas import ADS_STAGING, LONG, record
+from playledger.plans.ad_loads import append_costs, refresh_cost_days, uncosted_days
+from playledger.schemas import ADS_STAGING, LONG, record, texts
 from playledger.sources.scratch import cached
 from playledger.sources.tables import Days, Table
 from playledger.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ from playledger.streaming.sinks import per_batch, write_batch, write_unseen
 REPORTED = per_batch("ads_cost_reported", ADS_STAGING, day="day", day_text="imp_date")
 EXPORTED = per_batch("ads_cost_exported", ADS_STAGING, day="day", day_text="imp_date")
 SEEN_EXPORTS = per_batch("ads_cost_export_ids", record(export_id=LONG))
-NEXT_STAGING = per_batch("ads_cost_next_staging", ADS_STAGING)
+EARLIER_FILES = per_batch("ads_cost_earlier_files", texts("file_name"))
 REJECTED_REPORTS = per_batch("ads_cost_rejected_reports", layouts.REJECTED_REPORTS.schema)
 REJECTED_EXPORTS = per_batch("ads_cost_rejected_exports", layouts.REJECTED_EXPORTS.schema)
 
@@ -38,11 +39,16 @@ def follow_ad_costs(
 
     Reports take over their day from the rows stored before, as a daily load does, and identical
     ones collapse. Each export is appended once, and no later report removes its rows.
+
+    A run rewrites a day when it takes it over, and otherwise only appends to it. A touched day of
+    the cost table is rebuilt if it does not account for all its staged rows, or after a stop.
     """
     staging, cost = warehouse.table(layouts.ADS_STAGING), warehouse.table(layouts.ADS_COST)
     reported, exported = warehouse.table(REPORTED), warehouse.table(EXPORTED)
-    seen, upcoming = warehouse.table(SEEN_EXPORTS), warehouse.table(NEXT_STAGING)
+    seen, earlier_files = warehouse.table(SEEN_EXPORTS), warehouse.table(EARLIER_FILES)
     bad_reports, bad_exports = warehouse.table(REJECTED_REPORTS), warehouse.table(REJECTED_EXPORTS)
+    # The days that this run has taken over, and the files in which it left them.
+    own_days, own_files = set(), set()
 
     def land_reports(reports: DataFrame, days: Days, batch_id: int) -> None:
         with cached(screen_reports(reports, ad_list)) as screened:
@@ -58,25 +64,61 @@ def follow_ad_costs(
         write_batch(seen, files, batch_id)
         return _of_batch(exported, batch_id)
 
+    def append_once(rows: DataFrame, days: Days, batch_id: int) -> bool:
+        """Returns whether this is the first attempt. A later one adds only what is still missing."""
+        if (str(batch_id),) in (saved := earlier_files.partitions()):
+            written = staging.read_other_files(days, _of_batch(earlier_files, batch_id))
+            staging.append(rows.exceptAll(written))
+            return False
+        earlier_files.drop_partitions(saved)
+        names = sorted({path.rpartition("/")[2] for path in staging.files(days)})
+        name = F.explode_outer(nested_constant(names, "array<string>")).alias("file_name")
+        write_batch(earlier_files, warehouse.spark.range(1, numPartitions=1).select(name), batch_id)
+        staging.append(rows)
+        return True
+
+    def take_over(day_texts: DataFrame, days: Days) -> None:
+        """Leave only landed rows under ``day_texts``. All invalid ones share the day ``None``."""
+
+        def landed(some: Days) -> DataFrame:
+            return reported.read_days(some).union(exported.read_days(some)).drop("batch_id")
+
+        content = landed({*days} - {None})
+        if None in days:
+            kept = salted_join(staging.read_days([None]), day_texts, ["imp_date"], "left_anti")
+            taken = salted_join(landed([None]), day_texts, ["imp_date"], "left_semi")
+            content = content.unionByName(kept).unionByName(taken)
+        staging.replace_days(content, days)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal own_files
         reports, files = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in batch.columns)
         taken_over = reports.select(F.col("date_start").alias("imp_date")).distinct()
-        report_days = staging.days_of(taken_over)
+        report_days = set(staging.days_of(taken_over))
         land_reports(reports, report_days, batch_id)
         records = land_exports(files, batch_id)
         days = {*report_days, *staging.days_of(records)}
 
-        # Appending cannot be repeated. The days' new content is therefore saved first, once.
-        if (str(batch_id),) not in (saved := upcoming.partitions()):
-            upcoming.drop_partitions(saved)
-            grown = staging.read_days(days).unionByName(records)
-            landed = reported.read_days(report_days).union(exported.read_days(report_days))
-            content = salted_join(grown, taken_over, ["imp_date"], "left_anti").unionByName(
-                salted_join(landed.drop("batch_id"), taken_over, ["imp_date"], "left_semi")
-            )
-            write_batch(upcoming, content, batch_id)
-        staging.replace_days(_of_batch(upcoming, batch_id), days)
-        refresh_cost_days(warehouse, days, aliases)
+        def arrived(some: Days) -> DataFrame:
+            rows = reported.read_days({*some} - {None}).union(exported.read_days(some))
+            return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+        # Another load may have written these days between two batches.
+        if staging.files(own_days) != own_files:
+            own_days.clear()
+        replaced = report_days - own_days
+        grown = days - (replaced - {None})
+        stale = {*replaced, *uncosted_days(warehouse, days - replaced)}
+        if grown and not append_once(arrived(grown), grown, batch_id):
+            stale = days
+        if replaced:
+            take_over(taken_over, replaced)
+        if stale:
+            refresh_cost_days(warehouse, stale, aliases)
+        if days - stale:
+            append_costs(warehouse, arrived(days - stale), aliases)
+        own_days.update(report_days - {None})
+        own_files = staging.files(own_days)
 
     arrivals = insights.select(F.struct("*").alias("report")).unionByName(
         exports.select(F.struct("*").alias("export")), allowMissingColumns=True
