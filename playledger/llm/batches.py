@@ -36,6 +36,19 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def merged(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join successive batches, so that all but the last have ``min_rows`` at least."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.concat_batches(waiting)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters other than white space."""
     lists = pc.utf8_split_whitespace(texts)

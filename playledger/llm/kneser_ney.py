@@ -12,7 +12,6 @@ and interpolated in the same way, so it is a weight on the shape, plus a gain if
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +28,13 @@ from playledger.llm.lexicon import (
     learn_lexicon,
     word_keys,
 )
-from playledger.sources.scratch import materialize
+from playledger.sources.scratch import Store, materialize_in_turn, releasing_shuffles, workspace
 
 ORDER = 3
 # For counts of 1, 2 and more, where too little text leaves the estimate undefined.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# More n-grams of one length than this are weighed in several passes, each with its own shuffles.
+PASS_GRAMS, MAX_PASSES = 1_000_000, 3
 
 
 @dataclass(frozen=True)
@@ -52,37 +53,46 @@ class LanguageModel:
 
 
 def train_language_model(
-    texts: DataFrame, order: int = ORDER, min_word_count: int = MIN_WORD_COUNT
+    texts: DataFrame,
+    order: int = ORDER,
+    min_word_count: int = MIN_WORD_COUNT,
+    keep: Store = materialize_in_turn,
 ) -> LanguageModel:
-    """Train on all of column ``text``, which is read twice. Without any, tokens are equally likely."""
+    """Train on all of column ``text``, which is read twice. Without any, tokens are equally likely.
+
+    ``keep`` stores the model's tables. All other working files are gone when this returns.
+    """
     if not 2 <= order <= 64 // TOKEN_BITS:
         raise ValueError(f"the order must be from 2 to {64 // TOKEN_BITS}")
-    words = materialize(count_words(texts), "word-counts")
-    tokens = learn_lexicon(words, min_word_count)
-    uniform = 1 / (len(tokens) + 2)
-
-    counts = {order: materialize(_gram_counts(texts, tokens, order), "gram-counts")}
-    for length in range(order - 1, 0, -1):
-        # A shorter n-gram counts the different tokens that it follows.
-        continued = counts[length + 1].groupBy(_last(length).alias("gram")).count()
-        counts[length] = materialize(continued, "continuation-counts")
-
-    weights, shorter, base = [], None, math.log(uniform)
-    for length in range(1, order + 1):
-        level = _discounted(counts[length])
-        if shorter is None:
-            level = level.withColumn("lower", F.lit(uniform))
-            base += math.log(level.agg(F.max("backoff")).first()[0] or 1)
-        else:
-            level = level.withColumn("suffix", _last(length - 1)).join(shorter, "suffix")
-        passed_on = F.col("backoff") * F.col("lower")
-        shorter = level.select("gram", F.col("own") + passed_on).toDF("suffix", "lower")
-        gain = F.struct("gram", F.log1p(F.col("own") / passed_on).alias("weight"))
-        backoff = F.struct(F.col("context").alias("gram"), F.log("backoff").alias("weight"))
-        both = F.when(F.col("leads") & (F.col("context") != 0), F.array(gain, backoff))
-        weights.append(level.select(F.inline(both.otherwise(F.array(gain)))))
-    weights.append(_rare_word_weights(words, tokens))
-    stored = materialize(reduce(DataFrame.union, weights), "language-model")
+    with workspace(texts.sparkSession, "model-training") as store:
+        words = store(count_words(texts))
+        with releasing_shuffles(texts.sparkSession):
+            tokens = learn_lexicon(words, min_word_count)
+        uniform = 1 / (len(tokens) + 2)
+
+        longest = _gram_counts(texts, tokens, order).sortWithinPartitions("gram")
+        counts = {order: keep(longest)}
+        for length in range(order - 1, 0, -1):
+            # A shorter n-gram counts the different tokens that it follows.
+            counts[length] = store(counts[length + 1].groupBy(_last(length).alias("gram")).count())
+
+        weights, shorter, base = [], None, math.log(uniform)
+        for length in range(1, order + 1):
+            level = _discounted(counts[length])
+            if shorter is None:
+                level = level.withColumn("lower", F.lit(uniform))
+                base += math.log(level.agg(F.max("backoff")).first()[0] or 1)
+            else:
+                level = level.withColumn("suffix", _last(length - 1)).join(shorter, "suffix")
+            level = level.withColumn("passed_on", F.col("backoff") * F.col("lower"))
+            if length < order:
+                probability = F.col("own") + F.col("passed_on")
+                shorter = store(level.select("gram", probability).toDF("suffix", "lower"))
+            passes = min(MAX_PASSES, counts[length].count() // PASS_GRAMS + 1)
+            turn = F.pmod(F.xxhash64("context"), F.lit(passes))
+            weights += [_gram_weights(level.where(turn == number)) for number in range(passes)]
+        weights.append(_rare_word_weights(words, tokens, store))
+        stored = keep(*weights)
     return LanguageModel(order, tokens, base, stored, counts[order])
 
 
@@ -110,7 +120,15 @@ def _gram_counts(texts: DataFrame, tokens: list[str], order: int) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _rare_word_weights(words: DataFrame, tokens: list[str]) -> DataFrame:
+def _gram_weights(level: DataFrame) -> DataFrame:
+    """The gain of each n-gram and the backoff of each context."""
+    gain = F.struct("gram", F.log1p(F.col("own") / F.col("passed_on")).alias("weight"))
+    backoff = F.struct(F.col("context").alias("gram"), F.log("backoff").alias("weight"))
+    both = F.when(F.col("leads") & (F.col("context") != 0), F.array(gain, backoff))
+    return level.select(F.inline(both.otherwise(F.array(gain))))
+
+
+def _rare_word_weights(words: DataFrame, tokens: list[str], store: Store) -> DataFrame:
     """Weights that add up to ``log p(word | token)`` for every word outside the lexicon.
 
     What the discounts take from a token's words is shared evenly by all rare words and one unseen
@@ -126,7 +144,7 @@ def _rare_word_weights(words: DataFrame, tokens: list[str]) -> DataFrame:
             yield pa.record_batch(columns, ["gram", "token", "count"])
 
     counts = words.select("word", "count").mapInArrow(classify, "gram long, token long, count long")
-    counts = materialize(counts, "rare-word-counts")
+    counts = store(counts)
     discount, uniform = _discount(counts), 1 / (counts.count() + 1)
     sums = counts.groupBy("token").agg(F.sum(discount).alias("taken"), F.sum("count").alias("total"))
     gain = F.log1p((F.col("count") - discount) / (F.col("taken") * uniform))

@@ -2,18 +2,21 @@
 
 The model is sharded by a hash of an n-gram's last two tokens, so one lookup finds an n-gram and all
 its endings. Documents send their n-grams to the shards in packed parcels, and get one partial sum
-back from each. The keys of rare words are sharded, filtered and sent along with the n-grams. The
+back per task. The keys of rare words are sharded, filtered and sent along with the n-grams. The
 parcels of a busy shard are cut into stripes, each with its own copy of the shard, so that even the
 most frequent word pair is spread over more tasks as the corpus grows.
 
+All parcels and sums together are larger than the corpus. The documents are therefore scored in a few
+passes, each against the whole model, and only the shuffle files of one pass are on disk at a time.
+
 Three arrays of fixed size are broadcast, 11 MB in all. Two hold the hottest keys of the join: single
 tokens, and pairs of the most frequent tokens. The third is a Bloom filter of the shards, which cuts
 each n-gram down to the longest ending that a shard could know.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,22 +26,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import corpus
-from playledger.llm.batches import per_worker, run_starts, slices
+from playledger.llm.batches import merged, per_worker, run_starts, slices
 from playledger.llm.corpus import KEY, KEY_SCHEMA
 from playledger.llm.kneser_ney import LanguageModel
 from playledger.llm.lexicon import START, TOKEN_BITS, Lexicon
+from playledger.sources.scratch import materialize_in_turn
 
 SHARD_WEIGHTS = 250_000
 STRIPE_DOCUMENTS = 100_000
 COPIES_PER_TASK = 32
+# The filter of a small model lets few n-grams through, so it needs fewer passes.
+SHARDS_PER_PASS, MAX_PASSES = 4, 4
+PACKED_WEIGHTS = 1_000_000
+TASKS_PER_CORE, MAX_STRIPES_PER_TASK = 4, 32
+MERGED_SUMS = 500_000
 HOT_TOKENS = 512
-# An n-gram sets two bits in one word of the filter, chosen by its remainders modulo three primes.
+# An n-gram sets two bits in one word of its shard's part of the filter, chosen by three primes.
 FILTER_WORDS, FILTER_BITS = 1_000_003, (59, 61)
 
 _TOKEN, _PAIR = (1 << TOKEN_BITS) - 1, (1 << 2 * TOKEN_BITS) - 1
 _SUM_SCHEMA = f"{KEY_SCHEMA}, log_probability double, tokens long"
-_SENDER_SCHEMA = f"{_SUM_SCHEMA}, n_grams long, n_words long"
-_PARCEL_SCHEMA = f"shard long, packed array<binary>, senders array<struct<{_SENDER_SCHEMA}>>"
+_PARCEL_SCHEMA = "shard long, packed array<binary>"
+_TABLE_SCHEMA = f"{_PARCEL_SCHEMA}, bloom binary"
 
 Lookup = tuple[np.ndarray, np.ndarray]
 
@@ -55,43 +64,77 @@ class _HotWeights(NamedTuple):
         return self.tokens[last] + self.pairs[before.clip(max=HOT_TOKENS), last.clip(max=HOT_TOKENS)]
 
 
+class ShardedModel(NamedTuple):
+    """All that scoring needs, independent of the tables of the model that it was made from.
+
+    ``tables`` has one packed row per shard with weights; ``bloom`` and ``load`` have one per shard.
+    """
+
+    order: int
+    tokens: list[str]
+    hot: _HotWeights
+    tables: DataFrame
+    bloom: np.ndarray
+    load: np.ndarray
+
+
+def shard_model(model: LanguageModel, shard_weights: int = SHARD_WEIGHTS) -> ShardedModel:
+    """Store a model as packed shards of about ``shard_weights`` weights."""
+    shards = max(1, math.ceil(model.weights.count() / shard_weights))
+    cores = model.weights.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, shards * shard_weights // PACKED_WEIGHTS)
+    tables = materialize_in_turn(_tables(model, shards, tasks), label="model-shards")
+    bloom = np.zeros((shards, _filter_words(shards)), np.int64)
+    for shard, words in tables.select("shard", "bloom").collect():
+        bloom[shard] = np.frombuffer(words, np.int64)
+    hot, load = _hot_weights(model), _load(model, shards)
+    return ShardedModel(model.order, model.tokens, hot, tables.drop("bloom"), bloom, load)
+
+
 def document_perplexity(
     docs: DataFrame,
-    model: LanguageModel,
+    model: LanguageModel | ShardedModel,
     shard_weights: int = SHARD_WEIGHTS,
     stripe_documents: int = STRIPE_DOCUMENTS,
 ) -> DataFrame:
     """Each distinct document's key and ``perplexity`` per token, its end included."""
-    shards = max(1, math.ceil(model.weights.count() / shard_weights))
-    stripes = stripes_per_shard(model, shards, docs.count() / stripe_documents)
-    order = model.order
+    if isinstance(model, LanguageModel):
+        model = shard_model(model, shard_weights)
+    shards, order, deal = len(model.load), model.order, _dealer(model)
+    passes = min(MAX_PASSES, math.ceil(shards / SHARDS_PER_PASS))
+    stripes = _shared_out(docs.count() / passes / stripe_documents, model.load)
+    copies = copy_to_stripes(model.tables, shards, stripes)
+    tasks = join_tasks(int(stripes.sum()), docs.sparkSession.sparkContext.defaultParallelism)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task gets one shard's table, if the shard has any weights, and then its parcels."""
-        table = None
-        for batch in batches:
-            for row in batch.to_struct_array():
-                if row["known"].is_valid:
-                    table = _lookup_table(row)
-                else:
-                    yield _sums(row, table, order)
-
-    stripe = F.spark_partition_id() % _of_shard(stripes)
-    parcels = _parcels(docs, model, shards).withColumn("stripe", stripe)
-    tables = (
-        model.weights.where(~_is_hot(order))
-        .groupBy((_pair_hash(F.col("gram")) % shards).alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("gram", "weight"))).alias("entries"))
-        .select("shard", F.col("entries.gram").alias("known"), "entries.weight")
-    )
-    copies = copy_to_stripes(tables, shards, stripes)
-    return (
-        _dealt(parcels.unionByName(copies, allowMissingColumns=True), stripes)
-        .sortWithinPartitions(F.col("known").isNull())
-        .mapInArrow(join, _SUM_SCHEMA)
-        .groupBy(KEY)
-        .agg(F.exp(-F.sum("log_probability") / F.sum("tokens")).alias("perplexity"))
-    )
+        for sums in merged(_looked_up(batches, order), MERGED_SUMS):
+            by_document = pa.table(sums).group_by(KEY, use_threads=False)
+            totals = by_document.aggregate([("log_probability", "sum"), ("tokens", "sum")])
+            totals = totals.select([*KEY, "log_probability_sum", "tokens_sum"])
+            yield from totals.rename_columns(sums.schema.names).to_batches()
+
+    def score(texts: DataFrame) -> DataFrame:
+        stripe = F.spark_partition_id() % _of_shard(stripes)
+        parcels = texts.mapInArrow(deal, _PARCEL_SCHEMA).withColumn("stripe", stripe)
+        both = parcels.withColumn("is_parcel", F.lit(True)).unionByName(
+            copies.withColumn("is_parcel", F.lit(False))
+        )
+        return (
+            _dealt(both, stripes, tasks)
+            .sortWithinPartitions("shard", "is_parcel")
+            .mapInArrow(join, _SUM_SCHEMA)
+            .groupBy(KEY)
+            .agg(F.exp(-F.sum("log_probability") / F.sum("tokens")).alias("perplexity"))
+        )
+
+    texts, turn = corpus.keyed_texts(docs), F.pmod(F.xxhash64("id_key"), F.lit(passes))
+    scores = [score(texts.where(turn == number)) for number in range(passes)]
+    return materialize_in_turn(*scores, label="document-perplexity")
+
+
+def join_tasks(stripes: int, cores: int) -> int:
+    """Every task may owe every document a sum, so a larger model first gives each more stripes."""
+    return max(min(stripes, TASKS_PER_CORE * cores), math.ceil(stripes / MAX_STRIPES_PER_TASK))
 
 
 def stripes_per_shard(model: LanguageModel, shards: int, stripes: float) -> np.ndarray:
@@ -100,15 +143,23 @@ def stripes_per_shard(model: LanguageModel, shards: int, stripes: float) -> np.n
     The model grows with the corpus, so copying every shard to every stripe would grow with its
     square. This way there are at most ``shards + stripes`` copies, and one at least of each shard.
     """
+    return _shared_out(stripes, _load(model, shards))
+
+
+def _load(model: LanguageModel, shards: int) -> np.ndarray:
     shard = (_pair_hash(F.col("gram")) % shards).alias("shard")
     load = np.zeros(shards)
     for number, count in model.counts.groupBy(shard).agg(F.sum("count")).collect():
         load[number] = count
+    return load
+
+
+def _shared_out(stripes: float, load: np.ndarray) -> np.ndarray:
     return np.ceil(stripes * load / max(load.sum(), 1)).clip(min=1).astype(np.int32)
 
 
 def copy_to_stripes(tables: DataFrame, shards: int, stripes: int | np.ndarray) -> DataFrame:
-    """The row of every ``shard`` once for each ``stripe``, whose number may differ by shard.
+    """The rows of every ``shard`` once for each ``stripe``, whose number may differ by shard.
 
     Each stripe passes its copies on to further stripes, so that no task writes a shard more than
     ``COPIES_PER_TASK`` times.
@@ -123,10 +174,10 @@ def copy_to_stripes(tables: DataFrame, shards: int, stripes: int | np.ndarray) -
     return copies
 
 
-def _dealt(rows: DataFrame, stripes: np.ndarray) -> DataFrame:
-    """One partition for each stripe of each shard."""
+def _dealt(rows: DataFrame, stripes: np.ndarray, tasks: int | None = None) -> DataFrame:
+    """One partition for each stripe of each shard, or ``tasks`` that take the stripes in turn."""
     partition = _of_shard(stripes.cumsum() - stripes) + F.col("stripe")
-    return rows.repartitionById(int(stripes.sum()), partition)
+    return rows.repartitionById(tasks or int(stripes.sum()), partition)
 
 
 def _of_shard(values: np.ndarray) -> Column:
@@ -155,14 +206,15 @@ def _hot_weights(model: LanguageModel) -> _HotWeights:
     return _HotWeights(weights[opens].sum(), tokens, pairs)
 
 
-def _shard_filter(model: LanguageModel) -> np.ndarray:
-    """Words of 64 bits, with the bits of every n-gram of the shards set."""
-    marks = F.expr(" | ".join(f"(1L << int(gram % {prime}))" for prime in FILTER_BITS))
-    sharded = model.weights.where(~_is_hot(model.order))
-    words = sharded.groupBy(F.col("gram") % FILTER_WORDS).agg(F.bit_or(marks))
-    places, bits = words.toArrow().columns
-    bloom = np.zeros(FILTER_WORDS, np.int64)
-    bloom[places.to_numpy()] = bits.to_numpy()
+def _filter_words(shards: int) -> int:
+    return math.ceil(FILTER_WORDS / shards)
+
+
+def _shard_filter(known: np.ndarray, shards: int) -> np.ndarray:
+    """One shard's words of 64 bits, with the bits of each of its keys set."""
+    bloom = np.zeros(_filter_words(shards), np.int64)
+    first, second = (1 << known % prime for prime in FILTER_BITS)
+    np.bitwise_or.at(bloom, known % FILTER_WORDS % len(bloom), first | second)
     return bloom
 
 
@@ -177,7 +229,8 @@ def _longest_endings(grams: np.ndarray, bloom: np.ndarray, order: int) -> np.nda
 
 def _sifted(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     """Each n-gram or word key that passes the filter, and zero for the others."""
-    words = bloom[keys % FILTER_WORDS]
+    shards, width = bloom.shape
+    words = bloom[_pair_hash(keys) % shards, keys % FILTER_WORDS % width]
     first, second = (words >> keys % prime for prime in FILTER_BITS)
     return keys * (first & second & 1)
 
@@ -186,22 +239,52 @@ def _ending(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & ((1 << min(TOKEN_BITS * length, 63)) - 1)
 
 
-def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
-    """Per slice of documents and shard, the packed n-grams and word keys, and their senders.
+def _tables(model: LanguageModel, shards: int, tasks: int) -> DataFrame:
+    """Each shard's packed table and its part of the filter. The weights travel in packed pieces."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in merged(batches, PACKED_WEIGHTS):
+            posts = _by_shard(batch["weight"].to_numpy(), batch["gram"].to_numpy(), shards)
+            yield _addressed(
+                (shard, [_pack_integers(grams), zstandard.compress(weights.tobytes(), 1)])
+                for shard, (weights, grams) in posts.items()
+            )
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, pieces in groupby(_rows(batches), lambda row: row["shard"]):
+            known, weights = _summed(piece["packed"] for piece in pieces)
+            gaps = _pack_integers(np.diff(known, prepend=0))
+            table = _addressed([(shard, [gaps, zstandard.compress(weights.tobytes())])])
+            yield table.append_column("bloom", pa.array([_shard_filter(known, shards).tobytes()]))
+
+    return (
+        model.weights.where(~_is_hot(model.order))
+        .coalesce(tasks)
+        .mapInArrow(pack, _PARCEL_SCHEMA)
+        .repartitionById(min(tasks, shards), F.col("shard").cast("int"))
+        .sortWithinPartitions("shard")
+        .mapInArrow(assemble, _TABLE_SCHEMA)
+    )
+
+
+def _dealer(model: ShardedModel) -> Callable:
+    """Makes, per slice of documents and shard, a parcel of senders, word keys and n-grams.
 
     One more parcel per slice has no n-grams, and carries the sums of the hot weights to any shard.
     """
-    spark, order = docs.sparkSession, model.order
+    spark, order, shards = model.tables.sparkSession, model.order, len(model.load)
     lexicon = per_worker(spark, Lexicon, model.tokens)
-    hot = per_worker(spark, _HotWeights, *_hot_weights(model))
-    bloom = spark.sparkContext.broadcast(_shard_filter(model))
+    hot = per_worker(spark, _HotWeights, *model.hot)
+    bloom = spark.sparkContext.broadcast(model.bloom)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            reading, keys = lexicon().read(batch["text"]), batch.select(KEY)
+            reading = lexicon().read(batch["text"])
+            keys = np.array([batch[name].to_numpy() for name in KEY], np.int64)
             rows, grams = reading.grams(order)
             hot_sums = hot().opening + np.bincount(rows, hot().of(grams))
-            yield _parcel(len(grams) % shards, [], keys, hot_sums, np.bincount(rows), 0, 0)
+            senders = _pack_senders(keys, hot_sums.view(np.int64), np.bincount(rows), 0, 0)
+            parcels = [(len(grams) % shards, [senders])]
 
             word_rows, words = reading.rare_words()
             gram_posts = _by_shard(rows, _longest_endings(grams, bloom.value, order), shards)
@@ -210,50 +293,67 @@ def _parcels(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
             for shard in sorted(gram_posts.keys() | word_posts.keys()):
                 rows, grams = gram_posts.get(shard, nothing)
                 word_rows, words = word_posts.get(shard, nothing)
-                sent = np.array([np.bincount(one, minlength=len(keys)) for one in (rows, word_rows)])
-                senders = np.flatnonzero(sent.any(axis=0))
-                packed = [*_pack(grams, order), words.tobytes()]
-                yield _parcel(shard, packed, keys.take(senders), 0.0, 0, *sent[:, senders])
+                sent = np.array([np.bincount(one, minlength=len(batch)) for one in (rows, word_rows)])
+                sends = sent.any(axis=0)
+                senders = _pack_senders(keys[:, sends], 0, 0, *sent[:, sends])
+                parcels.append((shard, [senders, words.tobytes(), *_pack(grams, order)]))
+            yield _addressed(parcels)
 
-    return corpus.keyed_texts(docs).mapInArrow(deal, _PARCEL_SCHEMA)
+    return deal
 
 
-def _by_shard(rows: np.ndarray, keys: np.ndarray, shards: int) -> dict[int, tuple[np.ndarray, ...]]:
-    """The text numbers and the keys other than zero that go to each shard, in text order."""
+def _by_shard(values: np.ndarray, keys: np.ndarray, shards: int) -> dict[int, tuple[np.ndarray, ...]]:
+    """The values and their keys, other than zero, that go to each shard, in the given order."""
     wanted = np.flatnonzero(keys)
     shard = (_pair_hash(keys[wanted]) % shards).astype(np.min_scalar_type(shards))
     by_shard = np.argsort(shard, kind="stable")
     wanted, shard = wanted[by_shard], shard[by_shard]
     return {
-        int(shard[start]): (rows[wanted[start:end]], keys[wanted[start:end]])
+        int(shard[start]): (values[wanted[start:end]], keys[wanted[start:end]])
         for start, end in pairwise([*run_starts(shard), len(shard)])
     }
 
 
-def _parcel(shard, packed, keys: pa.RecordBatch, *figures) -> pa.RecordBatch:
-    for name, values in zip(("log_probability", "tokens", "n_grams", "n_words"), figures):
-        keys = keys.append_column(name, pa.array(np.full(keys.num_rows, values)))
-    return pa.record_batch(
-        {
-            "shard": [int(shard)],
-            "grams": pa.array([packed], pa.list_(pa.binary())),
-            "senders": pa.ListArray.from_arrays([0, keys.num_rows], keys.to_struct_array()),
-        }
-    )
+def _addressed(parcels: Iterable[tuple[int, list[bytes]]]) -> pa.RecordBatch:
+    shards, packed = zip(*parcels)
+    return pa.record_batch({"shard": shards, "packed": pa.array(packed, pa.list_(pa.binary()))})
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _looked_up(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """Shard after shard, a task gets the table, if the shard has any weights, then the parcels."""
+    for _, rows in groupby(_rows(batches), lambda row: row["shard"]):
+        table = None
+        for row in rows:
+            if row["is_parcel"]:
+                yield _sums(row["packed"], table, order)
+            else:
+                table = _lookup_table(*row["packed"])
 
 
-def _lookup_table(row: pa.StructScalar) -> Lookup:
-    known = row["known"].values.to_numpy()
-    firsts = run_starts(known)
-    return known[firsts], np.add.reduceat(row["weight"].values.to_numpy(), firsts)
+def _lookup_table(gaps: bytes, weights: bytes) -> Lookup:
+    return _unpack_integers(gaps).cumsum(), np.frombuffer(zstandard.decompress(weights))
 
 
-def _sums(parcel: pa.StructScalar, table: Lookup | None, order: int) -> pa.RecordBatch:
+def _summed(pieces: Iterable[list[bytes]]) -> Lookup:
+    """The distinct keys of some packed pieces in order, and the sum of each one's weights."""
+    grams, weights = zip(*pieces)
+    known = np.concatenate([*map(_unpack_integers, grams)])
+    weights = np.frombuffer(b"".join(map(zstandard.decompress, weights)))
+    by_key = np.argsort(known)
+    firsts = run_starts(known[by_key])
+    return known[by_key[firsts]], np.add.reduceat(weights[by_key], firsts)
+
+
+def _sums(parcel: list[bytes], table: Lookup | None, order: int) -> pa.RecordBatch:
     """What one parcel adds to the log probability of each of its documents."""
-    *keys, total, tokens, n_grams, n_words = parcel["senders"].values.flatten()
-    if table and (packed := parcel["packed"].as_py()):
+    *keys, total, tokens, n_grams, n_words = _unpack_senders(parcel[0])
+    if table and len(parcel) > 1:
         senders = np.arange(len(tokens))
-        grams, words = _unpack(packed[:-1]), np.frombuffer(packed[-1], np.int64)
+        words, grams = np.frombuffer(parcel[1], np.int64), _unpack(parcel[2:])
         total = np.zeros(len(senders))
         total += np.bincount(np.repeat(senders, n_words), _weights(words, table), len(total))
         sender = np.repeat(senders, n_grams)
@@ -275,6 +375,26 @@ def _pair_hash(gram: Column | np.ndarray) -> Column | np.ndarray:
     return gram % (_PAIR + 1) * 48_271 % 2_147_483_647
 
 
+def _pack_senders(keys: np.ndarray, *figures: np.ndarray | int) -> bytes:
+    """Document keys, the bits of their sums so far, and their numbers of tokens, n-grams and words."""
+    return _pack_integers(np.concatenate(np.broadcast_arrays(*keys, *figures)))
+
+
+def _unpack_senders(packed: bytes) -> tuple[np.ndarray, ...]:
+    id_key, text_key, sums, *numbers = _unpack_integers(packed).reshape(6, -1)
+    return id_key, text_key.astype(np.int32), sums.view(np.float64), *numbers
+
+
+def _pack_integers(values: np.ndarray) -> bytes:
+    """64-bit values, compressed with the bytes of each place together, since these are alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack_integers(packed: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return places.T.flatten().view(np.int64)
+
+
 def _pack(grams: np.ndarray, order: int) -> list[bytes]:
     """Two compressed streams per token of an n-gram: its low 7 bits, and the other 8 if any is set.
 

@@ -9,9 +9,9 @@ from playledger.llm import corpus
 from playledger.llm.corpus import KEY
 from playledger.llm.joins import broadcast_if_small
 from playledger.llm.kneser_ney import ORDER, train_language_model
-from playledger.llm.perplexity import document_perplexity
+from playledger.llm.perplexity import document_perplexity, shard_model
 from playledger.operators.joins import join_null_safe
-from playledger.sources.scratch import materialize
+from playledger.sources.scratch import materialize, workspace
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ def _judge(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
     facts = materialize(facts.join(marks, "doc_id", "left"), "quality-facts")
     sample = materialize(_training_sample(facts, rule), "training-sample")
     training = corpus.with_keys(corpus.texts(docs), sample).select("text").distinct()
-    model = train_language_model(materialize(training, "training-texts"), rule.order)
+    with workspace(docs.sparkSession, "quality-training") as store:
+        model = shard_model(train_language_model(store(training), rule.order, keep=store))
 
     seen = sample.select("content", F.lit(True).alias("seen"))
     scored = (

@@ -1,13 +1,20 @@
 """Working space that outlives any executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without this, a query's shuffle files stay until the JVM happens to collect its plan.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[..., DataFrame]
+
+_changing_settings = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -26,6 +33,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_in_turn(*parts: DataFrame, label: str = "parts") -> DataFrame:
+    """``materialize`` the union of some parts on little disk.
+
+    They are compressed tightly, and the shuffle files of each are released before the next begins.
+    """
+    return _write_in_turn(parts, scratch_folder(parts[0].sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Gives a function that stores parts as ``materialize_in_turn`` does, until the block ends.
+
+    They go into a new folder, and that folder alone is removed afterwards.
+    """
+    folder = scratch_folder(spark, label)
+    try:
+        yield lambda *parts: _write_in_turn(parts, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of a block. Lineage stays, so lost blocks are recomputed."""
@@ -36,6 +65,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The queries of a block drop their shuffle files as they end. Blocks run one at a time."""
+    with _changing_settings:
+        before = spark.conf.get(SHUFFLE_CLEANUP)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _write_in_turn(parts: Sequence[DataFrame], folder: str) -> DataFrame:
+    spark = parts[0].sparkSession
+    for part in parts:
+        with releasing_shuffles(spark):
+            part.write.parquet(folder, mode="append", compression="zstd")
+    return spark.read.schema(parts[0].schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

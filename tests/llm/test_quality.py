@@ -3,12 +3,14 @@
 import math
 import random
 import string
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.llm import lexicon, quality
+from playledger.llm import kneser_ney, lexicon, perplexity, quality
 from playledger.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     LanguageModel,
@@ -22,6 +24,7 @@ from playledger.llm.perplexity import (
     stripes_per_shard,
 )
 from playledger.llm.quality import QualityRule, quality_scores
+from tests.builders import session_settings
 from tests.llm.samples import by_id, documents, prose, row, words
 
 
@@ -157,3 +160,39 @@ def test_only_busy_shards_are_copied(spark):
     stripes = stripes_per_shard(LanguageModel(3, [], 0.0, None, counts), 3, 40)
     copies = copy_to_stripes(spark.range(3).toDF("shard"), 3, stripes).collect()
     assert sorted(map(tuple, copies)) == [*((0, stripe) for stripe in range(40)), (1, 0), (2, 0)]
+
+
+def test_training_and_scoring_in_passes_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "PASS_GRAMS", 300)
+    monkeypatch.setattr(perplexity, "join_tasks", lambda stripes, cores: 2)
+    training = [prose(seed, 150) for seed in range(20)]
+    model = train_language_model(documents(spark, training))
+    texts = [*training[:6], *(prose(seed) for seed in range(90, 96))]
+    docs = documents(spark, texts)
+    scores = document_perplexity(docs.union(docs), model, model.weights.count() // 6)
+    textbook = TextbookModel(training, model.tokens, model.order)
+    found = [one.perplexity for one in sorted(scores.collect())]
+    assert found == pytest.approx(list(map(textbook.perplexity, texts)))
+
+
+def test_the_model_leaves_no_shuffle_files_and_only_its_own_tables(spark, tmp_path):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {one for root in blocks.localDirs() for one in Path(str(root)).rglob("shuffle*.data")}
+
+    before, docs = shuffle_files(), documents(spark, [prose(seed, 1000) for seed in range(100)])
+    (tmp_path / "unrelated").mkdir()
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with session_settings(spark, settings):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            model = train_language_model(docs)
+    scores = document_perplexity(docs, model)
+    assert len(scores.collect()) == 100
+    assert len(list(tmp_path.iterdir())) == 3 and (tmp_path / "unrelated").exists()
+    # Spark removes shuffle files in the background. Those of a few tiny counts stay.
+    time.sleep(1)
+    assert sum(one.stat().st_size for one in shuffle_files() - before) < 20_000
+
+
+def test_a_larger_model_sends_no_more_sums_until_the_tasks_are_full():
+    assert [perplexity.join_tasks(stripes, 8) for stripes in (3, 32, 1024, 3200)] == [3, 32, 32, 100]
