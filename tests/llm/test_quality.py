@@ -7,6 +7,7 @@ import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,3 +197,13 @@ def test_the_model_leaves_no_shuffle_files_and_only_its_own_tables(spark, tmp_pa
 
 def test_a_larger_model_sends_no_more_sums_until_the_tasks_are_full():
     assert [perplexity.join_tasks(stripes, 8) for stripes in (3, 32, 1024, 3200)] == [3, 32, 32, 100]
+
+
+def test_the_filter_leaves_no_training_text_on_disk(spark, tmp_path):
+    docs = documents(spark, [prose(seed) for seed in range(40)] + [" "])
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            kept = quality.drop_low_quality(docs, spark.range(40).toDF("doc_id"))
+    assert set(by_id(kept)) == set(range(40))
+    stored = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "perplexity" in stored and not stored & {"text", "word", "gram"}
