stream_registration_activation: match only what a batch can change

Symptom: Every batch matched all stored registrations of the hours it touched against all stored logins of those hours again.
Evidence: On 2.77 M events, 11.6 M of the 15.0 M rows read were stored logins; each batch ran the join by account twice and built the registrations four times.
Fix: A stored registration brings its known first login, so stored logins are read only for the hours of new registrations; the join is by account and hour, and it and the registrations are computed once per batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1501 -> 1440 s, shuffle 6.48 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 6.79 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 352 MB; at 6 GB of input CPU 6809 -> 4803 s, shuffle 39.68 -> 24.68 GB, spill 0.00 -> 0.00 GB, read 47.46 -> 40.77 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 1397 -> 1323 s, shuffle 5.74 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 6.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 319 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import seconds_between
+from playledger.functions.dates import seconds_between, time_slot
 from playledger.operators.joins import salted_join
 from playledger.schemas import ACCOUNT
 from playledger.sources.scratch import materialize
@@ -35,6 +35,20 @@ def first_login_and_return(registrations: DataFrame, logins: DataFrame) -> DataF
     )
 
 
+def logins_near(registrations: DataFrame, logins: DataFrame, seconds: int) -> DataFrame:
+    """The distinct logins in a slot of ``seconds`` in which their account registered, or the next.
+
+    No other login can follow a registration within ``seconds``. The join is an inner one because
+    Spark would repeat a semi join for each part of a union of logins.
+    """
+    slot = time_slot(F.col("time"), max(seconds, 1))
+    registered = registrations.select(*ACCOUNT, slot.alias("slot")).distinct()
+    wanted = registered.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    slotted = logins.select(*ACCOUNT, "time", slot.alias("slot"))
+    near = salted_join(slotted, wanted, [*ACCOUNT, "slot"], "inner")
+    return near.select(*ACCOUNT, "time").distinct()
+
+
 def next_login_within(registrations: DataFrame, logins: DataFrame, seconds: int) -> DataFrame:
     """Per registration row, its account's first login from then until ``seconds`` later, or null.
 
@@ -42,10 +56,11 @@ def next_login_within(registrations: DataFrame, logins: DataFrame, seconds: int)
     per account would sort all its logins in one task. So events are ordered only within their own
     second, and each second with a registration is lent the first login of the seconds after it.
     Those are looked for within a slot of ``seconds``, and the slot that follows it.
+
+    Both inputs are read twice, so cut a large log down with ``logins_near`` and cache that first.
     """
-    registering = registrations.select(ACCOUNT).distinct()
     timeline = (
-        salted_join(logins.select(*ACCOUNT, "time"), registering, ACCOUNT, "left_semi")
+        logins.select(*ACCOUNT, "time")
         .withColumn("login", F.col("time"))
         .unionByName(registrations.select(*ACCOUNT, "time"), allowMissingColumns=True)
         .withColumn("second", F.unix_seconds("time"))

@@ -34,6 +34,10 @@ class Hours:
         numbers = (start + n for start, mask in masks for n in range(DAY_HOURS) if mask >> n & 1)
         return cls(frozenset(numbers), zone)
 
+    def union(self, other: "Hours") -> "Hours":
+        """These hours and the other ones."""
+        return Hours(self.numbers | other.numbers, self.zone)
+
     def with_previous(self) -> "Hours":
         """These hours and the one before each."""
         return Hours(self.numbers | {number - 1 for number in self.numbers}, self.zone)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from playledger.days import REPORTING_ZONE
 from playledger.operators.events import both_logs, screen_events, usable_events
-from playledger.operators.first_logins import next_login_within
+from playledger.operators.first_logins import logins_near, next_login_within
 from playledger.operators.screening import accepted, rejected
 from playledger.plans.layouts import BY_DAY
 from playledger.reports.logins import bursts, hourly_totals
 from playledger.schemas import ACCOUNT, DATE, EVENT_LOG, FLAG, INSTANT, LONG, TEXT, record, texts
+from playledger.sources.scratch import cached
 from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming.hours import HOUR_SECONDS, Hours
@@ -106,22 +107,42 @@ def track_activations(
     zone: str = REPORTING_ZONE,
     interval: str | None = None,
 ) -> Table:
-    """Keep each registration with its first login within an hour, whichever arrives first."""
+    """Keep each registration with its first login within an hour, whichever arrives first.
+
+    A stored registration already holds the first of all earlier logins, and only a new login can
+    displace it. Stored logins are therefore read only for the hours of new registrations.
+    """
     activations, seen = warehouse.table(ACTIVATIONS), _seen_logins(warehouse, ACTIVATIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         is_login = F.col("log_name") == "login"
-        hours = Hours.of(batch, zone)
-        write_unseen(seen, batch.where(is_login).select(LOGIN.names), batch_id, nearby=hours.read)
-        starts = hours.with_previous()
-        stored = starts.read(activations, "registered_at").select(*ACCOUNT, "registered_at")
-        registrations = batch.where(~is_login).select(*ACCOUNT, "time").union(stored).distinct()
-        matched = (
-            next_login_within(registrations, starts.with_next().read(seen), HOUR_SECONDS)
-            .withColumnRenamed("time", "registered_at")
-            .withColumn("activated", F.col("first_login").isNotNull())
+        logins, registered = batch.where(is_login).select(LOGIN.names), batch.where(~is_login)
+        login_hours, registration_hours = Hours.of(logins, zone), Hours.of(registered, zone)
+        write_unseen(seen, logins, batch_id, nearby=login_hours.read)
+        starts = login_hours.with_previous().union(registration_hours)
+        stored = starts.read(activations, "registered_at")
+        registrations = (
+            registered.select(*ACCOUNT, "time", F.lit(None).alias("first_login"))
+            .union(stored.select(*ACCOUNT, "registered_at", "first_login"))
+            .groupBy(*ACCOUNT, "time")
+            .agg(F.min("first_login").alias("first_login"))
+        )
+        earlier = registration_hours.with_next().read(seen).where(F.col("batch_id") < batch_id)
+        candidates = (
+            logins.select(*ACCOUNT, "time")
+            .union(earlier.select(*ACCOUNT, "time"))
+            .union(registrations.select(*ACCOUNT, "first_login").dropna())
         )
-        starts.replace(activations, matched, "registered_at")
+        with (
+            cached(registrations),
+            cached(logins_near(registrations, candidates, HOUR_SECONDS)) as near,
+        ):
+            matched = (
+                next_login_within(registrations, near, HOUR_SECONDS)
+                .withColumnRenamed("time", "registered_at")
+                .withColumn("activated", F.col("first_login").isNotNull())
+            )
+            starts.replace(activations, matched, "registered_at")
 
     logs = both_logs(register_log, login_log)
     stream = usable_events(logs, zone).select("log_name", *LOGIN.names)
