@@ -168,6 +168,14 @@ def uncosted_days(warehouse: Warehouse, days: Days) -> Days:
     return [day for day, rows in balance.groupBy("day").sum("row_count").collect() if rows]
 
 
+def counted_files(warehouse: Warehouse, days: Days) -> set[str]:
+    """The files whose rows ``uncosted_days`` counts, with those that other sessions have added."""
+    tables = [warehouse.table(layout) for layout in (ADS_STAGING, ADS_COST, REJECTED_STAGING)]
+    for table in tables:
+        warehouse.spark.catalog.refreshTable(table.name)
+    return {path for table in tables for path in table.files(days)}
+
+
 def rebuild_cost(warehouse: Warehouse, staging: DataFrame, aliases: Aliases | None = None) -> Table:
     """Replace the whole cost table, as after a new spelling correction."""
     warehouse.replace(REJECTED_STAGING, rejected(screen_staging(staging)))

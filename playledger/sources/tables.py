@@ -115,6 +115,13 @@ class Table:
         """The stored days in order."""
         return sorted({date.fromisoformat(values[0]) for values in self.partitions() if values[0]})
 
+    def days_with(self, column: str, value: str | int) -> set[date | None]:
+        """The days stored under a value of another partition column, from the catalog alone."""
+        spec = f"{column} = {sql_text(str(value))}"
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({spec})").collect()
+        days = (_partition(row[0].split("/"))[0] for row in listed)
+        return {day and date.fromisoformat(day) for day in days}
+
     def has_day(self, day: date) -> bool:
         """Whether any row of a day is stored."""
         return day in self.days()
@@ -123,6 +130,10 @@ class Table:
         """The days under which ``rows`` would be stored."""
         return [day for (day,) in rows.select(self._day()).distinct().collect()]
 
+    def within_days(self, rows: DataFrame, days: Days) -> DataFrame:
+        """Those of ``rows`` that would be stored under one of ``days``."""
+        return rows.withColumn("_day", self._day()).where(_is_among("_day", days)).drop("_day")
+
     def append(self, rows: DataFrame, **fixed: str | int) -> None:
         """Add rows, matching columns by name. ``fixed`` sets partition columns for all of them."""
         self._insert(self._arranged(rows, **fixed), overwrite=False)

@@ -10,7 +10,7 @@ from playledger.operators.joins import salted_join
 from playledger.operators.screening import accepted, rejected
 from playledger.operators.staging import screen_reports, staged_rows
 from playledger.plans import layouts
-from playledger.plans.ad_loads import append_costs, refresh_cost_days, uncosted_days
+from playledger.plans.ad_loads import append_costs, counted_files, refresh_cost_days, uncosted_days
 from playledger.schemas import ADS_STAGING, LONG, record, texts
 from playledger.sources.scratch import cached
 from playledger.sources.tables import Days, Table
@@ -42,6 +42,7 @@ def follow_ad_costs(
 
     A run rewrites a day when it takes it over, and otherwise only appends to it. A touched day of
     the cost table is rebuilt if it does not account for all its staged rows, or after a stop.
+    The days of the previous batch are not counted again while their files stay the same.
     """
     staging, cost = warehouse.table(layouts.ADS_STAGING), warehouse.table(layouts.ADS_COST)
     reported, exported = warehouse.table(REPORTED), warehouse.table(EXPORTED)
@@ -49,20 +50,21 @@ def follow_ad_costs(
     bad_reports, bad_exports = warehouse.table(REJECTED_REPORTS), warehouse.table(REJECTED_EXPORTS)
     # The days that this run has taken over, and the files in which it left them.
     own_days, own_files = set(), set()
+    # The days that the previous batch left fully costed, and their files in the tables compared.
+    costed_days, costed_files = set(), set()
 
     def land_reports(reports: DataFrame, days: Days, batch_id: int) -> None:
         with cached(screen_reports(reports, ad_list)) as screened:
             write_batch(bad_reports, rejected(screened), batch_id)
             write_unseen(reported, staged_rows(screened), batch_id, lambda t: t.read_days(days))
 
-    def land_exports(files: DataFrame, batch_id: int) -> DataFrame:
+    def land_exports(files: DataFrame, batch_id: int) -> None:
         earlier = seen.read().where(F.col("batch_id") < batch_id)
         unseen = files.join(earlier, "export_id", "left_anti").dropDuplicates(["export_id"])
         with cached(screen_exports(unseen)) as screened:
             write_batch(bad_exports, rejected(screened), batch_id)
             write_batch(exported, accepted(screened), batch_id)
         write_batch(seen, files, batch_id)
-        return _of_batch(exported, batch_id)
 
     def append_once(rows: DataFrame, days: Days, batch_id: int) -> bool:
         """Returns whether this is the first attempt. A later one adds only what is still missing."""
@@ -91,33 +93,34 @@ def follow_ad_costs(
         staging.replace_days(content, days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal own_files
+        nonlocal own_files, costed_days, costed_files
         reports, files = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in batch.columns)
         taken_over = reports.select(F.col("date_start").alias("imp_date")).distinct()
         report_days = set(staging.days_of(taken_over))
         land_reports(reports, report_days, batch_id)
-        records = land_exports(files, batch_id)
-        days = {*report_days, *staging.days_of(records)}
-
-        def arrived(some: Days) -> DataFrame:
-            rows = reported.read_days({*some} - {None}).union(exported.read_days(some))
-            return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+        land_exports(files, batch_id)
+        days = report_days | exported.days_with("batch_id", batch_id)
 
         # Another load may have written these days between two batches.
         if staging.files(own_days) != own_files:
             own_days.clear()
+        if days & costed_days and counted_files(warehouse, costed_days) != costed_files:
+            costed_days = set()
         replaced = report_days - own_days
         grown = days - (replaced - {None})
-        stale = {*replaced, *uncosted_days(warehouse, days - replaced)}
-        if grown and not append_once(arrived(grown), grown, batch_id):
-            stale = days
-        if replaced:
-            take_over(taken_over, replaced)
-        if stale:
-            refresh_cost_days(warehouse, stale, aliases)
-        if days - stale:
-            append_costs(warehouse, arrived(days - stale), aliases)
+        stale = {*replaced, *uncosted_days(warehouse, days - replaced - costed_days)}
+        new_reports = _of_batch(reported, batch_id, grown - {None})
+        with cached(new_reports.union(_of_batch(exported, batch_id, grown))) as arrived:
+            if grown and not append_once(arrived, grown, batch_id):
+                stale = days
+            if replaced:
+                take_over(taken_over, replaced)
+            if stale:
+                refresh_cost_days(warehouse, stale, aliases)
+            if days - stale:
+                append_costs(warehouse, staging.within_days(arrived, days - stale), aliases)
         own_days.update(report_days - {None})
+        costed_days, costed_files = days, counted_files(warehouse, days)
         own_files = staging.files(own_days)
 
     arrivals = insights.select(F.struct("*").alias("report")).unionByName(
@@ -127,5 +130,6 @@ def follow_ad_costs(
     return cost
 
 
-def _of_batch(table: Table, batch_id: int) -> DataFrame:
-    return table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+def _of_batch(table: Table, batch_id: int, days: Days | None = None) -> DataFrame:
+    rows = table.read() if days is None else table.read_days(days)
+    return rows.where(F.col("batch_id") == batch_id).drop("batch_id")

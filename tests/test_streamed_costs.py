@@ -10,7 +10,7 @@ from playledger.schemas import AD_LIST, ADS_STAGING, INPUT_SCHEMAS
 from playledger.sources.inputs import Inputs
 from playledger.sources.tables import Table
 from playledger.streaming import costs, runner
-from tests.builders import bag, export, frame, jan, report, staged
+from tests.builders import bag, export, frame, jan, report, staged, watched_writes
 
 RECORD = ("Promo - GP", str(jan(1)), "5")
 
@@ -72,3 +72,47 @@ def test_an_append_that_stopped_halfway_is_completed(warehouse, staging, tmp_pat
         run()
     assert bag(run().read()) == bag(cost_facts(staging.read()))
     assert bag(staging.read(), "spend") == {("1",): 1, ("5",): 4, ("10",): 1}
+
+
+def test_a_day_is_counted_again_only_if_its_files_changed(warehouse, staging, tmp_path, monkeypatch):
+    cost, count, counted = warehouse.table(layouts.ADS_COST), costs.uncosted_days, []
+
+    def note_and_count(warehouse, days):
+        counted.append(days)
+        return count(warehouse, days)
+
+    def run_and_lose_a_day(warehouse, name, stream, handle, interval):
+        def handle_and_lose(batch, batch_id):
+            handle(batch, batch_id)
+            if batch_id == 1:
+                cost.drop_days([jan(1)])
+
+        runner.run_stream(warehouse, name, stream, handle_and_lose, interval)
+
+    monkeypatch.setattr(costs, "uncosted_days", note_and_count)
+    monkeypatch.setattr(costs, "run_stream", run_and_lose_a_day)
+    job(warehouse, tmp_path, [report(2)], [export(number, RECORD) for number in range(3)])()
+    assert counted == [{jan(1)}, set(), {jan(1)}]
+    assert bag(cost.read(), "spend") == {(1,): 1, (5,): 3, (10,): 1}
+
+
+def test_odd_rows_are_appended_once_and_from_one_scan(warehouse, staging, tmp_path):
+    # Made up for the test: records without a valid day or with a corrupted spend, and an empty file.
+    odd = export(1, RECORD, RECORD, ("Promo - GP", "", "6"), ("Promo - GP", str(jan(1)), "--"))
+    reports = [report(2, date_start="soon"), report(2, date_start=None, spend="7")]
+    run, scans = job(warehouse, tmp_path, reports, [odd, odd, (2, "ads.csv", "")]), []
+
+    def note_scans(rows):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        scans.extend(leaves.apply(place).simpleString(99) for place in range(leaves.size()))
+
+    with watched_writes(note_scans):
+        cost = run()
+    assert bag(cost.read(), "spend") == {(1,): 2, (5,): 2}
+    assert bag(warehouse.table(layouts.REJECTED_STAGING).read(), "spend", "reason") == {
+        ("6", "invalid_day"): 1,
+        ("10", "invalid_day"): 1,
+        ("--", "junk_metric"): 1,
+    }
+    # Outside the cache, the landed records are read only when a report takes over a day.
+    assert sum(costs.EXPORTED.name in scan for scan in scans) == len(reports)
