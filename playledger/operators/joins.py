@@ -10,6 +10,13 @@ KEY_BUCKETS = 2048
 MIN_LANE_ROWS = 5_000
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark plans to broadcast ``rows`` in a join, by its own estimate. Runs no job."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.operators.joins import fits_broadcast
 from playledger.schemas import LONG, TEXT, record
 from playledger.sources.tables import Layout, Table
 from playledger.sources.warehouse import Warehouse
@@ -34,15 +35,17 @@ def write_unseen(
 ) -> None:
     """Add the distinct rows that no earlier batch brought.
 
-    ``nearby`` reads the part of the table in which copies of them could lie. That is first cut
-    down to the copies, which needs no shuffle of it while the batch is small enough to broadcast.
+    ``nearby`` reads the part of the table in which copies of them could lie. A batch that is small
+    enough to broadcast first cuts that down to the copies, which spares it a shuffle. For a larger
+    batch that step would only shuffle the batch a second time.
     """
     if _compaction_is_due(batch_id):
         _merge_earlier_batches(table, batch_id)
     distinct = rows.distinct()
     earlier = nearby(table).where(F.col("batch_id") < batch_id)
-    copies = earlier.join(distinct, rows.columns, "left_semi")
-    write_batch(table, distinct.join(copies, rows.columns, "left_anti"), batch_id)
+    if fits_broadcast(distinct):
+        earlier = earlier.join(distinct, rows.columns, "left_semi")
+    write_batch(table, distinct.join(earlier, rows.columns, "left_anti"), batch_id)
 
 
 class FoldedTable:

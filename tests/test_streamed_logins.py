@@ -5,7 +5,7 @@ import pytest
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import Inputs
 from playledger.streaming import logins
-from tests.builders import bag, event, frame, utc
+from tests.builders import bag, event, frame, session_settings, utc, watched_writes
 
 # Made up for the tests: events without a uid, without a time, and with a corrupted payload.
 UNUSABLE = [event("01 03:00", None), event(None, "a"), {**event("01 03:00", "a"), "data": "{"}]
@@ -54,3 +54,31 @@ def test_stored_logins_are_matched_only_with_new_registrations(warehouse, land,
     }
     assert run([], UNUSABLE) == result
     assert utc("01 04:20") in offered[0] - offered[1]
+
+
+@pytest.mark.parametrize("broadcast_limit, batch_scans", [("-1", 1), ("10m", 2)])
+def test_only_a_small_batch_is_read_twice_for_its_copies(
+    spark, warehouse, land, broadcast_limit, batch_scans
+):
+    def logins_at(*minutes):
+        return [event(f"01 03:{at}", "a", game=game) for at in minutes for game in ("g", None)]
+
+    def note_scans(rows):
+        if "batch_id" in rows.columns:
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            scans.append([leaves.apply(place).nodeName() for place in range(leaves.size())])
+
+    land("login_log", *logins_at(10, 10, 40), *UNUSABLE)
+    stream, scans = land("login_log", *logins_at(40, 50)), []
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}),
+        watched_writes(note_scans),
+    ):
+        alerts = logins.alert_on_bursts(warehouse, stream, min_logins=3)
+    # A login without a game equals no stored one, so its redelivery counts again.
+    assert bag(alerts.read(), "game_name", "window_start", "logins") == {
+        ("g", utc("01 03:00"), 3): 1,
+        (None, utc("01 03:00"), 4): 1,
+        (None, utc("01 03:30"), 3): 1,
+    }
+    assert scans[1].count("InMemoryRelation") == batch_scans
